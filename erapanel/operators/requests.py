@@ -76,9 +76,7 @@ def score_csv_requests(requests: DataFrame, models: Sequence[TreeEnsemble]) -> D
 def pair_replies(batches: DataFrame) -> DataFrame:
     """Give each of a batch's `row_ids` the number at its position in the JSON `reply`, or null."""
     return (
-        batches.select("batch_id", "row_ids", parse_json_vector(F.col("reply")).alias("numbers"))
-        .select("batch_id", F.posexplode(F.arrays_zip("row_ids", "numbers")), F.size("row_ids"))
-        .toDF("batch_id", "row_pos", "pair", "n_sent")
-        .where(F.col("row_pos") < F.col("n_sent"))
-        .selectExpr("batch_id", "row_pos", "pair.row_ids AS id", "pair.numbers AS prediction")
+        batches.withColumn("numbers", parse_json_vector(F.col("reply")))
+        .select("batch_id", "numbers", F.posexplode("row_ids").alias("row_pos", "id"))
+        .select("batch_id", "row_pos", "id", F.get("numbers", "row_pos").alias("prediction"))
     )
