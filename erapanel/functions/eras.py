@@ -11,11 +11,6 @@ def era_number(era: str = "era") -> Column:
     return F.when(F.col(era).rlike(r"\A[0-9]{4,9}\z"), F.col(era).try_cast("int"))
 
 
-def era_label(number: Column) -> Column:
-    """The label of an era number."""
-    return F.format_string(ERA_FORMAT, number)
-
-
 def era_order(era: str = "era") -> list[Column]:
     """Sort keys that put eras in time order, and labels that are no number after them."""
     return [era_number(era).asc_nulls_last(), F.asc(era)]

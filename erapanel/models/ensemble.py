@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -71,7 +72,14 @@ class TreeEnsemble:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """Predict a matrix of positional feature rows, in which NaN is missing."""
-        return self.decide(deque(self.staged_scores(rows), maxlen=1).pop())
+        rows = np.asarray(rows, dtype=float)
+        if self._terms is None:
+            return self.decide(self._scores(rows))
+        scores = np.tile(self.base, (len(rows), 1))
+        for position, term in self._terms.items():
+            _, examples, example_of = np.unique(rows[:, position], True, True)
+            scores += term._scores(rows[examples])[example_of]
+        return self.decide(scores)
 
     def decide(self, scores: np.ndarray) -> np.ndarray:
         """Turn scores, one column per output, into predictions."""
@@ -80,22 +88,42 @@ class TreeEnsemble:
     def staged_scores(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Give the rows' scores after no tree, after one tree, and so on."""
         rows = np.ascontiguousarray(rows, dtype=float)
+        if rows.shape[1:] != (len(self.feature_names),):
+            raise ValueError(f"The model {self.name} takes {len(self.feature_names)} features.")
         scores = np.tile(self.base, (len(rows), 1))
         yield scores
         block = max(1, _BLOCK_CELLS // max(1, len(rows)))
         for first in range(0, self.n_trees, block):
-            for leaves in self._walk(rows, self.roots[first : first + block]):
-                scores = scores + self.value.take(leaves, axis=0)
+            leaves = self._walk(rows, self.roots[first : first + block])
+            for values in self.value.take(leaves, axis=0):
+                scores = scores + values
                 yield scores
 
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        return deque(self.staged_scores(rows), maxlen=1).pop()
+
+    @cached_property
+    def _terms(self) -> dict[int, "TreeEnsemble"] | None:
+        """The trees by feature if each tests just one, so that a value is walked only once."""
+        tested = np.maximum.reduceat(self.feature, self.roots)
+        of_tree = np.repeat(tested, np.diff(self.roots, append=self.n_nodes))
+        if tested.max() == LEAF or ((self.feature != of_tree) & (self.feature != LEAF)).any():
+            return None
+        return {
+            position: replace(self, base=0 * self.base, roots=self.roots[tested == position])
+            for position in np.unique(tested)
+        }
+
     def _walk(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        # Indices are valid by construction, and "wrap" is the mode that does not check them.
         row_starts = np.arange(len(rows)) * rows.shape[1]
-        nodes = np.repeat(roots[:, None], len(rows), axis=1)
+        nodes = roots[:, None]
         for _ in range(self.n_nodes):
-            feature = self.feature.take(nodes)
+            feature = self.feature.take(nodes, mode="wrap")
             if feature.max(initial=LEAF) == LEAF:
-                return nodes
-            value = rows.take(row_starts + feature)
-            branch = np.isnan(value) * np.uint8(MISSING) + (value < self.threshold.take(nodes))
-            nodes = self.children.take(3 * nodes + branch)
-        raise ValueError(f"A tree of the model {self.name} leads in a circle.")
+                return np.broadcast_to(nodes, (len(roots), len(rows)))
+            value = rows.take(row_starts + feature, mode="wrap")
+            is_less = value < self.threshold.take(nodes, mode="wrap")
+            branch = np.isnan(value) * np.uint8(MISSING) + is_less
+            nodes = self.children.take(3 * nodes + branch, mode="wrap")
+        raise ValueError(f"A tree of the model {self.name} does not end in a leaf.")

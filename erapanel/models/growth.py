@@ -25,7 +25,7 @@ from erapanel.models.binning import Coding, TrainingSet
 from erapanel.models.histograms import BinnedRows, fit_leaves, leaf_sums
 from erapanel.models.params import BoostParams
 from erapanel.models.splits import Saplings, Trees
-from erapanel.runtime.batches import Sums, sum_over_batches
+from erapanel.runtime.array_sums import Sums, sum_over_batches
 from erapanel.runtime.limits import LimitExceeded
 from erapanel.runtime.shipping import ship_package
 from erapanel.runtime.workspace import ScratchTable

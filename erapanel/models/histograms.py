@@ -1,52 +1,77 @@
 """What a task adds up over one batch of binned rows."""
 
 import itertools
+import math
+from functools import cache
 
 import numpy as np
 
 from erapanel.models.splits import Saplings, Trees
 
+_MAX_JOINT_BINS = 512
+
+
+@cache
+def _margins(width: int, n_columns: int) -> np.ndarray:
+    """The 0/1 matrix that sums a joint histogram of some columns into one histogram for each."""
+    bins = np.indices([width] * n_columns).reshape(n_columns, -1)
+    return np.hstack(np.eye(width)[bins])
+
 
 class BinnedRows:
     """A batch of rows as bin numbers, one array row per feature."""
 
     def __init__(self, bins: np.ndarray, width: int):
-        self._bins, self._width = bins.astype(np.intp), width
-        sends_right = [np.packbits(bins >= first_bin, axis=1) for first_bin in range(width)]
-        self._sends_right = np.stack(sends_right, axis=1).reshape(len(bins) * width, -1)
+        self._bins, self._width, self._n_rows = bins, width, bins.shape[1]
+        whole_words = np.pad(bins, [(0, 0), (0, -self._n_rows % 64)])
+        bitmaps = [np.packbits(whole_words >= first_bin, axis=1) for first_bin in range(width)]
+        self._sends_right = np.stack(bitmaps, axis=1).reshape(len(bins) * width, -1).view(np.uint64)
 
     def route(self, cuts: np.ndarray) -> np.ndarray:
         """Give each row's node on the lowest level of each tree.
 
-        The rows in a node are kept as a bitmap, so one operation moves eight of them per byte.
+        The rows in a node are kept as a bitmap, so that one operation moves 64 of them.
         """
-        (n_trees, slots), n_rows = cuts.shape, self._bins.shape[1]
-        nodes = np.zeros((n_trees, n_rows), dtype=np.min_scalar_type(slots))
+        n_trees, slots = cuts.shape
+        nodes = np.zeros((n_trees, self._n_rows), dtype=np.min_scalar_type(slots))
         members = self._sends_right[0]
         for level in range(slots.bit_length()):
-            right = members & self._sends_right[cuts[:, 2**level - 1 : 2 ** (level + 1) - 1]]
-            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right, 1), axis=1, count=n_rows)
-            members = np.stack([members ^ right, right], axis=2).reshape(n_trees, 2 << level, -1)
+            end = 2 ** (level + 1) - 1
+            right = members & self._sends_right[cuts[:, end // 2 : end]]
+            went_right = np.bitwise_or.reduce(right, axis=1).view(np.uint8)
+            nodes += nodes + np.unpackbits(went_right, axis=1, count=self._n_rows)
+            if end < slots:
+                children = np.concatenate([members ^ right, right], axis=2)
+                members = children.reshape(n_trees, end + 1, -1)
         return nodes.astype(np.intp)
 
     def subtract(self, residuals: np.ndarray, trees: Trees) -> None:
         """Take the trees' predictions off the residuals, which have one column per output."""
         for leaves, values in zip(self.route(trees.cuts), trees.values):
-            residuals -= values.take(leaves, axis=0)
+            residuals -= values.take(leaves, axis=0, mode="wrap")
 
     def split_sums(self, trees: Saplings, nodes: np.ndarray, residuals: np.ndarray) -> list:
-        """Give row counts and residual sums by tree, node, column and bin."""
-        cells = trees.values.shape[1] * self._width
-        counts = np.empty((*trees.columns.shape, cells), dtype=np.int64)
-        sums = np.empty(counts.shape)
-        for tree, node_start in enumerate(nodes * self._width):
-            searched = residuals[trees.outputs[tree]]
-            for place, column in enumerate(trees.columns[tree].tolist()):
-                cell = node_start + self._bins[column]
-                counts[tree, place] = np.bincount(cell, None, cells)
-                sums[tree, place] = np.bincount(cell, searched, cells)
-        shape = (*trees.columns.shape, -1, self._width)
-        return [total.reshape(shape).swapaxes(1, 2) for total in (counts, sums)]
+        """Give row counts and residual sums by tree, node, column and bin.
+
+        Where nodes have many more rows than bins, a few columns share one count of the rows.
+        """
+        width, n_nodes = self._width, trees.values.shape[1]
+        joint_bins = min(_MAX_JOINT_BINS, self._n_rows / n_nodes)
+        together = max(1, int(math.log(joint_bins + 1, max(width, 2))))
+        totals = np.empty((2, len(nodes), n_nodes, trees.columns.shape[1] * width))
+        for tree, columns in enumerate(trees.columns.tolist()):
+            node, searched = nodes[tree].astype(np.int32), residuals[trees.outputs[tree]]
+            for first in range(0, len(columns), together):
+                group, cell = columns[first : first + together], node
+                for column in group:
+                    cell = cell * width + self._bins[column]
+                cell, margins = cell.astype(np.intp), _margins(width, len(group))
+                place = slice(first * width, (first + together) * width)
+                for total, weights in zip(totals, (None, searched)):
+                    joint = np.bincount(cell, weights, n_nodes * len(margins))
+                    total[tree, :, place] = joint.reshape(n_nodes, -1) @ margins
+        counts, sums = totals.reshape(2, len(nodes), n_nodes, -1, width)
+        return [counts.astype(np.int64), sums]
 
 
 def leaf_sums(leaves: np.ndarray, n_leaves: int, residuals: np.ndarray) -> list:

@@ -51,10 +51,11 @@ class Saplings:
     def deepen(self, counts: np.ndarray, sums: np.ndarray, params: BoostParams) -> "Saplings":
         """Add a level, given row counts and residual sums by tree, node, column and bin."""
         n_trees, n_nodes, _, width = counts.shape
+        goes_right = np.tri(width)
 
         def sides(cells: np.ndarray) -> list[np.ndarray]:
-            right = np.cumsum(cells[..., ::-1], axis=-1, dtype=float)[..., ::-1]
-            return [side.reshape(n_trees, n_nodes, -1) for side in (right[..., :1] - right, right)]
+            totals = (cells.reshape(-1, width) @ side for side in (1 - goes_right, goes_right))
+            return [total.reshape(n_trees, n_nodes, -1) for total in totals]
 
         n_left, n_right = sides(counts)
         left, right = (s / np.maximum(n, 1) for s, n in zip(sides(sums), (n_left, n_right)))

@@ -88,7 +88,7 @@ def rank_agreement(
     pairs = list(itertools.combinations(sorted(experiments), 2))
     report_rows = local_frame(df.sparkSession, pairs, "experiment_a string, experiment_b string")
     return (
-        per_era.unionByName(report_rows, allowMissingColumns=True)
+        per_era.unionByName(report_rows.coalesce(1), allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(
             F.count("agreement").alias("n_eras"),

@@ -1,17 +1,16 @@
-"""Correlations between all columns of a wide table, in one pass that shuffles no row."""
+"""Correlations between the columns of a wide table, in one pass that shuffles no row."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erapanel.functions.lookup import name_at
 from erapanel.functions.stats import correlation
-from erapanel.operators.profile import name_at
-from erapanel.runtime.batches import as_matrix
-from erapanel.runtime.limits import collect_bounded
-from erapanel.runtime.shipping import ship_package
+from erapanel.runtime.batches import partial_summaries
+from erapanel.runtime.limits import collect_bounded, local_frame
 
 _MOMENTS = "a int, b int, n long, mean_a double, mean_b double, aa double, bb double, ab double"
 
@@ -19,54 +18,55 @@ _MOMENTS = "a int, b int, n long, mean_a double, mean_b double, aa double, bb do
 _NOISE = 1e-14
 
 
-def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give one partition's centered moments for each column pair, over rows that have both.
+def _centered_moments(leading: int, pieces: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Give the moments of each column pair over the rows that have both, by matrix products.
 
-    Four matrix products replace six aggregates per pair. Values are taken relative to one of the
-    column's own values, which keeps the sums precise wherever the column lies.
+    Values are taken relative to those of a row that most pairs include, which keeps the sums
+    precise however far from zero a column lies.
     """
     origin, sums = np.nan, 0.0
-    for batch in batches:
-        values = as_matrix(batch.columns)
+    for values in pieces:
         present = ~np.isnan(values)
-        first = np.take_along_axis(values, present.argmax(axis=1, keepdims=True), axis=1)
-        origin = np.where(np.isnan(origin), first, origin)
-        shifted, has = np.where(present, values - origin, 0.0), present.astype(float)
-        sums += np.stack([has @ has.T, shifted @ has.T, shifted**2 @ has.T, shifted @ shifted.T])
-    if np.isscalar(sums):
-        return
-    n, total, squares, products = sums
-    mean = total / np.maximum(n, 1)
-    spread = squares - total * mean
-    spread[spread <= _NOISE * squares] = 0.0
-    cross, mean = products - total * mean.T, np.where(n > 0, mean + origin, 0.0)
-    a, b = (index.astype(np.int32) for index in np.triu_indices(len(n)))
-    yield pa.record_batch(
-        [a, b, n[a, b].astype(int), mean[a, b], mean[b, a], spread[a, b], spread[b, a], cross[a, b]],
-        ["a", "b", "n", "mean_a", "mean_b", "aa", "bb", "ab"],
-    )
-
-
-def _pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per pair of column positions `a <= b`, with `n_rows` and `pearson`."""
-    ship_package(df.sparkSession)
-    n, pair = F.col("n"), Window.partitionBy("a", "b")
+        fullest = (present * present.sum(axis=0)).argmax(axis=1, keepdims=True)
+        origin = np.where(np.isnan(origin), np.take_along_axis(values, fullest, axis=1), origin)
+        has, x = present.astype(float), np.where(present, values - origin, 0.0)
+        xx = x * x
+        factors = [(has, has), (x, has), (has, x), (xx, has), (has, xx), (x, x)]
+        sums += np.stack([left[:leading] @ right.T for left, right in factors])
+
+    a, b = np.triu_indices(leading, m=len(origin))
+    n, sum_a, sum_b, sum_aa, sum_bb, sum_ab = sums[:, a, b]
+    origin, shift_a, shift_b = np.nan_to_num(origin[:, 0]), *([sum_a, sum_b] / np.maximum(n, 1))
+    aa, bb, ab = sum_aa - sum_a * shift_a, sum_bb - sum_b * shift_b, sum_ab - sum_a * shift_b
+    aa, bb = aa * (aa > _NOISE * sum_aa), bb * (bb > _NOISE * sum_bb)
+    yield [a, b, n, origin[a] + shift_a, origin[b] + shift_b, aa, bb, ab]
+
+
+def pair_correlations(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), leading: int | None = None
+) -> DataFrame:
+    """Give `n_rows` and `pearson` for each group and pair of column positions `a <= b`.
+
+    Each pair uses the rows in which both its columns are present, whatever the others hold, and
+    its correlation is null if a column is constant there. `leading` limits `a` to the first
+    columns.
+    """
+    moments = partial(_centered_moments, leading or len(columns))
+    n, pair = F.col("n"), Window.partitionBy(*by, "a", "b")
 
-    def distance(mean: str):
+    def distance(mean: str) -> Column:
         return F.col(mean) - F.try_divide(F.sum(n * F.col(mean)).over(pair), F.sum(n).over(pair))
 
-    def pooled(x: str, y: str):
-        return F.sum(F.col(x + y) + n * F.col(f"off_{x}") * F.col(f"off_{y}"))
+    def pooled(x: str, y: str) -> Column:
+        return F.expr(f"sum({x}{y} + n * off_{x} * off_{y})")
 
-    def spread(x: str):
-        noise = F.sum(n * (F.col(f"mean_{x}") * _NOISE) ** 2)
-        return F.when(pooled(x, x) > noise, pooled(x, x))
+    def spread(x: str) -> Column:
+        return F.when(pooled(x, x) > F.expr(f"sum(n * pow(mean_{x} * {_NOISE}, 2))"), pooled(x, x))
 
     return (
-        df.select(*columns)
-        .mapInArrow(_partition_moments, _MOMENTS)
+        partial_summaries(df, by, columns, moments, _MOMENTS)
         .withColumns({"off_a": distance("mean_a"), "off_b": distance("mean_b")})
-        .groupBy("a", "b")
+        .groupBy(*by, "a", "b")
         .agg(
             F.sum(n).alias("n_rows"),
             correlation(pooled("a", "b"), spread("a"), spread("b")).alias("pearson"),
@@ -75,18 +75,14 @@ def _pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give `n_rows` and `pearson` for every ordered pair `col_a`, `col_b` of the columns.
-
-    Each pair uses the rows in which both its columns are present, whatever the others hold. The
-    correlation is null if a column is constant there.
-    """
+    """Give `pair_correlations` for every ordered pair of column names `col_a`, `col_b`."""
     width = len(columns)
     cells = df.sparkSession.range(width * width, numPartitions=1).selectExpr(
         f"int(id DIV {width}) AS row", f"int(id % {width}) AS col"
     )
     return (
         cells.withColumns({"a": F.least("row", "col"), "b": F.greatest("row", "col")})
-        .join(_pair_correlations(df, columns), ["a", "b"], "left")
+        .join(pair_correlations(df, columns), ["a", "b"], "left")
         .select(
             name_at(columns, "row").alias("col_a"),
             name_at(columns, "col").alias("col_b"),
@@ -103,16 +99,15 @@ def correlated_groups(df: DataFrame, features: Sequence[str], threshold: float)
     """
     names = sorted(features)
     strong = (F.col("a") < F.col("b")) & (F.abs("pearson") >= threshold)
-    links = _pair_correlations(df, names).where(strong).select("a", "b")
+    links = pair_correlations(df, names).where(strong).select("a", "b")
     a, b = (side.to_numpy() for side in collect_bounded(links, len(names) ** 2, "links").columns)
     ends, other_ends = np.concatenate([a, b]), np.concatenate([b, a])
     group = np.arange(len(names))
     while (group[a] != group[b]).any():
         np.minimum.at(group, ends, group[other_ends])
-    result = {
-        "feature": names,
-        "group_name": [names[first] for first in group],
-        "group_size": np.bincount(group)[group],
-        "n_links": np.bincount(ends, minlength=len(names)),
-    }
-    return df.sparkSession.createDataFrame(pa.table(result))
+    sizes, n_links = np.bincount(group), np.bincount(ends, minlength=len(names))
+    return local_frame(
+        df.sparkSession,
+        [(name, names[first], sizes[first], n) for name, first, n in zip(names, group, n_links)],
+        "feature string, group_name string, group_size bigint, n_links bigint",
+    )

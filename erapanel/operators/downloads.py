@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erapanel.functions.lookup import name_at
 from erapanel.models.ensemble import TreeEnsemble
 from erapanel.operators.columns import feature_array
 from erapanel.operators.inference import predict_routed
-from erapanel.operators.profile import name_at
 from erapanel.runtime.limits import broadcast_if_fetched, fetch_if_small
 
 DOWNLOAD = ["round_no", "fetched_at"]

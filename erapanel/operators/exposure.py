@@ -1,16 +1,18 @@
 """How much predictions lean on features, and removing that lean."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erapanel.functions.stats import pearson, root_mean_square
+from erapanel.functions.stats import root_mean_square
+from erapanel.operators.correlation import pair_correlations
 from erapanel.operators.groups import BY_ERA, Grouping, Groups
-from erapanel.operators.profile import explode_features
-from erapanel.runtime.shipping import ship_package
+from erapanel.runtime.batches import partial_summaries
 from erapanel.runtime.workspace import materialize
 
 MIDDLE_BIN = 2.0
@@ -24,14 +26,11 @@ def feature_exposure(
 ) -> DataFrame:
     """Summarize, per group, the absolute correlations of `prediction` with single features.
 
-    Every row of `df` has a prediction. Each feature uses the rows in which it is present.
+    Each feature uses the rows in which both it and the prediction are present.
     """
-    value = F.col("value")
-    exposure = F.abs(pearson(F.when(value.isNotNull(), F.col("prediction")), value))
     return (
-        df.select(*by, "prediction", explode_features(features))
-        .groupBy(*by, "position")
-        .agg(exposure.alias("exposure"))
+        pair_correlations(df, ["prediction", *features], by, leading=1)
+        .withColumn("exposure", F.when(F.col("b") > 0, F.abs("pearson")))
         .groupBy(*by)
         .agg(
             F.count("exposure").alias("n_features"),
@@ -41,10 +40,20 @@ def feature_exposure(
     )
 
 
-def _solve_normal_equations(systems: pa.Array) -> pa.Array:
-    """Solve systems [X'X | X'y], one per element, also where X'X is singular."""
-    size = len(systems[0])
-    cells = systems.flatten().flatten().to_numpy().reshape(-1, size, size + 1)
+def _normal_equations(fill: float, pieces: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Give the cells of [X'X | X'y], where X is a constant and the features."""
+    system = 0.0
+    for values in pieces:
+        values = values[:, ~np.isnan(values[-1])]
+        terms = np.vstack([np.ones(values.shape[1]), np.nan_to_num(values, nan=fill)])
+        system += terms[:-1] @ terms.T
+    yield [np.arange(system.size), system.ravel()]
+
+
+def _solve(systems: pa.Array) -> pa.Array:
+    """Solve one system of normal equations per element, also where it is singular."""
+    size = math.isqrt(len(systems[0]))
+    cells = systems.flatten().to_numpy().reshape(-1, size, size + 1)
     inverse = np.linalg.pinv(cells[..., :-1], rtol=_RANK_TOLERANCE, hermitian=True)
     gram, moments = np.split(cells.astype(np.longdouble), [size], axis=2)
     # Normal equations square the condition number; refining in long doubles wins the digits back.
@@ -67,26 +76,24 @@ def neutralize(
     normal equations, so only those small systems are ever held in one place.
     """
     groups = Groups.of(df, by)
-    ship_package(df.sparkSession)
-    terms = ["1D", *(f"nanvl(coalesce(double(`{name}`), {fill}D), {fill}D)" for name in features)]
     rows = materialize(df) if groups.oversized else df
-    rows = rows.withColumn("_x", F.expr(f"array({', '.join(terms)})"))
-    factors = [*(f"_x[{place}]" for place in range(len(terms))), f"`{column}`"]
-    equation = F.expr(f"array({', '.join(f'sum(_term * {factor})' for factor in factors)})")
-    system = F.sort_array(F.collect_list(F.struct("_place", "equation")))["equation"]
-    solve = F.arrow_udf(_solve_normal_equations, "array<double>")
+    equations, cells = partial(_normal_equations, fill), "cell int, total double"
+    system = F.sort_array(F.collect_list(F.struct("cell", "total")))["total"]
     coefficients = (
-        rows.where(~F.isnan(column) & F.isnotnull(column))
-        .select(*groups.keys, column, "_x", F.posexplode("_x").alias("_place", "_term"))
-        .groupBy(*groups.keys, "_place")
-        .agg(equation.alias("equation"))
+        partial_summaries(rows, groups.keys, [*features, column], equations, cells)
+        .groupBy(*groups.keys, "cell")
+        .agg(F.sum("total").alias("total"))
         .groupBy(*groups.keys)
         .agg(system.alias("system"))
-        .select(*groups.keys, solve("system").alias("_beta"))
+        .select(*groups.keys, F.arrow_udf(_solve, "array<double>")("system").alias("_beta"))
     )
-    fitted = F.expr("aggregate(zip_with(_x, _beta, (x, b) -> x * b), 0D, (sum, x) -> sum + x)")
+    terms = [
+        f"_beta[{place}] * nanvl(coalesce(double(`{name}`), {fill}D), {fill}D)"
+        for place, name in enumerate(features, start=1)
+    ]
+    fitted = F.expr(f"aggregate(array({', '.join(terms)}), _beta[0], (sum, term) -> sum + term)")
     return (
-        groups.join(rows, coefficients, weight=len(terms))
+        groups.join(rows, coefficients, weight=len(features))
         .withColumn("residual", F.col(column) - fitted)
-        .drop("_x", "_beta")
+        .drop("_beta")
     )

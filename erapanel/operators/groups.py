@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from erapanel.runtime.limits import BROADCAST_ROWS, GROUP_ROWS, broadcast_if_fetched
 
+MIN_PARTITION_ROWS = 5_000
+
 
 def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key. Null keys match each other."""
@@ -69,6 +71,18 @@ class Groups:
             self, keys=(key, *self.keys), count=self.count * times, rows=self.rows * times
         )
 
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Bring each group, none of them oversized, into one partition."""
+        spark = df.sparkSession
+        offered = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        available = max(offered, spark.sparkContext.defaultParallelism)
+        useful = min(self.count, self.rows // MIN_PARTITION_ROWS)
+        return df.repartition(max(1, min(available, useful)), *self.keys)
+
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """Drop repeated rows, if possible in the shuffle that ranking them needs anyway."""
+        return (df if self.oversized else self.gather(df)).distinct()
+
     def join(self, df: DataFrame, per_group: DataFrame, weight: int = 1) -> DataFrame:
         """Add the columns of a table with one row per group, each worth `weight` narrow rows."""
         small = self.count * weight <= BROADCAST_ROWS.of(df.sparkSession)

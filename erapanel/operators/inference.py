@@ -54,40 +54,55 @@ def _rows_for(model: TreeEnsemble, batch: pa.RecordBatch) -> np.ndarray:
     return as_matrix(columns).reshape(len(columns), len(batch)).T
 
 
-def _predict_all(models: Sequence[TreeEnsemble], features: pa.Array) -> pa.Array:
-    batch = pa.RecordBatch.from_struct_array(features)
-    predictions = np.column_stack([model.predict(_rows_for(model, batch)) for model in models])
-    lists = pa.FixedSizeListArray.from_arrays(predictions.ravel(), len(models))
-    return lists.cast(pa.list_(pa.float64()))
+def _predict_all(df: DataFrame, models: Sequence[TreeEnsemble]) -> Column:
+    @F.arrow_udf("array<double>")
+    def predict_all(features: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(features)
+        predictions = np.column_stack([model.predict(_rows_for(model, batch)) for model in models])
+        lists = pa.FixedSizeListArray.from_arrays(predictions.ravel(), len(models))
+        return lists.cast(pa.list_(pa.float64()))
+
+    return predict_all(_feature_struct(df, features_of(models)))
 
 
 def predict_each(
     df: DataFrame, models: Sequence[TreeEnsemble], output: str = "predictions"
 ) -> DataFrame:
     """Add an array with each model's prediction. Every model picks its own columns by name."""
-    parts = []
-    for load in _loads(df.sparkSession, models):
-        members = list(load.values())
-        scorer = F.arrow_udf(partial(_predict_all, members), "array<double>", F.ArrowUDFType.SCALAR)
-        parts.append(scorer(_feature_struct(df, features_of(members))))
+    parts = [_predict_all(df, list(load.values())) for load in _loads(df.sparkSession, models)]
     return df.withColumn(output, F.concat(*parts) if parts else F.array().cast("array<double>"))
 
 
+def predict_stacked(df: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
+    """Give each row once per model, with `model`, its position, and its `prediction`."""
+    return stack_predictions(predict_each(df, models))
+
+
+def stack_predictions(df: DataFrame) -> DataFrame:
+    """Turn the array that `predict_each` added into rows of `model` and `prediction`."""
+    # A plain explode would make Spark test the array for emptiness first, and so predict twice.
+    stacked = df.select("*", F.posexplode_outer("predictions").alias("model", "prediction"))
+    return stacked.where(F.isnotnull("model")).drop("predictions")
+
+
 def predict(df: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Add the model's `prediction` to every row. Rows with missing features get one too."""
     scored = predict_each(df, [model], "prediction")
     return scored.withColumn("prediction", F.col("prediction")[0])
 
 
-def _predict_chosen(load: dict[int, TreeEnsemble], numbers: pa.Array, rows: pa.Array) -> pa.Array:
-    chosen = pc.fill_null(pc.if_else(rows.is_valid(), numbers, None), -1).to_numpy()
-    predictions = np.full(len(chosen), np.nan)
-    for number in load.keys() & set(np.unique(chosen).tolist()):
-        mine = chosen == number
-        (values,) = as_matrix([rows.filter(mine).flatten()])
-        shape = (mine.sum(), len(load[number].feature_names))
-        predictions[mine] = load[number].predict(values.reshape(shape))
-    return pa.array(predictions, from_pandas=True)
+def _predict_chosen(load: dict[int, TreeEnsemble], number: Column, features: Column) -> Column:
+    @F.arrow_udf("double")
+    def predict_chosen(numbers: pa.Array, rows: pa.Array) -> pa.Array:
+        chosen = pc.fill_null(pc.if_else(rows.is_valid(), numbers, None), -1).to_numpy()
+        predictions = np.full(len(chosen), np.nan)
+        for wanted in load.keys() & set(np.unique(chosen).tolist()):
+            model, mine = load[wanted], chosen == wanted
+            (values,) = as_matrix([rows.filter(mine).flatten()])
+            predictions[mine] = model.predict(values.reshape(mine.sum(), len(model.feature_names)))
+        return pa.array(predictions, from_pandas=True)
+
+    return predict_chosen(number, features)
 
 
 def predict_routed(
@@ -98,10 +113,7 @@ def predict_routed(
     `number` is the model's position in `models`, and `features` an array of the row's values in
     that model's order. The prediction is null if either is null.
     """
-    parts = [
-        F.arrow_udf(partial(_predict_chosen, load), "double", F.ArrowUDFType.SCALAR)(number, features)
-        for load in _loads(df.sparkSession, models)
-    ]
+    parts = [_predict_chosen(load, number, features) for load in _loads(df.sparkSession, models)]
     return df.withColumn("prediction", F.coalesce(*parts, F.lit(None).cast("double")))
 
 

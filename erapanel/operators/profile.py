@@ -1,12 +1,16 @@
 """Profiles of wide panels: sizes, gaps, value distributions and drift."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erapanel.functions.lookup import name_at
 from erapanel.functions.missing import is_present
 from erapanel.operators.groups import look_up
+from erapanel.runtime.batches import partial_summaries
 
 PROFILE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
@@ -18,17 +22,6 @@ def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(F.count("*").alias("n_rows"))
 
 
-def name_at(names: Sequence[str], position: str) -> Column:
-    """The name at a position from 0. Rows carry positions until they are few."""
-    return F.get(F.lit(list(names)).cast("array<string>"), position)
-
-
-def explode_features(features: Sequence[str]) -> Column:
-    """A generator of `position` and `value` for each feature of a row, with NaN as null."""
-    values = ", ".join(f"nanvl(double(`{name}`), double(NULL))" for name in features)
-    return F.posexplode(F.expr(f"array({values})")).alias("position", "value")
-
-
 def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, for each column, its missing values and the eras in which all of them are missing."""
     present = ", ".join(f"count(nanvl(double(`{name}`), double(NULL)))" for name in columns)
@@ -53,15 +46,26 @@ def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _count_values(pieces: Iterator[np.ndarray]) -> Iterator[list]:
+    for values in pieces:
+        ordered = np.sort(values, axis=1)
+        starts = np.ones(ordered.shape, dtype=bool)
+        starts[:, 1:] = (ordered[:, 1:] != ordered[:, :-1]) & ~np.isnan(ordered[:, :-1])
+        cells = np.flatnonzero(starts)
+        value = pa.array(ordered[starts], from_pandas=True)
+        yield [cells // ordered.shape[1], value, np.diff(cells, append=ordered.size)]
+
+
 def value_counts(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count the rows, as `copies`, for each `by`, `feature` and `value`. Null is a value too.
 
     Binned features take few values, so tasks hand the shuffle counts instead of rows.
     """
+    schema = "position int, value double, copies long"
     return (
-        df.select(*by, explode_features(features))
+        partial_summaries(df, by, features, _count_values, schema)
         .groupBy(*by, "position", "value")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .select(*by, name_at(features, "position").alias("feature"), "value", "copies")
     )
 

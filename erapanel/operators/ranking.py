@@ -20,6 +20,7 @@ from erapanel.runtime.workspace import materialize
 
 MAX_SLICES = 100_000
 PROBES_PER_SLICE = 16
+TIE_BLOCK_ROWS = 256
 
 
 def with_ranks(df: DataFrame, by: Grouping, *columns: str, weight: str | None = None) -> DataFrame:
@@ -31,14 +32,17 @@ def with_ranks(df: DataFrame, by: Grouping, *columns: str, weight: str | None =
     """
     groups = Groups.of(df, by)
     if not groups.oversized:
+        df = groups.gather(df)
         for column in columns:
             rank, count = _window_rank(groups.keys, column, weight)
             df = df.withColumns({f"{column}_rank": rank, f"{column}_count": count})
         return df
-    stored = ranked = materialize(df)
+    # Blocks spread tied rows. They are stored, so a retried task sends each row to the same place.
+    block = F.expr(f"monotonically_increasing_id() DIV {TIE_BLOCK_ROWS}")
+    stored = ranked = materialize(df.withColumn("_block", block))
     for column in columns:
         ranked = _rank_in_slices(ranked, stored, groups, column, weight)
-    return ranked
+    return ranked.drop("_block")
 
 
 def with_cuts_below(df: DataFrame, column: str, most_cuts: int) -> DataFrame:
@@ -109,23 +113,23 @@ def _rank_in_slices(
         return rows.withColumn("_slice", number).drop("_cuts", "_below")
 
     group = Window.partitionBy(*groups.keys)
-    sizes = sliced(stored).groupBy(*slice_keys).agg(_count(column, weight).alias("_size"))
+    sizes = sliced(stored).groupBy(*slice_keys).agg(_count(column, weight).alias("_slice_size"))
     offsets = sizes.withColumns(
         {
-            "_offset": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
-            f"{column}_count": F.sum("_size").over(group),
+            "_slice_offset": F.sum("_slice_size").over(group.orderBy("_slice")) - F.col("_slice_size"),
+            f"{column}_count": F.sum("_slice_size").over(group),
         }
     )
     all_tied = F.col("_slice") % 2 != 0
-    rank_in_slice, _ = _window_rank([*slice_keys, "_salt"], column, weight)
+    rank_in_slice, _ = _window_rank([*slice_keys, "_slice_salt"], column, weight)
     rows = (
         sliced(df)
-        .withColumn("_salt", F.when(all_tied, F.spark_partition_id()).otherwise(0))
-        .withColumn("_rank", rank_in_slice)
+        .withColumn("_slice_salt", F.when(all_tied, F.col("_block")).otherwise(0))
+        .withColumn("_slice_rank", rank_in_slice)
     )
-    rank = F.col("_offset") + F.when(all_tied, (F.col("_size") + 1) / 2).otherwise(F.col("_rank"))
+    rank = F.col("_slice_offset") + F.when(all_tied, (F.col("_slice_size") + 1) / 2).otherwise(F.col("_slice_rank"))
     return (
         look_up(rows, fetch_if_small(offsets), slice_keys)
         .withColumn(f"{column}_rank", F.when(F.isnotnull(column), rank))
-        .drop("_slice", "_salt", "_rank", "_size", "_offset")
+        .drop("_slice", "_slice_salt", "_slice_rank", "_slice_size", "_slice_offset")
     )

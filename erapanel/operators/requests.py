@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erapanel.functions.lookup import literal_list
 from erapanel.functions.parsing import parse_csv_numbers, parse_json_matrix, parse_json_vector
 from erapanel.models.ensemble import TreeEnsemble
 from erapanel.operators.inference import predict_routed
@@ -19,13 +20,13 @@ REJECTED_POSITION = -1
 
 def _with_model(requests: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Add `_model`, the position of the model that a request names, or null."""
-    names = F.lit([model.name for model in models]).cast("array<string>")
+    names = literal_list([model.name for model in models], "string")
     position = F.nullif(F.array_position(names, F.col("model_name")), F.lit(0)) - 1
     return requests.withColumn("_model", position.cast("int"))
 
 
 def _of_model(values: list, kind: str) -> Column:
-    return F.get(F.lit(values).cast(f"array<{kind}>"), "_model")
+    return F.get(literal_list(values, kind), "_model")
 
 
 def _score(requests: DataFrame, models: Sequence[TreeEnsemble], content_type: str) -> DataFrame:

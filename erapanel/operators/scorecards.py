@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from erapanel.functions.eras import era_order
 from erapanel.functions.stats import TOLERANCE, sharpe_ratio
+from erapanel.runtime.limits import local_frame
 
 METRICS = ("corr", "mmc")
 BY_METRIC = ("metric",)
@@ -64,8 +65,16 @@ def max_drawdown() -> Column:
     return F.max("drawdown")
 
 
-def scorecard(scores: DataFrame, by: Sequence[str] = BY_METRIC) -> DataFrame:
-    """Summarize each series as `n_eras`, `mean`, `std`, `sharpe` and `max_drawdown`."""
+def scorecard(
+    scores: DataFrame, by: Sequence[str] = BY_METRIC, expected: Sequence[tuple] = ()
+) -> DataFrame:
+    """Summarize each series as `n_eras`, `mean`, `std`, `sharpe` and `max_drawdown`.
+
+    `expected` lists values of `by` that get a row even if they have no era at all.
+    """
+    if expected:
+        series = local_frame(scores.sparkSession, expected, scores.select(*by).schema.toDDL())
+        scores = scores.unionByName(series.coalesce(1), allowMissingColumns=True)
     return (
         drawdown_series(scores, by)
         .groupBy(*by)

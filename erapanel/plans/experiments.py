@@ -22,29 +22,27 @@ _SCORED = ["prediction", "target"]
 
 def per_era_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every experiment's CORR in every era: how well its ranking tracks the target."""
-    tables = Tables(spark, data_dir)
-    return metrics.per_era_corr(tables.predictions, tables.prediction_groups)
+    return metrics.per_era_corr(*Tables(spark, data_dir).predictions_by_era())
 
 
 def approx_era_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per-era CORR to within 0.005, for eras too large to rank at a fair cost."""
-    tables = Tables(spark, data_dir)
-    return metrics.estimate_era_corr(tables.predictions, tables.prediction_groups)
+    return metrics.estimate_era_corr(*Tables(spark, data_dir).predictions_by_era())
 
 
 def per_era_mmc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every experiment's MMC in every era: what it knows beyond the meta model."""
     tables = Tables(spark, data_dir)
-    rows = attach_meta_model(tables.predictions, tables.meta)
-    return metrics.per_era_mmc(rows, tables.prediction_groups)
+    rows, groups = tables.predictions_by_era()
+    return metrics.per_era_mmc(attach_meta_model(rows, tables.meta), groups)
 
 
 def experiment_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each experiment's CORR and MMC by mean, spread, Sharpe ratio and drawdown."""
     tables = Tables(spark, data_dir)
-    rows = attach_meta_model(tables.predictions, tables.meta)
-    scores = scorecards.score_series(metrics.per_era_scores(rows, tables.prediction_groups))
-    return scorecards.scorecard(scores, ["experiment", "metric"])
+    rows, groups = tables.predictions_by_era()
+    scores = metrics.per_era_scores(attach_meta_model(rows, tables.meta), groups)
+    return scorecards.scorecard(scorecards.score_series(scores), ["experiment", "metric"])
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,7 @@ def era_offset_scorecards(
     spark: SparkSession, data_dir: str, *, era_step: int = TARGET_HORIZON
 ) -> DataFrame:
     """Score each experiment on each way to keep every fourth era, to see how much that matters."""
-    positions = distinct_eras(Tables(spark, data_dir).read("experiment_predictions"))
+    positions = distinct_eras(Tables(spark, data_dir).predictions)
     scores = per_era_corr(spark, data_dir).join(broadcast_if_fetched(positions), "era")
     scores = scores.withColumn("era_offset", F.col("era_pos") % era_step)
     return scorecards.scorecard(scores, ["experiment", "era_offset"])
@@ -72,12 +70,12 @@ def era_offset_scorecards(
 
 def experiment_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each experiment's RMSE, beside that of always predicting the mean."""
-    return errors.rmse(Tables(spark, data_dir).predictions, _BY_EXPERIMENT)
+    return errors.rmse(Tables(spark, data_dir).predictions.distinct(), _BY_EXPERIMENT)
 
 
 def experiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each experiment's share of exact matches with the target, in all and by level."""
-    return errors.accuracy(Tables(spark, data_dir).predictions, _BY_EXPERIMENT)
+    return errors.accuracy(Tables(spark, data_dir).predictions.distinct(), _BY_EXPERIMENT)
 
 
 def best_candidate(
@@ -85,7 +83,7 @@ def best_candidate(
 ) -> DataFrame:
     """Pick the experiment with the lowest mean RMSE over folds of the rows that all have scored."""
     tables = Tables(spark, data_dir)
-    rows = materialize(shared_rows(tables.predictions, len(tables.experiments)))
+    rows = materialize(shared_rows(tables.predictions.distinct(), len(tables.experiments)))
     candidates = (
         errors.rmse(folds.assign_folds(rows, k, _BY_EXPERIMENT), ["experiment", "fold"])
         .groupBy("experiment")
@@ -105,23 +103,23 @@ def per_era_user_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the pattern for any metric of your own: a pandas function of one era's rows, its
     schema and, for eras too large for one task, the same metric as DataFrame operations.
     """
-    tables = Tables(spark, data_dir)
+    rows, groups = Tables(spark, data_dir).predictions_by_era()
     return per_era.apply_per_era(
-        drop_missing(tables.predictions, _SCORED),
+        drop_missing(rows, _SCORED),
         per_era.tail_spread_of,
         per_era.TAIL_SPREAD_SCHEMA,
-        tables.prediction_groups,
+        groups,
         for_large=per_era.tail_spread,
     )
 
 
 def rank_decile_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean target in each tenth of an experiment's ranking, to see where its skill is."""
-    tables = Tables(spark, data_dir)
-    rows = drop_missing(tables.predictions, _SCORED)
-    return per_era.decile_targets(rows, tables.prediction_groups, _BY_EXPERIMENT)
+    rows, groups = Tables(spark, data_dir).predictions_by_era()
+    return per_era.decile_targets(drop_missing(rows, _SCORED), groups, _BY_EXPERIMENT)
 
 
 def approx_prediction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each experiment's quantiles and distinct values, to spot a shifted or flat model."""
-    return sketch_profile(Tables(spark, data_dir).predictions, "prediction", _BY_EXPERIMENT)
+    rows = Tables(spark, data_dir).predictions.select("experiment", "id", "prediction").distinct()
+    return sketch_profile(rows, "prediction", _BY_EXPERIMENT)

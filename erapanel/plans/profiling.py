@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erapanel.functions.missing import all_present, is_present, nan_to_null
+from erapanel.functions.missing import all_present, is_present
 from erapanel.operators import columns, correlation, eras, profile
 from erapanel.operators.downloads import latest_downloads
+from erapanel.operators.groups import BY_ERA, Groups
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.metrics import per_era_corr
 from erapanel.operators.scorecards import scorecard
-from erapanel.runtime.limits import local_frame
-from erapanel.runtime.workspace import materialize
 from erapanel.sources.tables import DEFAULT_FEATURE_SET, Tables
 
 STRONG_CORRELATION = 0.7
@@ -68,11 +67,11 @@ def feature_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train = Tables(spark, data_dir).train
     features = columns.features_like(train)
-    rows = train.withColumn("target", nan_to_null("target"))
-    counts = materialize(profile.value_counts(rows, features, by=["era", "target"]))
-    scores = per_era_corr(counts, ["feature", "era"], prediction="value", weight="copies")
-    every_feature = local_frame(spark, [(name,) for name in features], "feature string")
-    return scorecard(scores.unionByName(every_feature, allowMissingColumns=True), ["feature"])
+    rows = train.where(is_present("target"))
+    counts = profile.value_counts(rows, features, by=["era", "target"])
+    groups = Groups.of(train, BY_ERA).repeated("feature", len(features))
+    scores = per_era_corr(counts, groups, prediction="value", weight="copies")
+    return scorecard(scores, ["feature"], expected=[(name,) for name in features])
 
 
 def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

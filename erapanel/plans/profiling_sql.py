@@ -5,15 +5,22 @@ from erapanel.plans import sql_parts as sql
 _NUMERIC = ["target", *sql.FEATURES]
 _BOTH_PANELS = f"""(
     SELECT 'train' AS panel, * FROM {sql.TRAIN}
-    UNION ALL SELECT 'validation', * FROM {sql.HELD_OUT})"""
+    UNION ALL SELECT 'validation', * FROM {sql.HELD_OUT}
+    UNION ALL BY NAME SELECT unnest(['train', 'validation']) AS panel)"""
+
+
+def _and_a_blank_row(rows: str) -> str:
+    """Makes every column appear in a result, even if the table has no rows."""
+    return f"(SELECT *, row_number() OVER () AS line FROM {rows} UNION ALL BY NAME SELECT 0 AS line)"
 
 
 def _correlations(rows: str, columns: list[str]) -> str:
     return f"""(
-        WITH cells AS MATERIALIZED (SELECT id, name, cell FROM {sql.long_form(rows, columns)})
+        WITH cells AS MATERIALIZED (
+            SELECT line, name, cell FROM {sql.long_form(_and_a_blank_row(rows), columns)})
         SELECT a.name AS col_a, b.name AS col_b, count(a.cell + b.cell) AS n_rows,
             {sql.pearson("a.cell", "b.cell")} AS pearson
-        FROM cells a JOIN cells b USING (id) GROUP BY a.name, b.name)"""
+        FROM cells a JOIN cells b USING (line) GROUP BY a.name, b.name)"""
 
 
 ERA_CATALOG = f"""
@@ -24,7 +31,7 @@ ERA_CATALOG = f"""
     FROM {_BOTH_PANELS} WHERE regexp_full_match(era, '[0-9]{{4}}') GROUP BY data_type, era"""
 
 MISSING_COUNTS = f"""
-    SELECT panel, name AS column_name, count(*) AS n_rows, count(*) - count(cell) AS n_missing,
+    SELECT panel, name AS column_name, count(era) AS n_rows, count(era) - count(cell) AS n_missing,
         count(DISTINCT era) - count(DISTINCT era) FILTER (cell IS NOT NULL) AS n_empty_eras
     FROM {sql.long_form(_BOTH_PANELS, _NUMERIC)} GROUP BY panel, name"""
 
@@ -48,7 +55,7 @@ FEATURE_GROUPS = f"""
 
 _FEATURES_AS_PREDICTIONS = f"""(
     SELECT name AS feature, era, cell AS prediction, target
-    FROM {sql.long_form(sql.TRAIN, sql.FEATURES)})"""
+    FROM {sql.long_form(_and_a_blank_row(sql.TRAIN), sql.FEATURES)})"""
 
 FEATURE_SCORECARDS = f"""
     SELECT *

@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from erapanel.operators import columns, downloads, inference, requests
+from erapanel.operators import columns, downloads, inference, profile, requests
+from erapanel.runtime.batches import spread
 from erapanel.runtime.workspace import scratch_folder
 from erapanel.sources import live
 from erapanel.sources.csv_files import read_csv, write_scored_csv
@@ -18,6 +19,19 @@ from erapanel.sources.tables import Tables
 _log = logging.getLogger(__name__)
 
 
+def land_live_rounds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store each round's latest download in `<output>/live/`, one folder per round.
+
+    Returns each stored round with its size and whether it is current.
+    """
+    root = f"{output or scratch_folder(spark, 'live')}/live"
+    rows = downloads.latest_downloads(Tables(spark, data_dir).live).distinct()
+    live.land_live_round(rows, root)
+    landed = spark.read.schema(rows.schema).parquet(root)
+    is_current = F.col("round_no") == downloads.latest_round(landed)
+    return profile.row_count(landed, ["round_no"]).withColumn("is_current", is_current)
+
+
 def refresh_live_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -97,7 +111,8 @@ def predict_in_batches(
     if make_predictor is None:
         model = tables.models.newest()
         make_predictor, features = (lambda: model.predict), model.feature_names
-    scored = inference.predict_batches(tables.train, make_predictor, features, batch_size)
+    rows = spread(columns.select_feature_set(tables.train, features, keep=["id", "era"]))
+    scored = inference.predict_batches(rows, make_predictor, features, batch_size)
     return scored.select("id", "era", "prediction")
 
 

@@ -5,6 +5,10 @@ from erapanel.plans import sql_parts as sql
 _CURRENT_DOWNLOAD = f"""(
     SELECT * FROM {sql.LATEST_DOWNLOADS} QUALIFY round_no = max(round_no) OVER ())"""
 
+LAND_LIVE_ROUNDS = f"""
+    SELECT round_no, count(*) AS n_rows, round_no = max(round_no) OVER () AS is_current
+    FROM {sql.LATEST_DOWNLOADS} GROUP BY round_no"""
+
 REFRESH_LIVE_FEATURES = f"""
     SELECT round_no, id, [{sql.ALL_COLUMNS}]::DOUBLE[] AS features FROM {_CURRENT_DOWNLOAD}"""
 

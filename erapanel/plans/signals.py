@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erapanel.functions.stats import signed_power
 from erapanel.operators import blending, exposure, transforms
 from erapanel.operators.columns import drop_missing, features_like, select_feature_set
-from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA
+from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA, Groups
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.scorecards import scorecard
 from erapanel.sources.tables import DEFAULT_FEATURE_SET, Tables
@@ -19,22 +19,21 @@ ENSEMBLE_STEPS = 5
 _ROW = ["experiment", "id", "era"]
 
 
-def _predictions_with_features(tables: Tables, features: Sequence[str]) -> DataFrame:
-    predicted = drop_missing(tables.predictions.drop("target"), ["prediction"])
-    return predicted.join(select_feature_set(tables.validation, features, keep=["id"]), "id")
+def _with_features(rows: DataFrame, panel: DataFrame, features: Sequence[str]) -> DataFrame:
+    predicted = drop_missing(rows.drop("target"), ["prediction"])
+    return predicted.join(select_feature_set(panel, features, keep=["id"]), "id")
 
 
 def era_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn predictions on any scale into tie-aware ranks between 0 and 1 within each era."""
-    tables = Tables(spark, data_dir)
-    ranked = transforms.era_rank(tables.predictions.drop("target"), by=tables.prediction_groups)
-    return ranked.select(*_ROW, "unit_rank")
+    rows, groups = Tables(spark, data_dir).predictions_by_era()
+    return transforms.era_rank(rows.drop("target"), by=groups).select(*_ROW, "unit_rank")
 
 
 def era_gaussianize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map predictions to standard normal scores within each era, and stress their tails."""
-    tables = Tables(spark, data_dir)
-    rows = transforms.era_gaussianize(tables.predictions.drop("target"), by=tables.prediction_groups)
+    rows, groups = Tables(spark, data_dir).predictions_by_era()
+    rows = transforms.era_gaussianize(rows.drop("target"), by=groups)
     return rows.select(*_ROW, "gaussian", signed_power(F.col("gaussian")).alias("powered"))
 
 
@@ -47,8 +46,8 @@ def era_center_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def era_orthogonalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each experiment's normal scores the share that the meta model explains."""
     tables, values = Tables(spark, data_dir), ["prediction", "meta_model"]
-    groups = tables.prediction_groups
-    rows = drop_missing(attach_meta_model(tables.predictions.drop("target"), tables.meta), values)
+    rows, groups = tables.predictions_by_era()
+    rows = drop_missing(attach_meta_model(rows.drop("target"), tables.meta), values)
     rows = transforms.with_normal_scores(rows, groups, *values).drop(*values)
     rows = transforms.era_orthogonalize(rows, "prediction_normal", "meta_model_normal", groups)
     return rows.select(*_ROW, "residual")
@@ -58,7 +57,7 @@ def feature_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, era by era, how strongly each experiment's predictions lean on single features."""
     tables = Tables(spark, data_dir)
     features = features_like(tables.validation)
-    rows = _predictions_with_features(tables, features)
+    rows = _with_features(tables.predictions.drop("target").distinct(), tables.validation, features)
     return exposure.feature_exposure(rows, features, BY_EXPERIMENT_AND_ERA)
 
 
@@ -67,21 +66,21 @@ def neutralize_predictions(
 ) -> DataFrame:
     """Remove from each experiment's normal scores what a feature set explains linearly."""
     tables = Tables(spark, data_dir)
-    features, groups = tables.features(feature_set), tables.prediction_groups
-    rows = transforms.era_gaussianize(_predictions_with_features(tables, features), by=groups)
+    features, (rows, groups) = tables.features(feature_set), tables.predictions_by_era()
+    rows = transforms.era_gaussianize(_with_features(rows, tables.validation, features), by=groups)
     return exposure.neutralize(rows, "gaussian", features, groups).select(*_ROW, "residual")
 
 
 def experiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how alike every two experiments rank the same rows, to tell a new one from a copy."""
     tables = Tables(spark, data_dir)
-    return blending.rank_agreement(tables.predictions, tables.experiments, tables.prediction_groups)
+    rows, groups = tables.predictions_by_era()
+    return blending.rank_agreement(rows, tables.experiments, groups)
 
 
 def rank_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend all experiments into one prediction per row by averaging their ranks in each era."""
-    tables = Tables(spark, data_dir)
-    return blending.average_ranks(tables.predictions, tables.prediction_groups)
+    return blending.average_ranks(*Tables(spark, data_dir).predictions_by_era())
 
 
 def meta_blend_sweep(
@@ -89,13 +88,17 @@ def meta_blend_sweep(
 ) -> DataFrame:
     """Find out how much of each experiment to mix into the meta model, by scoring some blends."""
     tables = Tables(spark, data_dir)
-    rows = attach_meta_model(tables.predictions, tables.meta)
-    scores = blending.meta_blend_corr(rows, weights, tables.prediction_groups)
+    rows, groups = tables.predictions_by_era()
+    scores = blending.meta_blend_corr(attach_meta_model(rows, tables.meta), weights, groups)
     return scorecard(scores, ["experiment", "weight"])
 
 
-def greedy_ensemble(spark: SparkSession, data_dir: str, *, steps: int = ENSEMBLE_STEPS) -> DataFrame:
+def greedy_ensemble(
+    spark: SparkSession, data_dir: str, *, steps: int = ENSEMBLE_STEPS
+) -> DataFrame:
     """Build an ensemble step by step, each time adding the experiment that helps CORR most."""
     tables = Tables(spark, data_dir)
-    rows = blending.shared_rows(tables.predictions, len(tables.experiments), same_target=True)
-    return blending.forward_selection(rows, steps, tables.prediction_groups)
+    groups = Groups.of(tables.predictions, BY_EXPERIMENT_AND_ERA)
+    n_experiments = len(tables.experiments)
+    rows = blending.shared_rows(tables.predictions.distinct(), n_experiments, same_target=True)
+    return blending.forward_selection(rows, steps, groups)

@@ -1,25 +1,22 @@
-"""Helpers for NumPy work on the Arrow batches of a partition."""
+"""NumPy work on the Arrow batches of a partition.
 
-import math
-import pickle
+A SQL aggregate pays a hash lookup for every cell of a wide row. Summarizing a partition's rows as
+a matrix first, and leaving Spark the merging of the summaries, is many times cheaper.
+"""
+
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from erapanel.runtime.shipping import ship_package
 
-# No task adds up more partial sums than this; further ones get another level of merging.
-MERGE_FAN_IN = 32
-# Partial sums up to this size in all are fetched as they are, which saves the shuffle.
-DIRECT_FETCH_BYTES = 8 * 2**20
-
-Sums = list[np.ndarray]
-
-_PARTIALS = "key int, payload binary"
+Summarizer = Callable[[Iterator[np.ndarray]], Iterable[Sequence[np.ndarray]]]
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -27,66 +24,39 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 
-def sum_over_batches(
-    df: DataFrame,
-    tally: Callable[[pa.RecordBatch], Iterable[tuple[int, Sums]]],
-    finish: Callable[[int, Sums], Any],
-    *,
-    partitions: int,
-    tally_bytes: int,
-) -> dict[int, Any]:
-    """Add up arrays over all batches of a table, and fetch what `finish` makes of each total.
-
-    `tally` gives keyed lists of arrays whose shapes don't depend on the batch, `tally_bytes` in
-    all. Each task adds up its own batches. The tasks' sums are then merged by key, in as many
-    levels as `partitions` calls for, and finished where they end up.
-    """
-    ship_package(df.sparkSession)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(part for batch in batches for part in tally(batch))
-        return (_pack(key, list(map(_narrow, sums))) for key, sums in totals.items())
-
-    def merge(group: pa.Table) -> pa.Table:
-        return pa.table(_pack(*_add_up(_unpack(group)).popitem()))
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has too few splits to keep them busy."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
-    def merge_and_finish(group: pa.Table) -> pa.Table:
-        key, sums = _add_up(_unpack(group)).popitem()
-        return pa.table(_pack(key, finish(key, sums)))
 
-    partials = df.mapInArrow(sum_partition, _PARTIALS)
-    if partitions * tally_bytes <= DIRECT_FETCH_BYTES:
-        totals = _add_up(_unpack(partials.toArrow()))
-        return {key: finish(key, sums) for key, sums in totals.items()}
-    while partitions > MERGE_FAN_IN:
-        partitions = math.ceil(partitions / MERGE_FAN_IN)
-        partials = partials.withColumn("lane", F.spark_partition_id() % partitions)
-        partials = partials.groupBy("key", "lane").applyInArrow(merge, _PARTIALS)
-    return dict(_unpack(partials.groupBy("key").applyInArrow(merge_and_finish, _PARTIALS).toArrow()))
+def partial_summaries(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], summarize: Summarizer, schema: str
+) -> DataFrame:
+    """Summarize each partition's share of each group where it lies, without a shuffle.
 
+    `summarize` gets that share in pieces, each a matrix with one row per column, and gives tables
+    as lists of arrays that match `schema`. The result has the `by` columns before these.
+    """
+    keyed = StructType([*(df.schema[key] for key in by), *StructType.fromDDL(schema)])
+    layout = to_arrow_schema(keyed)
+    ship_package(df.sparkSession)
 
-def _narrow(array: np.ndarray) -> np.ndarray:
-    """Store counts in as few bytes as they need."""
-    is_count = array.dtype.kind == "i" and array.min(initial=0) >= 0
-    return array.astype(np.min_scalar_type(array.max(initial=0))) if is_count else array
-
-
-def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.add(a, b, dtype=float if a.dtype.kind == "f" else np.int64)
-
-
-def _add_up(parts: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
-    totals: dict[int, Sums] = {}
-    for key, sums in parts:
-        totals[key] = list(map(_add, totals[key], sums)) if key in totals else sums
-    return totals
-
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in _runs(batch, len(by)))
+        for key, group in itertools.groupby(pieces, itemgetter(0)):
+            for arrays in summarize(map(itemgetter(1), group)):
+                keys = [pa.repeat(value, len(arrays[0])) for value in key]
+                yield pa.record_batch([*keys, *arrays], layout.names).cast(layout)
 
-def _pack(key: int, value: Any) -> pa.RecordBatch:
-    payload = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch({"key": pa.array([key], pa.int32()), "payload": [payload]})
+    rows = df.select(*by, *columns)
+    return (rows.sortWithinPartitions(*by) if by else rows).mapInArrow(summaries, keyed)
 
 
-def _unpack(table: pa.Table) -> Iterator[tuple[int, Any]]:
-    for key, payload in zip(table["key"], table["payload"]):
-        yield key.as_py(), pickle.loads(payload.as_buffer())
+def _runs(batch: pa.RecordBatch, n_keys: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    keys, values = batch.columns[:n_keys], as_matrix(batch.columns[n_keys:])
+    starts = np.arange(len(batch)) == 0
+    for key in keys:
+        starts[1:] |= np.diff(key.dictionary_encode("encode").indices) != 0
+    for start, end in itertools.pairwise([*np.flatnonzero(starts), len(batch)]):
+        yield tuple(key[start] for key in keys), values[:, start:end]

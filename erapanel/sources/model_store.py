@@ -52,8 +52,10 @@ def _from_row(row: pa.Table) -> TreeEnsemble:
     fields = ["leaf_value", "feature_pos", "threshold", "if_not_less", "if_less", "if_missing"]
     value, feature, threshold, *onward = as_matrix([nodes.field(name) for name in fields])
     is_leaf, roots = ~np.isnan(value), np.cumsum(sizes) - sizes
-    onward = np.array(onward) + np.repeat(roots, sizes)
-    children = np.where(is_leaf | np.isnan(onward), np.arange(len(nodes)), onward)
+    # A link that leads nowhere becomes a dead end, which fails any row that takes it.
+    onward, testable = np.array(onward), (0 <= feature) & (feature < len(about["feature_names"]))
+    leads_on = ~is_leaf & testable & (0 <= onward) & (onward < np.repeat(sizes, sizes))
+    children = np.where(leads_on, onward + np.repeat(roots, sizes), np.arange(len(nodes)))
 
     outputs = about.get("class_scores") or [{**about, "node_values": np.nan_to_num(value)}]
     training = json.loads(about.get("training_json") or "null")
@@ -63,7 +65,7 @@ def _from_row(row: pa.Table) -> TreeEnsemble:
         feature_names=tuple(about["feature_names"]),
         base=np.array([output["base_score"] for output in outputs]),
         roots=roots,
-        feature=np.where(is_leaf, LEAF, np.nan_to_num(feature)).astype(np.intp),
+        feature=np.select([is_leaf, testable], [LEAF, feature]).astype(np.intp),
         threshold=threshold,
         children=np.ascontiguousarray(children.T, dtype=np.intp),
         value=np.column_stack([output["node_values"] for output in outputs]),

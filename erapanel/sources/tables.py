@@ -93,19 +93,18 @@ class Tables:
 
     @cached_property
     def predictions(self) -> DataFrame:
-        """The experiments' scored rows, each once and with null for NaN."""
+        """The experiments' scored rows, with null for NaN. Retried writes repeat some of them."""
         values = [nan_to_null("prediction"), nan_to_null("target")]
-        rows = self.read("experiment_predictions").select("experiment", "id", "era", *values)
-        return rows.distinct()
+        return self.read("experiment_predictions").select("experiment", "id", "era", *values)
 
-    @cached_property
-    def prediction_groups(self) -> Groups:
-        """The sizes of each experiment's eras, counted on two columns of the raw table."""
-        return Groups.of(self.read("experiment_predictions"), BY_EXPERIMENT_AND_ERA)
+    def predictions_by_era(self) -> tuple[DataFrame, Groups]:
+        """Each scored row once, ready for ranking, and the sizes of the experiments' eras."""
+        groups = Groups.of(self.predictions, BY_EXPERIMENT_AND_ERA)
+        return groups.distinct(self.predictions), groups
 
     @cached_property
     def experiments(self) -> list[str]:
-        names = self.read("experiment_predictions").select("experiment").distinct()
+        names = self.predictions.select("experiment").distinct()
         return sorted(collect_bounded(names, MAX_EXPERIMENTS, "experiments")[0].to_pylist())
 
     @cached_property

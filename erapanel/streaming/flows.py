@@ -4,8 +4,10 @@ All of them count a repeated row once, however late it comes, and give the same
 arrival order, any cut into batches and any restart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +21,7 @@ from erapanel.operators.metrics import per_era_corr
 from erapanel.operators.requests import score_json_requests
 from erapanel.runtime import files
 from erapanel.runtime.limits import BROADCAST_ROWS, collect_bounded, local_frame
+from erapanel.runtime.shipping import ship_package
 
 PREDICTION_SCHEMA = "round_no int, fetched_at timestamp, id string, prediction double"
 ERA_CORR_SCHEMA = "experiment string, era string, n_rows bigint, score double"
@@ -40,6 +43,23 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(empty.columns)
 
 
+def _first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each key through once.
+
+    Streaming deduplication shuffles every copy of a key to one task. Copies that lie close
+    together are therefore dropped beforehand, where they are.
+    """
+    ship_package(stream.sparkSession)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 def _record(batch: DataFrame, path: str, key: str) -> DataFrame:
     """Append a batch to the rows received, and give all received rows that share a key with it.
 
@@ -61,7 +81,7 @@ def _upsert(df: DataFrame, path: str, key: str) -> None:
 def append_predictions(downloads: DataFrame, model: TreeEnsemble, root: str) -> DataStreamWriter:
     """Score each downloaded row once, into one folder per round in `<root>/predictions`."""
     scored = predict(downloads, model).select(*DOWNLOAD, "id", "prediction")
-    writer = scored.dropDuplicates([*DOWNLOAD, "id"]).hint("rebalance", "round_no").writeStream
+    writer = _first_arrivals(scored, [*DOWNLOAD, "id"]).hint("rebalance", "round_no").writeStream
     return writer.format("parquet").partitionBy("round_no").option("path", f"{root}/predictions")
 
 
@@ -92,7 +112,7 @@ def maintain_era_corr(scored: DataFrame, root: str) -> DataStreamWriter:
     def rescore(batch: DataFrame, _: int) -> None:
         received = _record(batch, f"{root}/received", "era")
         groups = Groups.of(received, BY_EXPERIMENT_AND_ERA)
-        _upsert(per_era_corr(received.distinct(), groups), f"{root}/scores", "era")
+        _upsert(per_era_corr(groups.distinct(received), groups), f"{root}/scores", "era")
 
     return scored.writeStream.foreachBatch(rescore)
 
@@ -103,7 +123,7 @@ def maintain_era_errors(scored: DataFrame, root: str) -> DataStreamWriter:
     def store(counts: DataFrame, _: int) -> None:
         counts.write.mode("overwrite").parquet(f"{root}/errors")
 
-    counts = error_counts(scored.dropDuplicates(["experiment", "id"]), BY_EXPERIMENT_AND_ERA)
+    counts = error_counts(_first_arrivals(scored, ["experiment", "id"]), BY_EXPERIMENT_AND_ERA)
     return counts.writeStream.outputMode("complete").foreachBatch(store)
 
 
@@ -133,7 +153,7 @@ def answer_requests(
         )
         sums.write.mode("overwrite").parquet(f"{root}/hourly/batch={batch_id}")
 
-    return requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
+    return _first_arrivals(requests, ["request_id"]).writeStream.foreachBatch(answer)
 
 
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
