@@ -29,6 +29,11 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet and CSV files below a folder. Spark gives a rewritten file a new name."""
+    return {path for path in folder.rglob("*") if path.suffix in (".parquet", ".csv")}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with a view for each table in the folder."""
     with duckdb.connect() as connection:
