@@ -11,7 +11,7 @@ from pyspark.sql.types import ByteType
 
 from erapanel.functions.missing import finite_or_null
 from erapanel.operators.columns import require_columns
-from erapanel.runtime.batches import as_matrix
+from erapanel.runtime.batches import as_doubles, as_matrix, packed
 from erapanel.runtime.limits import collect_bounded
 
 QUANTILE_BINS = 64
@@ -52,7 +52,7 @@ class Coding:
 
     def encode(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Give a batch's bins, one row per feature, and its residuals, one row per output."""
-        target, *values = as_matrix(batch.columns)
+        target, values = as_doubles(batch["target"]), as_matrix(batch["cells"]).T
         bins = [
             np.where(np.isnan(column), 0, np.searchsorted(edges[1:], column, side="right"))
             for edges, column in zip(self.edges, values)
@@ -63,7 +63,7 @@ class Coding:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of a target and then the features, and the squared error of predicting their mean."""
+    """Rows of a target and packed features, and the squared error of predicting their mean."""
 
     rows: DataFrame
     coding: Coding
@@ -104,4 +104,5 @@ class TrainingSet:
             sizes = sizes.sort_by("target")
             classes, base = tuple(sizes["target"].to_pylist()), sizes["count"].to_numpy() / n_rows
             variance = float(base @ (1 - base))
-        return cls(rows, Coding(tuple(features), edges, classes, base), n_rows, variance * n_rows)
+        coding = Coding(tuple(features), edges, classes, base)
+        return cls(rows.select("target", packed(features)), coding, n_rows, variance * n_rows)

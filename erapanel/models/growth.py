@@ -1,8 +1,8 @@
 """Data-parallel boosting that reads the rows as seldom as it can.
 
-The rows stay partitioned on the executors, as bin numbers and residuals. In a pass, every task
-builds histograms of its rows, Spark adds them up, and only the chosen splits go out again. Growing
-one level of one tree per pass would take thousands of passes, so each pass does three things more:
+The rows stay partitioned on the executors, in blocks of bin numbers and residuals. In a pass, every
+task builds histograms of its rows, Spark adds them up, and only the chosen splits go out again.
+One level of one tree per pass would take thousands of passes, so each pass does three things more:
 
 * It serves all models that are fitted to the same rows.
 * It grows consecutive trees at once, each a level behind the one before. A tree chooses its splits
@@ -34,7 +34,8 @@ MAX_TREES_PER_START = 8
 # Tasks replay newly finished trees in every pass, until this many make rewriting residuals pay.
 REWRITE_AFTER_TREES = 40
 MIN_PARTITION_ROWS = 16_000
-MAX_PARTITION_BYTES = 96 * 2**20
+MAX_BLOCK_BYTES = 16 * 2**20
+MAX_PARTITION_BYTES = 64 * 2**20
 MAX_HISTOGRAM_BYTES = 256 * 2**20
 
 _STATE = "bins binary, residuals binary"
@@ -127,69 +128,71 @@ def _histogram_bytes(coding: Coding, params: BoostParams) -> int:
     return 8 * (2 * trees * leaves * bins + math.comb(trees, 2) * leaves**2)
 
 
+def _row_bytes(coding: Coding, n_models: int) -> int:
+    return len(coding.features) + 8 * n_models * len(coding.base)
+
+
 def _partition_count(data: TrainingSet, n_models: int) -> int:
     """Enough partitions to bound their size, and to use all cores once histograms are worth it."""
-    row_bytes = len(data.coding.features) + 8 * n_models * len(data.coding.base)
+    row_bytes = _row_bytes(data.coding, n_models)
     cores = data.rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(data.n_rows / MIN_PARTITION_ROWS))
     return max(2, worthwhile, math.ceil(data.n_rows * row_bytes / MAX_PARTITION_BYTES))
 
 
 def _pack(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    def binary(rows: np.ndarray) -> pa.Array:
-        content = [None, pa.py_buffer(rows.tobytes())]
-        return pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), content).cast("binary")
-
-    return pa.record_batch({"bins": binary(bins.T), "residuals": binary(residuals.swapaxes(0, 1))})
-
-
-def _unpack(coding: Coding, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Give bins by feature and row, and residuals by model, row and output."""
+    return pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
 
-    def cells(name: str, dtype: np.dtype) -> np.ndarray:
-        content = batch[name].buffers()[2][: batch[name].total_values_length]
-        return np.frombuffer(content, dtype)
 
-    bins = cells("bins", coding.bin_type).reshape(len(batch), -1)
-    residuals = cells("residuals", float).reshape(len(batch), -1, len(coding.base))
-    return bins.T.copy(), residuals.swapaxes(0, 1).copy()
+def _unpack(coding: Coding, batches: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give each block's bins by feature and row, and its residuals by model, row and output."""
+    for batch in batches:
+        for bins, residuals in zip(batch["bins"], batch["residuals"]):
+            bins = np.frombuffer(bins.as_buffer(), coding.bin_type).reshape(len(coding.features), -1)
+            shape = (-1, bins.shape[1], len(coding.base))
+            yield bins, np.frombuffer(residuals.as_buffer()).reshape(shape).copy()
 
 
 def _encode(coding: Coding, n_models: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    block_rows = max(1, MAX_BLOCK_BYTES // _row_bytes(coding, n_models))
     for batch in batches:
-        bins, residuals = coding.encode(batch)
-        yield _pack(bins, np.tile(residuals.T, (n_models, 1, 1)))
+        for start in range(0, len(batch), block_rows):
+            bins, residuals = coding.encode(batch.slice(start, block_rows))
+            yield _pack(bins, np.tile(residuals.T, (n_models, 1, 1)))
 
 
 def _settle(coding: Coding, recent: dict, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bins, residuals = _unpack(coding, batch)
+    for bins, residuals in _unpack(coding, batches):
         rows = BinnedRows(bins, coding.width)
         for key, trees in recent.items():
             rows.subtract(residuals[key], trees)
         yield _pack(bins, residuals)
 
 
-def _tally(coding: Coding, recent: dict, work: dict, batch: pa.RecordBatch) -> Iterator:
-    bins, residuals = _unpack(coding, batch)
-    rows = BinnedRows(bins, coding.width)
-    for key, (params, growing) in work.items():
-        if key in recent:
-            rows.subtract(residuals[key], recent[key])
-        by_output, sums = residuals[key].T.copy(), []
-        for trees in growing:
-            nodes = rows.route(trees.cuts)
-            if trees.depth == params.depth:
-                sums += leaf_sums(nodes, 2**params.depth, by_output)
-            else:
-                sums += rows.split_sums(trees, nodes, by_output)
-            for output, values, node in zip(trees.outputs, trees.values, nodes):
-                by_output[output] -= values.take(node)
-        yield key, sums
+def _tally(coding: Coding, recent: dict, work: dict, batches: Iterator) -> Iterator:
+    for bins, residuals in _unpack(coding, batches):
+        rows = BinnedRows(bins, coding.width)
+        for key, (params, growing) in work.items():
+            if key in recent:
+                rows.subtract(residuals[key], recent[key])
+            yield key, _tally_model(rows, residuals[key].T.copy(), growing, params.depth)
+
+
+def _tally_model(rows: BinnedRows, residuals: np.ndarray, growing: list, depth: int) -> Sums:
+    sums = []
+    for trees in growing:
+        nodes = rows.route(trees.cuts)
+        if trees.depth == depth:
+            sums += leaf_sums(nodes, 2**depth, residuals)
+        else:
+            sums += rows.split_sums(trees, nodes, residuals)
+        for output, values, node in zip(trees.outputs, trees.values, nodes):
+            residuals[output] -= values.take(node, mode="wrap")
+    return sums
 
 
 def _advance(work: dict, key: int, sums: Sums) -> tuple[list[Trees], list[Saplings]]:
-    """Turn a model's totals, in the order of `_tally`, into finished and deepened trees."""
+    """Turn a model's totals, in the order of `_tally_model`, into finished and deepened trees."""
     params, growing = work[key]
     finished = []
     if growing[0].depth == params.depth:

@@ -1,6 +1,6 @@
 """Projections and row filters of a panel."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from erapanel.functions.missing import nan_to_null
 from erapanel.functions.parsing import parse_number
+from erapanel.runtime.batches import packed
 
 PANEL_COLUMNS = ("id", "era", "target")
 NON_FEATURES = (
@@ -82,6 +83,22 @@ def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFram
     return df.na.drop(subset=None if subset is None else list(subset))
 
 
+def while_packed(df: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a step that shuffles with all tinyint columns in one array, and put them last again.
+
+    In a shuffled row a column takes eight bytes, but an array element only its own size.
+    """
+    bins = [name for name, kind in df.dtypes if kind == "tinyint"]
+    result = step(df.withColumn("_bins", packed(bins)).drop(*bins))
+    unpacked = (f"_bins[{place}] AS `{name}`" for place, name in enumerate(bins))
+    return result.selectExpr("*", *unpacked).drop("_bins")
+
+
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """Keep one of each set of equal rows of a wide panel."""
+    return while_packed(df, lambda rows: rows.distinct()).select(df.columns)
+
+
 def coerce_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn columns into doubles. NaN and text that is no number become null."""
     fields = df.schema.fields if columns is None else [df.schema[name] for name in columns]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erapanel.functions.missing import is_present
 from erapanel.models.ensemble import TreeEnsemble
 from erapanel.operators.columns import require_columns
-from erapanel.runtime.batches import as_matrix
+from erapanel.runtime.batches import as_doubles, as_matrix, packed
 from erapanel.runtime.limits import MODEL_NODES, LimitExceeded, local_frame
 from erapanel.runtime.shipping import ship_package
 
@@ -44,25 +44,27 @@ def features_of(models: Sequence[TreeEnsemble]) -> list[str]:
     return sorted({name for model in models for name in model.feature_names})
 
 
-def _feature_struct(df: DataFrame, features: Sequence[str]) -> Column:
+def _packed_features(df: DataFrame, features: Sequence[str]) -> Column:
     require_columns(df, features)
-    return F.struct(*features)
+    return packed(features)
 
 
-def _rows_for(model: TreeEnsemble, batch: pa.RecordBatch) -> np.ndarray:
-    columns = [batch[name] for name in model.feature_names]
-    return as_matrix(columns).reshape(len(columns), len(batch)).T
+def _own_columns(model: TreeEnsemble, features: Sequence[str], rows: np.ndarray) -> np.ndarray:
+    places = {name: place for place, name in enumerate(features)}
+    return rows.take([places[name] for name in model.feature_names], axis=1)
 
 
 def _predict_all(df: DataFrame, models: Sequence[TreeEnsemble]) -> Column:
+    features = features_of(models)
+
     @F.arrow_udf("array<double>")
-    def predict_all(features: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_struct_array(features)
-        predictions = np.column_stack([model.predict(_rows_for(model, batch)) for model in models])
+    def predict_all(cells: pa.Array) -> pa.Array:
+        rows = as_matrix(cells)
+        predictions = np.column_stack([m.predict(_own_columns(m, features, rows)) for m in models])
         lists = pa.FixedSizeListArray.from_arrays(predictions.ravel(), len(models))
         return lists.cast(pa.list_(pa.float64()))
 
-    return predict_all(_feature_struct(df, features_of(models)))
+    return predict_all(_packed_features(df, features))
 
 
 def predict_each(
@@ -97,9 +99,8 @@ def _predict_chosen(load: dict[int, TreeEnsemble], number: Column, features: Col
         chosen = pc.fill_null(pc.if_else(rows.is_valid(), numbers, None), -1).to_numpy()
         predictions = np.full(len(chosen), np.nan)
         for wanted in load.keys() & set(np.unique(chosen).tolist()):
-            model, mine = load[wanted], chosen == wanted
-            (values,) = as_matrix([rows.filter(mine).flatten()])
-            predictions[mine] = model.predict(values.reshape(mine.sum(), len(model.feature_names)))
+            mine = chosen == wanted
+            predictions[mine] = load[wanted].predict(as_matrix(rows.filter(mine)))
         return pa.array(predictions, from_pandas=True)
 
     return predict_chosen(number, features)
@@ -137,7 +138,7 @@ def predict_batches(
     def in_batches(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predictor = make_predictor()
         for chunk in chunks:
-            rows = as_matrix(chunk.flatten()).T.copy()
+            rows = as_matrix(chunk).copy()
             predictions = np.full(len(chunk), np.nan)
             for start in range(0, len(rows), batch_size):
                 batch = rows[start : start + batch_size]
@@ -145,19 +146,21 @@ def predict_batches(
                 predictions[start : start + len(reply)] = reply
             yield pa.array(predictions, from_pandas=True)
 
-    return df.withColumn("prediction", in_batches(_feature_struct(df, features)))
+    return df.withColumn("prediction", in_batches(_packed_features(df, features)))
 
 
-def _curve_sums(load: dict, stages: set[int], batches: Iterator) -> Iterator[pa.RecordBatch]:
+def _curve_sums(load: dict, features: list[str], stages: set[int], batches: Iterator) -> Iterator:
     for batch in batches:
-        (target,), points = as_matrix([batch["target"]]), []
+        target, rows, points = as_doubles(batch["target"]), as_matrix(batch["cells"]), []
         for number, model in load.items():
-            for n_trees, scores in enumerate(model.staged_scores(_rows_for(model, batch))):
+            staged = model.staged_scores(_own_columns(model, features, rows))
+            for n_trees, scores in enumerate(staged):
                 if n_trees in stages:
                     error = model.decide(scores) - target
                     points.append((number, n_trees, len(error), error @ error, np.sum(error == 0)))
-        names = ["model", "n_trees", "n_rows", "squared_error", "matches"]
-        yield pa.record_batch([np.array(column) for column in zip(*points)], names)
+        if points:
+            names = ["model", "n_trees", "n_rows", "squared_error", "matches"]
+            yield pa.record_batch([np.array(column) for column in zip(*points)], names)
 
 
 def learning_curves(
@@ -168,7 +171,8 @@ def learning_curves(
     Gives `model` (its position), `n_trees`, and `n_rows`, `rmse` and `accuracy` over the rows with
     a target.
     """
-    rows = df.where(is_present("target")).select("target", *features_of(models))
+    features = features_of(models)
+    rows = df.where(is_present("target")).select("target", _packed_features(df, features))
     no_rows = [
         (number, n_trees, 0, 0.0, 0)
         for number, model in enumerate(models)
@@ -176,13 +180,12 @@ def learning_curves(
         if n_trees <= model.n_trees
     ]
     parts = [
-        rows.mapInArrow(partial(_curve_sums, load, {0, *stages}), _CURVE_SUMS)
+        rows.mapInArrow(partial(_curve_sums, load, features, set(stages)), _CURVE_SUMS)
         for load in _loads(df.sparkSession, models)
     ]
     n_rows = F.sum("n_rows")
     return (
         reduce(DataFrame.unionByName, parts, local_frame(df.sparkSession, no_rows, _CURVE_SUMS))
-        .where(F.col("n_trees") >= min(stages))
         .groupBy(F.col("model").cast("int"), F.col("n_trees").cast("int"))
         .agg(
             n_rows.alias("n_rows"),

@@ -78,7 +78,7 @@ def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feature's distribution in each live round with that in training."""
     tables = Tables(spark, data_dir)
     features = columns.features_like(tables.train)
-    live = latest_downloads(tables.live).select("round_no", "id", *features).distinct()
+    live = columns.drop_repeats(latest_downloads(tables.live).select("round_no", "id", *features))
     return profile.feature_drift(live, tables.train, features, by=["round_no"])
 
 

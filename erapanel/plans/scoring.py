@@ -25,7 +25,7 @@ def land_live_rounds(spark: SparkSession, data_dir: str, *, output: str | None =
     Returns each stored round with its size and whether it is current.
     """
     root = f"{output or scratch_folder(spark, 'live')}/live"
-    rows = downloads.latest_downloads(Tables(spark, data_dir).live).distinct()
+    rows = columns.drop_repeats(downloads.latest_downloads(Tables(spark, data_dir).live))
     live.land_live_round(rows, root)
     landed = spark.read.schema(rows.schema).parquet(root)
     is_current = F.col("round_no") == downloads.latest_round(landed)
@@ -37,7 +37,8 @@ def refresh_live_features(
 ) -> DataFrame:
     """Keep only the current live round in the working folder `output`, and give its features."""
     _, download = downloads.round_download(Tables(spark, data_dir).live)
-    held = live.hold_current_round(download.distinct(), output or scratch_folder(spark, "live"))
+    folder = output or scratch_folder(spark, "live")
+    held = live.hold_current_round(columns.drop_repeats(download), folder)
     rows = columns.select_features_like(held, keep=["round_no", "id"])
     return columns.feature_matrix(rows)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from erapanel.functions.stats import signed_power
 from erapanel.operators import blending, exposure, transforms
-from erapanel.operators.columns import drop_missing, features_like, select_feature_set
+from erapanel.operators.columns import drop_missing, features_like, select_feature_set, while_packed
 from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA, Groups
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.scorecards import scorecard
@@ -21,7 +21,8 @@ _ROW = ["experiment", "id", "era"]
 
 def _with_features(rows: DataFrame, panel: DataFrame, features: Sequence[str]) -> DataFrame:
     predicted = drop_missing(rows.drop("target"), ["prediction"])
-    return predicted.join(select_feature_set(panel, features, keep=["id"]), "id")
+    wide = select_feature_set(panel, features, keep=["id"])
+    return while_packed(wide, lambda narrow: predicted.join(narrow, "id"))
 
 
 def era_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ _PARTIALS = "key int, payload binary"
 
 def sum_over_batches(
     df: DataFrame,
-    tally: Callable[[pa.RecordBatch], Iterable[tuple[int, Sums]]],
+    tally: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Sums]]],
     finish: Callable[[int, Sums], Any],
     *,
     partitions: int,
@@ -32,14 +32,15 @@ def sum_over_batches(
 ) -> dict[int, Any]:
     """Add up arrays over all batches of a table, and fetch what `finish` makes of each total.
 
-    `tally` gives keyed lists of arrays whose shapes don't depend on the batch, `tally_bytes` in
-    all. Each task adds up its own batches. The tasks' sums are then merged by key, in as many
-    levels as `partitions` calls for, and finished where they end up.
+    `tally` turns a partition's batches into keyed lists of arrays. A key's arrays always have the
+    same shapes, and those of all keys take `tally_bytes`. Each task adds up its own. The tasks'
+    sums are merged by key, in as many levels as `partitions` calls for, and finished where they
+    end up.
     """
     ship_package(df.sparkSession)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(part for batch in batches for part in tally(batch))
+        totals = _add_up(tally(batches))
         return (_pack(key, list(map(_narrow, sums))) for key, sums in totals.items())
 
     def merge(group: pa.Table) -> pa.Table:

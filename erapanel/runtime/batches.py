@@ -10,7 +10,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,9 +20,21 @@ from erapanel.runtime.shipping import ship_package
 Summarizer = Callable[[Iterator[np.ndarray]], Iterable[Sequence[np.ndarray]]]
 
 
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Stack numeric Arrow columns as the rows of a matrix of doubles, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
+def packed(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array, which reaches Python much faster than many columns do."""
+    cells = ", ".join(f"`{name}`" for name in columns)
+    return F.expr(f"array({cells})" if columns else "CAST(array() AS array<double>)").alias("cells")
+
+
+def as_doubles(values: pa.Array) -> np.ndarray:
+    """A numeric Arrow array as doubles, with NaN for null."""
+    return values.to_numpy(zero_copy_only=False).astype(float, copy=False)
+
+
+def as_matrix(rows: pa.Array) -> np.ndarray:
+    """A batch of equally long arrays, such as `packed` makes, as a matrix of doubles."""
+    cells = as_doubles(rows.flatten())
+    return cells.reshape(len(rows), len(cells) // max(len(rows), 1))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -43,18 +56,18 @@ def partial_summaries(
     ship_package(df.sparkSession)
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in _runs(batch, len(by)))
+        pieces = (piece for batch in batches for piece in _runs(batch))
         for key, group in itertools.groupby(pieces, itemgetter(0)):
             for arrays in summarize(map(itemgetter(1), group)):
                 keys = [pa.repeat(value, len(arrays[0])) for value in key]
                 yield pa.record_batch([*keys, *arrays], layout.names).cast(layout)
 
-    rows = df.select(*by, *columns)
+    rows = df.select(*by, packed(columns))
     return (rows.sortWithinPartitions(*by) if by else rows).mapInArrow(summaries, keyed)
 
 
-def _runs(batch: pa.RecordBatch, n_keys: int) -> Iterator[tuple[tuple, np.ndarray]]:
-    keys, values = batch.columns[:n_keys], as_matrix(batch.columns[n_keys:])
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
+    keys, values = batch.columns[:-1], as_matrix(batch["cells"]).T.copy()
     starts = np.arange(len(batch)) == 0
     for key in keys:
         starts[1:] |= np.diff(key.dictionary_encode("encode").indices) != 0

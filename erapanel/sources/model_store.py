@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from erapanel.models.ensemble import LEAF, LESS, MISSING, NOT_LESS, TrainingRecord, TreeEnsemble
 from erapanel.models.params import BoostParams
 from erapanel.runtime import files
-from erapanel.runtime.batches import as_matrix
+from erapanel.runtime.batches import as_doubles
 from erapanel.runtime.limits import collect_bounded, local_frame
 from erapanel.sources.datasets import folder_name
 
@@ -50,7 +50,7 @@ def _from_row(row: pa.Table) -> TreeEnsemble:
     about = row.drop_columns("trees").to_pylist()[0]
     nodes, sizes = trees.flatten(), pc.list_value_length(trees).to_numpy()
     fields = ["leaf_value", "feature_pos", "threshold", "if_not_less", "if_less", "if_missing"]
-    value, feature, threshold, *onward = as_matrix([nodes.field(name) for name in fields])
+    value, feature, threshold, *onward = (as_doubles(nodes.field(name)) for name in fields)
     is_leaf, roots = ~np.isnan(value), np.cumsum(sizes) - sizes
     # A link that leads nowhere becomes a dead end, which fails any row that takes it.
     onward, testable = np.array(onward), (0 <= feature) & (feature < len(about["feature_names"]))
