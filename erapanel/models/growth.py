@@ -147,10 +147,11 @@ def _pack(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
 def _unpack(coding: Coding, batches: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Give each block's bins by feature and row, and its residuals by model, row and output."""
     for batch in batches:
-        for bins, residuals in zip(batch["bins"], batch["residuals"]):
-            bins = np.frombuffer(bins.as_buffer(), coding.bin_type).reshape(len(coding.features), -1)
-            shape = (-1, bins.shape[1], len(coding.base))
-            yield bins, np.frombuffer(residuals.as_buffer()).reshape(shape).copy()
+        for raw_bins, raw_residuals in zip(batch["bins"], batch["residuals"]):
+            bins = np.frombuffer(raw_bins.as_buffer(), coding.bin_type)
+            n_rows = len(bins) // len(coding.features)
+            residuals = np.frombuffer(raw_residuals.as_buffer()).copy()
+            yield bins.reshape(-1, n_rows), residuals.reshape(-1, n_rows, len(coding.base))
 
 
 def _encode(coding: Coding, n_models: int, batches: Iterator) -> Iterator[pa.RecordBatch]:

@@ -64,7 +64,7 @@ DEFAULT = BoostParams(n_trees=100, learning_rate=0.01, max_depth=5, max_leaves=3
 TUNED = replace(DEFAULT, n_trees=2000, column_share=0.1)
 QUICK = replace(TUNED, n_trees=10)
 DEPTHWISE = BoostParams(n_trees=20, learning_rate=0.3, max_depth=6)
-CLASSIFIER = BoostParams(n_trees=50, learning_rate=0.1, max_depth=5)
+CLASSIFIER = BoostParams(n_trees=50, learning_rate=0.2, max_depth=6)
 
 Grid = Mapping[str, Sequence[float]]
 

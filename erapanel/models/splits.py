@@ -82,7 +82,7 @@ class Saplings:
 
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """Finished trees: `cuts` by tree and slot, `sizes` by tree and leaf, `values` also by output."""
+    """Finished trees: `cuts` by slot, `sizes` by leaf, and `values` by leaf and output."""
 
     cuts: np.ndarray
     sizes: np.ndarray

@@ -118,7 +118,8 @@ def forward_selection(df: DataFrame, steps: int, by: Grouping = BY_EXPERIMENT_AN
             "era", "target", members.alias("members"), F.explode("ranks").alias("experiment", "own")
         ).withColumn("prediction", F.col("members") + F.col("own"))
         means = per_era_corr(trials, groups).groupBy("experiment").agg(F.avg("score").alias("mean"))
-        winner = best_candidate(means, -F.col("mean"), "experiment", TOLERANCE).where("best").first()
+        marked = best_candidate(means, -F.col("mean"), "experiment", TOLERANCE)
+        winner = marked.where("best").first()
         if winner is None:
             break
         chosen.append((step, winner["experiment"], winner["mean"]))

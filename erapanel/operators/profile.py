@@ -99,7 +99,7 @@ def feature_drift(
 
 
 def sketch_profile(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Give a column's exact count, and its distinct values and quantiles from mergeable sketches."""
+    """Give a column's exact count, and estimate its distinct values and quantiles by sketches."""
     sketch = F.hll_sketch_agg(F.xxhash64(F.col(column) + 0.0), DISTINCT_SKETCH_BITS)
     quantiles = F.percentile_approx(column, list(PROFILE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (

@@ -112,24 +112,25 @@ def _rank_in_slices(
         rows = with_cuts_below(look_up(rows, cuts, groups.keys), column, longest)
         return rows.withColumn("_slice", number).drop("_cuts", "_below")
 
-    group = Window.partitionBy(*groups.keys)
-    sizes = sliced(stored).groupBy(*slice_keys).agg(_count(column, weight).alias("_slice_size"))
-    offsets = sizes.withColumns(
-        {
-            "_slice_offset": F.sum("_slice_size").over(group.orderBy("_slice")) - F.col("_slice_size"),
-            f"{column}_count": F.sum("_slice_size").over(group),
-        }
+    group, size = Window.partitionBy(*groups.keys), F.col("_slice_size")
+    offsets = (
+        sliced(stored)
+        .groupBy(*slice_keys)
+        .agg(_count(column, weight).alias("_slice_size"))
+        .withColumn("_slice_offset", F.sum(size).over(group.orderBy("_slice")) - size)
+        .withColumn(f"{column}_count", F.sum(size).over(group))
     )
     all_tied = F.col("_slice") % 2 != 0
-    rank_in_slice, _ = _window_rank([*slice_keys, "_slice_salt"], column, weight)
+    sorted_rank, _ = _window_rank([*slice_keys, "_slice_salt"], column, weight)
     rows = (
         sliced(df)
         .withColumn("_slice_salt", F.when(all_tied, F.col("_block")).otherwise(0))
-        .withColumn("_slice_rank", rank_in_slice)
+        .withColumn("_slice_rank", sorted_rank)
     )
-    rank = F.col("_slice_offset") + F.when(all_tied, (F.col("_slice_size") + 1) / 2).otherwise(F.col("_slice_rank"))
+    in_slice = F.when(all_tied, (size + 1) / 2).otherwise(F.col("_slice_rank"))
+    rank = F.when(F.isnotnull(column), F.col("_slice_offset") + in_slice)
     return (
         look_up(rows, fetch_if_small(offsets), slice_keys)
-        .withColumn(f"{column}_rank", F.when(F.isnotnull(column), rank))
+        .withColumn(f"{column}_rank", rank)
         .drop("_slice", "_slice_salt", "_slice_rank", "_slice_size", "_slice_offset")
     )

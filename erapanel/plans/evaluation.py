@@ -1,4 +1,4 @@
-"""Jobs that judge stored models on the thinned, embargoed validation eras.
+"""Jobs that evaluate stored models on the thinned, embargoed validation eras.
 
 A model is chosen by name and defaults to the deployed one. Models come from the table
 `stored_models`, or from the store at `model_store`.
@@ -83,7 +83,7 @@ def feature_ablation(
 def rmse_by_boosting_round(
     spark: SparkSession, data_dir: str, *, model: str | None = None, model_store: str | None = None
 ) -> DataFrame:
-    """Show a model's error on all eras after each added tree, to see where boosting stops paying."""
+    """Show a model's error on all eras after each tree, to see where boosting stops helping."""
     tables = Tables(spark, data_dir, model_store=model_store)
     chosen = _chosen(tables, model)
 

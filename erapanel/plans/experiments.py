@@ -1,4 +1,4 @@
-"""Jobs that judge predictions handed in by experiments. Rows that were written twice count once."""
+"""Jobs that evaluate predictions handed in by experiments. Repeated rows count once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -58,7 +58,8 @@ BEST_CANDIDATE = f"""
             = (SELECT count(DISTINCT experiment) FROM experiment_predictions)),
     folds AS (
         SELECT experiment, fold, count(*) AS n, sqrt(avg(pow(prediction - target, 2))) AS rmse
-        FROM (SELECT *, ntile(3) OVER (PARTITION BY experiment ORDER BY era, id) AS fold FROM shared)
+        FROM (
+            SELECT *, ntile(3) OVER (PARTITION BY experiment ORDER BY era, id) AS fold FROM shared)
         GROUP BY experiment, fold),
     candidates AS MATERIALIZED (
         SELECT experiment, sum(n)::BIGINT AS n_rows, list(rmse ORDER BY fold) AS fold_rmse,

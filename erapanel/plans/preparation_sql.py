@@ -21,8 +21,8 @@ PUBLISH_DATASET_VERSION = f"""
 
 _NUMBER = r"(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)"
 _CELLS = ", ".join(
-    f"if(regexp_full_match(fields[{place}], '{_NUMBER}'), try_cast(fields[{place}] AS DOUBLE), NULL)"
-    f" AS {name}"
+    f"CASE WHEN regexp_full_match(fields[{place}], '{_NUMBER}') "
+    f"THEN try_cast(fields[{place}] AS DOUBLE) END AS {name}"
     for place, name in enumerate(["target", *sql.SMALL_SET], start=1)
 )
 

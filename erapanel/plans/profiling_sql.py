@@ -11,7 +11,8 @@ _BOTH_PANELS = f"""(
 
 def _and_a_blank_row(rows: str) -> str:
     """Makes every column appear in a result, even if the table has no rows."""
-    return f"(SELECT *, row_number() OVER () AS line FROM {rows} UNION ALL BY NAME SELECT 0 AS line)"
+    return f"""(
+        SELECT *, row_number() OVER () AS line FROM {rows} UNION ALL BY NAME SELECT 0 AS line)"""
 
 
 def _correlations(rows: str, columns: list[str]) -> str:

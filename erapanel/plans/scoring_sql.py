@@ -38,7 +38,8 @@ PAIR_BATCH_REPLIES = f"""
     SELECT batch_id, (place - 1)::INT AS row_pos, id, era, target, numbers[place] AS prediction
     FROM (
         SELECT batch_id, unnest(row_ids) AS id, generate_subscripts(row_ids, 1) AS place,
-            CASE WHEN json_type(parsed) = 'ARRAY' AND NOT regexp_matches(reply, '(?i)nan|inf|,\\s*]')
+            CASE WHEN json_type(parsed) = 'ARRAY'
+                AND NOT regexp_matches(reply, '(?i)nan|inf|,\\s*]')
                 AND list_has_all({_NUMBER_TYPES}, json_type(parsed, '$[*]'))
             THEN try_cast(parsed AS DOUBLE[]) END AS numbers
         FROM (SELECT DISTINCT *, try_cast(reply AS JSON) AS parsed FROM batch_replies))

@@ -138,10 +138,10 @@ def scorecards(scores: str, by: str) -> str:
 def metric_scorecards(rows: str, owner: str, owners: str) -> str:
     """The CORR and MMC scorecards of everyone in the column `owner` of the relation `owners`."""
     scores = f"""(
-        WITH judged AS MATERIALIZED {with_meta(rows)}
-        SELECT {owner}, 'corr' AS metric, era, score FROM {era_corr("judged", f"{owner}, era")}
+        WITH joined AS MATERIALIZED {with_meta(rows)}
+        SELECT {owner}, 'corr' AS metric, era, score FROM {era_corr("joined", f"{owner}, era")}
         UNION ALL SELECT {owner}, 'mmc', era, score FROM {era_mmc(
-            "(SELECT * FROM judged WHERE complete)", f"{owner}, era")}
+            "(SELECT * FROM joined WHERE complete)", f"{owner}, era")}
         UNION ALL SELECT DISTINCT {owner}, unnest(['corr', 'mmc']), NULL, NULL FROM {owners})"""
     return scorecards(scores, f"{owner}, metric")
 

@@ -35,7 +35,11 @@ def publish_splits(
     """Store a version. Publishing again, also after a stop, replaces it and no other."""
     tables = {_split_path(root, version, name): rows for name, rows in splits.items()}
     tables[_meta_path(root, version)] = meta
-    map_concurrently(meta.sparkSession, lambda to: tables[to].write.parquet(to, "overwrite"), tables)
+
+    def store(path: str) -> None:
+        tables[path].write.mode("overwrite").parquet(path)
+
+    map_concurrently(meta.sparkSession, store, tables)
 
 
 def scan_split(spark: SparkSession, root: str, version: str, split: str) -> DataFrame:

@@ -41,7 +41,9 @@ def write_round_predictions(df: DataFrame, root: str) -> None:
     replacing_rounds(csv_writer(rows)).save(root)
 
 
-def read_round_predictions(spark: SparkSession, root: str, round_no: int | None = None) -> DataFrame:
+def read_round_predictions(
+    spark: SparkSession, root: str, round_no: int | None = None
+) -> DataFrame:
     """Read the prediction files of one round, by default of all."""
     rows = read_csv(spark, root, _PREDICTION_SCHEMA).select("round_no", "id", "prediction")
     return rows if round_no is None else rows.where(F.col("round_no") == round_no)

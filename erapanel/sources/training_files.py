@@ -23,8 +23,8 @@ def training_schema(features: Sequence[str]) -> StructType:
 
 def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
     """Keep the lines of the CSV files under a prefix, at any depth, without each file's header."""
-    path = F.col("file_path")
-    return lines.where(path.startswith(prefix) & path.endswith(CSV_SUFFIX) & (F.col("line_no") != 1))
+    wanted = F.col("file_path").startswith(prefix) & F.col("file_path").endswith(CSV_SUFFIX)
+    return lines.where(wanted & (F.col("line_no") != 1))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

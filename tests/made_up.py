@@ -176,10 +176,11 @@ def _csv_lines(train: list[dict]) -> list[dict]:
 
     header = ",".join(["target", *SMALL_SET])
     odd_cells = "0.5, 2 ,\t1,2.,.5,+4,30E-1,-Infinity,INF,NaN,1d,0x3,３\r"
-    texts = [header, *map(line, train), odd_cells, header, None, "", " \t\r", "1,2", "inf" + "," * 12]
-    files = ["v5.0/train/a.csv", "v5.0/train/more/b.csv", "v5.0/train/c.csv.tmp", "v5.0/train2/d.csv"]
+    odd_lines = [odd_cells, header, None, "", " \t\r", "1,2", "inf" + "," * 12]
+    texts = [header, *map(line, train), *odd_lines]
+    files = ["train/a.csv", "train/more/b.csv", "train/c.csv.tmp", "train2/d.csv"]
     return [
-        {"file_path": f"data/{name}", "line_no": number, "line_text": text}
+        {"file_path": f"data/v5.0/{name}", "line_no": number, "line_text": text}
         for name in files
         for number, text in enumerate(texts, start=1)
     ]
@@ -188,7 +189,8 @@ def _csv_lines(train: list[dict]) -> list[dict]:
 def release() -> dict[str, pa.Table]:
     """Build all input tables."""
     rng = np.random.default_rng(7)
-    train = _panel(rng, "t", {1: 200, 2: 1, **dict.fromkeys([*range(4, 12), *range(14, 21)], 26)}, "train")
+    sizes = {1: 200, 2: 1, **dict.fromkeys([*range(4, 12), *range(14, 21)], 26)}
+    train = _panel(rng, "t", sizes, "train")
     sizes = {20: 12, 21: 1, 22: 2, 24: 3, 25: 150, **dict.fromkeys(range(26, 64), 8)}
     validation = _panel(rng, "v", sizes, "validation")
     for row in validation:
@@ -212,8 +214,8 @@ def release() -> dict[str, pa.Table]:
         "batch_replies": _replies(validation),
         "stored_models": _models(rng),
         "feature_manifests": [
-            {"data_version": version, "manifest_json": json.dumps({"feature_sets": named}, indent=1)}
-            for version, named in manifests.items()
+            {"data_version": name, "manifest_json": json.dumps({"feature_sets": named}, indent=1)}
+            for name, named in manifests.items()
         ],
     }
     return {name: _table(rows) for name, rows in tables.items()}

@@ -14,7 +14,13 @@ from erapanel.models.binning import NoTrainingRows
 from erapanel.models.ensemble import LEAF
 from erapanel.models.params import CLASSIFIER_GRID, BoostParams, expand_grid
 from erapanel.models.search import grid_search
-from erapanel.models.training import boost_stumps, train_classifier, train_models, train_regressor
+from erapanel.models.training import (
+    boost_stumps,
+    train_classifier,
+    train_depthwise,
+    train_models,
+    train_regressor,
+)
 from erapanel.operators.folds import assign_folds
 from erapanel.operators.inference import predict
 from erapanel.plans import modeling
@@ -78,9 +84,9 @@ def test_stumps_stop_only_where_no_split_is_possible(spark):
 def test_without_overlap_boosting_equals_brute_force(train, local):
     features, target = local
     fitted = pd.Series(target.mean(), target.index)
-    for _ in range(SMALL.n_trees):
-        fitted += 0.3 * brute_force.tree(features, target - fitted, max_depth=3, min_rows=5)[1]
-    model = train_regressor(train, SMALL_SET, SMALL, overlap=False)
+    for _ in range(4):
+        fitted += 0.3 * brute_force.tree(features, target - fitted, max_depth=3, min_rows=20)[1]
+    model = train_depthwise(train, SMALL_SET, n_trees=4, max_depth=3, overlap=False)
     np.testing.assert_allclose(model.predict(features), fitted, atol=1e-12)
 
 

@@ -44,9 +44,10 @@ def test_very_long_texts_are_parsed_whole(spark):
 
 
 def test_nan_and_null_are_both_missing(spark):
-    df = local_frame(spark, [(1.0, 1), (math.nan, 1), (None, 1), (math.inf, None)], "a double, b int")
+    rows = [(1.0, 1), (math.nan, 1), (None, 1), (math.inf, None)]
+    df, missing = local_frame(spark, rows, "a double, b int"), (None, False, False)
     result = df.select(nan_to_null("a"), is_present("a"), all_present(["a", "b"]))
-    assert rows_of(result) == [(1, True, True), *[(None, False, False)] * 2, (math.inf, True, False)]
+    assert rows_of(result) == [(1, True, True), missing, missing, (math.inf, True, False)]
     assert rows_of(df.select(finite_or_null("a"))) == [(1,), (None,), (None,), (None,)]
 
 

@@ -29,7 +29,8 @@ HAND_WORKED = {
 @pytest.fixture
 def scored(spark):
     rows = [(era, *row) for era, series in HAND_WORKED.items() for row in zip(*series)]
-    return local_frame(spark, rows, "era string, prediction double, target double, meta_model double")
+    schema = "era string, prediction double, target double, meta_model double"
+    return local_frame(spark, rows, schema)
 
 
 def test_hand_worked_scores_and_scorecard(scored):

@@ -41,7 +41,8 @@ def test_small_eras_are_deduplicated_ranked_and_scored_in_one_shuffle(spark, sam
     "job", [experiments.per_era_mmc, signals.era_rank, preparation.assign_folds]
 )
 def test_no_window_spans_a_huge_era(cramped, odd_dir, plan, job):
-    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", plan(job(cramped, odd_dir)))
+    text = plan(job(cramped, odd_dir))
+    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", text)
     assert windows and all("_slice_salt" in window for window in windows)
 
 

@@ -54,7 +54,8 @@ def test_shuffled_arrivals_and_a_replay_change_nothing(spark, odd_tables, tmp_pa
 
 
 def test_late_rows_touch_only_their_own_era(spark, odd_tables, tmp_path):
-    rows, feed = odd_tables["experiment_predictions"], Feed(spark, "stream_era_corr", odd_tables, tmp_path)
+    rows = odd_tables["experiment_predictions"]
+    feed = Feed(spark, "stream_era_corr", odd_tables, tmp_path)
     other, late = (rows.filter(pc.equal(rows["era"], era)) for era in ("0020", "0025"))
     feed.run(other, late[:50])
     before = data_files(feed.output / "scores")
