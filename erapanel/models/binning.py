@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType
 
-from erapanel.functions.missing import finite_or_null
+from erapanel.functions.missing import finite_or_null, nan_to_null
 from erapanel.operators.columns import require_columns
 from erapanel.runtime.batches import as_doubles, as_matrix, packed
 from erapanel.runtime.limits import collect_bounded
 
 QUANTILE_BINS = 64
+PROBE_ROWS = 1_000_000
 MAX_CLASSES = 100
 
 
@@ -81,23 +82,23 @@ class TrainingSet:
             raise ValueError("A model needs at least one feature.")
         require_columns(df, ["target", *features])
         rows = df.select(finite_or_null("target"), *features).where(F.isnotnull("target"))
-        levels = ", ".join(f"{step / QUANTILE_BINS}D" for step in range(QUANTILE_BINS + 1))
-        edge_lists = [
-            f"sort_array(collect_set(`{name}`))"
-            if isinstance(rows.schema[name].dataType, ByteType)
-            else f"percentile_approx(nanvl(double(`{name}`), double(NULL)), array({levels}))"
-            for name in features
-        ]
-        n_rows, mean, variance, *found = rows.selectExpr(
-            "count(*)", "avg(double(target))", "var_pop(target)", *edge_lists
+        tiny = [name for name in features if isinstance(rows.schema[name].dataType, ByteType)]
+        n_rows, mean, variance, *values = rows.selectExpr(
+            "count(*)",
+            "avg(double(target))",
+            "var_pop(target)",
+            *(f"collect_set(`{name}`)" for name in tiny),
         ).first()
         if n_rows == 0:
             raise NoTrainingRows("There is no training row with a target.")
 
-        distinct = [np.unique(values or []) for values in found]
+        found = dict(zip(tiny, values))
+        found |= _quantiles(rows, [name for name in features if name not in found], n_rows)
+        distinct = [np.unique(found[name] or []) for name in features]
         edges = np.full((len(features), 1 + max(map(len, distinct))), np.nan)
-        for row, values in zip(edges, distinct):
-            row[1 : 1 + len(values)] = values
+        for row, own in zip(edges, distinct):
+            row[1 : 1 + len(own)] = own
+
         classes, base = None, np.array([mean])
         if classify:
             sizes = collect_bounded(rows.groupBy("target").count(), MAX_CLASSES, "classes")
@@ -106,3 +107,13 @@ class TrainingSet:
             variance = float(base @ (1 - base))
         coding = Coding(tuple(features), edges, classes, base)
         return cls(rows.select("target", packed(features)), coding, n_rows, variance * n_rows)
+
+
+def _quantiles(rows: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list | None]:
+    """Place bin edges by a bounded number of probe rows. Training itself then uses every row."""
+    if not features:
+        return {}
+    levels = ", ".join(f"{step / QUANTILE_BINS}D" for step in range(QUANTILE_BINS + 1))
+    sketches = (F.percentile_approx(nan_to_null(n), F.expr(f"array({levels})")) for n in features)
+    probes = rows if n_rows <= PROBE_ROWS else rows.sample(PROBE_ROWS / n_rows, seed=0)
+    return dict(zip(features, probes.agg(*sketches).first()))

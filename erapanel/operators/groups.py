@@ -35,14 +35,16 @@ class Groups:
         count: the number of groups.
         largest: the rows in the largest group.
         rows: the rows in all groups.
-        task_rows: the size above which a group must be spread over several tasks.
+        limit: the most rows of one group that a task may get.
+        cores: the number of tasks that run at once.
     """
 
     keys: tuple[str, ...]
     count: int
     largest: int
     rows: int
-    task_rows: int
+    limit: int
+    cores: int
 
     @classmethod
     def of(cls, df: DataFrame, by: "Grouping") -> "Groups":
@@ -55,10 +57,16 @@ class Groups:
         spark = sizes.sparkSession
         summary = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
         count, largest, rows = (value or 0 for value in summary)
-        # A group well within the limit still stalls its stage if it exceeds one core's share.
-        limit = GROUP_ROWS.of(spark)
-        share = rows // spark.sparkContext.defaultParallelism
-        return cls(tuple(keys), count, largest, rows, min(limit, max(limit // 10, share, 1)))
+        cores = spark.sparkContext.defaultParallelism
+        return cls(tuple(keys), count, largest, rows, GROUP_ROWS.of(spark), cores)
+
+    @property
+    def task_rows(self) -> int:
+        """The size above which a group is spread over several tasks.
+
+        A sizable group within the limit still stalls its stage if it exceeds one core's share.
+        """
+        return min(self.limit, max(self.limit // 4, self.rows // self.cores, 1))
 
     @property
     def oversized(self) -> bool:

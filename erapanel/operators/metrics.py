@@ -30,6 +30,7 @@ UNIT_TARGET_SCALE = 4.0
 EXACT_TAIL_SHARE = 0.01
 ESTIMATE_CUTS = 1023
 SKETCH_ACCURACY = 20_000
+SKETCH_ROWS = 200_000
 
 
 def _where_complete(column: str, *others: str) -> Column:
@@ -147,34 +148,40 @@ def per_era_scores(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
     )
 
 
-def _bucket_shares() -> list[float]:
-    """Quantile levels between the exact tails, evenly spaced on the scale that CORR correlates."""
+def _bucket_cuts(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Give each group `_cuts` between the exact tails, evenly spaced on the scale of CORR.
+
+    The cuts need only be roughly in place, so a bounded number of probe rows finds them.
+    """
     normal = NormalDist()
     reach = normal.inv_cdf(1 - EXACT_TAIL_SHARE) ** TAIL_POWER
     powered = np.linspace(-reach, reach, ESTIMATE_CUTS)
-    return [normal.cdf(z) for z in np.sign(powered) * np.abs(powered) ** (1 / TAIL_POWER)]
+    shares = [normal.cdf(z) for z in np.sign(powered) * np.abs(powered) ** (1 / TAIL_POWER)]
+    levels = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
+    cuts = F.array_distinct(F.percentile_approx("prediction", levels, SKETCH_ACCURACY))
+    sized = groups.with_totals(rows, _size=F.count("prediction"))
+    probes = sized.where(F.rand(seed=0) * F.col("_size") < SKETCH_ROWS)
+    return materialize(probes.groupBy(*groups.keys).agg(cuts.alias("_cuts")))
 
 
 def estimate_era_corr(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
     """Estimate `per_era_corr` to within 0.005 without sorting the rows of a large era.
 
     A quantile sketch gives each group about a thousand cuts. Predictions between two cuts are
-    treated as tied, which lets each task count them before the shuffle, and moves a row by less
-    than 0.01 on the correlated scale. Predictions on a cut or in the tails keep their value. If
-    no group is too large for one task, exact ranks are cheaper and are used instead.
+    treated as tied, which lets each task count them before the shuffle, and moves a row by about
+    0.002 on the correlated scale. Predictions on a cut or in the tails keep their value, and every
+    row is counted. If no group is too large for one task, exact ranks are cheaper and are used.
     """
     groups = Groups.of(df, by)
     if not groups.oversized:
         return per_era_corr(df, groups)
     paired = _where_complete("prediction", "target").alias("prediction")
     rows = materialize(df.select(*groups.keys, nan_to_null("target"), paired))
-    shares = F.expr(f"array({', '.join(f'{share!r}D' for share in _bucket_shares())})")
-    cuts = F.array_distinct(F.percentile_approx("prediction", shares, SKETCH_ACCURACY))
-    sketches = materialize(rows.groupBy(*groups.keys).agg(cuts.alias("_cuts")))
+    rows = groups.join(rows, _bucket_cuts(rows, groups), weight=ESTIMATE_CUTS // 20)
     lower, upper = F.get("_cuts", F.col("_below") - 1), F.get("_cuts", "_below")
     middle = F.when(F.col("prediction") < upper, lower / 2 + upper / 2)
     counted = materialize(
-        with_cuts_below(groups.join(rows, sketches, weight=50), "prediction", ESTIMATE_CUTS)
+        with_cuts_below(rows, "prediction", ESTIMATE_CUTS)
         .groupBy(*groups.keys, F.coalesce(middle, "prediction").alias("prediction"), "target")
         .agg(F.count("*").alias("copies"))
     )

@@ -1,6 +1,7 @@
 """Custom per-era metrics, and two ready-made views of where in a ranking the skill lies."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,7 +15,15 @@ from erapanel.runtime.shipping import ship_package
 from erapanel.runtime.workspace import materialize
 
 DECILES = 10
-TAIL_SPREAD_SCHEMA = "n_rows bigint, bottom_mean double, top_mean double, spread double"
+
+
+@dataclass(frozen=True)
+class EraMetric:
+    """A custom metric, in the terms of `apply_per_era`."""
+
+    function: Callable[[pd.DataFrame], pd.DataFrame]
+    schema: StructType | str
+    for_large: Callable[[DataFrame, Groups], DataFrame] | None = None
 
 
 def apply_per_era(
@@ -79,6 +88,11 @@ def tail_spread(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
     )
 
 
+TAIL_SPREAD = EraMetric(
+    tail_spread_of, "n_rows bigint, bottom_mean double, top_mean double, spread double", tail_spread
+)
+
+
 def decile_targets(df: DataFrame, by: Grouping, series: Sequence[str]) -> DataFrame:
     """Give the mean target in each tenth of the ranking, with every era weighing the same.
 

@@ -13,7 +13,7 @@ from erapanel.operators.groups import look_up
 from erapanel.runtime.batches import partial_summaries
 
 PROFILE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 DISTINCT_SKETCH_BITS = 14
 
 

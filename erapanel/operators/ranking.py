@@ -9,13 +9,15 @@ tasks. Where the cuts fall affects the balance of the work, never a rank.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erapanel.operators.groups import Grouping, Groups, look_up
-from erapanel.runtime.limits import fetch_if_small, collect_bounded
+from erapanel.runtime.limits import collect_bounded, fetch_if_small
+from erapanel.runtime.threads import map_concurrently
 from erapanel.runtime.workspace import materialize
 
 MAX_SLICES = 100_000
@@ -39,10 +41,10 @@ def with_ranks(df: DataFrame, by: Grouping, *columns: str, weight: str | None =
         return df
     # Blocks spread tied rows. They are stored, so a retried task sends each row to the same place.
     block = F.expr(f"monotonically_increasing_id() DIV {TIE_BLOCK_ROWS}")
-    stored = ranked = materialize(df.withColumn("_block", block))
-    for column in columns:
-        ranked = _rank_in_slices(ranked, stored, groups, column, weight)
-    return ranked.drop("_block")
+    df = materialize(df.withColumn("_block", block))
+    for slices in map_concurrently(df.sparkSession, partial(_Slices, df, groups, weight), columns):
+        df = slices.rank(df)
+    return df.drop("_block")
 
 
 def with_cuts_below(df: DataFrame, column: str, most_cuts: int) -> DataFrame:
@@ -78,8 +80,9 @@ def _window_rank(keys: Sequence[str], column: str, weight: str | None) -> tuple[
 def _cut_points(stored: DataFrame, groups: Groups, column: str) -> tuple[DataFrame, int]:
     """Give each large group's sorted cut points as `_cuts`, and the length of the longest list.
 
-    The result is fetched, so that every task and every retry sees the same cuts. Slices grow
-    with the table once there would be more than `MAX_SLICES`, which bounds its size.
+    As in Spark's own range partitioning, the cuts come from a few probe rows per slice. They are
+    fetched, so that every task and every retry sees the same ones. Slices grow with the table once
+    there would be more than `MAX_SLICES`, which bounds the number of probes and cuts.
     """
     slice_rows = max(groups.task_rows // 4, math.ceil(groups.rows / MAX_SLICES), 2)
     probes = min(PROBES_PER_SLICE, slice_rows)
@@ -98,39 +101,41 @@ def _cut_points(stored: DataFrame, groups: Groups, column: str) -> tuple[DataFra
     return F.broadcast(stored.sparkSession.createDataFrame(table, cuts.schema)), longest
 
 
-def _rank_in_slices(
-    df: DataFrame, stored: DataFrame, groups: Groups, column: str, weight: str | None
-) -> DataFrame:
-    """Rank `df`, taking cuts and slice sizes from `stored`, a cheap copy of the same rows."""
-    cuts, longest = _cut_points(stored, groups, column)
-    slice_keys = [*groups.keys, "_slice"]
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        # Even slices lie between two cuts. Odd slices hold a single value, and slice -1 the nulls.
-        at_cut = f"int(get(_cuts, _below) <=> `{column}`)"
-        number = F.expr(f"if(`{column}` IS NULL, -1, 2 * _below + {at_cut})")
-        rows = with_cuts_below(look_up(rows, cuts, groups.keys), column, longest)
-        return rows.withColumn("_slice", number).drop("_cuts", "_below")
-
-    group, size = Window.partitionBy(*groups.keys), F.col("_slice_size")
-    offsets = (
-        sliced(stored)
-        .groupBy(*slice_keys)
-        .agg(_count(column, weight).alias("_slice_size"))
-        .withColumn("_slice_offset", F.sum(size).over(group.orderBy("_slice")) - size)
-        .withColumn(f"{column}_count", F.sum(size).over(group))
-    )
-    all_tied = F.col("_slice") % 2 != 0
-    sorted_rank, _ = _window_rank([*slice_keys, "_slice_salt"], column, weight)
-    rows = (
-        sliced(df)
-        .withColumn("_slice_salt", F.when(all_tied, F.col("_block")).otherwise(0))
-        .withColumn("_slice_rank", sorted_rank)
-    )
-    in_slice = F.when(all_tied, (size + 1) / 2).otherwise(F.col("_slice_rank"))
-    rank = F.when(F.isnotnull(column), F.col("_slice_offset") + in_slice)
-    return (
-        look_up(rows, fetch_if_small(offsets), slice_keys)
-        .withColumn(f"{column}_rank", rank)
-        .drop("_slice", "_slice_salt", "_slice_rank", "_slice_size", "_slice_offset")
-    )
+class _Slices:
+    """Where one column's values are cut, and how many rows lie in and below each slice."""
+
+    def __init__(self, stored: DataFrame, groups: Groups, weight: str | None, column: str):
+        self._keys, self._column, self._weight = groups.keys, column, weight
+        self._cuts, self._most_cuts = _cut_points(stored, groups, column)
+        group, size = Window.partitionBy(*groups.keys), F.col("_slice_size")
+        self._offsets = fetch_if_small(
+            self._with_slice(stored)
+            .groupBy(*groups.keys, "_slice")
+            .agg(_count(column, weight).alias("_slice_size"))
+            .withColumn("_slice_offset", F.sum(size).over(group.orderBy("_slice")) - size)
+            .withColumn(f"{column}_count", F.sum(size).over(group))
+        )
+
+    def rank(self, df: DataFrame) -> DataFrame:
+        """Add the column's rank and count to the stored rows, however they are partitioned now."""
+        keys, all_tied = ["_slice", *self._keys], F.col("_slice") % 2 != 0
+        sorted_rank, _ = _window_rank([*keys, "_slice_salt"], self._column, self._weight)
+        rows = (
+            self._with_slice(df)
+            .withColumn("_slice_salt", F.when(all_tied, F.col("_block")).otherwise(0))
+            .withColumn("_slice_rank", sorted_rank)
+        )
+        in_slice = F.when(all_tied, (F.col("_slice_size") + 1) / 2).otherwise(F.col("_slice_rank"))
+        rank = F.when(F.isnotnull(self._column), F.col("_slice_offset") + in_slice)
+        return (
+            look_up(rows, self._offsets, keys)
+            .withColumn(f"{self._column}_rank", rank)
+            .drop("_slice", "_slice_salt", "_slice_rank", "_slice_size", "_slice_offset")
+        )
+
+    def _with_slice(self, df: DataFrame) -> DataFrame:
+        """Even slices lie between two cuts. Odd ones hold one value, and slice -1 the nulls."""
+        value = f"`{self._column}`"
+        number = f"if({value} IS NULL, -1, 2 * _below + int(get(_cuts, _below) <=> {value}))"
+        rows = with_cuts_below(look_up(df, self._cuts, self._keys), self._column, self._most_cuts)
+        return rows.withColumn("_slice", F.expr(number)).drop("_cuts", "_below")

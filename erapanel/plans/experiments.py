@@ -97,20 +97,16 @@ def best_candidate(
     return folds.best_candidate(candidates, F.col("mean_rmse"), "experiment", TOLERANCE)
 
 
-def per_era_user_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the target spread between the top and bottom tenth of each era, as a custom metric.
+def per_era_user_metric(
+    spark: SparkSession, data_dir: str, *, metric: per_era.EraMetric = per_era.TAIL_SPREAD
+) -> DataFrame:
+    """Run a function of your own on each era's rows that have a prediction and a target.
 
-    This is the pattern for any metric of your own: a pandas function of one era's rows, its
-    schema and, for eras too large for one task, the same metric as DataFrame operations.
+    The default gives the target spread between the highest and the lowest tenth of predictions.
     """
     rows, groups = Tables(spark, data_dir).predictions_by_era()
-    return per_era.apply_per_era(
-        drop_missing(rows, _SCORED),
-        per_era.tail_spread_of,
-        per_era.TAIL_SPREAD_SCHEMA,
-        groups,
-        for_large=per_era.tail_spread,
-    )
+    scored = drop_missing(rows, _SCORED)
+    return per_era.apply_per_era(scored, metric.function, metric.schema, groups, metric.for_large)
 
 
 def rank_decile_targets(spark: SparkSession, data_dir: str) -> DataFrame:

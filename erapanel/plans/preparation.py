@@ -147,8 +147,7 @@ def read_training_csv(
         schema = StructType.fromDDL(schema)
     lines = training_files.data_lines(tables.read("training_csv_lines"), prefix)
     parsed = training_files.parse_lines(lines, schema)
-    folder = output or scratch_folder(spark, "training-csv")
-    training_files.quarantine_lines(parsed, f"{folder}/quarantine")
+    training_files.quarantine_lines(parsed, output or scratch_folder(spark, "training-csv"))
     return parsed.drop("line_text")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erapanel.operators import columns, downloads, inference, profile, requests
 from erapanel.runtime.batches import spread
-from erapanel.runtime.workspace import scratch_folder
+from erapanel.runtime.workspace import materialize, scratch_folder
 from erapanel.sources import live
 from erapanel.sources.csv_files import read_csv, write_scored_csv
 from erapanel.sources.tables import Tables
@@ -72,8 +72,9 @@ def backfill_round_predictions(
     tables = Tables(spark, data_dir, model_store=model_store)
     latest = downloads.latest_downloads(tables.live)
     scored = downloads.predict_as_deployed(latest, tables.models.deployment_history())
+    scored = materialize(scored.select("round_no", "id", "model_name", "prediction").distinct())
     live.write_round_predictions(scored, f"{output or scratch_folder(spark, 'live')}/predictions")
-    return scored.select("round_no", "id", "model_name", "prediction").distinct()
+    return scored
 
 
 def bulk_score(

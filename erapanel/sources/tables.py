@@ -16,6 +16,7 @@ from erapanel.sources.model_store import MODEL_SCHEMA, ModelCatalog, ModelStore
 
 DEFAULT_VERSION = "v5.0"
 DEFAULT_FEATURE_SET = "small"
+MANIFEST_FILE = "features.json"
 MAX_EXPERIMENTS = 100_000
 
 # Panels differ in their features from version to version, so their schemas come from the files.
@@ -115,9 +116,13 @@ class Tables:
 
     @cached_property
     def feature_sets(self) -> dict[str, list[str]]:
-        """The version's manifest: each set's name and its ordered list of columns."""
-        manifests = self.read("feature_manifests")
-        manifest = manifests.where(F.col("data_version") == self.data_version).first()
+        """Each set's name and ordered columns, from the version's own manifest file or row."""
+        own_file = f"{self.data_dir}/{self.data_version}/{MANIFEST_FILE}"
+        if files.exists(self.spark, own_file):
+            texts = self.spark.read.text(own_file, wholetext=True).toDF("manifest_json")
+        else:
+            texts = self.read("feature_manifests").where(F.col("data_version") == self.data_version)
+        manifest = texts.first()
         if manifest is None:
             raise LookupError(f"There is no manifest of the data version {self.data_version}.")
         return json.loads(manifest["manifest_json"])["feature_sets"]

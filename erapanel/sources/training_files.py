@@ -49,10 +49,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def quarantine_lines(parsed: DataFrame, path: str) -> None:
-    """Set the lines with a wrong field count aside, with their file and line number."""
+def quarantine_lines(parsed: DataFrame, root: str) -> None:
+    """List the lines with a wrong field count, by file and line number, in `<root>/quarantine`."""
     broken = parsed.where(~F.col("well_formed")).select("file_path", "line_no", "line_text")
-    broken.write.mode("overwrite").parquet(path)
+    broken.write.mode("overwrite").parquet(f"{root}/quarantine")
 
 
 def scan_training_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

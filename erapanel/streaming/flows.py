@@ -81,7 +81,7 @@ def _upsert(df: DataFrame, path: str, key: str) -> None:
 def append_predictions(downloads: DataFrame, model: TreeEnsemble, root: str) -> DataStreamWriter:
     """Score each downloaded row once, into one folder per round in `<root>/predictions`."""
     scored = predict(downloads, model).select(*DOWNLOAD, "id", "prediction")
-    writer = _first_arrivals(scored, [*DOWNLOAD, "id"]).hint("rebalance", "round_no").writeStream
+    writer = _first_arrivals(scored, [*DOWNLOAD, "id"]).writeStream
     return writer.format("parquet").partitionBy("round_no").option("path", f"{root}/predictions")
 
 

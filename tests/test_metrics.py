@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from erapanel.operators import scorecards
+from erapanel.operators import metrics, scorecards
 from erapanel.operators.correlation import correlated_groups, correlation_matrix
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.metrics import estimate_era_corr, per_era_corr, per_era_mmc, per_era_scores
@@ -111,7 +111,8 @@ def test_a_repeated_meta_model_id_fails_the_job(spark, twice):
         attach_meta_model(rows, meta).collect()
 
 
-def test_estimated_corr_stays_within_its_bound_on_hard_distributions(spark):
+def test_estimated_corr_stays_within_its_bound_on_hard_distributions(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "SKETCH_ROWS", 15_000)
     shapes = {
         "plain": "z + 2 * target",
         "heavy_tails": "1e200D * pow(z + target, 9)",

@@ -57,6 +57,14 @@ def test_unknown_sets_versions_and_columns_are_refused(spark, odd_dir, job):
         job(spark, odd_dir, data_version="v9.9")
 
 
+def test_a_versions_own_manifest_file_comes_before_the_table(spark, odd_tables, tmp_path):
+    made_up.write(tmp_path / "v5.0", odd_tables)
+    manifest = json.dumps({"feature_sets": {"small": ["feature_09", "feature_03"]}}, indent=1)
+    (tmp_path / "v5.0" / "features.json").write_text(manifest)
+    rows = preparation.prepare_train_set(spark, str(tmp_path))
+    assert rows.columns == ["id", "era", "target", "feature_09", "feature_03"]
+
+
 def test_a_model_is_not_evaluated_on_panels_of_another_version(spark, odd_dir):
     with pytest.raises(ValueError, match="feature_99"):
         evaluation.evaluate_model(spark, odd_dir, data_version="v9.9")
