@@ -5,7 +5,7 @@ extreme tail. It is off by less than 1e-12 for any rank among up to 10^12 rows,
 that the JVM still compiles a stage that uses it several times.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The algorithm's rational functions, as (numerator, denominator) coefficients from power 0 up.
@@ -58,15 +58,18 @@ def upper_quantile_sql(tail: str, radius: str) -> str:
     )
 
 
-def with_normal_quantile(df: DataFrame, output: str, below: Column, above: Column) -> DataFrame:
-    """Add the point that divides the standard normal's mass in the proportion `below : above`.
+def with_normal_quantiles(df: DataFrame, **sides: tuple[str, str]) -> DataFrame:
+    """Add, for each `name=(below, above)`, the point that divides the standard normal so.
 
-    Taking both sides instead of one probability keeps full precision in the upper tail. The
-    radius is a column of its own and never null, so it is computed once and needs no null checks.
+    `below` and `above` are SQL for the two masses, on any common scale. Taking both instead of one
+    probability keeps full precision in the upper tail. The radius is a column of its own and never
+    null, so it is computed once and needs no null checks.
     """
-    return (
-        df.withColumn("_tail", F.least(below, above) / (below + above))
-        .withColumn("_radius", F.expr(f"coalesce({radius_sql('_tail')}, 0D)"))
-        .withColumn(output, F.sign(below - above) * F.expr(upper_quantile_sql("_tail", "_radius")))
-        .drop("_tail", "_radius")
-    )
+    tails, radii, quantiles = {}, {}, {}
+    for name, (below, above) in sides.items():
+        tail, radius = f"_tail_{len(tails)}", f"_radius_{len(tails)}"
+        tails[tail] = F.expr(f"least({below}, {above}) / (({below}) + ({above}))")
+        radii[radius] = F.expr(f"coalesce({radius_sql(tail)}, 0D)")
+        sign = f"sign(({below}) - ({above}))"
+        quantiles[name] = F.expr(f"{sign} * {upper_quantile_sql(tail, radius)}")
+    return df.withColumns(tails).withColumns(radii).withColumns(quantiles).drop(*tails, *radii)

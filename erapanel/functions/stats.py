@@ -16,7 +16,7 @@ def signed_power(value: Column, power: float = TAIL_POWER) -> Column:
     return F.signum(value) * F.pow(F.abs(value), power)
 
 
-def varies(value: Column) -> Column:
+def varies(value: Column | str) -> Column:
     """Aggregate: true if the group has two different values. Unlike a variance, this is exact."""
     return F.min(value) < F.max(value)
 

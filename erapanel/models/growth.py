@@ -14,12 +14,12 @@ One level of one tree per pass would take thousands of passes, so each pass does
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from erapanel.models.binning import Coding, TrainingSet
 from erapanel.models.histograms import BinnedRows, fit_leaves, leaf_sums
@@ -38,18 +38,23 @@ MAX_BLOCK_BYTES = 16 * 2**20
 MAX_PARTITION_BYTES = 64 * 2**20
 MAX_HISTOGRAM_BYTES = 256 * 2**20
 
-_STATE = "bins binary, residuals binary"
+_BLOCK = "bins binary, residuals binary"
+
+# What tasks need to know of the models, by position: finished trees that the stored residuals
+# don't include yet, and unfinished trees from oldest to newest.
+Recent = dict[int, Trees]
+Growing = dict[int, tuple[BoostParams, list[Saplings]]]
 
 
 @dataclass
 class _Booster:
-    """One model's progress. `growing` runs from the oldest unfinished trees to the newest."""
+    """One model's progress. Of its `finished` trees, the first `settled` are in the residuals."""
 
     params: BoostParams
     started: int = 0
+    settled: int = 0
     growing: list[Saplings] = field(default_factory=list)
-    recent: list[Trees] = field(default_factory=list)
-    settled: list[Trees] = field(default_factory=list)
+    finished: list[Trees] = field(default_factory=list)
 
     def start_trees(self, coding: Coding) -> None:
         end = min(self.started + _trees_per_start(coding), self.params.n_trees)
@@ -58,64 +63,68 @@ class _Booster:
             self.started = end
 
 
-class _State:
-    """The cached rows, with residuals that take in each model's `settled` trees."""
-
-    def __init__(self, rows: DataFrame):
-        self.rows, self._table = rows.persist(), None
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Move on to new rows. They go to shared storage, so a lost executor rereads its part."""
-        table = ScratchTable(rows)
-        self.release()
-        self.rows, self._table = table.rows.persist(), table
-
-    def release(self) -> None:
-        self.rows.unpersist()
+class _Training:
+    """Some models in training, and the cached blocks of rows that hold their residuals."""
+
+    def __init__(self, data: TrainingSet, settings: Sequence[BoostParams]):
+        ship_package(data.rows.sparkSession)
+        self.boosters = [_Booster(params) for params in settings]
+        self._coding, self._partitions = data.coding, _partition_count(data, len(settings))
+        encode = partial(_encode, data.coding, len(settings))
+        self._blocks = data.rows.repartition(self._partitions).mapInArrow(encode, _BLOCK).persist()
+        self._table: ScratchTable | None = None
+
+    def run_pass(self) -> bool:
+        """Take every unfinished tree one step further, and tell whether there was any."""
+        for booster in self.boosters:
+            booster.start_trees(self._coding)
+        growing = {key: (b.params, b.growing) for key, b in enumerate(self.boosters) if b.growing}
+        if not growing:
+            return False
+        if any(len(trees.cuts) >= REWRITE_AFTER_TREES for trees in self._recent().values()):
+            self._rewrite_residuals()
+        results = sum_over_batches(
+            self._blocks,
+            partial(_tally, self._coding, self._recent(), growing),
+            partial(_advance, growing),
+            partitions=self._partitions,
+            tally_bytes=sum(_histogram_bytes(self._coding, p) for p, _ in growing.values()),
+        )
+        for key, (finished, deepened) in results.items():
+            self.boosters[key].finished += finished
+            self.boosters[key].growing = deepened
+        return True
+
+    def close(self) -> None:
+        self._blocks.unpersist()
         if self._table is not None:
             self._table.drop()
 
+    def _recent(self) -> Recent:
+        unsettled = {k: b.finished[b.settled :] for k, b in enumerate(self.boosters) if b.growing}
+        return {key: Trees.join(trees) for key, trees in unsettled.items() if trees}
+
+    def _rewrite_residuals(self) -> None:
+        """Store fresh residuals on shared storage, from where a lost executor's part is reread."""
+        settle = partial(_settle, self._coding, self._recent())
+        table = ScratchTable(self._blocks.mapInArrow(settle, _BLOCK))
+        self.close()
+        self._blocks, self._table = table.rows.persist(), table
+        for booster in self.boosters:
+            booster.settled = len(booster.finished)
+
 
 def grow(data: TrainingSet, settings: Sequence[BoostParams]) -> list[Trees]:
-    """Fit one model for each of the settings."""
-    coding = data.coding
-    tally_bytes = sum(_histogram_bytes(coding, params) for params in settings)
-    if tally_bytes > MAX_HISTOGRAM_BYTES:
+    """Fit one model for each of the settings, as many at once as a task has room for."""
+    if sum(_histogram_bytes(data.coding, params) for params in settings) > MAX_HISTOGRAM_BYTES:
         if len(settings) == 1:
             raise LimitExceeded("Trees this deep need too large histograms; limit their leaves.")
         half = len(settings) // 2
         return grow(data, settings[:half]) + grow(data, settings[half:])
-
-    ship_package(data.rows.sparkSession)
-    boosters = [_Booster(params) for params in settings]
-    partitions = _partition_count(data, len(settings))
-    encode = partial(_encode, coding, len(settings))
-    state = _State(data.rows.repartition(partitions).mapInArrow(encode, _STATE))
-    try:
-        while True:
-            for booster in boosters:
-                booster.start_trees(coding)
-            work = {key: (b.params, b.growing) for key, b in enumerate(boosters) if b.growing}
-            if not work:
-                return [Trees.join(b.settled + b.recent) for b in boosters]
-            recent = {key: Trees.join(boosters[key].recent) for key in work if boosters[key].recent}
-            if any(len(trees.cuts) >= REWRITE_AFTER_TREES for trees in recent.values()):
-                state.rewrite(state.rows.mapInArrow(partial(_settle, coding, recent), _STATE))
-                for booster in boosters:
-                    booster.settled, booster.recent = booster.settled + booster.recent, []
-                recent = {}
-            results = sum_over_batches(
-                state.rows,
-                partial(_tally, coding, recent, work),
-                partial(_advance, work),
-                partitions=partitions,
-                tally_bytes=tally_bytes,
-            )
-            for key, (finished, growing) in results.items():
-                boosters[key].recent += finished
-                boosters[key].growing = growing
-    finally:
-        state.release()
+    with closing(_Training(data, settings)) as training:
+        while training.run_pass():
+            pass
+        return [Trees.join(booster.finished) for booster in training.boosters]
 
 
 def _trees_per_start(coding: Coding) -> int:
@@ -162,7 +171,7 @@ def _encode(coding: Coding, n_models: int, batches: Iterator) -> Iterator[pa.Rec
             yield _pack(bins, np.tile(residuals.T, (n_models, 1, 1)))
 
 
-def _settle(coding: Coding, recent: dict, batches: Iterator) -> Iterator[pa.RecordBatch]:
+def _settle(coding: Coding, recent: Recent, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for bins, residuals in _unpack(coding, batches):
         rows = BinnedRows(bins, coding.width)
         for key, trees in recent.items():
@@ -170,7 +179,7 @@ def _settle(coding: Coding, recent: dict, batches: Iterator) -> Iterator[pa.Reco
         yield _pack(bins, residuals)
 
 
-def _tally(coding: Coding, recent: dict, work: dict, batches: Iterator) -> Iterator:
+def _tally(coding: Coding, recent: Recent, work: Growing, batches: Iterator) -> Iterator:
     for bins, residuals in _unpack(coding, batches):
         rows = BinnedRows(bins, coding.width)
         for key, (params, growing) in work.items():
@@ -192,7 +201,7 @@ def _tally_model(rows: BinnedRows, residuals: np.ndarray, growing: list, depth:
     return sums
 
 
-def _advance(work: dict, key: int, sums: Sums) -> tuple[list[Trees], list[Saplings]]:
+def _advance(work: Growing, key: int, sums: Sums) -> tuple[list[Trees], list[Saplings]]:
     """Turn a model's totals, in the order of `_tally_model`, into finished and deepened trees."""
     params, growing = work[key]
     finished = []

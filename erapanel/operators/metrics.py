@@ -37,42 +37,37 @@ def _where_complete(column: str, *others: str) -> Column:
     return F.when(all_present([column, *others]), F.col(column).cast("double"))
 
 
-def _with_corr_terms(rows: DataFrame, groups: Groups, weight: Column, power: float) -> DataFrame:
-    target = F.col("target")
+def _with_corr_terms(rows: DataFrame, groups: Groups, weight: str, power: float) -> DataFrame:
+    """Add `_x` and `_y`, the two sides of CORR. `weight` is SQL for a row's weight."""
     rows = groups.with_totals(
         rows,
-        _target_sum=F.sum(weight * target),
-        _targets=F.sum(F.when(target.isNotNull(), weight)),
-    )
-    centered = target - F.try_divide("_target_sum", "_targets")
-    return rows.withColumn("_centered", F.when(F.isnotnull("paired"), centered)).withColumns(
-        {
-            "_x": signed_power(F.col("paired_normal"), power),
-            "_y": signed_power(F.col("_centered"), power),
-        }
+        _target_sum=F.expr(f"sum({weight} * target)"),
+        _targets=F.expr(f"sum(if(target IS NULL, 0, {weight}))"),
     )
+    centered = F.expr("if(paired IS NULL, NULL, target - try_divide(_target_sum, _targets))")
+    sides = {"_x": F.col("paired_normal"), "_y": centered}
+    return rows.withColumns({name: signed_power(side, power) for name, side in sides.items()})
 
 
-def _pair_count(weight: Column) -> Column:
-    return F.sum(F.when(F.isnotnull("paired"), weight).otherwise(0))
+def _pair_count(weight: str) -> str:
+    return f"sum(if(paired IS NULL, 0, {weight}))"
 
 
-def _corr(weight: Column) -> Column:
-    def comoment(a: Column, b: Column) -> Column:
-        product_of_sums = F.sum(weight * a) * F.sum(weight * b)
-        return F.sum(weight * a * b) - F.try_divide(product_of_sums, n)
+def _corr(weight: str) -> Column:
+    def comoment(a: str, b: str) -> Column:
+        sums = f"sum({weight} * {a}) * sum({weight} * {b})"
+        return F.expr(f"sum({weight} * {a} * {b}) - try_divide({sums}, {_pair_count(weight)})")
 
-    n, x, y = _pair_count(weight), F.col("_x"), F.col("_y")
-    value = correlation(comoment(x, y), comoment(x, x), comoment(y, y))
-    return F.when(varies(x) & varies(y), value)
+    value = correlation(comoment("_x", "_y"), comoment("_x", "_x"), comoment("_y", "_y"))
+    return F.when(varies("_x") & varies("_y"), value)
 
 
 def _mmc(unit_target_scale: float) -> Column:
-    own, meta = F.col("covered_normal"), F.col("baseline_normal")
-    target = F.when(own.isNotNull(), F.col("target"))
-    explained = F.try_divide(F.sum(own * meta), F.sum(meta * meta))
-    scale = F.when(F.bool_and(target.between(0, 1)), unit_target_scale).otherwise(1.0)
-    return scale * (F.covar_pop(target, own) - F.covar_pop(target, meta) * explained)
+    own, meta = "covered_normal", "baseline_normal"
+    explained = f"try_divide(sum({own} * {meta}), sum({meta} * {meta}))"
+    covariance = F.expr(f"covar_pop(target, {own}) - covar_pop(target, {meta}) * {explained}")
+    unit_targets = F.expr(f"bool_and({own} IS NULL OR target BETWEEN 0 AND 1)")
+    return F.when(unit_targets, unit_target_scale).otherwise(1.0) * covariance
 
 
 def per_era_corr(
@@ -90,7 +85,7 @@ def per_era_corr(
     `weight`, each row stands for that many equal rows, so the input may be counted beforehand.
     """
     groups = Groups.of(df, by)
-    copies = F.col(weight) if weight else F.lit(1)
+    copies = f"`{weight}`" if weight else "1"
     rows = df.select(
         *groups.keys,
         *([weight] if weight else []),
@@ -101,7 +96,7 @@ def per_era_corr(
     return (
         _with_corr_terms(rows, groups, copies, power)
         .groupBy(*groups.keys)
-        .agg(_pair_count(copies).alias("n_rows"), _corr(copies).alias("score"))
+        .agg(F.expr(_pair_count(copies)).alias("n_rows"), _corr(copies).alias("score"))
     )
 
 
@@ -142,9 +137,9 @@ def per_era_scores(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
     )
     rows = with_normal_scores(rows, groups, "paired", "covered", "baseline")
     return (
-        _with_corr_terms(rows, groups, F.lit(1), TAIL_POWER)
+        _with_corr_terms(rows, groups, "1", TAIL_POWER)
         .groupBy(*groups.keys)
-        .agg(_corr(F.lit(1)).alias("corr"), _mmc(UNIT_TARGET_SCALE).alias("mmc"))
+        .agg(_corr("1").alias("corr"), _mmc(UNIT_TARGET_SCALE).alias("mmc"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from erapanel.operators.columns import filter_split, select_feature_set
 from erapanel.operators.eras import TARGET_HORIZON, downsample_eras, embargo_eras, last_era
+from erapanel.runtime.threads import run_concurrently
 
 
 def prepare_train(df: DataFrame, features: Sequence[str], step: int = TARGET_HORIZON) -> DataFrame:
@@ -26,5 +27,9 @@ def prepare_validation(
     The embargo starts at the last era of `train` that thinning by `train_step` keeps. That is
     `step` by default; pass 1 if the model saw all of `train`, or if it is thinned already.
     """
-    thinned = downsample_eras(select_feature_set(filter_split(df), features), step)
-    return embargo_eras(thinned, last_era(train, train_step or step), embargo)
+    thinned, last_trained = run_concurrently(
+        df.sparkSession,
+        lambda: downsample_eras(select_feature_set(filter_split(df), features), step),
+        lambda: last_era(train, train_step or step),
+    )
+    return embargo_eras(thinned, last_trained, embargo)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erapanel.functions.missing import nan_to_null
-from erapanel.functions.normal import with_normal_quantile
+from erapanel.functions.normal import with_normal_quantiles
 from erapanel.operators.groups import BY_ERA, Grouping, Groups, look_up
 from erapanel.operators.ranking import with_ranks
 from erapanel.runtime.limits import fetch_if_small
@@ -20,12 +20,12 @@ def with_normal_scores(
     df: DataFrame, by: Grouping, *columns: str, weight: str | None = None
 ) -> DataFrame:
     """Add `<column>_normal`, the normal quantile of the unit rank, for columns without NaN."""
-    df = with_ranks(df, by, *columns, weight=weight)
-    for column in columns:
-        below = F.col(f"{column}_rank") - 0.5
-        df = with_normal_quantile(df, f"{column}_normal", below, F.col(f"{column}_count") - below)
-        df = df.drop(f"{column}_rank", f"{column}_count")
-    return df
+    sides = {
+        f"{name}_normal": (f"`{name}_rank` - 0.5D", f"`{name}_count` - `{name}_rank` + 0.5D")
+        for name in columns
+    }
+    scored = with_normal_quantiles(with_ranks(df, by, *columns, weight=weight), **sides)
+    return scored.drop(*(f"{name}_{part}" for name in columns for part in ("rank", "count")))
 
 
 def era_rank(

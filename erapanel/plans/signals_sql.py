@@ -22,12 +22,15 @@ ERA_ORTHOGONALIZE = f"""
     SELECT experiment, id, era, residual
     FROM {sql.orthogonalized(sql.with_meta(sql.PREDICTIONS), _GROUP)}"""
 
+# Predictions are shifted towards zero because DuckDB's `corr` loses digits far away from it.
 FEATURE_EXPOSURE = f"""
     SELECT experiment, era, count(exposure) AS n_features, max(exposure) AS max_exposure,
         sqrt(avg(exposure * exposure)) AS rms_exposure
     FROM (
-        SELECT experiment, era, abs({sql.pearson("prediction", "cell")}) AS exposure
-        FROM {sql.PREDICTED}
+        SELECT experiment, era, abs({sql.pearson("shifted", "cell")}) AS exposure
+        FROM (
+            SELECT *, prediction - min(prediction) OVER (PARTITION BY {_GROUP}) AS shifted
+            FROM {sql.PREDICTED})
         JOIN (SELECT id, name, cell FROM {sql.long_form("validation_panel", sql.FEATURES)})
             USING (id)
         GROUP BY experiment, era, name)

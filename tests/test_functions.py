@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from erapanel.functions.eras import era_number
 from erapanel.functions.missing import all_present, finite_or_null, is_present, nan_to_null
-from erapanel.functions.normal import with_normal_quantile
+from erapanel.functions.normal import with_normal_quantiles
 from erapanel.functions.parsing import parse_csv_numbers, parse_json_matrix, parse_number
 from erapanel.functions.stats import pearson, signed_power
 from erapanel.runtime.limits import local_frame
@@ -21,7 +21,7 @@ def test_normal_quantile_is_precise_in_the_center_and_in_both_far_tails(spark):
     expected = [(below, NormalDist().inv_cdf(below / n)) for below in lower]
     expected += [(n - below, -z) for below, z in expected] + [(None, None)]
     df = local_frame(spark, [row[:1] for row in expected], "below double")
-    result = with_normal_quantile(df, "z", F.col("below"), n - F.col("below"))
+    result = with_normal_quantiles(df, z=("below", f"{n}D - below"))
     assert dict(rows_of(result)) == pytest.approx(dict(expected), abs=1e-12)
 
 
