@@ -8,7 +8,7 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from erapanel.functions.stats import TOLERANCE, pearson
@@ -18,7 +18,7 @@ from erapanel.operators.metrics import per_era_corr
 from erapanel.operators.ranking import with_ranks
 from erapanel.operators.transforms import unit_rank
 from erapanel.runtime.limits import local_frame
-from erapanel.runtime.workspace import ScratchTable
+from erapanel.runtime.workspace import materialize, scratch_scope
 
 _PAIR = ["experiment_a", "experiment_b"]
 
@@ -98,6 +98,7 @@ def rank_agreement(
     )
 
 
+@scratch_scope()
 def forward_selection(df: DataFrame, steps: int, by: Grouping = BY_EXPERIMENT_AND_ERA) -> DataFrame:
     """Grow an ensemble of summed ranks, each time by the experiment that gives the best mean CORR.
 
@@ -106,7 +107,7 @@ def forward_selection(df: DataFrame, steps: int, by: Grouping = BY_EXPERIMENT_AN
     """
     groups = Groups.of(df, by)
     entry = F.struct("experiment", "prediction_rank")
-    ranks = ScratchTable(
+    ranks = materialize(
         with_ranks(df, groups, "prediction")
         .groupBy("era", "id", "target")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("ranks"))
@@ -114,15 +115,19 @@ def forward_selection(df: DataFrame, steps: int, by: Grouping = BY_EXPERIMENT_AN
     )
     chosen, members = [], F.lit(0.0)
     for step in range(1, steps + 1):
-        trials = ranks.rows.select(
-            "era", "target", members.alias("members"), F.explode("ranks").alias("experiment", "own")
-        ).withColumn("prediction", F.col("members") + F.col("own"))
-        means = per_era_corr(trials, groups).groupBy("experiment").agg(F.avg("score").alias("mean"))
-        marked = best_candidate(means, -F.col("mean"), "experiment", TOLERANCE)
-        winner = marked.where("best").first()
+        winner = _best_addition(ranks, members, groups)
         if winner is None:
             break
         chosen.append((step, winner["experiment"], winner["mean"]))
         members += F.col("ranks")[winner["experiment"]]
-    ranks.drop()
     return local_frame(df.sparkSession, chosen, "step int, experiment string, corr_mean double")
+
+
+@scratch_scope()
+def _best_addition(ranks: DataFrame, members: Column, groups: Groups) -> Row | None:
+    trials = ranks.select(
+        "era", "target", members.alias("members"), F.explode("ranks").alias("experiment", "own")
+    )
+    scores = per_era_corr(trials.withColumn("prediction", F.expr("members + own")), groups)
+    means = scores.groupBy("experiment").agg(F.avg("score").alias("mean"))
+    return best_candidate(means, -F.col("mean"), "experiment", TOLERANCE).where("best").first()

@@ -7,6 +7,9 @@ nothing else, is removed when the application ends.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -62,5 +66,19 @@ class ScratchTable:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` now, so that several later passes read it instead of recomputing it."""
-    return ScratchTable(df).rows
+    """Compute `df` now, so that several later passes read it instead of recomputing it.
+
+    The rows last until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    table, scope = ScratchTable(df), _scope.get()
+    if scope is not None:
+        scope.callback(table.drop)
+    return table.rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Drop the tables that a block materializes when it ends. Loops and streams need this."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

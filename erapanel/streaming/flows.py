@@ -22,6 +22,7 @@ from erapanel.operators.requests import score_json_requests
 from erapanel.runtime import files
 from erapanel.runtime.limits import BROADCAST_ROWS, collect_bounded, local_frame
 from erapanel.runtime.shipping import ship_package
+from erapanel.runtime.workspace import scratch_scope
 
 PREDICTION_SCHEMA = "round_no int, fetched_at timestamp, id string, prediction double"
 ERA_CORR_SCHEMA = "experiment string, era string, n_rows bigint, score double"
@@ -109,6 +110,7 @@ def maintain_era_corr(scored: DataFrame, root: str) -> DataStreamWriter:
     from `<root>/received`.
     """
 
+    @scratch_scope()
     def rescore(batch: DataFrame, _: int) -> None:
         received = _record(batch, f"{root}/received", "era")
         groups = Groups.of(received, BY_EXPERIMENT_AND_ERA)

@@ -7,18 +7,29 @@ import pytest
 
 from erapanel import cli
 from erapanel.models.params import TUNED
+from erapanel.runtime import workspace
 from erapanel.runtime.limits import BROADCAST_ROWS, LimitExceeded, collect_bounded, fetch_if_small
-from erapanel.runtime.workspace import CHECKPOINT_SETTING, ScratchTable
+from erapanel.runtime.workspace import CHECKPOINT_SETTING, materialize, scratch_scope
 from tests.support import data_files, settings
 
 
-def test_scratch_tables_live_in_the_shared_folder_and_remove_only_themselves(spark):
-    kept, dropped = ScratchTable(spark.range(3)), ScratchTable(spark.range(3))
+def test_scratch_tables_live_in_the_shared_folder_and_end_with_their_scope(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        folder = Path(materialize(before).inputFiles()[0].removeprefix("file://")).parent
+        assert data_files(folder)
+    after = materialize(before)
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    folder = Path(dropped.rows.inputFiles()[0].removeprefix("file://")).parent
     assert folder.is_relative_to(shared.removeprefix("file:"))
-    dropped.drop()
-    assert not data_files(folder) and kept.rows.count() == 3
+    assert not folder.exists() and before.count() == after.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.erapanel.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="all executors can reach"):
+        materialize(spark.range(1))
 
 
 def test_nothing_is_fetched_beyond_its_bound(spark):

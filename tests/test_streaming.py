@@ -1,11 +1,15 @@
 """A stream's result does not depend on arrival order, batch cuts, restarts or replays."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from erapanel.streaming import jobs, jobs_sql
+from erapanel.runtime.workspace import scratch_folder
+from erapanel.sources.tables import SCHEMAS
+from erapanel.streaming import flows, jobs, jobs_sql, running
 from tests import made_up
 from tests.support import assert_matches_sql, data_files, settings
 
@@ -70,3 +74,22 @@ def test_an_older_download_does_not_undo_a_newer_one(spark, odd_tables, tmp_path
     feed.run(rows.filter(newest))
     result = feed.run(rows.filter(pc.invert(newest)))
     assert_matches_sql(result, feed.data_dir, jobs_sql.STREAM_ROUND_CORRECTIONS)
+
+
+def test_a_running_stream_picks_up_new_files_and_keeps_no_scratch(cramped, odd_tables, tmp_path):
+    rows, root = odd_tables["experiment_predictions"], str(tmp_path / "out")
+    feed = Feed(cramped, "stream_era_corr", odd_tables, tmp_path)
+    scratch = Path(scratch_folder(cramped, "probe").removeprefix("file:")).parent
+    before = data_files(scratch)
+    arrivals = running.read_arrivals(cramped, str(feed.arrivals), SCHEMAS["experiment_predictions"])
+    flow = flows.maintain_era_corr(arrivals, root)
+    query = running.start(cramped, flow, f"{root}/checkpoint", every="100 milliseconds")
+    try:
+        large_era = cramped.createDataFrame(rows.filter(pc.equal(rows["era"], "0025")))
+        large_era.coalesce(1).write.mode("append").parquet(str(feed.arrivals))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    scores = flows.read_result(cramped, f"{root}/scores", flows.ERA_CORR_SCHEMA)
+    assert_matches_sql(scores, feed.data_dir, jobs_sql.STREAM_ERA_CORR)
+    assert data_files(scratch) == before
