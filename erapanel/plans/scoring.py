@@ -119,7 +119,10 @@ def predict_in_batches(
 
 
 def pair_batch_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair an outside model's batch replies with the rows that were sent, padding short ones."""
+    """Pair an outside model's batch replies with the rows that were sent, padding short ones.
+
+    An id that was sent very often skews only the join's left side, which adaptive execution splits.
+    """
     tables = Tables(spark, data_dir)
     pairs = requests.pair_replies(tables.read("batch_replies").distinct())
     paired = pairs.join(columns.select_feature_set(tables.validation, []), "id", "left")

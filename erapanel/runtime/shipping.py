@@ -1,6 +1,7 @@
 """Makes this package importable in the executors' Python workers."""
 
 import io
+import os
 import threading
 import zipfile
 from pathlib import Path
@@ -8,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from erapanel.runtime import files
-from erapanel.runtime.workspace import scratch_folder
+from erapanel.runtime.workspace import is_single_machine, scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -17,7 +18,7 @@ _supplied_applications: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's sources to the executors, once per application.
+    """Tell local workers where the package is, or send it to a cluster, once per application.
 
     A package that was itself imported from an archive came through `--py-files` and is there
     already.
@@ -26,12 +27,19 @@ def ship_package(spark: SparkSession) -> None:
     with _lock:
         if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                name = source.relative_to(_PACKAGE.parent).as_posix()
-                archive.writestr(name, source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-sources.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
+        if is_single_machine(spark):
+            paths = filter(None, [context.environment.get("PYTHONPATH"), str(_PACKAGE.parent)])
+            context.environment["PYTHONPATH"] = os.pathsep.join(paths)
+        else:
+            context.addPyFile(_write_archive(spark))
         _supplied_applications.add(context.applicationId)
+
+
+def _write_archive(spark: SparkSession) -> str:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-sources.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    return path

@@ -22,12 +22,17 @@ _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="erapanel-"))
     return context.getCheckpointDir()

@@ -1,13 +1,16 @@
 """Scratch space, size checks and the command line."""
 
+import sys
 from pathlib import Path
+from zipimport import zipimporter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from erapanel import cli
 from erapanel.models.params import TUNED
-from erapanel.runtime import workspace
+from erapanel.runtime import shipping, workspace
 from erapanel.runtime.limits import BROADCAST_ROWS, LimitExceeded, collect_bounded, fetch_if_small
 from erapanel.runtime.workspace import CHECKPOINT_SETTING, materialize, scratch_scope
 from tests.support import data_files, settings
@@ -32,6 +35,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         materialize(spark.range(1))
 
 
+def test_a_cluster_gets_the_package_as_an_archive(spark, monkeypatch):
+    monkeypatch.setattr(shipping, "is_single_machine", lambda _: False)
+    monkeypatch.setattr(shipping, "_supplied_applications", set())
+    shipping.ship_package(spark)
+
+    @F.udf("boolean")
+    def worker_has_archive() -> bool:
+        archives = [zipimporter(path) for path in sys.path if path.endswith("erapanel-sources.zip")]
+        return any(archive.is_package("erapanel") for archive in archives)
+
+    assert spark.range(1).select(worker_has_archive()).first()[0]
+
+
 def test_nothing_is_fetched_beyond_its_bound(spark):
     with pytest.raises(LimitExceeded, match="at most 2 things"):
         collect_bounded(spark.range(3), 2, "things")
