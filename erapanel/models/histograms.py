@@ -8,7 +8,7 @@ import numpy as np
 
 from erapanel.models.splits import Saplings, Trees
 
-_MAX_JOINT_BINS = 512
+_MAX_JOINT_BINS = 4096
 
 
 @cache
