@@ -55,7 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, result_path = (options.pop(key) for key in ("job", "data_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("erapanel").setLevel(logging.INFO)
+    log = logging.getLogger("erapanel")
+    log.setLevel(logging.INFO)
+    if "output" in options and options["output"] is None:
+        log.warning("Without --output, files may go to scratch space that ends with this run.")
     spark = SparkSession.builder.appName(f"erapanel {name}").getOrCreate()
     result = JOBS[name](spark, data_dir, **options)
     if result_path is None:

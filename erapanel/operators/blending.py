@@ -4,13 +4,13 @@ Inputs have one row per `experiment` and `id`. An id therefore never has more ro
 experiments, and grouping or joining by id cannot skew.
 """
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from erapanel.functions.lookup import literal_list
 from erapanel.functions.stats import TOLERANCE, pearson
 from erapanel.operators.folds import best_candidate
 from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA, Grouping, Groups
@@ -85,10 +85,15 @@ def rank_agreement(
         .groupBy(*pair_groups.keys)
         .agg(pearson(F.col("a_rank"), F.col("b_rank")).alias("agreement"))
     )
-    pairs = list(itertools.combinations(sorted(experiments), 2))
-    report_rows = local_frame(df.sparkSession, pairs, "experiment_a string, experiment_b string")
+    names = F.explode(literal_list(experiments, "string"))
+    report_rows = (
+        df.sparkSession.range(1, numPartitions=1)
+        .select(names.alias("experiment_a"))
+        .withColumn("experiment_b", names)
+        .where(in_order)
+    )
     return (
-        per_era.unionByName(report_rows.coalesce(1), allowMissingColumns=True)
+        per_era.unionByName(report_rows, allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(
             F.count("agreement").alias("n_eras"),

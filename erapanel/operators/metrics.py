@@ -126,7 +126,7 @@ def per_era_mmc(
 
 
 def per_era_scores(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
-    """Give every group's `corr` and `mmc` side by side, reading and shuffling the rows once."""
+    """Give every group's `corr` and `mmc` side by side, computing the input only once."""
     groups = Groups.of(df, by)
     rows = df.select(
         *groups.keys,
@@ -135,7 +135,7 @@ def per_era_scores(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
         _where_complete("prediction", "target", "meta_model").alias("covered"),
         _where_complete("meta_model", "target", "prediction").alias("baseline"),
     )
-    rows = with_normal_scores(rows, groups, "paired", "covered", "baseline")
+    rows = with_normal_scores(rows, groups, ("paired", "covered"), "baseline")
     return (
         _with_corr_terms(rows, groups, "1", TAIL_POWER)
         .groupBy(*groups.keys)

@@ -24,29 +24,37 @@ MAX_SLICES = 100_000
 PROBES_PER_SLICE = 16
 TIE_BLOCK_ROWS = 256
 
+# A column, or a column followed by copies of it with more nulls, which all share one sort.
+Ranked = str | tuple[str, ...]
 
-def with_ranks(df: DataFrame, by: Grouping, *columns: str, weight: str | None = None) -> DataFrame:
+
+def with_ranks(
+    df: DataFrame, by: Grouping, *columns: Ranked, weight: str | None = None
+) -> DataFrame:
     """Rank each of the columns within its group.
 
     Adds `<column>_rank`, which runs from 1 with ties sharing their average rank and is null for a
     null value, and `<column>_count`, the group's number of values that are not null. A column may
     be of any type that sorts. With `weight`, each row stands for that many equal rows.
     """
-    groups = Groups.of(df, by)
+    groups, sorts = Groups.of(df, by), list(map(names_of, columns))
     if not groups.oversized:
         df = groups.gather(df)
-        for column in columns:
-            rank, count = _window_rank(groups.keys, column, weight)
-            df = df.withColumns({f"{column}_rank": rank, f"{column}_count": count})
+        for names in sorts:
+            df = _with_window_ranks(df, groups.keys, names, weight)
         return df
     # Blocks spread tied rows. They are stored, so a retried task sends each row to the same place.
     block = F.expr(f"monotonically_increasing_id() DIV {TIE_BLOCK_ROWS}")
     df = materialize(df.withColumn("_block", block))
-    for slices in map_concurrently(df.sparkSession, partial(_Slices, df, groups, weight), columns):
+    for slices in map_concurrently(df.sparkSession, partial(_Slices, df, groups, weight), sorts):
         df = slices.rank(df)
     return df.drop("_block")
 
 
+def names_of(ranked: Ranked) -> tuple[str, ...]:
+    return (ranked,) if isinstance(ranked, str) else ranked
+
+
 def with_cuts_below(df: DataFrame, column: str, most_cuts: int) -> DataFrame:
     """Add `_below`: how many elements of the sorted array `_cuts` are less than the column.
 
@@ -65,16 +73,21 @@ def _count(column: str, weight: str | None) -> Column:
     return F.sum(F.when(F.isnotnull(column), F.col(weight)).otherwise(0))
 
 
-def _window_rank(keys: Sequence[str], column: str, weight: str | None) -> tuple[Column, Column]:
-    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(column))
-    count = _count(column, weight)
-    last = count.over(order)
-    if weight is None:
-        first = F.rank().over(order)
-    else:
-        first = last - count.over(order.rangeBetween(Window.currentRow, Window.currentRow)) + 1
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.when(F.isnotnull(column), (first + last) / 2), count.over(whole)
+def _with_window_ranks(
+    df: DataFrame, keys: Sequence[str], names: Sequence[str], weight: str | None
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(names[0]))
+    ties = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {}
+    for name in names:
+        count = _count(name, weight)
+        last = count.over(so_far)
+        every_row_counts = weight is None and name == names[0]
+        first = F.rank().over(so_far) if every_row_counts else last - count.over(ties) + 1
+        added[f"{name}_rank"] = F.when(F.isnotnull(name), (first + last) / 2)
+        added[f"{name}_count"] = count.over(whole)
+    return df.withColumns(added)
 
 
 def _cut_points(stored: DataFrame, groups: Groups, column: str) -> tuple[DataFrame, int]:
@@ -102,40 +115,40 @@ def _cut_points(stored: DataFrame, groups: Groups, column: str) -> tuple[DataFra
 
 
 class _Slices:
-    """Where one column's values are cut, and how many rows lie in and below each slice."""
-
-    def __init__(self, stored: DataFrame, groups: Groups, weight: str | None, column: str):
-        self._keys, self._column, self._weight = groups.keys, column, weight
-        self._cuts, self._most_cuts = _cut_points(stored, groups, column)
-        group, size = Window.partitionBy(*groups.keys), F.col("_slice_size")
-        self._offsets = fetch_if_small(
+    """Where one sort is cut, and how many values of its columns lie in and below each slice."""
+
+    def __init__(self, stored: DataFrame, groups: Groups, weight: str | None, names: Sequence[str]):
+        self._keys, self._names, self._weight = groups.keys, names, weight
+        self._cuts, self._most_cuts = _cut_points(stored, groups, names[0])
+        group, totals = Window.partitionBy(*groups.keys), {}
+        for name in names:
+            size = F.col(f"_{name}_size")
+            totals[f"_{name}_offset"] = F.sum(size).over(group.orderBy("_slice")) - size
+            totals[f"_{name}_total"] = F.sum(size).over(group)
+        self._sizes = fetch_if_small(
             self._with_slice(stored)
             .groupBy(*groups.keys, "_slice")
-            .agg(_count(column, weight).alias("_slice_size"))
-            .withColumn("_slice_offset", F.sum(size).over(group.orderBy("_slice")) - size)
-            .withColumn(f"{column}_count", F.sum(size).over(group))
+            .agg(*(_count(name, weight).alias(f"_{name}_size") for name in names))
+            .withColumns(totals)
         )
 
     def rank(self, df: DataFrame) -> DataFrame:
-        """Add the column's rank and count to the stored rows, however they are partitioned now."""
+        """Add the ranks and counts to the stored rows, however they are partitioned by now."""
         keys, all_tied = ["_slice", *self._keys], F.col("_slice") % 2 != 0
-        sorted_rank, _ = _window_rank([*keys, "_slice_salt"], self._column, self._weight)
-        rows = (
-            self._with_slice(df)
-            .withColumn("_slice_salt", F.when(all_tied, F.col("_block")).otherwise(0))
-            .withColumn("_slice_rank", sorted_rank)
-        )
-        in_slice = F.when(all_tied, (F.col("_slice_size") + 1) / 2).otherwise(F.col("_slice_rank"))
-        rank = F.when(F.isnotnull(self._column), F.col("_slice_offset") + in_slice)
-        return (
-            look_up(rows, self._offsets, keys)
-            .withColumn(f"{self._column}_rank", rank)
-            .drop("_slice", "_slice_salt", "_slice_rank", "_slice_size", "_slice_offset")
-        )
+        salt = F.when(all_tied, F.col("_block")).otherwise(0)
+        rows = self._with_slice(df).withColumn("_slice_salt", salt)
+        rows = _with_window_ranks(rows, [*keys, "_slice_salt"], self._names, self._weight)
+        whole = {}
+        for name in self._names:
+            shared_rank = F.when(F.isnotnull(name), (F.col(f"_{name}_size") + 1) / 2)
+            in_slice = F.when(all_tied, shared_rank).otherwise(F.col(f"{name}_rank"))
+            whole[f"{name}_rank"] = F.col(f"_{name}_offset") + in_slice
+            whole[f"{name}_count"] = F.col(f"_{name}_total")
+        return look_up(rows, self._sizes, keys).withColumns(whole).select(*df.columns, *whole)
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
         """Even slices lie between two cuts. Odd ones hold one value, and slice -1 the nulls."""
-        value = f"`{self._column}`"
-        number = f"if({value} IS NULL, -1, 2 * _below + int(get(_cuts, _below) <=> {value}))"
-        rows = with_cuts_below(look_up(df, self._cuts, self._keys), self._column, self._most_cuts)
+        column = self._names[0]
+        number = f"if(`{column}` IS NULL, -1, 2 * _below + int(get(_cuts, _below) <=> `{column}`))"
+        rows = with_cuts_below(look_up(df, self._cuts, self._keys), column, self._most_cuts)
         return rows.withColumn("_slice", F.expr(number)).drop("_cuts", "_below")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from erapanel.functions.missing import nan_to_null
 from erapanel.functions.normal import with_normal_quantiles
 from erapanel.operators.groups import BY_ERA, Grouping, Groups, look_up
-from erapanel.operators.ranking import with_ranks
+from erapanel.operators.ranking import Ranked, names_of, with_ranks
 from erapanel.runtime.limits import fetch_if_small
 from erapanel.runtime.workspace import materialize
 
@@ -17,15 +17,16 @@ def unit_rank(column: str) -> Column:
 
 
 def with_normal_scores(
-    df: DataFrame, by: Grouping, *columns: str, weight: str | None = None
+    df: DataFrame, by: Grouping, *columns: Ranked, weight: str | None = None
 ) -> DataFrame:
     """Add `<column>_normal`, the normal quantile of the unit rank, for columns without NaN."""
+    names = [name for ranked in columns for name in names_of(ranked)]
     sides = {
         f"{name}_normal": (f"`{name}_rank` - 0.5D", f"`{name}_count` - `{name}_rank` + 0.5D")
-        for name in columns
+        for name in names
     }
     scored = with_normal_quantiles(with_ranks(df, by, *columns, weight=weight), **sides)
-    return scored.drop(*(f"{name}_{part}" for name in columns for part in ("rank", "count")))
+    return scored.drop(*(f"{name}_{part}" for name in names for part in ("rank", "count")))
 
 
 def era_rank(

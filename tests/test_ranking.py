@@ -40,6 +40,13 @@ def test_ranks_equal_those_of_pandas(either, values):
     assert_same_rows(ranked.select("index", "x_rank", "x_count"), expected_ranks(values))
 
 
+def test_a_copy_with_more_nulls_is_ranked_among_its_own_values(either, values):
+    df = either.createDataFrame(values).replace(np.nan, None)
+    ranked = with_ranks(df.selectExpr("*", "if(copies > 1, x, NULL) AS y"), BY_ERA, ("x", "y"))
+    thinner = values.assign(x=values["x"].where(values["copies"] > 1))
+    assert_same_rows(ranked.select("index", "y_rank", "y_count"), expected_ranks(thinner))
+
+
 def test_a_weighted_row_ranks_like_its_copies(either, values):
     df = either.createDataFrame(values).replace(np.nan, None)
     ranked = with_ranks(df, BY_ERA, "x", weight="copies").select("index", "x_rank", "x_count")
