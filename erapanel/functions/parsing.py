@@ -32,6 +32,14 @@ def parse_number(text: Column) -> Column:
     return F.when(matches(text, f"{BLANKS}(?:{DECIMAL}|{INFINITY}){BLANKS}"), text.cast("double"))
 
 
+def parse_fields(line: Column) -> Column:
+    """Apply `parse_number` to each comma-separated field. A clean line needs only one check."""
+    fields = F.split(line, ",")
+    is_clean = matches(line, f"{DECIMAL}(?:,{DECIMAL})*+{BLANKS}")
+    one_by_one = F.transform(fields, parse_number)
+    return F.when(is_clean, fields.cast("array<double>")).otherwise(one_by_one)
+
+
 def parse_csv_numbers(line: Column) -> Column:
     """Read a line of bare decimal numbers as an array, in which an empty field is null."""
     field = f"(?:{DECIMAL})?+"

@@ -83,16 +83,16 @@ class TrainingSet:
         require_columns(df, ["target", *features])
         rows = df.select(finite_or_null("target"), *features).where(F.isnotnull("target"))
         tiny = [name for name in features if isinstance(rows.schema[name].dataType, ByteType)]
-        n_rows, mean, variance, *values = rows.selectExpr(
+        n_rows, mean, variance, *ranges = rows.selectExpr(
             "count(*)",
             "avg(double(target))",
             "var_pop(target)",
-            *(f"collect_set(`{name}`)" for name in tiny),
+            *(f"array(min(`{n}`), max(`{n}`), bit_or(shiftleft(1L, `{n}`)))" for n in tiny),
         ).first()
         if n_rows == 0:
             raise NoTrainingRows("There is no training row with a target.")
 
-        found = dict(zip(tiny, values))
+        found = {name: _values_within(*seen) for name, seen in zip(tiny, ranges)}
         found |= _quantiles(rows, [name for name in features if name not in found], n_rows)
         distinct = [np.unique(found[name] or []) for name in features]
         edges = np.full((len(features), 1 + max(map(len, distinct))), np.nan)
@@ -109,6 +109,11 @@ class TrainingSet:
         return cls(rows.select("target", packed(features)), coding, n_rows, variance * n_rows)
 
 
+def _values_within(lowest: int | None, highest: int | None, seen: int | None) -> list[int]:
+    """List the integers in a range that may occur. Bit `v % 64` of `seen` is set if `v` does."""
+    return [] if seen is None else [v for v in range(lowest, highest + 1) if seen >> v % 64 & 1]
+
+
 def _quantiles(rows: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list | None]:
     """Place bin edges by a bounded number of probe rows. Training itself then uses every row."""
     if not features:

@@ -61,7 +61,9 @@ def pair_correlations(
         return F.expr(f"sum({x}{y} + n * off_{x} * off_{y})")
 
     def spread(x: str) -> Column:
-        return F.when(pooled(x, x) > F.expr(f"sum(n * pow(mean_{x} * {_NOISE}, 2))"), pooled(x, x))
+        mean = f"if(n > 0, mean_{x}, NULL)"
+        means_differ = f"max({mean}) - min({mean}) > {_NOISE} * abs(max({mean}))"
+        return F.when(F.expr(f"max({x}{x}) > 0 OR {means_differ}"), pooled(x, x))
 
     return (
         partial_summaries(df, by, columns, moments, _MOMENTS)

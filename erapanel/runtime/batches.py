@@ -56,18 +56,22 @@ def partial_summaries(
     ship_package(df.sparkSession)
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in _runs(batch))
+        pieces = (piece for batch in batches for piece in _pieces(batch, len(by)))
         for key, group in itertools.groupby(pieces, itemgetter(0)):
             for arrays in summarize(map(itemgetter(1), group)):
                 keys = [pa.repeat(value, len(arrays[0])) for value in key]
                 yield pa.record_batch([*keys, *arrays], layout.names).cast(layout)
 
-    rows = df.select(*by, packed(columns))
+    # One array per run of equal types keeps narrow columns narrow.
+    runs = itertools.groupby(columns, dict(df.dtypes).get)
+    rows = df.select(*by, *(packed(list(run)).alias(f"_{n}") for n, (_, run) in enumerate(runs)))
     return (rows.sortWithinPartitions(*by) if by else rows).mapInArrow(summaries, keyed)
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
-    keys, values = batch.columns[:-1], as_matrix(batch["cells"]).T.copy()
+def _pieces(batch: pa.RecordBatch, n_keys: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Cut a batch wherever the key changes."""
+    keys = batch.columns[:n_keys]
+    values = np.hstack([as_matrix(cells) for cells in batch.columns[n_keys:]]).T.copy()
     starts = np.arange(len(batch)) == 0
     for key in keys:
         starts[1:] |= np.diff(key.dictionary_encode("encode").indices) != 0

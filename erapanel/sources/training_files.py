@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from erapanel.functions.parsing import BLANKS, matches, parse_number
+from erapanel.functions.parsing import BLANKS, matches, parse_fields
 
 CSV_SUFFIX = ".csv"
 
@@ -33,19 +33,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Blank lines are skipped. A cell that is no number becomes null, as do all cells of a line with
     the wrong number of fields.
     """
-    text, fields = F.col("line_text"), F.col("_fields")
-    well_formed = F.size(fields) == len(schema)
+    text = F.col("line_text")
     cells = {
         column.name: F.get("_numbers", place).try_cast(column.dataType)
         for place, column in enumerate(schema)
     }
+    n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     return (
         lines.where(~matches(text, BLANKS))
-        .withColumn("_fields", F.split(text, ","))
-        .withColumn("well_formed", well_formed)
-        .withColumn("_numbers", F.when(well_formed, F.transform(fields, parse_number)))
+        .withColumn("well_formed", n_commas == len(schema) - 1)
+        .withColumn("_numbers", F.when(F.col("well_formed"), parse_fields(text)))
         .withColumns(cells)
-        .drop("_fields", "_numbers")
+        .drop("_numbers")
     )
 
 

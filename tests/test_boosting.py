@@ -16,6 +16,7 @@ from erapanel.models.params import CLASSIFIER_GRID, BoostParams, expand_grid
 from erapanel.models.search import grid_search
 from erapanel.models.training import (
     boost_stumps,
+    regression_tree,
     train_classifier,
     train_depthwise,
     train_models,
@@ -55,6 +56,14 @@ def test_the_single_tree_equals_brute_force_on_the_sample(spark, sample_dir):
     assert_same_rows(modeling.grow_regression_tree(spark, sample_dir), nodes)
 
 
+def test_splits_are_exact_over_the_whole_range_of_a_tinyint(spark):
+    rng = np.random.default_rng(4)
+    x = rng.choice([-128, -65, -1, 0, 63, 64, 127], size=200).astype(np.int8)
+    rows = pd.DataFrame({"x": x, "target": rng.integers(5, size=200) / 4})
+    nodes, _ = brute_force.tree(rows[["x"]], rows["target"], max_depth=4, min_rows=1)
+    assert_same_rows(regression_tree(spark.createDataFrame(rows), ["x"], 4, 1), nodes)
+
+
 def test_one_tree_predicts_like_that_of_mllib(train):
     rows = train.select("target", *SMALL_SET[:-1]).na.drop()
     model = train_regressor(rows, SMALL_SET[:-1], SMALL, n_trees=1, learning_rate=1)
