@@ -45,6 +45,7 @@ def grow(data: TrainingSet, settings: Sequence[BoostParams]) -> list[Trees]:
 
 
 def _count_pairs(coding: Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give a partition's rows per pair of bins, and beside them its residual sums per bin."""
     totals = np.zeros((coding.edges.size, coding.edges.size + len(coding.base)))
     for batch in batches:
         bins, residuals = coding.encode(batch)
@@ -56,6 +57,7 @@ def _count_pairs(coding: Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _boost(pairs: np.ndarray, residuals: np.ndarray, coding: Coding, params: BoostParams) -> Trees:
+    """Boost with bins in the place of rows. `residuals` holds each bin's sums by output."""
     width, bins = coding.width, np.arange(coding.width)
     counts = pairs.diagonal().reshape(-1, width)
     trees = []

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from erapanel.models import additive, growth
 from erapanel.models.binning import TrainingSet
@@ -65,6 +66,11 @@ def train_classifier(
     return train_models(df, features, [replace(params, **changes)], classify=True)[0]
 
 
+def n_train(*models: TreeEnsemble) -> Column:
+    """A constant column with the number of rows that the models were trained on, added up."""
+    return F.lit(sum(model.training.n_rows for model in models)).cast("long").alias("n_train")
+
+
 def _split(data: TrainingSet, cut: int) -> tuple[str | None, float | None]:
     if cut == 0:
         return None, None

@@ -45,12 +45,13 @@ def predict_as_deployed(
 
     `history` lists the deployments, oldest first. Both columns are null before the first.
     """
-    number, values = F.lit(None).cast("int"), F.lit(None).cast("array<double>")
-    for place, (deployed_at, model) in enumerate(history):
-        since = F.col("fetched_at") >= deployed_at
-        number = F.when(since, place).otherwise(number)
-        values = F.when(since, feature_array(model.feature_names)).otherwise(values)
-    models = [model for _, model in history]
+    models = list({model.name: model for _, model in history}.values())
+    number = F.when(F.lit(False), F.lit(None).cast("int"))
+    for deployed_at, model in reversed(history):
+        number = number.when(F.col("fetched_at") >= deployed_at, models.index(model))
+    values = F.when(F.lit(False), F.lit(None).cast("array<double>"))
+    for place, model in enumerate(models):
+        values = values.when(F.col("_model") == place, feature_array(model.feature_names))
     scored = predict_routed(live.withColumn("_model", number), models, F.col("_model"), values)
     name = name_at([model.name for model in models], "_model")
     return scored.withColumn("model_name", name).drop("_model")

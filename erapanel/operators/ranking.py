@@ -52,6 +52,7 @@ def with_ranks(
 
 
 def names_of(ranked: Ranked) -> tuple[str, ...]:
+    """The columns that share one sort, led by the one that is sorted."""
     return (ranked,) if isinstance(ranked, str) else ranked
 
 

@@ -37,12 +37,6 @@ def as_matrix(rows: pa.Array) -> np.ndarray:
     return cells.reshape(len(rows), len(cells) // max(len(rows), 1))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has too few splits to keep them busy."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
-
-
 def partial_summaries(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], summarize: Summarizer, schema: str
 ) -> DataFrame:

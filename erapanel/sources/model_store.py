@@ -19,10 +19,12 @@ from erapanel.models.ensemble import LEAF, LESS, MISSING, NOT_LESS, TrainingReco
 from erapanel.models.params import BoostParams
 from erapanel.runtime import files
 from erapanel.runtime.batches import as_doubles
-from erapanel.runtime.limits import collect_bounded, local_frame
+from erapanel.runtime.limits import MODEL_NODES, LimitExceeded, collect_bounded, local_frame
 from erapanel.sources.datasets import folder_name
 
-MAX_MODELS = 1000
+MAX_MODELS = 100_000
+# A job may hold this many times `MODEL_NODES` in all its models together.
+MAX_LOADS = 8
 
 _TREES = (
     "array<array<struct<feature_pos: int, threshold: double, "
@@ -91,10 +93,13 @@ def _to_row(model: TreeEnsemble) -> tuple:
 
 
 class ModelCatalog:
-    """Loads models from a table with `MODEL_SCHEMA`. Of equal times, the greater name is later."""
+    """Loads models from a table with `MODEL_SCHEMA`. Of equal times, the greater name is later.
 
-    def __init__(self, table: DataFrame):
-        self.table = table
+    The table has each model's last deployment. `deployments` may list all of them.
+    """
+
+    def __init__(self, table: DataFrame, deployments: DataFrame | None = None):
+        self.table, self._deployments = table, deployments
 
     @property
     def deployed(self) -> DataFrame:
@@ -113,28 +118,35 @@ class ModelCatalog:
         return self._nth_latest(self.table, "trained_at", 0, "stored model")
 
     def named(self, name: str) -> TreeEnsemble:
+        """The model with exactly this name."""
         rows = self.table.where(F.col("model_name") == name)
         return self._nth_latest(rows, "trained_at", 0, f"model named {name}")
 
     def all(self) -> list[TreeEnsemble]:
-        """Every stored model."""
-        return [_from_row(row) for row in self._fetch(self.table, "model_name")]
+        """Every stored model, in order of name."""
+        return self._load(self.table)
 
     def named_in(self, df: DataFrame) -> list[TreeEnsemble]:
         """The stored models that some row of `df` has as its `model_name`."""
         names = df.select("model_name").distinct()
-        return ModelCatalog(self.table.join(names, "model_name", "left_semi")).all()
+        return self._load(self.table.join(names, "model_name", "left_semi"))
 
     def deployment_history(self) -> list[tuple[datetime, TreeEnsemble]]:
-        """Each deployed model with the time of its deployment, oldest first."""
-        rows = self._fetch(self.deployed, "deployed_at", "model_name")
-        return [(row["deployed_at"][0].as_py(), _from_row(row)) for row in rows]
-
-    @staticmethod
-    def _fetch(rows: DataFrame, *order: str) -> list[pa.Table]:
-        table = collect_bounded(rows, MAX_MODELS, "models")
-        table = table.sort_by([(column, "ascending") for column in order])
-        return [table.slice(index, 1) for index in range(table.num_rows)]
+        """Each deployment's time and model, oldest first."""
+        deployments = self.deployed if self._deployments is None else self._deployments
+        log = deployments.select("deployed_at", "model_name")
+        models = {model.name: model for model in self.named_in(log)}
+        times, names = collect_bounded(log, MAX_MODELS, "deployments").to_pydict().values()
+        return [(time, models[name]) for time, name in sorted(zip(times, names))]
+
+    def _load(self, chosen: DataFrame) -> list[TreeEnsemble]:
+        """Fetch some of the table's models, after checking their size where they lie."""
+        sizes = chosen.select("model_name", F.size(F.flatten("trees")))
+        names, nodes = collect_bounded(sizes, MAX_MODELS, "models").to_pydict().values()
+        if sum(nodes) > MAX_LOADS * MODEL_NODES.of(self.table.sparkSession):
+            raise LimitExceeded(f"These models are too large together; see {MODEL_NODES.setting}.")
+        rows = self.table.where(F.col("model_name").isin(names)).toArrow().sort_by("model_name")
+        return [_from_row(rows.slice(index, 1)) for index in range(rows.num_rows)]
 
     @staticmethod
     def _nth_latest(rows: DataFrame, time: str, skip: int, what: str) -> TreeEnsemble:
@@ -164,6 +176,7 @@ class ModelStore:
         return free
 
     def load(self, name: str) -> TreeEnsemble:
+        """Read a model from its folder."""
         return ModelCatalog(self._read(f"{self._folder(name)}/model", _FILE_SCHEMA)).named(name)
 
     def deploy(self, name: str) -> None:
@@ -174,8 +187,7 @@ class ModelStore:
 
     def current(self) -> TreeEnsemble:
         """The model that was deployed last."""
-        log = self._read(f"{self._root}/deployments", _DEPLOYMENT_SCHEMA)
-        latest = log.orderBy(F.desc("deployed_at"), F.desc("model_name")).first()
+        latest = self._log().orderBy(F.desc("deployed_at"), F.desc("model_name")).first()
         if latest is None:
             raise LookupError("There is no current model.")
         return self.load(latest["model_name"])
@@ -188,14 +200,12 @@ class ModelStore:
 
     def catalog(self) -> ModelCatalog:
         """The whole store, in the form that scoring and evaluation jobs read."""
-        folder = f"{self._root}/models"
-        models = self._read(folder, _FILE_SCHEMA, pattern="/*/model")
-        deployed = (
-            self._read(f"{self._root}/deployments", _DEPLOYMENT_SCHEMA)
-            .groupBy("model_name")
-            .agg(F.max("deployed_at").alias("deployed_at"))
-        )
-        return ModelCatalog(models.join(deployed, "model_name", "left"))
+        models, log = self._read(f"{self._root}/models", _FILE_SCHEMA, "/*/model"), self._log()
+        last = log.groupBy("model_name").agg(F.max("deployed_at").alias("deployed_at"))
+        return ModelCatalog(models.join(last, "model_name", "left"), log)
+
+    def _log(self) -> DataFrame:
+        return self._read(f"{self._root}/deployments", _DEPLOYMENT_SCHEMA)
 
     def _folder(self, name: str) -> str:
         return f"{self._root}/models/{folder_name(name)}"

@@ -64,11 +64,13 @@ class Tables:
         self._model_store = model_store
 
     def path(self, name: str) -> str:
+        """Find a table, preferring the version's own."""
         versioned = f"{self.data_dir}/{self.data_version}/{name}.parquet"
         shared = f"{self.data_dir}/{name}.parquet"
         return versioned if files.exists(self.spark, versioned) else shared
 
     def read(self, name: str) -> DataFrame:
+        """Read a table. A panel stands for another version only if it has all of its features."""
         if name in SCHEMAS:
             return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         panel = scan_panel(self.spark, self.path(name))
@@ -105,6 +107,7 @@ class Tables:
 
     @cached_property
     def experiments(self) -> list[str]:
+        """The names of all experiments."""
         names = self.predictions.select("experiment").distinct()
         return sorted(collect_bounded(names, MAX_EXPERIMENTS, "experiments")[0].to_pylist())
 

@@ -1,17 +1,22 @@
 """Storing, deploying and replacing models."""
 
+from datetime import UTC, datetime
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from erapanel.models.params import BoostParams
 from erapanel.models.training import train_models
+from erapanel.operators.downloads import predict_as_deployed
 from erapanel.plans import evaluation, lifecycle, scoring
 from erapanel.plans.sql_parts import SMALL_SET
+from erapanel.runtime.limits import MODEL_NODES, LimitExceeded
 from erapanel.sources import live
 from erapanel.sources.model_store import ModelStore
 from erapanel.sources.tables import Tables
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, settings
 
 TINY = BoostParams(n_trees=3, learning_rate=0.3, max_depth=2, min_leaf_rows=5)
 
@@ -56,6 +61,25 @@ def test_a_model_is_never_overwritten_and_only_a_stored_one_is_deployed(store, c
     assert (store.catalog().current().name, store.catalog().previous().name) == ("m", "m_2")
 
 
+def test_a_rollback_does_not_change_which_model_served_earlier(spark, odd_dir, store, catalog):
+    for name in ("old", "twin-a"):
+        store.save(catalog.named(name), name)
+    expected = [(datetime.now(UTC), None)]
+    for name in ("old", "twin-a", "old"):
+        store.deploy(name)
+        expected.append((datetime.now(UTC), name))
+    times = F.explode(F.array(*(F.lit(time) for time, _ in expected)))
+    rows = Tables(spark, odd_dir).live.withColumn("fetched_at", times)
+    scored = predict_as_deployed(rows, store.catalog().deployment_history())
+    served = scored.select("fetched_at", "model_name").distinct()
+    assert_same_rows(served, [(time.replace(tzinfo=None), name) for time, name in expected])
+
+
+def test_models_too_large_to_hold_are_not_fetched(spark, catalog):
+    with settings(spark, {MODEL_NODES.setting: 1}), pytest.raises(LimitExceeded):
+        catalog.all()
+
+
 def test_training_publishes_and_deploys_only_on_request(spark, odd_dir, store, tmp_path):
     folders = {"output": str(tmp_path / "own"), "model_store": str(tmp_path), "params": TINY}
     lifecycle.train_and_store_model(spark, odd_dir, **folders)
