@@ -13,6 +13,7 @@ from erapanel.functions.missing import finite_or_null, nan_to_null
 from erapanel.operators.columns import require_columns
 from erapanel.runtime.batches import as_doubles, as_matrix, packed
 from erapanel.runtime.limits import collect_bounded
+from erapanel.runtime.threads import run_concurrently
 
 QUANTILE_BINS = 64
 PROBE_ROWS = 1_000_000
@@ -83,16 +84,14 @@ class TrainingSet:
         require_columns(df, ["target", *features])
         rows = df.select(finite_or_null("target"), *features).where(F.isnotnull("target"))
         tiny = [name for name in features if isinstance(rows.schema[name].dataType, ByteType)]
-        n_rows, mean, variance, *ranges = rows.selectExpr(
-            "count(*)",
-            "avg(double(target))",
-            "var_pop(target)",
-            *(f"array(min(`{n}`), max(`{n}`), bit_or(shiftleft(1L, `{n}`)))" for n in tiny),
-        ).first()
+        (n_rows, mean, variance), found = run_concurrently(
+            df.sparkSession,
+            rows.selectExpr("count(*)", "avg(double(target))", "var_pop(target)").first,
+            lambda: _distinct_values(rows, tiny),
+        )
         if n_rows == 0:
             raise NoTrainingRows("There is no training row with a target.")
 
-        found = {name: _values_within(*seen) for name, seen in zip(tiny, ranges)}
         found |= _quantiles(rows, [name for name in features if name not in found], n_rows)
         distinct = [np.unique(found[name] or []) for name in features]
         edges = np.full((len(features), 1 + max(map(len, distinct))), np.nan)
@@ -109,9 +108,14 @@ class TrainingSet:
         return cls(rows.select("target", packed(features)), coding, n_rows, variance * n_rows)
 
 
-def _values_within(lowest: int | None, highest: int | None, seen: int | None) -> list[int]:
-    """List the integers in a range that may occur. Bit `v % 64` of `seen` is set if `v` does."""
-    return [] if seen is None else [v for v in range(lowest, highest + 1) if seen >> v % 64 & 1]
+def _distinct_values(rows: DataFrame, features: Sequence[str]) -> dict[str, list]:
+    """List the values that each tinyint feature takes."""
+    found = {name: [] for name in features}
+    if features:
+        cells = rows.select(F.posexplode(packed(features))).distinct().na.drop()
+        for cell in collect_bounded(cells, 256 * len(features), "bins").to_pylist():
+            found[features[cell["pos"]]].append(cell["col"])
+    return found
 
 
 def _quantiles(rows: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list | None]:
