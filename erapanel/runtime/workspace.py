@@ -1,7 +1,8 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor.
 
 Each application makes one uniquely named folder below `spark.checkpoint.dir`. That folder, and
-nothing else, is removed when the application ends.
+nothing else, is removed when the application ends. Only in local mode may the setting be absent;
+the machine's temporary folder then stands in.
 """
 
 import tempfile
@@ -10,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,14 +30,12 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="erapanel-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -60,25 +60,28 @@ class ScratchTable:
 
     def __init__(self, df: DataFrame):
         self._spark = df.sparkSession
-        self._path = scratch_folder(self._spark, "table")
-        df.write.parquet(self._path)
-        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+        self.path = scratch_folder(self._spark, "table")
+        df.write.parquet(self.path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
         """Free the table's storage before the application ends."""
-        system, location = files.resolve(self._spark, self._path)
+        system, location = files.resolve(self._spark, self.path)
         system.delete(location, True)
 
+    def for_scope(self) -> DataFrame:
+        """Give the rows, to be dropped when the enclosing `scratch_scope` ends."""
+        if (scope := _scope.get()) is not None:
+            scope.callback(self.drop)
+        return self.rows
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` now, so that several later passes read it instead of recomputing it.
 
     The rows last until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    table, scope = ScratchTable(df), _scope.get()
-    if scope is not None:
-        scope.callback(table.drop)
-    return table.rows
+    return ScratchTable(df).for_scope()
 
 
 @contextmanager

@@ -12,21 +12,30 @@ from erapanel import cli
 from erapanel.models.params import TUNED
 from erapanel.runtime import shipping, workspace
 from erapanel.runtime.limits import BROADCAST_ROWS, LimitExceeded, collect_bounded, fetch_if_small
-from erapanel.runtime.workspace import CHECKPOINT_SETTING, materialize, scratch_scope
+from erapanel.runtime.workspace import materialize, scratch_scope
 from tests.support import data_files, settings
 
 
-def test_scratch_tables_live_in_the_shared_folder_and_end_with_their_scope(spark):
-    before = materialize(spark.range(3))
-    with scratch_scope():
-        folder = Path(materialize(before).inputFiles()[0].removeprefix("file://")).parent
-        assert data_files(folder)
-    after = materialize(before)
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert folder.is_relative_to(shared.removeprefix("file:"))
+def test_scratch_tables_live_in_the_shared_folder_and_end_with_their_scope(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.erapanel.sharedFolder")
+    with settings(spark, {"spark.erapanel.sharedFolder": tmp_path}):
+        before = materialize(spark.range(3))
+        with scratch_scope():
+            folder = Path(materialize(before).inputFiles()[0].removeprefix("file://")).parent
+            assert data_files(folder)
+        after = materialize(before)
+    assert folder.is_relative_to(tmp_path)
     assert not folder.exists() and before.count() == after.count() == 3
 
 
+def test_scratch_space_leaves_the_checkpoint_setting_alone(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    materialize(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.erapanel.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
