@@ -1,13 +1,31 @@
 """The text operators with production settings, each applied to a whole table of a data folder."""
 
+import hashlib
+import os
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erapanel.llm import exact_copies, licenses, mixing, quality, urls
+from erapanel.llm import (
+    bpe,
+    exact_copies,
+    jaccard,
+    language_model,
+    licenses,
+    mixing,
+    passages,
+    quality,
+    suffixes,
+    urls,
+)
 from erapanel.llm.decision_lists import DecisionList
 from erapanel.llm.mixing import ANY, Mixture
 from erapanel.llm.urls import ALLOW, BLOCK, UrlRule
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -77,3 +95,64 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the URL of every page."""
     pages = _table(spark, data_dir, "pages")
     return urls.judge_urls(pages, F.col("html").rlike(SPAM_WORDS), URL_RULES)
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near copies and its number of links."""
+    return jaccard.jaccard_join(_table(spark, data_dir))
+
+
+def _removal_summary(cut: DataFrame, *more: str) -> DataFrame:
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest, *more)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what every document loses when 50-byte repeats of earlier documents are removed."""
+    return _removal_summary(suffixes.remove_repeats(_table(spark, data_dir)))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which passages of every document nearly repeat an earlier document, and which one."""
+    return _removal_summary(passages.remove_repeated_passages(_table(spark, data_dir)), "spans")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on nine tenths of the documents, and score all of them."""
+    docs = _table(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def word_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """Load `TOKENIZER_FILE` from a folder, by default the one that `TOKENIZER_DIR` names."""
+    return bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give its number of tokens and the digests of both."""
+
+    @F.arrow_udf("string")
+    def ids_sha256(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    vocabulary = word_vocabulary(tokenizer_dir)
+    return bpe.decode(bpe.encode(_table(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        ids_sha256("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
