@@ -19,6 +19,7 @@ from erapanel.runtime.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_SHAPE = ("host", "segments", "n_labels", "n_bad")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _VARIABLE_PARTS = {r"\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{8}[0-9a-fA-F-]*\b": "<key>", r"[0-9]+": "<n>"}
 
@@ -61,6 +62,10 @@ class TreeSettings:
     block_at: float = 0.7
     depth: int = 8
 
+    def __post_init__(self):
+        if min(self.smoothing, self.bands, self.depth) <= 0:
+            raise ValueError("smoothing, bands and depth must be above 0.")
+
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; else empty."""
@@ -82,15 +87,19 @@ def _label_sums(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in ("n_labels", "n_bad")]
 
 
-def _purity(n_bad: Column, n_labels: Column, prior: Column, settings: TreeSettings) -> Column:
-    smoothed = F.try_divide(n_bad + settings.smoothing * prior, n_labels + settings.smoothing)
-    return F.coalesce(smoothed, prior)
+def _node(template: Column, prior: Column, settings: TreeSettings) -> Column:
+    """A node with the labels of the current row. Its `evidence` counts the smoothing ones too."""
+    evidence = F.col("n_labels") + settings.smoothing
+    purity = (F.col("n_bad") + settings.smoothing * prior) / evidence
+    fields = template.alias("template"), purity.alias("purity"), evidence.alias("evidence")
+    return F.struct(*fields).alias("node")
 
 
 def path_templates(shapes: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Add the `template` and its `purity` to a table of `host`, `segments`, `n_labels`, `n_bad`."""
-    prior = F.lit(float(settings.prior))
-    shapes = shapes.withColumns({"template": F.col("host"), "prior": prior, "purity": prior})
+    hosts = shapes.groupBy("host").agg(*_label_sums())
+    roots = hosts.select("host", _node(F.col("host"), F.lit(settings.prior), settings))
+    shapes = attach(shapes, roots, "host").select(*_SHAPE, "node.*")
     settled = shapes.limit(0)
     for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
         shapes = _descend(shapes.withColumn("segment", F.col("segments")[level]), settings)
@@ -102,7 +111,8 @@ def path_templates(shapes: DataFrame, settings: TreeSettings = TreeSettings()) -
 @stores_result
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Move each shape from its `template` to the child node that its `segment` merges into."""
-    branches = materialize(shapes.groupBy("template", "prior", "segment").agg(*_label_sums()))
+    parent = ["template", "purity", "evidence"]
+    branches = materialize(shapes.groupBy(*parent, "segment").agg(*_label_sums()))
     branches = attach(branches, branches.groupBy("template").agg(*_label_sums("all_")), "template")
 
     share = F.try_divide("n_bad", "n_labels")
@@ -119,21 +129,12 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
     first, last = F.min("segment"), F.max("segment")
     name = F.when(first == last, first).otherwise(F.format_string("{%s..%s}", first, last))
-    merged = branches.groupBy("template", "prior", "all_n_labels", "all_n_bad", "band")
-    n_bad, n_labels = F.col("n_bad"), F.col("n_labels")
-    others = (F.col("all_n_bad") - n_bad, F.col("all_n_labels") - n_labels)
-    prior = _purity(*others, F.col("prior"), settings)
-    step = F.when(F.col("band") < 0, "*").otherwise(F.col("name"))
-    child = F.struct(
-        F.concat_ws("/", "template", step).alias("template"),
-        prior.alias("prior"),
-        _purity(n_bad, n_labels, prior, settings).alias("purity"),
-    )
-    children = merged.agg(*_label_sums(), name.alias("name"))
-    children = children.select("template", "band", child.alias("child"))
+    merged = branches.groupBy(*parent, "band").agg(*_label_sums(), name.alias("name"))
+    template = F.concat_ws("/", "template", F.when(F.col("band") < 0, "*").otherwise(F.col("name")))
+    without_child = F.expr("(purity * evidence - n_bad) / (evidence - n_labels)")
+    children = merged.select("template", "band", _node(template, without_child, settings))
     steps = attach(branches.select("template", "band", "segment"), children, ["template", "band"])
-    moved = attach(shapes, steps, ["template", "segment"])
-    return moved.select("host", "segments", "n_labels", "n_bad", "child.*")
+    return attach(shapes, steps, ["template", "segment"]).select(*_SHAPE, "node.*")
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
