@@ -19,14 +19,14 @@ from erapanel.models.splits import Saplings, Trees
 from erapanel.runtime.limits import collect_bounded
 from erapanel.runtime.shipping import ship_package
 
-# The counts grow with the square of the number of bins of all features together.
+# The counts grow with the square of the number of bins of all features together. With more,
+# `erapanel.models.growth` fits the same model in many passes.
 MAX_BINS = 1024
 
 
 def applies(coding: Coding, params: BoostParams) -> bool:
     """Tell whether a model can be fitted from pair counts of a bearable size."""
-    one_feature = params.depth == 1 or params.columns_per_tree(len(coding.features)) == 1
-    return one_feature and coding.edges.size <= MAX_BINS
+    return params.is_additive(len(coding.features)) and coding.edges.size <= MAX_BINS
 
 
 def grow(data: TrainingSet, settings: Sequence[BoostParams]) -> list[Trees]:

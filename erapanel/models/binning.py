@@ -5,18 +5,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType
 
-from erapanel.functions.missing import finite_or_null, nan_to_null
+from erapanel.functions.missing import finite_or_null
 from erapanel.operators.columns import require_columns
+from erapanel.operators.ranking import with_ranks
+from erapanel.operators.transforms import unit_rank
 from erapanel.runtime.batches import as_doubles, as_matrix, packed
 from erapanel.runtime.limits import collect_bounded
 from erapanel.runtime.threads import run_concurrently
+from erapanel.runtime.workspace import materialize, scratch_scope
 
+EXACT_VALUES = 256
 QUANTILE_BINS = 64
-PROBE_ROWS = 1_000_000
 MAX_CLASSES = 100
 
 
@@ -76,24 +78,22 @@ class TrainingSet:
     def of(cls, df: DataFrame, features: Sequence[str], classify: bool = False) -> "TrainingSet":
         """Keep the rows with a finite target and find the bins.
 
-        A tinyint feature has at most 256 values, and each gets a bin, so splits on it are exact.
-        Other features are cut at quantiles.
+        A feature with at most `EXACT_VALUES` values gets a bin for each, so splits on it are exact.
+        Any other is cut at the exact quantiles of all rows. Neither the type of a column nor the
+        size or partitioning of the table changes a bin.
         """
         if not features:
             raise ValueError("A model needs at least one feature.")
         require_columns(df, ["target", *features])
         rows = df.select(finite_or_null("target"), *features).where(F.isnotnull("target"))
-        tiny = [name for name in features if isinstance(rows.schema[name].dataType, ByteType)]
-        (n_rows, mean, variance), found = run_concurrently(
+        (n_rows, mean, variance), distinct = run_concurrently(
             df.sparkSession,
             rows.selectExpr("count(*)", "avg(double(target))", "var_pop(target)").first,
-            lambda: _distinct_values(rows, tiny),
+            lambda: _bin_edges(rows, features),
         )
         if n_rows == 0:
             raise NoTrainingRows("There is no training row with a target.")
 
-        found |= _quantiles(rows, [name for name in features if name not in found], n_rows)
-        distinct = [np.unique(found[name] or []) for name in features]
         edges = np.full((len(features), 1 + max(map(len, distinct))), np.nan)
         for row, own in zip(edges, distinct):
             row[1 : 1 + len(own)] = own
@@ -108,21 +108,22 @@ class TrainingSet:
         return cls(rows.select("target", packed(features)), coding, n_rows, variance * n_rows)
 
 
-def _distinct_values(rows: DataFrame, features: Sequence[str]) -> dict[str, list]:
-    """List the values that each tinyint feature takes."""
-    found = {name: [] for name in features}
-    if features:
-        cells = rows.select(F.posexplode(packed(features))).distinct().na.drop()
-        for cell in collect_bounded(cells, 256 * len(features), "bins").to_pylist():
-            found[features[cell["pos"]]].append(cell["col"])
-    return found
-
-
-def _quantiles(rows: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list | None]:
-    """Place bin edges by a bounded number of probe rows. Training itself then uses every row."""
-    if not features:
-        return {}
-    levels = ", ".join(f"{step / QUANTILE_BINS}D" for step in range(QUANTILE_BINS + 1))
-    sketches = (F.percentile_approx(nan_to_null(n), F.expr(f"array({levels})")) for n in features)
-    probes = rows if n_rows <= PROBE_ROWS else rows.sample(PROBE_ROWS / n_rows, seed=0)
-    return dict(zip(features, probes.agg(*sketches).first()))
+@scratch_scope()
+def _bin_edges(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """Give each feature the lowest value of each of its bins, in ascending order."""
+
+    def fetch(values: DataFrame) -> dict[int, np.ndarray]:
+        table = collect_bounded(values, (EXACT_VALUES + 1) * len(features), "bins")
+        lists = table.group_by("feature").aggregate([("value", "list")]).to_pydict()
+        return dict(zip(lists["feature"], map(np.sort, lists["value_list"])))
+
+    cells = rows.select(F.posexplode(packed(features)).alias("feature", "value"))
+    counts = cells.na.drop().groupBy("feature", "value").count()
+    place = F.row_number().over(Window.partitionBy("feature").orderBy("value"))
+    edges = fetch(counts.withColumn("place", place).where(F.col("place") <= EXACT_VALUES + 1))
+    if many_valued := [feature for feature, own in edges.items() if len(own) > EXACT_VALUES]:
+        counts = materialize(counts.where(F.col("feature").isin(many_valued)))
+        ranked = with_ranks(counts, ["feature"], "value", weight="count")
+        bins = ranked.groupBy("feature", F.floor(QUANTILE_BINS * unit_rank("value")))
+        edges |= fetch(bins.agg(F.min("value").alias("value")))
+    return [edges.get(feature, np.empty(0)) for feature in range(len(features))]

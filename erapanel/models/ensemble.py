@@ -72,14 +72,7 @@ class TreeEnsemble:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """Predict a matrix of positional feature rows, in which NaN is missing."""
-        rows = np.asarray(rows, dtype=float)
-        if self._terms is None:
-            return self.decide(self._scores(rows))
-        scores = np.tile(self.base, (len(rows), 1))
-        for position, term in self._terms.items():
-            _, examples, example_of = np.unique(rows[:, position], True, True)
-            scores += term._scores(rows[examples])[example_of]
-        return self.decide(scores)
+        return self.decide(deque(self.staged_scores(rows), maxlen=1).pop())
 
     def decide(self, scores: np.ndarray) -> np.ndarray:
         """Turn scores, one column per output, into predictions."""
@@ -92,38 +85,61 @@ class TreeEnsemble:
             raise ValueError(f"The model {self.name} takes {len(self.feature_names)} features.")
         scores = np.tile(self.base, (len(rows), 1))
         yield scores
-        block = max(1, _BLOCK_CELLS // max(1, len(rows)))
-        for first in range(0, self.n_trees, block):
-            leaves = self._walk(rows, self.roots[first : first + block])
-            for values in self.value.take(leaves, axis=0):
-                scores = scores + values
-                yield scores
+        for values in self._leaf_values(rows):
+            scores = scores + values
+            yield scores
 
-    def _scores(self, rows: np.ndarray) -> np.ndarray:
-        return deque(self.staged_scores(rows), maxlen=1).pop()
+    def branches(self, values: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+        """Tell which way the values of the tested features go at these nodes."""
+        is_less = values < self.threshold.take(nodes, mode="wrap")
+        return np.isnan(values) * np.uint8(MISSING) + is_less
 
-    @cached_property
-    def _terms(self) -> dict[int, "TreeEnsemble"] | None:
-        """The trees by feature if each tests just one, so that a value is walked only once."""
-        tested = np.maximum.reduceat(self.feature, self.roots)
-        of_tree = np.repeat(tested, np.diff(self.roots, append=self.n_nodes))
-        if tested.max() == LEAF or ((self.feature != of_tree) & (self.feature != LEAF)).any():
-            return None
-        return {
-            position: replace(self, base=0 * self.base, roots=self.roots[tested == position])
-            for position in np.unique(tested)
-        }
-
-    def _walk(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    def steps(self, rows: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """Walk trees to their leaves, giving level by level the places taken in `children`."""
         # Indices are valid by construction, and "wrap" is the mode that does not check them.
         row_starts = np.arange(len(rows)) * rows.shape[1]
         nodes = roots[:, None]
         for _ in range(self.n_nodes):
             feature = self.feature.take(nodes, mode="wrap")
             if feature.max(initial=LEAF) == LEAF:
-                return np.broadcast_to(nodes, (len(roots), len(rows)))
-            value = rows.take(row_starts + feature, mode="wrap")
-            is_less = value < self.threshold.take(nodes, mode="wrap")
-            branch = np.isnan(value) * np.uint8(MISSING) + is_less
-            nodes = self.children.take(3 * nodes + branch, mode="wrap")
+                return
+            taken = 3 * nodes + self.branches(rows.take(row_starts + feature, mode="wrap"), nodes)
+            yield taken
+            nodes = self.children.take(taken, mode="wrap")
         raise ValueError(f"A tree of the model {self.name} does not end in a leaf.")
+
+    def _leaf_values(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Give what each tree adds to the rows' scores, in tree order.
+
+        If every tree tests just one feature, each is walked only once for each of its values.
+        """
+        if self._only_features is None:
+            return self._walk_in_blocks(rows, self.roots)
+
+        def of_feature(position: int) -> Iterator[np.ndarray]:
+            _, examples, example_of = np.unique(rows[:, position], True, True)
+            roots = self.roots[self._only_features == position]
+            for values in self._walk_in_blocks(rows[examples], roots):
+                yield values.take(example_of, axis=0, mode="wrap")
+
+        trees = {position: of_feature(position) for position in np.unique(self._only_features)}
+        return (next(trees[position]) for position in self._only_features)
+
+    @cached_property
+    def _only_features(self) -> np.ndarray | None:
+        """The one feature that each tree tests, or None if some tree tests more."""
+        tested = np.maximum.reduceat(self.feature, self.roots)
+        of_tree = np.repeat(tested, np.diff(self.roots, append=self.n_nodes))
+        if tested.max() == LEAF or ((self.feature != of_tree) & (self.feature != LEAF)).any():
+            return None
+        return tested
+
+    def _walk_in_blocks(self, rows: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+        block = max(1, _BLOCK_CELLS // max(1, len(rows)))
+        for first in range(0, len(roots), block):
+            yield from self.value.take(self._walk(rows, roots[first : first + block]), axis=0)
+
+    def _walk(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        last = deque(self.steps(rows, roots), maxlen=1)
+        leaves = self.children.take(last.pop(), mode="wrap") if last else roots[:, None]
+        return np.broadcast_to(leaves, (len(roots), len(rows)))

@@ -4,28 +4,33 @@ The rows stay partitioned on the executors, in blocks of bin numbers and residua
 task builds histograms of its rows, Spark adds them up, and only the chosen splits go out again.
 One level of one tree per pass would take thousands of passes, so each pass does three things more:
 
-* It serves all models that are fitted to the same rows.
+* It serves all models that are fitted to the same rows. They are dealt into teams, and a task holds
+  many rows of one team rather than few rows of all, so its histograms are small beside its rows.
 * It grows consecutive trees at once, each a level behind the one before. A tree chooses its splits
   on the residuals left by the finished trees and by the levels that the unfinished ones have so
   far. Its leaves are fitted last, to the exact residuals of all earlier trees.
 * For a classifier it starts one tree per class. A tree's splits are chosen for that class, and
   its leaves adjust all classes.
+
+Trees that test a single feature are grown strictly in turn, as `erapanel.models.additive` does.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from erapanel.models.binning import Coding, TrainingSet
 from erapanel.models.histograms import BinnedRows, fit_leaves, leaf_sums
 from erapanel.models.params import BoostParams
 from erapanel.models.splits import Saplings, Trees
 from erapanel.runtime.array_sums import Sums, sum_over_batches
+from erapanel.runtime.batches import rebatched
 from erapanel.runtime.limits import LimitExceeded
 from erapanel.runtime.shipping import ship_package
 from erapanel.runtime.workspace import ScratchTable
@@ -34,11 +39,12 @@ MAX_TREES_PER_START = 8
 # Tasks replay newly finished trees in every pass, until this many make rewriting residuals pay.
 REWRITE_AFTER_TREES = 40
 MIN_PARTITION_ROWS = 16_000
+MAX_BLOCK_ROWS = 40_000
 MAX_BLOCK_BYTES = 16 * 2**20
 MAX_PARTITION_BYTES = 64 * 2**20
 MAX_HISTOGRAM_BYTES = 256 * 2**20
 
-_BLOCK = "bins binary, residuals binary"
+_BLOCK = "team array<bigint>, bins binary, residuals binary"
 
 # What tasks need to know of the models, by position: finished trees that the stored residuals
 # don't include yet, and unfinished trees from oldest to newest.
@@ -57,8 +63,9 @@ class _Booster:
     finished: list[Trees] = field(default_factory=list)
 
     def start_trees(self, coding: Coding) -> None:
-        end = min(self.started + _trees_per_start(coding), self.params.n_trees)
-        if self.started < end and (self.params.overlap or not self.growing):
+        end = min(self.started + _trees_per_start(coding, self.params), self.params.n_trees)
+        overlaps = self.params.overlap and not self.params.is_additive(len(coding.features))
+        if self.started < end and (overlaps or not self.growing):
             self.growing.append(Saplings.plant(range(self.started, end), coding, self.params))
             self.started = end
 
@@ -69,9 +76,11 @@ class _Training:
     def __init__(self, data: TrainingSet, settings: Sequence[BoostParams]):
         ship_package(data.rows.sparkSession)
         self.boosters = [_Booster(params) for params in settings]
-        self._coding, self._partitions = data.coding, _partition_count(data, len(settings))
-        encode = partial(_encode, data.coding, len(settings))
-        self._blocks = data.rows.repartition(self._partitions).mapInArrow(encode, _BLOCK).persist()
+        teams, shares = layout(data, len(settings))
+        self._coding, self._shares = data.coding, shares
+        rows = data.rows.repartition(shares)
+        blocks = (rows.mapInArrow(partial(_encode, data.coding, team), _BLOCK) for team in teams)
+        self._blocks = reduce(DataFrame.union, blocks).persist()
         self._table: ScratchTable | None = None
 
     def run_pass(self) -> bool:
@@ -87,7 +96,7 @@ class _Training:
             self._blocks,
             partial(_tally, self._coding, self._recent(), growing),
             partial(_advance, growing),
-            partitions=self._partitions,
+            partitions=self._shares,
             tally_bytes=sum(_histogram_bytes(self._coding, p) for p, _ in growing.values()),
         )
         for key, (finished, deepened) in results.items():
@@ -127,12 +136,14 @@ def grow(data: TrainingSet, settings: Sequence[BoostParams]) -> list[Trees]:
         return [Trees.join(booster.finished) for booster in training.boosters]
 
 
-def _trees_per_start(coding: Coding) -> int:
+def _trees_per_start(coding: Coding, params: BoostParams) -> int:
+    if params.is_additive(len(coding.features)):
+        return 1
     return min(len(coding.base), MAX_TREES_PER_START)
 
 
 def _histogram_bytes(coding: Coding, params: BoostParams) -> int:
-    trees, leaves = _trees_per_start(coding), 2**params.depth
+    trees, leaves = _trees_per_start(coding, params), 2**params.depth
     bins = params.columns_per_tree(len(coding.features)) * coding.width
     return 8 * (2 * trees * leaves * bins + math.comb(trees, 2) * leaves**2)
 
@@ -141,48 +152,59 @@ def _row_bytes(coding: Coding, n_models: int) -> int:
     return len(coding.features) + 8 * n_models * len(coding.base)
 
 
-def _partition_count(data: TrainingSet, n_models: int) -> int:
-    """Enough partitions to bound their size, and to use all cores once histograms are worth it."""
-    row_bytes = _row_bytes(data.coding, n_models)
+def layout(data: TrainingSet, n_models: int) -> tuple[list[range], int]:
+    """Give the teams of models, and the number of partitions that share each team's rows.
+
+    There are enough partitions to bound their size, and to use all cores once histograms are worth
+    it. Every partition of a team sends all the team's histograms, so teams are split before rows.
+    """
+
+    def needed(models: int) -> int:
+        return math.ceil(data.n_rows * _row_bytes(data.coding, models) / MAX_PARTITION_BYTES)
+
     cores = data.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(data.n_rows / MIN_PARTITION_ROWS))
-    return max(2, worthwhile, math.ceil(data.n_rows * row_bytes / MAX_PARTITION_BYTES))
+    partitions = max(2, min(cores, math.ceil(data.n_rows / MIN_PARTITION_ROWS)), needed(n_models))
+    n_teams = min(n_models, partitions // 2)
+    teams = [range(first, n_models, n_teams) for first in range(n_teams)]
+    return teams, max(partitions // n_teams, needed(len(teams[0])))
 
 
-def _pack(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
+def _pack(bins: np.ndarray, residuals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    stacked = b"".join(own.tobytes() for own in residuals.values())
+    columns = {"team": [list(residuals)], "bins": [bins.tobytes()], "residuals": [stacked]}
+    return pa.record_batch(columns)
 
 
-def _unpack(coding: Coding, batches: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Give each block's bins by feature and row, and its residuals by model, row and output."""
+def _unpack(coding: Coding, batches: Iterator) -> Iterator[tuple[np.ndarray, dict]]:
+    """Give each block's bins by feature and row, and each model's residuals by row and output."""
     for batch in batches:
-        for raw_bins, raw_residuals in zip(batch["bins"], batch["residuals"]):
+        for team, raw_bins, raw_residuals in zip(*batch.columns):
             bins = np.frombuffer(raw_bins.as_buffer(), coding.bin_type)
-            n_rows = len(bins) // len(coding.features)
             residuals = np.frombuffer(raw_residuals.as_buffer()).copy()
-            yield bins.reshape(-1, n_rows), residuals.reshape(-1, n_rows, len(coding.base))
+            by_model = zip(team.as_py(), residuals.reshape(len(team), -1, len(coding.base)))
+            yield bins.reshape(len(coding.features), -1), dict(by_model)
 
 
-def _encode(coding: Coding, n_models: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    block_rows = max(1, MAX_BLOCK_BYTES // _row_bytes(coding, n_models))
-    for batch in batches:
-        for start in range(0, len(batch), block_rows):
-            bins, residuals = coding.encode(batch.slice(start, block_rows))
-            yield _pack(bins, np.tile(residuals.T, (n_models, 1, 1)))
+def _encode(coding: Coding, team: range, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    block_rows = min(MAX_BLOCK_ROWS, max(1, MAX_BLOCK_BYTES // _row_bytes(coding, len(team))))
+    for block in rebatched(batches, block_rows):
+        bins, residuals = coding.encode(block)
+        yield _pack(bins, dict.fromkeys(team, residuals.T))
 
 
 def _settle(coding: Coding, recent: Recent, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for bins, residuals in _unpack(coding, batches):
         rows = BinnedRows(bins, coding.width)
-        for key, trees in recent.items():
-            rows.subtract(residuals[key], trees)
+        for key in recent.keys() & residuals.keys():
+            rows.subtract(residuals[key], recent[key])
         yield _pack(bins, residuals)
 
 
 def _tally(coding: Coding, recent: Recent, work: Growing, batches: Iterator) -> Iterator:
     for bins, residuals in _unpack(coding, batches):
         rows = BinnedRows(bins, coding.width)
-        for key, (params, growing) in work.items():
+        for key in work.keys() & residuals.keys():
+            params, growing = work[key]
             if key in recent:
                 rows.subtract(residuals[key], recent[key])
             yield key, _tally_model(rows, residuals[key].T.copy(), growing, params.depth)

@@ -20,6 +20,7 @@ class BoostParams:
         min_gain: the fall in squared error that a split must exceed.
         overlap: start each tree while those before it are still growing, which takes about one
             pass over the rows per tree instead of one per level. See `erapanel.models.growth`.
+            Trees that test a single feature never overlap.
         seed: decides the features that each tree draws.
     """
 
@@ -54,6 +55,10 @@ class BoostParams:
     def columns_per_tree(self, n_features: int) -> int:
         return max(1, round(self.column_share * n_features))
 
+    def is_additive(self, n_features: int) -> bool:
+        """Tell whether every tree tests a single feature."""
+        return self.depth == 1 or self.columns_per_tree(n_features) == 1
+
 
 PARAMS_SCHEMA = (
     "n_trees int, learning_rate double, max_depth int, max_leaves int, column_share double, "

@@ -37,6 +37,19 @@ def as_matrix(rows: pa.Array) -> np.ndarray:
     return cells.reshape(len(rows), len(cells) // max(len(rows), 1))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut the same rows into batches of `n_rows`, of which only the last may be shorter."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        while (room := n_rows - sum(map(len, held))) <= len(batch):
+            yield pa.concat_batches([*held, batch[:room]])
+            held, batch = [], batch[room:]
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def partial_summaries(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], summarize: Summarizer, schema: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from erapanel.models import additive, growth
-from erapanel.models.binning import NoTrainingRows
+from erapanel.models.binning import QUANTILE_BINS, NoTrainingRows, TrainingSet
 from erapanel.models.ensemble import LEAF
 from erapanel.models.params import CLASSIFIER_GRID, BoostParams, expand_grid
 from erapanel.models.search import grid_search
@@ -121,14 +121,48 @@ def test_overlapping_trees_fit_about_as_well_as_trees_grown_in_turn(train):
 
 
 @pytest.mark.parametrize("classify", [False, True])
-def test_the_single_pass_method_gives_the_same_model(train, local, monkeypatch, classify):
-    settings = [replace(SMALL, column_share=0.1, overlap=False, n_trees=1 if classify else 4)]
-    (in_one_pass,) = train_models(train, SMALL_SET, settings, classify)
+def test_the_single_pass_method_gives_the_same_model(train, monkeypatch, classify):
+    settings = [
+        BoostParams(n_trees=20 if classify else 6, max_depth=1), replace(SMALL, column_share=0.1)
+    ]
+    in_one_pass = train_models(train, SMALL_SET, settings, classify)
     monkeypatch.setattr(additive, "MAX_BINS", 0)
-    (level_by_level,) = train_models(train, SMALL_SET, settings, classify)
-    np.testing.assert_allclose(in_one_pass.value, level_by_level.value, atol=1e-12)
-    *_, walked = in_one_pass.staged_scores(local[0])
-    np.testing.assert_allclose(in_one_pass.predict(local[0]), in_one_pass.decide(walked))
+    for model, level_by_level in zip(
+        in_one_pass, train_models(train, SMALL_SET, settings, classify)
+    ):
+        np.testing.assert_array_equal(model.threshold, level_by_level.threshold)
+        np.testing.assert_allclose(model.value, level_by_level.value, atol=1e-12)
+
+
+def test_trees_of_one_feature_each_are_added_in_tree_order(train, local):
+    model = train_regressor(train, SMALL_SET, SMALL, n_trees=60, column_share=0.1)
+    expected = np.full(len(local[0]), model.base[0])
+    for root in model.roots[:, None]:
+        *_, last_step = model.steps(np.ascontiguousarray(local[0]), root)
+        expected += model.value[model.children.take(last_step[0]), 0]
+    np.testing.assert_array_equal(model.predict(local[0]), expected)
+
+
+@pytest.mark.parametrize("kind, partitions", [("tinyint", 4), ("double", 7)])
+def test_a_rare_value_gets_its_split_whatever_the_type(spark, kind, partitions):
+    value = f"{kind}(if(id % 200 = 0, 1, 2 * (id % 2))) AS x"
+    rows = spark.range(0, 20_000, 1, partitions).selectExpr(value, "double(x = 1) AS target")
+    model = train_regressor(rows, ["x"], SMALL, n_trees=1, learning_rate=1)
+    np.testing.assert_allclose(model.predict([[0], [1], [2]]), [0, 1, 0], atol=1e-12)
+
+
+def test_a_continuous_feature_is_cut_at_its_exact_quantiles_in_any_partitioning(either):
+    values = np.random.default_rng(0).lognormal(size=QUANTILE_BINS * 20)
+    rows = either.createDataFrame(pd.DataFrame({"x": [*values, np.nan], "target": 0.5}))
+    edges = TrainingSet.of(rows.repartition(7), ["x"]).coding.edges
+    np.testing.assert_array_equal(edges[0, 1:], np.sort(values)[::20])
+
+
+def test_a_large_search_gives_each_task_many_rows_of_few_models(train):
+    data = replace(TrainingSet.of(train, SMALL_SET, classify=True), n_rows=7_000_000)
+    teams, shares = growth.layout(data, 36)
+    assert sorted(model for team in teams for model in team) == list(range(36))
+    assert data.n_rows / shares > 1_000_000
 
 
 def test_a_model_does_not_depend_on_how_the_work_is_spread(spark, train, local, monkeypatch):
