@@ -1,18 +1,22 @@
 """Measured groups of rows, from which operators choose a plan that survives a huge era.
 
 A window partitioned by era is the cheapest plan, but it puts each era into one task. Operators
-use it only after a count has shown that no group is too large for that.
+use it only for the groups that a count has shown to be small enough.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erapanel.runtime.limits import BROADCAST_ROWS, GROUP_ROWS, broadcast_if_fetched
+from erapanel.runtime.workspace import materialize
 
 MIN_PARTITION_ROWS = 5_000
+# With more oversized groups than this, all groups are treated as oversized.
+MAX_LISTED_GROUPS = 1_000
 
 
 def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,6 +41,7 @@ class Groups:
         rows: the rows in all groups.
         limit: the most rows of one group that a task may get.
         cores: the number of tasks that run at once.
+        is_large: SQL that is true in the oversized groups, if only some are.
     """
 
     keys: tuple[str, ...]
@@ -45,6 +50,7 @@ class Groups:
     rows: int
     limit: int
     cores: int
+    is_large: str | None = None
 
     @classmethod
     def of(cls, df: DataFrame, by: "Grouping") -> "Groups":
@@ -53,12 +59,20 @@ class Groups:
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, keys: Sequence[str]) -> "Groups":
-        """Summarize a table that holds each group's size in a column `count`."""
+        """Summarize a table that holds each group's keys, and its size in a column `count`."""
         spark = sizes.sparkSession
         summary = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
         count, largest, rows = (value or 0 for value in summary)
         cores = spark.sparkContext.defaultParallelism
-        return cls(tuple(keys), count, largest, rows, GROUP_ROWS.of(spark), cores)
+        groups = cls(tuple(keys), count, largest, rows, GROUP_ROWS.of(spark), cores)
+        if not groups.oversized or count == 1:
+            return groups
+        code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        oversized = sizes.where(F.col("count") > groups.task_rows)
+        codes = [f"{row[0]}L" for row in oversized.selectExpr(code).take(MAX_LISTED_GROUPS + 1)]
+        if len(codes) in (count, MAX_LISTED_GROUPS + 1):
+            return groups
+        return replace(groups, is_large=f"{code} IN ({', '.join(codes)})")
 
     @property
     def task_rows(self) -> int:
@@ -79,22 +93,37 @@ class Groups:
             self, keys=(key, *self.keys), count=self.count * times, rows=self.rows * times
         )
 
+    @property
+    def least_partitions(self) -> int:
+        """How many partitions it takes to keep each within the limit."""
+        return math.ceil(self.rows / max(self.limit, MIN_PARTITION_ROWS))
+
+    def by_size(self, df: DataFrame, step: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+        """Run a per-group step on the oversized groups apart, so that only they pay its price."""
+        if self.is_large is None:
+            return step(df, self)
+        large = replace(self, is_large=None)
+        small = step(df.where(f"NOT {self.is_large}"), replace(large, largest=self.task_rows))
+        return small.unionByName(step(df.where(self.is_large), large))
+
     def gather(self, df: DataFrame) -> DataFrame:
         """Bring each group, none of them oversized, into one partition."""
-        spark = df.sparkSession
-        offered = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        available = max(offered, spark.sparkContext.defaultParallelism)
-        useful = min(self.count, self.rows // MIN_PARTITION_ROWS)
-        return df.repartition(max(1, min(available, useful)), *self.keys)
+        available = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.cores)
+        wanted = max(min(available, self.rows // MIN_PARTITION_ROWS), self.least_partitions)
+        return df.repartition(max(1, min(wanted, self.count)), *self.keys)
 
     def distinct(self, df: DataFrame) -> DataFrame:
         """Drop repeated rows, if possible in the shuffle that ranking them needs anyway."""
         return (df if self.oversized else self.gather(df)).distinct()
 
     def join(self, df: DataFrame, per_group: DataFrame, weight: int = 1) -> DataFrame:
-        """Add the columns of a table with one row per group, each worth `weight` narrow rows."""
+        """Add the columns of a table with one row per group, each worth `weight` narrow rows.
+
+        A table too large to broadcast is stored first. That makes a join of two plain shuffles, the
+        only kind in which adaptive execution splits a hot key.
+        """
         small = self.count * weight <= BROADCAST_ROWS.of(df.sparkSession)
-        return look_up(df, F.broadcast(per_group) if small else per_group, self.keys)
+        return look_up(df, F.broadcast(per_group) if small else materialize(per_group), self.keys)
 
     def with_totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's group to the row."""

@@ -28,9 +28,8 @@ UNIT_TARGET_SCALE = 4.0
 
 # The estimate of CORR ranks this share of rows at either end exactly, and buckets the others.
 EXACT_TAIL_SHARE = 0.01
-ESTIMATE_CUTS = 1023
-SKETCH_ACCURACY = 20_000
-SKETCH_ROWS = 200_000
+ESTIMATE_CUTS = 511
+SKETCH_ACCURACY = 5_000
 
 
 def _where_complete(column: str, *others: str) -> Column:
@@ -92,12 +91,16 @@ def per_era_corr(
         nan_to_null(target).alias("target"),
         _where_complete(prediction, target).alias("paired"),
     )
-    rows = with_normal_scores(rows, groups, "paired", weight=weight)
-    return (
-        _with_corr_terms(rows, groups, copies, power)
-        .groupBy(*groups.keys)
-        .agg(F.expr(_pair_count(copies)).alias("n_rows"), _corr(copies).alias("score"))
-    )
+
+    def score(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = with_normal_scores(rows, groups, "paired", weight=weight)
+        return (
+            _with_corr_terms(rows, groups, copies, power)
+            .groupBy(*groups.keys)
+            .agg(F.expr(_pair_count(copies)).alias("n_rows"), _corr(copies).alias("score"))
+        )
+
+    return groups.by_size(rows, score)
 
 
 def per_era_mmc(
@@ -135,43 +138,40 @@ def per_era_scores(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
         _where_complete("prediction", "target", "meta_model").alias("covered"),
         _where_complete("meta_model", "target", "prediction").alias("baseline"),
     )
-    rows = with_normal_scores(rows, groups, ("paired", "covered"), "baseline")
-    return (
-        _with_corr_terms(rows, groups, "1", TAIL_POWER)
-        .groupBy(*groups.keys)
-        .agg(_corr("1").alias("corr"), _mmc(UNIT_TARGET_SCALE).alias("mmc"))
-    )
 
+    def score(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = with_normal_scores(rows, groups, ("paired", "covered"), "baseline")
+        return (
+            _with_corr_terms(rows, groups, "1", TAIL_POWER)
+            .groupBy(*groups.keys)
+            .agg(_corr("1").alias("corr"), _mmc(UNIT_TARGET_SCALE).alias("mmc"))
+        )
 
-def _bucket_cuts(rows: DataFrame, groups: Groups) -> DataFrame:
-    """Give each group `_cuts` between the exact tails, evenly spaced on the scale of CORR.
+    return groups.by_size(rows, score)
 
-    The cuts need only be roughly in place, so a bounded number of probe rows finds them.
-    """
+
+def _bucket_cuts(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Give each group `_cuts` between the exact tails, evenly spaced on the scale of CORR."""
     normal = NormalDist()
     reach = normal.inv_cdf(1 - EXACT_TAIL_SHARE) ** TAIL_POWER
     powered = np.linspace(-reach, reach, ESTIMATE_CUTS)
     shares = [normal.cdf(z) for z in np.sign(powered) * np.abs(powered) ** (1 / TAIL_POWER)]
     levels = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
     cuts = F.array_distinct(F.percentile_approx("prediction", levels, SKETCH_ACCURACY))
-    sized = groups.with_totals(rows, _size=F.count("prediction"))
-    probes = sized.where(F.rand(seed=0) * F.col("_size") < SKETCH_ROWS)
-    return materialize(probes.groupBy(*groups.keys).agg(cuts.alias("_cuts")))
+    return rows.groupBy(*groups.keys).agg(cuts.alias("_cuts"))
 
 
 def estimate_era_corr(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
-    """Estimate `per_era_corr` to within 0.005 without sorting the rows of a large era.
+    """Estimate `per_era_corr` to within 0.005 by ranking buckets of rows instead of rows.
 
-    A quantile sketch gives each group about a thousand cuts. Predictions between two cuts are
-    treated as tied, which lets each task count them before the shuffle, and moves a row by about
-    0.002 on the correlated scale. Predictions on a cut or in the tails keep their value, and every
-    row is counted. If no group is too large for one task, exact ranks are cheaper and are used.
+    A quantile sketch of all rows gives each group about five hundred cuts. Predictions between two
+    cuts are treated as tied, which lets each task count them before the shuffle, and moves a row by
+    about 0.003 standard deviations. Predictions on a cut or in the tails keep their value. Every
+    row is counted, and groups of all sizes are treated alike.
     """
     groups = Groups.of(df, by)
-    if not groups.oversized:
-        return per_era_corr(df, groups)
     paired = _where_complete("prediction", "target").alias("prediction")
-    rows = materialize(df.select(*groups.keys, nan_to_null("target"), paired))
+    rows = df.select(*groups.keys, nan_to_null("target"), paired)
     rows = groups.join(rows, _bucket_cuts(rows, groups), weight=ESTIMATE_CUTS // 20)
     lower, upper = F.get("_cuts", F.col("_below") - 1), F.get("_cuts", "_below")
     middle = F.when(F.col("prediction") < upper, lower / 2 + upper / 2)

@@ -1,6 +1,6 @@
 """Exact, tie-aware ranks within groups of any size.
 
-Groups that fit a task are ranked by one window. Otherwise every group is cut into slices of
+Groups that fit a task are ranked by one window. Every larger group is cut into slices of
 neighbouring values, each slice is ranked on its own, and the number of rows in lower slices is
 added. A value that is a cut point gets a slice to itself, whose rows all share one rank and need
 no sorting; since any very common value becomes a cut point, even a constant era spreads over many
@@ -37,7 +37,10 @@ def with_ranks(
     null value, and `<column>_count`, the group's number of values that are not null. A column may
     be of any type that sorts. With `weight`, each row stands for that many equal rows.
     """
-    groups, sorts = Groups.of(df, by), list(map(names_of, columns))
+    return Groups.of(df, by).by_size(df, partial(_rank, list(map(names_of, columns)), weight))
+
+
+def _rank(sorts: list[tuple], weight: str | None, df: DataFrame, groups: Groups) -> DataFrame:
     if not groups.oversized:
         df = groups.gather(df)
         for names in sorts:
@@ -120,6 +123,7 @@ class _Slices:
 
     def __init__(self, stored: DataFrame, groups: Groups, weight: str | None, names: Sequence[str]):
         self._keys, self._names, self._weight = groups.keys, names, weight
+        self._partitions = groups.least_partitions
         self._cuts, self._most_cuts = _cut_points(stored, groups, names[0])
         group, totals = Window.partitionBy(*groups.keys), {}
         for name in names:
@@ -138,6 +142,8 @@ class _Slices:
         keys, all_tied = ["_slice", *self._keys], F.col("_slice") % 2 != 0
         salt = F.when(all_tied, F.col("_block")).otherwise(0)
         rows = self._with_slice(df).withColumn("_slice_salt", salt)
+        if self._partitions > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(self._partitions, *keys, "_slice_salt")
         rows = _with_window_ranks(rows, [*keys, "_slice_salt"], self._names, self._weight)
         whole = {}
         for name in self._names:

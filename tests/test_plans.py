@@ -41,9 +41,12 @@ def test_small_eras_are_deduplicated_ranked_and_scored_in_one_shuffle(spark, sam
     "job", [experiments.per_era_mmc, signals.era_rank, preparation.assign_folds]
 )
 def test_no_window_spans_a_huge_era(cramped, odd_dir, plan, job):
-    text = plan(job(cramped, odd_dir))
-    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", text)
-    assert windows and all("_slice_salt" in window for window in windows)
+    """A window is either over slices, or over the eras that a filter has shown to be small."""
+    below_each = plan(job(cramped, odd_dir)).split("Window [")[1:]
+    assert any("_slice_salt" in text.splitlines()[0] for text in below_each)
+    for place, text in enumerate(below_each):
+        inputs = "".join(below_each[place:]).partition("_slice_salt")[0]
+        assert "_slice_salt" in text.splitlines()[0] or re.search(r"NOT \(?xxhash64", inputs)
 
 
 def test_centering_shuffles_no_rows(spark, odd_dir, plan):

@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from erapanel.operators import ranking
 from erapanel.operators.groups import BY_ERA, Groups
 from erapanel.operators.ranking import with_ranks
 from erapanel.operators.transforms import era_gaussianize, era_rank
 from erapanel.runtime.limits import BROADCAST_ROWS, GROUP_ROWS, local_frame
+from erapanel.runtime.workspace import materialize
 from tests.support import assert_same_rows, rows_of, settings
 
 
@@ -85,10 +87,33 @@ def test_hand_worked_unit_ranks_and_normal_scores(spark):
 
 def test_a_group_is_oversized_if_it_would_stall_its_stage(spark):
     def oversized(*sizes: int) -> bool:
-        counts = local_frame(spark, [(size,) for size in sizes], "count bigint")
+        counts = local_frame(spark, list(enumerate(sizes)), "era int, count bigint")
         return Groups.from_sizes(counts, BY_ERA).oversized
 
     assert not oversized(50_000, 10)
     assert not oversized(*[900_000] * 1000)
     assert oversized(*[1_100_000] * 1000)
     assert oversized(900_000, 10) == (spark.sparkContext.defaultParallelism > 1)
+
+
+def test_only_oversized_groups_are_stored_and_sliced(spark, values, monkeypatch):
+    stored = []
+
+    def store(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(ranking, "materialize", store)
+    with settings(spark, {GROUP_ROWS.setting: 250}):
+        df = spark.createDataFrame(values).replace(np.nan, None)
+        groups = Groups.of(df, BY_ERA)
+        ranked = with_ranks(df, groups, "x").select("index", "x_rank", "x_count")
+    assert_same_rows(ranked, expected_ranks(values))
+    sizes = values["era"].value_counts(dropna=False)
+    assert [table.count() for table in stored] == [sizes[sizes > groups.task_rows].sum()]
+
+
+def test_partitions_follow_the_number_of_rows(spark, capsys):
+    groups = Groups(BY_ERA, count=50_000, largest=10**6, rows=9 * 10**9, limit=10**6, cores=8)
+    groups.gather(spark.range(1).toDF("era")).explain()
+    assert "9000)" in capsys.readouterr().out
