@@ -14,17 +14,10 @@ REFRESH_LIVE_FEATURES = f"""
 
 SCORE_LIVE_ROUND = f"SELECT round_no, id, prediction FROM {sql.scored(_CURRENT_DOWNLOAD)}"
 
-_AS_DEPLOYED = f"""(
-    SELECT round_no, id, model_name, {sql.cells_named("feature_names")} AS cells
-    FROM (
-        SELECT *, (
-            SELECT model_name FROM stored_models WHERE deployed_at <= fetched_at
-            ORDER BY deployed_at DESC, model_name DESC LIMIT 1) AS model_name
-        FROM {sql.LATEST_DOWNLOADS})
-    LEFT JOIN (SELECT model_name, feature_names FROM stored_models) USING (model_name))"""
-
 BACKFILL_ROUND_PREDICTIONS = f"""
-    SELECT round_no, id, model_name, prediction FROM {sql.walked(_AS_DEPLOYED)}"""
+    SELECT round_no, id, model_name, prediction FROM {
+        sql.scored_as_deployed(sql.LATEST_DOWNLOADS)
+    }"""
 
 BULK_SCORE = f"SELECT id, era, prediction, target FROM {sql.scored(sql.HELD_OUT)}"
 

@@ -183,3 +183,14 @@ def model_inputs(rows: str, models: str) -> str:
 
 def scored(rows: str, models: str = deployed_model()) -> str:
     return walked(model_inputs(rows, models))
+
+
+def scored_as_deployed(downloads: str) -> str:
+    return walked(f"""(
+        SELECT round_no, fetched_at, id, model_name, {cells_named("feature_names")} AS cells
+        FROM (
+            SELECT *, (
+                SELECT model_name FROM stored_models WHERE deployed_at <= fetched_at
+                ORDER BY deployed_at DESC, model_name DESC LIMIT 1) AS model_name
+            FROM {downloads})
+        LEFT JOIN (SELECT model_name, feature_names FROM stored_models) USING (model_name))""")

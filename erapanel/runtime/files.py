@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def partition_folder(spark: SparkSession, table: str, column: str, value: object) -> str:
+    """Name the folder in which Spark keeps a partitioned table's rows with this value."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{table}/{names.getPartitionPathString(column, None if value is None else str(value))}"
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file, creating its parent folders."""
     system, location = resolve(spark, path)

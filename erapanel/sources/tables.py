@@ -113,6 +113,10 @@ class Tables:
 
     @cached_property
     def models(self) -> ModelCatalog:
+        return self.read_models()
+
+    def read_models(self) -> ModelCatalog:
+        """The models and deployments as they are stored just now."""
         if self._model_store is not None:
             return ModelStore(self.spark, self._model_store).catalog()
         return ModelCatalog(self.read("stored_models"))
@@ -123,8 +127,10 @@ class Tables:
         own_file = f"{self.data_dir}/{self.data_version}/{MANIFEST_FILE}"
         if files.exists(self.spark, own_file):
             texts = self.spark.read.text(own_file, wholetext=True).toDF("manifest_json")
-        else:
+        elif files.exists(self.spark, self.path("feature_manifests")):
             texts = self.read("feature_manifests").where(F.col("data_version") == self.data_version)
+        else:
+            raise LookupError(f"There are no feature manifests in {self.data_dir}.")
         manifest = texts.first()
         if manifest is None:
             raise LookupError(f"There is no manifest of the data version {self.data_version}.")
@@ -135,3 +141,11 @@ class Tables:
             known = ", ".join(self.feature_sets)
             raise LookupError(f"Unknown feature set {feature_set!r}; the manifest has {known}.")
         return self.feature_sets[feature_set]
+
+    def known_features(self) -> list[str]:
+        """The features of all the version's sets or, without a manifest, of all stored models."""
+        try:
+            sets = self.feature_sets.values()
+        except LookupError:
+            sets = [model.feature_names for model in self.models.all()]
+        return sorted(set().union(*sets))

@@ -1,13 +1,13 @@
 """Streams that keep stored results current. Each gives a writer for `running.start`.
 
 All of them count a repeated row once, however late it comes, and give the same result for any
-arrival order, any cut into batches and any restart.
+arrival order, any cut into batches and any restart. None keeps streaming state: a batch is checked
+against the stored folders of its own rounds, eras or days, and touches no others. Models are looked
+up anew for every batch, so a running stream follows deployments.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,155 +15,139 @@ from pyspark.sql.streaming import DataStreamWriter
 from erapanel.models.ensemble import TreeEnsemble
 from erapanel.operators.downloads import DOWNLOAD, latest_downloads
 from erapanel.operators.errors import error_counts
-from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA, Groups
-from erapanel.operators.inference import predict
+from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA
 from erapanel.operators.metrics import per_era_corr
 from erapanel.operators.requests import score_json_requests
-from erapanel.runtime import files
-from erapanel.runtime.limits import BROADCAST_ROWS, collect_bounded, local_frame
-from erapanel.runtime.shipping import ship_package
+from erapanel.runtime.limits import broadcast_if_fetched, fetch_if_small
 from erapanel.runtime.workspace import scratch_scope
+from erapanel.sources.folder_tables import GrowingTable, ReplacedTable
+from erapanel.sources.tables import SCHEMAS
 
-PREDICTION_SCHEMA = "round_no int, fetched_at timestamp, id string, prediction double"
-ERA_CORR_SCHEMA = "experiment string, era string, n_rows bigint, score double"
-ERA_ERROR_SCHEMA = (
-    "experiment string, era string, n_rows bigint, n_unscored bigint, n_pairs bigint, "
-    "bias double, rmse double"
-)
-_HOURLY_SUM_SCHEMA = (
-    "hour_start timestamp, n_requests bigint, n_rejected bigint, n_predictions bigint, "
-    "prediction_sum double"
-)
+# Adds `model_name` and `prediction` to a batch of downloads.
+Scorer = Callable[[DataFrame], DataFrame]
 
+_ROW = [*DOWNLOAD, "id"]
+_PREDICTIONS = "round_no int, fetched_at timestamp, id string, model_name string, prediction double"
+_ERA = "experiment string, era string, n_rows bigint"
 
-def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table that a stream keeps. It is empty until the first rows have come."""
-    empty = local_frame(spark, [], schema)
-    if not files.exists(spark, path):
-        return empty
-    return spark.read.schema(schema).parquet(path).select(empty.columns)
 
+def all_predictions(spark: SparkSession, root: str) -> GrowingTable:
+    """The result of `append_predictions`."""
+    return GrowingTable(spark, f"{root}/predictions", _PREDICTIONS, "round_no")
 
-def _first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each key through once.
 
-    Streaming deduplication shuffles every copy of a key to one task. Copies that lie close
-    together are therefore dropped beforehand, where they are.
-    """
-    ship_package(stream.sparkSession)
+def current_predictions(spark: SparkSession, root: str) -> ReplacedTable:
+    """The result of `correct_rounds`."""
+    return ReplacedTable(spark, f"{root}/predictions", _PREDICTIONS, "round_no")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
-            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+def era_corr(spark: SparkSession, root: str) -> ReplacedTable:
+    """The result of `maintain_era_corr`."""
+    return ReplacedTable(spark, f"{root}/scores", f"{_ERA}, score double", "era")
 
 
-def _record(batch: DataFrame, path: str, key: str) -> DataFrame:
-    """Append a batch to the rows received, and give all received rows that share a key with it.
+def era_errors(spark: SparkSession, root: str) -> ReplacedTable:
+    """The result of `maintain_era_errors`."""
+    schema = f"{_ERA}, n_unscored bigint, n_pairs bigint, bias double, rmse double"
+    return ReplacedTable(spark, f"{root}/errors", schema, "era")
 
-    A replayed batch is appended again, which is harmless because repeated rows count once.
-    """
-    spark = batch.sparkSession
-    keys = collect_bounded(batch.select(key).distinct(), BROADCAST_ROWS.of(spark), f"{key} values")
-    batch.hint("rebalance", key).write.mode("append").partitionBy(key).parquet(path)
-    received = spark.read.schema(batch.schema).parquet(path)
-    return received.where(F.col(key).isin(keys[0].to_pylist()))
 
+def answers(spark: SparkSession, root: str) -> GrowingTable:
+    """Each request's predictions or error, from `answer_requests`."""
+    schema = (
+        "day date, request_id bigint, received_at timestamp, model_name string, row_pos int, "
+        "prediction double, error string"
+    )
+    return GrowingTable(spark, f"{root}/answers", schema, "day")
+
+
+def hourly_traffic(spark: SparkSession, root: str) -> ReplacedTable:
+    """The figures of each UTC hour, from `answer_requests`."""
+    schema = (
+        "day date, hour_start timestamp, n_requests bigint, n_rejected bigint, "
+        "n_predictions bigint, mean_prediction double"
+    )
+    return ReplacedTable(spark, f"{root}/hourly", schema, "day")
 
-def _upsert(df: DataFrame, path: str, key: str) -> None:
-    """Replace the folders of the keys in `df`, and touch no other."""
-    writer = df.hint("rebalance", key).write.partitionBy(key)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
+def _scored(batch: DataFrame, score: Scorer) -> DataFrame:
+    return score(batch).select(*_ROW, "model_name", "prediction")
 
-def append_predictions(downloads: DataFrame, model: TreeEnsemble, root: str) -> DataStreamWriter:
-    """Score each downloaded row once, into one folder per round in `<root>/predictions`."""
-    scored = predict(downloads, model).select(*DOWNLOAD, "id", "prediction")
-    writer = _first_arrivals(scored, [*DOWNLOAD, "id"]).writeStream
-    return writer.format("parquet").partitionBy("round_no").option("path", f"{root}/predictions")
 
+def append_predictions(downloads: DataFrame, score: Scorer, root: str) -> DataStreamWriter:
+    """Store one prediction for each downloaded row, in one folder per round."""
 
-def correct_rounds(downloads: DataFrame, model: TreeEnsemble, root: str) -> DataStreamWriter:
-    """Keep `<root>/predictions` at each round's latest download.
+    def append(batch: DataFrame, _: int) -> None:
+        table = all_predictions(batch.sparkSession, root)
+        table.append(table.unseen(_scored(batch, score), _ROW, table.keys_in(batch)))
 
-    A round is rebuilt from the scored rows in `<root>/received`, not from its own last state, so
-    a stop in the middle of replacing it loses nothing.
-    """
+    return downloads.writeStream.foreachBatch(append)
+
+
+def correct_rounds(downloads: DataFrame, score: Scorer, root: str) -> DataStreamWriter:
+    """Keep each round's predictions at its latest download. Superseded rows are not carried on."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        scored = predict(batch, model).select(*DOWNLOAD, "id", "prediction")
-        received = _record(scored, f"{root}/received", "round_no")
-        latest = latest_downloads(received).groupBy(*DOWNLOAD, "id")
-        current = latest.agg(F.min("prediction").alias("prediction"))
-        _upsert(current, f"{root}/predictions", "round_no")
+        table = current_predictions(batch.sparkSession, root)
+        rounds = table.keys_in(batch)
+        known = table.read(rounds).unionByName(_scored(batch, score))
+        table.replace(latest_downloads(known).dropDuplicates(_ROW), rounds)
 
     return downloads.writeStream.foreachBatch(merge)
 
 
-def maintain_era_corr(scored: DataFrame, root: str) -> DataStreamWriter:
-    """Keep the CORR of each experiment and era in `<root>/scores`.
-
-    One new row shifts all ranks of its era, so the eras that a batch touches are scored afresh
-    from `<root>/received`.
-    """
+def _maintain_eras(
+    scored: DataFrame,
+    root: str,
+    result: Callable[[SparkSession, str], ReplacedTable],
+    summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataStreamWriter:
+    """Store each row once in `<root>/received`, and summarize the groups of a batch afresh."""
+    group = list(BY_EXPERIMENT_AND_ERA)
 
     @scratch_scope()
-    def rescore(batch: DataFrame, _: int) -> None:
-        received = _record(batch, f"{root}/received", "era")
-        groups = Groups.of(received, BY_EXPERIMENT_AND_ERA)
-        _upsert(per_era_corr(groups.distinct(received), groups), f"{root}/scores", "era")
+    def update(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        received = GrowingTable(spark, f"{root}/received", SCHEMAS["experiment_predictions"], "era")
+        touched = fetch_if_small(batch.select(*group).distinct())
+        eras, table = received.keys_in(touched), result(spark, root)
+        received.append(received.unseen(batch, [*group, "id"], eras))
+        rows = received.read(eras).join(broadcast_if_fetched(touched), group, "left_semi")
+        others = table.read(eras).join(broadcast_if_fetched(touched), group, "left_anti")
+        table.replace(summarize(rows, group).unionByName(others), eras)
 
-    return scored.writeStream.foreachBatch(rescore)
+    return scored.writeStream.foreachBatch(update)
 
 
-def maintain_era_errors(scored: DataFrame, root: str) -> DataStreamWriter:
-    """Keep running error and gap counts of each experiment and era in `<root>/errors`."""
+def maintain_era_corr(scored: DataFrame, root: str) -> DataStreamWriter:
+    """Keep the CORR of each experiment and era. One new row shifts all the ranks of its group."""
+    return _maintain_eras(scored, root, era_corr, per_era_corr)
 
-    def store(counts: DataFrame, _: int) -> None:
-        counts.write.mode("overwrite").parquet(f"{root}/errors")
 
-    counts = error_counts(_first_arrivals(scored, ["experiment", "id"]), BY_EXPERIMENT_AND_ERA)
-    return counts.writeStream.outputMode("complete").foreachBatch(store)
+def maintain_era_errors(scored: DataFrame, root: str) -> DataStreamWriter:
+    """Keep the error and gap counts of each experiment and era."""
+    return _maintain_eras(scored, root, era_errors, error_counts)
 
 
 def answer_requests(
-    requests: DataFrame, models: Sequence[TreeEnsemble], root: str
+    requests: DataFrame, models_of: Callable[[DataFrame], Sequence[TreeEnsemble]], root: str
 ) -> DataStreamWriter:
-    """Write each request's predictions or error to `<root>/answers`, and sums to `<root>/hourly`.
-
-    Every batch has folders of its own, which a replay writes anew.
-    """
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        path = f"{root}/answers/batch={batch_id}"
-        answers = score_json_requests(batch, models).drop("content_type")
-        answers.write.mode("overwrite").parquet(path)
-        hour = F.window("received_at", "1 hour")["start"].alias("hour_start")
-        sums = (
-            batch.sparkSession.read.schema(answers.schema)
-            .parquet(path)
-            .groupBy(hour)
-            .agg(
-                F.count_if(F.col("row_pos") <= 0).alias("n_requests"),
-                F.count("error").alias("n_rejected"),
-                F.count("prediction").alias("n_predictions"),
-                F.sum("prediction").alias("prediction_sum"),
-            )
+    """Answer each request once, with the models that `models_of` finds for its batch."""
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    hour = F.window("received_at", "1 hour")["start"].alias("hour_start")
+
+    def answer(batch: DataFrame, _: int) -> None:
+        batch, table = batch.withColumn("day", utc_day), answers(batch.sparkSession, root)
+        days = table.keys_in(batch)
+        new = table.unseen(batch, ["request_id"], days)
+        table.append(score_json_requests(new, models_of(batch)).drop("content_type"))
+        by_hour = table.read(days).groupBy("day", hour)
+        figures = by_hour.agg(
+            F.count_if(F.col("row_pos") <= 0).alias("n_requests"),
+            F.count("error").alias("n_rejected"),
+            F.count("prediction").alias("n_predictions"),
+            F.avg("prediction").alias("mean_prediction"),
         )
-        sums.write.mode("overwrite").parquet(f"{root}/hourly/batch={batch_id}")
+        hourly_traffic(batch.sparkSession, root).replace(figures, days)
 
-    return _first_arrivals(requests, ["request_id"]).writeStream.foreachBatch(answer)
-
-
-def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Add up the sums of `answer_requests` to one row per UTC hour."""
-    counts = ["n_requests", "n_rejected", "n_predictions"]
-    mean = F.try_divide(F.sum("prediction_sum"), F.sum("n_predictions"))
-    return (
-        read_result(spark, f"{root}/hourly", _HOURLY_SUM_SCHEMA)
-        .groupBy("hour_start")
-        .agg(*(F.sum(name).alias(name) for name in counts), mean.alias("mean_prediction"))
-    )
+    return requests.writeStream.foreachBatch(answer)

@@ -7,23 +7,16 @@ only what is new. `files_per_batch` bounds the size of a batch.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from erapanel.models.ensemble import TreeEnsemble
 from erapanel.runtime.workspace import scratch_folder
-from erapanel.sources.tables import SCHEMAS, Tables
-from erapanel.streaming import flows
-from erapanel.streaming.running import read_arrivals, start
+from erapanel.sources.tables import DEFAULT_VERSION, SCHEMAS, Tables
+from erapanel.streaming import flows, live
+from erapanel.streaming.running import FILES_PER_BATCH, read_arrivals, start
 
 
-def _arrivals(tables: Tables, name: str, files_per_batch: int | None) -> DataFrame:
+def _arrivals(tables: Tables, name: str, files_per_batch: int) -> DataFrame:
     return read_arrivals(tables.spark, tables.path(name), SCHEMAS[name], files_per_batch)
 
 
-def _downloads(tables: Tables, model: TreeEnsemble, files_per_batch: int | None) -> DataFrame:
-    features = (f"`{name}` tinyint" for name in model.feature_names)
-    schema = ", ".join(["id string", "round_no int", "fetched_at timestamp", *features])
-    return read_arrivals(tables.spark, tables.path("live_downloads"), schema, files_per_batch)
-
-
 def _catch_up(spark: SparkSession, flow: DataStreamWriter, root: str) -> None:
     start(spark, flow, f"{root}/checkpoint").awaitTermination()
 
@@ -32,32 +25,55 @@ def stream_live_predictions(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     model_store: str | None = None,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score each live download once as it arrives, and append its predictions."""
-    tables = Tables(spark, data_dir, model_store=model_store)
-    model, root = tables.models.current(), output or scratch_folder(spark, "stream")
-    downloads = _downloads(tables, model, files_per_batch)
-    _catch_up(spark, flows.append_predictions(downloads, model, root), root)
-    return flows.read_result(spark, f"{root}/predictions", flows.PREDICTION_SCHEMA)
+    tables = Tables(spark, data_dir, data_version, model_store)
+    root = output or scratch_folder(spark, "stream")
+    downloads = live.read_downloads(tables, files_per_batch)
+    _catch_up(spark, flows.append_predictions(downloads, live.by_current_model(tables), root), root)
+    return flows.all_predictions(spark, root).read().drop("model_name")
+
+
+def stream_across_deployments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    model_store: str | None = None,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Score each arriving download with the model that was current when it was fetched.
+
+    A late row thus gets the model that it would have got on time. Rows fetched before the first
+    deployment are kept, with a null `model_name` and `prediction`.
+    """
+    tables = Tables(spark, data_dir, data_version, model_store)
+    root = output or scratch_folder(spark, "stream")
+    downloads, score = live.read_downloads(tables, files_per_batch), live.as_deployed(tables)
+    _catch_up(spark, flows.append_predictions(downloads, score, root), root)
+    return flows.all_predictions(spark, root).read()
 
 
 def stream_round_corrections(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     model_store: str | None = None,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each live round's predictions up to date, a newer download replacing the round."""
-    tables = Tables(spark, data_dir, model_store=model_store)
-    model, root = tables.models.current(), output or scratch_folder(spark, "stream")
-    downloads = _downloads(tables, model, files_per_batch)
-    _catch_up(spark, flows.correct_rounds(downloads, model, root), root)
-    stored = flows.read_result(spark, f"{root}/predictions", flows.PREDICTION_SCHEMA)
+    tables = Tables(spark, data_dir, data_version, model_store)
+    root = output or scratch_folder(spark, "stream")
+    downloads = live.read_downloads(tables, files_per_batch)
+    _catch_up(spark, flows.correct_rounds(downloads, live.by_current_model(tables), root), root)
+    stored = flows.current_predictions(spark, root).read()
     return stored.select("round_no", "id", "fetched_at", "prediction")
 
 
@@ -65,41 +81,47 @@ def stream_request_scores(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     model_store: str | None = None,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score JSON requests as they arrive, and keep hourly figures on traffic and rejections."""
-    tables = Tables(spark, data_dir, model_store=model_store)
+    tables = Tables(spark, data_dir, data_version, model_store)
     root = output or scratch_folder(spark, "stream")
     requests = _arrivals(tables, "score_requests", files_per_batch)
-    _catch_up(spark, flows.answer_requests(requests, tables.models.all(), root), root)
-    return flows.hourly_traffic(spark, root)
+    flow = flows.answer_requests(requests, lambda batch: tables.read_models().named_in(batch), root)
+    _catch_up(spark, flow, root)
+    return flows.hourly_traffic(spark, root).read().drop("day")
 
 
 def stream_era_corr(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a stored table of per-era CORR current as scored rows stream in, late ones included."""
+    tables = Tables(spark, data_dir, data_version)
     root = output or scratch_folder(spark, "stream")
-    scored = _arrivals(Tables(spark, data_dir), "experiment_predictions", files_per_batch)
+    scored = _arrivals(tables, "experiment_predictions", files_per_batch)
     _catch_up(spark, flows.maintain_era_corr(scored, root), root)
-    return flows.read_result(spark, f"{root}/scores", flows.ERA_CORR_SCHEMA)
+    return flows.era_corr(spark, root).read()
 
 
 def stream_era_errors(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep running error and gap counts for each experiment and era as scored rows stream in."""
+    tables = Tables(spark, data_dir, data_version)
     root = output or scratch_folder(spark, "stream")
-    scored = _arrivals(Tables(spark, data_dir), "experiment_predictions", files_per_batch)
+    scored = _arrivals(tables, "experiment_predictions", files_per_batch)
     _catch_up(spark, flows.maintain_era_errors(scored, root), root)
-    return flows.read_result(spark, f"{root}/errors", flows.ERA_ERROR_SCHEMA)
+    return flows.era_errors(spark, root).read()

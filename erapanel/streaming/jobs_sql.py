@@ -8,6 +8,10 @@ STREAM_LIVE_PREDICTIONS = f"""
     SELECT round_no, fetched_at AT TIME ZONE 'UTC' AS fetched_at, id, prediction
     FROM {sql.scored("(SELECT DISTINCT * FROM live_downloads)")}"""
 
+STREAM_ACROSS_DEPLOYMENTS = f"""
+    SELECT round_no, fetched_at AT TIME ZONE 'UTC' AS fetched_at, id, model_name, prediction
+    FROM {sql.scored_as_deployed("(SELECT DISTINCT * FROM live_downloads)")}"""
+
 STREAM_ROUND_CORRECTIONS = f"""
     SELECT round_no, id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, prediction
     FROM {sql.scored(sql.LATEST_DOWNLOADS)}"""

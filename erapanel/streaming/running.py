@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from erapanel.runtime import files
 
+FILES_PER_BATCH = 1000
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -14,15 +16,13 @@ _starting = threading.Lock()
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single file."""
     if files.is_file(spark, path):
         # The file source refuses a plain file, but takes a pattern that matches only that file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 

@@ -1,5 +1,8 @@
 """Slow and obvious versions of what the library computes, in pandas and NumPy."""
 
+import itertools
+import math
+from collections import Counter
 from statistics import NormalDist
 
 import numpy as np
@@ -27,6 +30,79 @@ def mmc(era: pd.DataFrame) -> float | None:
     return float((target * (own - meta * (own @ meta) / (meta @ meta))).mean())
 
 
+def scorecard(scores: list[float | None]) -> tuple:
+    """The number of defined scores, their mean, spread, Sharpe ratio and largest drawdown."""
+    defined = np.array([score for score in scores if score is not None])
+    if not len(defined):
+        return 0, None, None, None, None
+    mean, std, sums = defined.mean(), defined.std(), defined.cumsum()
+    fall = max(sums[a] - sums[b] for b in range(len(sums)) for a in range(b + 1))
+    return len(defined), mean, std, mean / std if std >= 1e-9 else None, fall
+
+
+def era_corrs(rows: pd.DataFrame) -> list[float | None]:
+    return [corr(era) for _, era in rows.groupby("era")]
+
+
+def prepared_validation(validation: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+    rows, last = validation[
+        validation["data_type"] == "validation"
+    ], sorted(set(train["era"]))[::4][-1]
+    eras = [era for era in sorted(set(rows["era"]))[::4] if not 0 <= int(era) - int(last) < 4]
+    return rows[rows["era"].isin(eras)]
+
+
+def _next_node(model: dict, node: dict, row: dict) -> int:
+    value = row[model["feature_names"][node["feature_pos"]]]
+    if pd.isna(value):
+        return node["if_missing"]
+    return node["if_less"] if value < node["threshold"] else node["if_not_less"]
+
+
+def _route(model: dict, nodes: list[dict], row: dict) -> list[int]:
+    route = [0]
+    while nodes[route[-1]]["leaf_value"] is None:
+        route.append(_next_node(model, nodes[route[-1]], row))
+    return route
+
+
+def predictions(model: dict, rows: pd.DataFrame, n_trees: int | None = None) -> list[float]:
+    """Walk a stored model's first trees row by row, adding the leaves in tree order."""
+    totals = [model["base_score"]] * len(rows)
+    for place, row in enumerate(rows[model["feature_names"]].to_dict("records")):
+        for nodes in model["trees"][:n_trees]:
+            totals[place] += nodes[_route(model, nodes, row)[-1]]["leaf_value"]
+    return totals
+
+
+def shapley_values(model: dict, rows: list[dict], background: list[dict]) -> list[tuple]:
+    """Give each row's baseline and contributions, from every subset of each tree's features."""
+    results = [[model["base_score"], Counter()] for _ in rows]
+    for nodes in model["trees"]:
+        routes = (_route(model, nodes, row) for row in background)
+        passing = Counter(step for route in routes for step in itertools.pairwise(route))
+
+        def value(row: dict, known: set, at: int = 0) -> float:
+            node = nodes[at]
+            if node["leaf_value"] is not None:
+                return node["leaf_value"]
+            if node["feature_pos"] in known:
+                return value(row, known, _next_node(model, node, row))
+            children = list({node["if_less"], node["if_not_less"], node["if_missing"]})
+            weights = [passing[at, child] for child in children]
+            values = [value(row, known, child) for child in children]
+            return np.average(values, weights=weights if any(weights) else None)
+
+        tested = {node["feature_pos"] for node in nodes} - {None}
+        for row, result in zip(rows, results):
+            result[0] += value(row, set())
+            for feature, size in itertools.product(tested, range(len(tested))):
+                for others in map(set, itertools.combinations(tested - {feature}, size)):
+                    gain = value(row, others | {feature}) - value(row, others)
+                    result[1][feature] += gain / len(tested) / math.comb(len(tested) - 1, size)
+    return results
+
+
 def best_split(features: pd.DataFrame, target: pd.Series, min_rows: int) -> tuple | None:
     """Give the gain, feature, threshold and right-hand rows of the best split."""
 

@@ -1,20 +1,26 @@
 """A stream's result does not depend on arrival order, batch cuts, restarts or replays."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from erapanel.runtime.limits import local_frame
 from erapanel.runtime.workspace import scratch_folder
-from erapanel.sources.tables import SCHEMAS
-from erapanel.streaming import flows, jobs, jobs_sql, running
-from tests import made_up
-from tests.support import assert_matches_sql, data_files, settings
+from erapanel.sources.folder_tables import ReplacedTable
+from erapanel.sources.model_store import ModelStore
+from erapanel.sources.tables import SCHEMAS, Tables
+from erapanel.streaming import flows, jobs, jobs_sql, live, running
+from tests import brute_force, made_up
+from tests.support import assert_matches_sql, assert_same_rows, data_files, settings
 
 SOURCES = {
     "stream_live_predictions": "live_downloads",
+    "stream_across_deployments": "live_downloads",
     "stream_round_corrections": "live_downloads",
     "stream_request_scores": "score_requests",
     "stream_era_corr": "experiment_predictions",
@@ -62,9 +68,49 @@ def test_late_rows_touch_only_their_own_era(spark, odd_tables, tmp_path):
     feed = Feed(spark, "stream_era_corr", odd_tables, tmp_path)
     other, late = (rows.filter(pc.equal(rows["era"], era)) for era in ("0020", "0025"))
     feed.run(other, late[:50])
-    before = data_files(feed.output / "scores")
+    # Deliberately corrupted, so that reading the other era's rows would fail.
+    for path in data_files(feed.output / "received" / "era=0020"):
+        path.write_text("not Parquet")
+    before = data_files(feed.output)
     assert_matches_sql(feed.run(late[50:]), feed.data_dir, jobs_sql.STREAM_ERA_CORR)
-    assert {path.parent.name for path in before & data_files(feed.output)} == {"era=0020"}
+    assert {path.parents[1].name for path in before ^ data_files(feed.output)} == {"era=0025"}
+
+
+def test_a_replaced_key_stays_readable_and_keeps_two_versions_at_most(spark, tmp_path):
+    table = ReplacedTable(spark, str(tmp_path), "era string, value int", "era")
+    for value in range(4):
+        reading = table.read()
+        table.replace(local_frame(spark, [("0007", value)], table.schema), ["0007"])
+        assert_same_rows(table.read(), [("0007", value)])
+        assert_same_rows(reading, [("0007", value - 1)] if value else [])
+    assert len(data_files(tmp_path)) == 2
+
+
+def test_a_running_stream_follows_deployments_with_other_features(spark, odd_tables, tmp_path):
+    data_dir = made_up.write(
+        tmp_path, {n: odd_tables[n] for n in ("stored_models", "feature_manifests")}
+    )
+    (tmp_path / "live_downloads.parquet").mkdir()
+    root, rows = str(tmp_path / "out"), odd_tables["live_downloads"][:9].drop_columns("fetched_at")
+    store, tables = ModelStore(spark, root), Tables(spark, data_dir, model_store=root)
+    flow = flows.append_predictions(live.read_downloads(tables), live.as_deployed(tables), root)
+    query, expected = running.start(spark, flow, f"{root}/checkpoint", "100 milliseconds"), []
+    try:
+        for model in [None, *odd_tables["stored_models"].to_pylist()[1::2]]:
+            name, values = None, [None] * len(rows)
+            if model:
+                name, values = model["model_name"], brute_force.predictions(model, rows.to_pandas())
+                store.deploy(store.save(Tables(spark, data_dir).models.named(name), name))
+            fetched = rows.append_column("fetched_at", pa.array([datetime.now(UTC)] * len(rows)))
+            spark.createDataFrame(fetched).coalesce(1).write.mode("append").parquet(
+                tables.path("live_downloads")
+            )
+            query.processAllAvailable()
+            expected += [(key, name, value) for key, value in zip(rows["id"].to_pylist(), values)]
+    finally:
+        query.stop()
+    stored = flows.all_predictions(spark, root).read()
+    assert_same_rows(stored.select("id", "model_name", "prediction"), expected)
 
 
 def test_an_older_download_does_not_undo_a_newer_one(spark, odd_tables, tmp_path):
@@ -90,6 +136,6 @@ def test_a_running_stream_picks_up_new_files_and_keeps_no_scratch(cramped, odd_t
         query.processAllAvailable()
     finally:
         query.stop()
-    scores = flows.read_result(cramped, f"{root}/scores", flows.ERA_CORR_SCHEMA)
+    scores = flows.era_corr(cramped, root).read()
     assert_matches_sql(scores, feed.data_dir, jobs_sql.STREAM_ERA_CORR)
     assert data_files(scratch) == before
