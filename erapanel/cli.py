@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
                 continue
             flag, default = f"--{option.name.replace('_', '-')}", option.default
             if option.annotation is bool:
-                command.add_argument(flag, action="store_true")
+                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
             elif reader := _reader(option):
                 command.add_argument(flag, type=reader, default=default, help=f"default: {default}")
     return parser

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from erapanel.functions.missing import nan_to_null
 from erapanel.functions.parsing import parse_number
@@ -69,8 +69,9 @@ def feature_matrix(df: DataFrame, features: Sequence[str] | None = None) -> Data
 
 
 def scored_view(df: DataFrame) -> DataFrame:
-    """Keep only what evaluation needs from a scored table."""
-    return df.select("id", "era", nan_to_null("prediction"), nan_to_null("target"))
+    """Keep only what evaluation needs from a scored table. A column that it lacks is null."""
+    needed = StructType.fromDDL("id string, era string, prediction double, target double")
+    return df.to(needed).select("id", "era", nan_to_null("prediction"), nan_to_null("target"))
 
 
 def filter_split(df: DataFrame, data_type: str = "validation") -> DataFrame:

@@ -1,7 +1,6 @@
 """Custom per-era metrics, and two ready-made views of where in a ranking the skill lies."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,68 +9,37 @@ from pyspark.sql.types import StructType
 
 from erapanel.operators.groups import BY_ERA, Grouping, Groups
 from erapanel.operators.ranking import with_ranks
-from erapanel.runtime.limits import GROUP_ROWS, LimitExceeded
 from erapanel.runtime.shipping import ship_package
-from erapanel.runtime.workspace import materialize
 
 DECILES = 10
 
-
-@dataclass(frozen=True)
-class EraMetric:
-    """A custom metric, in the terms of `apply_per_era`."""
-
-    function: Callable[[pd.DataFrame], pd.DataFrame]
-    schema: StructType | str
-    for_large: Callable[[DataFrame, Groups], DataFrame] | None = None
+# A metric for eras of any size: a function of all rows and their groups, written with `groupBy`,
+# `with_ranks` and `Groups.with_totals`, none of which needs an era in one task.
+EraMetric = Callable[[DataFrame, Groups], DataFrame]
+# A metric as a function of one era's rows, which must fit into memory.
+PandasMetric = Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def apply_per_era(
-    df: DataFrame,
-    function: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: StructType | str,
-    by: Grouping = BY_ERA,
-    for_large: Callable[[DataFrame, Groups], DataFrame] | None = None,
+    df: DataFrame, function: PandasMetric, schema: StructType | str, by: Sequence[str] = BY_ERA
 ) -> DataFrame:
     """Run any pandas function on each group's rows, and put the group's keys before its result.
 
-    The function needs its whole group in memory, so group sizes are checked first. Large groups
-    go to `for_large`, which computes the same columns with DataFrame operations. Without it, a
-    group beyond `GROUP_ROWS` fails the job at once instead of exhausting an executor.
+    The function gets each group whole, however large. For eras that outgrow an executor's memory,
+    write the metric as an `EraMetric` instead.
     """
-    groups = Groups.of(df, by)
-    keys = groups.keys
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    keyed_schema = StructType([*(df.schema[key] for key in keys), *fields])
+    keyed_schema = StructType([*(df.schema[key] for key in by), *fields])
     ship_package(df.sparkSession)
 
     def keyed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return function(rows).assign(**dict(zip(keys, key)))
-
-    if for_large is None and groups.largest > GROUP_ROWS.of(df.sparkSession):
-        raise LimitExceeded(
-            f"A group of {groups.largest} rows is too large for one task. "
-            f"Pass `for_large` or raise {GROUP_ROWS.setting}."
-        )
-    if for_large is None or not groups.oversized:
-        return df.groupBy(*keys).applyInPandas(keyed, keyed_schema)
-    sized = groups.with_totals(materialize(df), _size=F.count("*"))
-    is_large = F.col("_size") > groups.task_rows
-    small = sized.where(~is_large).drop("_size").groupBy(*keys).applyInPandas(keyed, keyed_schema)
-    return small.unionByName(for_large(sized.where(is_large).drop("_size"), groups))
-
+        return function(rows).assign(**dict(zip(by, key)))
 
-def tail_spread_of(rows: pd.DataFrame) -> pd.DataFrame:
-    """Compare the mean target of one era's highest and lowest tenth of predictions."""
-    targets = rows.sort_values(["prediction", "id"])["target"]
-    tail = max(1, len(rows) // DECILES)
-    bottom, top = targets.head(tail).mean(), targets.tail(tail).mean()
-    result = {"n_rows": len(rows), "bottom_mean": bottom, "top_mean": top, "spread": top - bottom}
-    return pd.DataFrame([result])
+    return df.groupBy(*by).applyInPandas(keyed, keyed_schema)
 
 
 def tail_spread(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
-    """Compute `tail_spread_of` for groups of any size."""
+    """Compare the mean target of each era's highest and lowest tenth of predictions."""
     groups = Groups.of(df, by)
     rows = df.select(*groups.keys, "target", F.struct("prediction", "id").alias("place"))
     rank, count = F.col("place_rank"), F.col("place_count")
@@ -88,11 +56,6 @@ def tail_spread(df: DataFrame, by: Grouping = BY_ERA) -> DataFrame:
     )
 
 
-TAIL_SPREAD = EraMetric(
-    tail_spread_of, "n_rows bigint, bottom_mean double, top_mean double, spread double", tail_spread
-)
-
-
 def decile_targets(df: DataFrame, by: Grouping, series: Sequence[str]) -> DataFrame:
     """Give the mean target in each tenth of the ranking, with every era weighing the same.
 

@@ -131,18 +131,49 @@ def compare_scorecards(
     def value_of(name: str) -> Column:
         return F.max(F.when(F.col("model_name") == name, F.col("value")))
 
-    should_rise = F.col("stat").isin([stat for stat, up in HIGHER_IS_BETTER.items() if up])
-    loss = F.when(should_rise, -F.col("delta")).otherwise(F.col("delta"))
     return (
         statistic_rows(cards, ["model_name", "metric"])
         .groupBy("metric", "stat")
         .agg(value_of(new).alias("new_value"), value_of(old).alias("old_value"))
         .withColumn("delta", F.col("new_value") - F.col("old_value"))
-        .withColumn("degraded", _exceeds(loss, margin))
+        .withColumn("degraded", _got_worse(F.col("delta"), margin))
         .agg(F.collect_list(F.struct("*")).alias("stats"), F.bool_or("degraded").alias("retrain"))
         .select(F.inline("stats"), "retrain")
     )
 
 
+def scorecard_history(era_scores: DataFrame, margin: float = TOLERANCE) -> DataFrame:
+    """Turn one model's `corr` and `mmc` by `era` into its scorecard after each of these eras.
+
+    A row has `through_era`, `metric`, that era's own `score`, and a `stat` over the `n_eras` so
+    far as `stat_value`. It is `degraded` if that is worse than its `earlier_value`, one era before,
+    by more than `margin`; `retrain` is true throughout an era in which any is.
+    """
+    so_far = _so_far(BY_METRIC)
+    mean, std = score_mean().over(so_far), score_std().over(so_far)
+    cards = drawdown_series(score_series(era_scores)).withColumns(
+        {
+            "n_eras": F.count("score").over(so_far),
+            "mean": mean,
+            "std": std,
+            "sharpe": sharpe_ratio(mean, std),
+            "max_drawdown": max_drawdown().over(so_far),
+        }
+    )
+    earlier = F.lag("value").over(Window.partitionBy("metric", "stat").orderBy(*era_order()))
+    return (
+        statistic_rows(cards, ["era", "metric", "score", "n_eras"])
+        .withColumn("earlier_value", earlier)
+        .withColumn("degraded", _got_worse(F.col("value") - F.col("earlier_value"), margin))
+        .withColumn("retrain", F.bool_or("degraded").over(Window.partitionBy("era")))
+        .withColumnsRenamed({"era": "through_era", "value": "stat_value"})
+    )
+
+
+def _got_worse(change: Column, margin: float) -> Column:
+    should_rise = F.col("stat").isin([stat for stat, up in HIGHER_IS_BETTER.items() if up])
+    return _exceeds(F.when(should_rise, -change).otherwise(change), margin)
+
+
 def _exceeds(value: Column, margin: float) -> Column:
     return F.coalesce(value > margin, F.lit(False))

@@ -12,12 +12,27 @@ from pyspark.sql import functions as F
 from erapanel.functions.stats import TOLERANCE
 from erapanel.models.ensemble import TreeEnsemble
 from erapanel.operators.columns import filter_split
-from erapanel.operators.evaluation import ablate_features, evaluate_models
+from erapanel.operators.eras import keep_eras, list_eras
+from erapanel.operators.evaluation import ablate_features, evaluate_models, model_era_scores
 from erapanel.operators.inference import features_of, learning_curves
 from erapanel.operators.preparation import prepare_validation
-from erapanel.operators.scorecards import compare_scorecards, with_places
+from erapanel.operators.scorecards import (
+    METRICS,
+    compare_scorecards,
+    scorecard_history,
+    with_places,
+)
+from erapanel.runtime.limits import local_frame
+from erapanel.runtime.workspace import scratch_folder
+from erapanel.sources.folder_tables import GrowingTable
 from erapanel.sources.tables import DEFAULT_VERSION, Tables
 
+_HISTORY = (
+    "data_version string, model_name string, through_era string, metric string, stat string, "
+    "n_eras bigint, stat_value double, earlier_value double, degraded boolean, retrain boolean, "
+    "score double"
+)
+
 
 def _chosen(tables: Tables, name: str | None) -> TreeEnsemble:
     return tables.models.current() if name is None else tables.models.named(name)
@@ -58,6 +73,41 @@ def compare_models(
     return compare_scorecards(_scorecards(tables, [newer, older]), newer.name, older.name, margin)
 
 
+def track_score_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_era: str | None = None,
+    margin: float = TOLERANCE,
+    data_version: str = DEFAULT_VERSION,
+    model_store: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Add the deployed model's scorecard after each new era to a history, and flag what got worse.
+
+    The history is in `<output>/history/` and also holds each era's own scores, so only the eras
+    that it lacks, up to `last_era`, are scored. Stored rows are never changed. Returns the stored
+    history of the data version.
+    """
+    tables = Tables(spark, data_dir, data_version, model_store)
+    model, root = tables.models.current(), output or scratch_folder(spark, "history")
+    history = GrowingTable(spark, f"{root}/history", _HISTORY, "data_version")
+    own = history.read([data_version]).where(F.col("model_name") == model.name)
+    by_era = own.groupBy(F.col("through_era").alias("era"))
+    known = by_era.pivot("metric", list(METRICS)).agg(F.first("score"))
+
+    validation = prepare_validation(tables.validation, tables.train, model.feature_names)
+    lacking = set(list_eras(validation)) - set(list_eras(known))
+    if new := [era for era in lacking if last_era is None or int(era) <= int(last_era)]:
+        scores = model_era_scores(keep_eras(validation, new), tables.meta, [model])
+        eras = local_frame(spark, [(era,) for era in new], "era string")
+        scores = known.unionByName(eras.join(scores.drop("model_name"), "era", "left"))
+        cards = scorecard_history(scores, margin).where(F.col("through_era").isin(new))
+        names = {"data_version": F.lit(data_version), "model_name": F.lit(model.name)}
+        history.append(cards.withColumns(names))
+    return history.read([data_version]).drop("data_version", "score")
+
+
 def model_leaderboard(
     spark: SparkSession,
     data_dir: str,
@@ -71,20 +121,30 @@ def model_leaderboard(
 
 
 def feature_ablation(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, model_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    model: str | None = None,
+    model_store: str | None = None,
 ) -> DataFrame:
     """Measure how much a model's CORR depends on each feature, by scoring without it."""
-    tables = Tables(spark, data_dir, model_store=model_store)
+    tables = Tables(spark, data_dir, data_version, model_store)
     chosen = _chosen(tables, model)
     validation = prepare_validation(tables.validation, tables.train, chosen.feature_names)
     return ablate_features(validation, chosen)
 
 
 def rmse_by_boosting_round(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, model_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    model: str | None = None,
+    model_store: str | None = None,
 ) -> DataFrame:
     """Show a model's error on all eras after each tree, to see where boosting stops helping."""
-    tables = Tables(spark, data_dir, model_store=model_store)
+    tables = Tables(spark, data_dir, data_version, model_store)
     chosen = _chosen(tables, model)
 
     def curve(split: str, rows: DataFrame) -> DataFrame:

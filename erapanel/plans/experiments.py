@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erapanel.functions.stats import TOLERANCE
 from erapanel.operators import errors, folds, metrics, per_era, scorecards
@@ -12,7 +13,7 @@ from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.profile import sketch_profile
 from erapanel.runtime.limits import broadcast_if_fetched
 from erapanel.runtime.workspace import materialize
-from erapanel.sources.tables import Tables
+from erapanel.sources.tables import DEFAULT_VERSION, Tables
 
 ROLLING_ERAS = 12
 
@@ -20,69 +21,98 @@ _BY_EXPERIMENT = ["experiment"]
 _SCORED = ["prediction", "target"]
 
 
-def per_era_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_era_corr(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Give every experiment's CORR in every era: how well its ranking tracks the target."""
-    return metrics.per_era_corr(*Tables(spark, data_dir).predictions_by_era())
+    return metrics.per_era_corr(*Tables(spark, data_dir, data_version).predictions_by_era())
 
 
-def approx_era_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_era_corr(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Estimate per-era CORR to within 0.005, for eras too large to rank at a fair cost."""
-    return metrics.estimate_era_corr(*Tables(spark, data_dir).predictions_by_era())
+    return metrics.estimate_era_corr(*Tables(spark, data_dir, data_version).predictions_by_era())
 
 
-def per_era_mmc(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_era_mmc(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Give every experiment's MMC in every era: what it knows beyond the meta model."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     rows, groups = tables.predictions_by_era()
     return metrics.per_era_mmc(attach_meta_model(rows, tables.meta), groups)
 
 
-def experiment_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_scorecards(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Summarize each experiment's CORR and MMC by mean, spread, Sharpe ratio and drawdown."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     rows, groups = tables.predictions_by_era()
     scores = metrics.per_era_scores(attach_meta_model(rows, tables.meta), groups)
     return scorecards.scorecard(scorecards.score_series(scores), ["experiment", "metric"])
 
 
-def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_series(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Trace each experiment's cumulative CORR, its running peak and the drawdown."""
-    scores = drop_missing(per_era_corr(spark, data_dir).drop("n_rows"))
+    scores = drop_missing(per_era_corr(spark, data_dir, data_version=data_version).drop("n_rows"))
     return scorecards.drawdown_series(scores, _BY_EXPERIMENT)
 
 
 def rolling_scorecards(
-    spark: SparkSession, data_dir: str, *, window: int = ROLLING_ERAS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    window: int = ROLLING_ERAS,
 ) -> DataFrame:
     """Follow each experiment's recent CORR, and flag eras where it is worse than before."""
-    return scorecards.rolling_scorecard(per_era_corr(spark, data_dir), _BY_EXPERIMENT, window)
+    scores = per_era_corr(spark, data_dir, data_version=data_version)
+    return scorecards.rolling_scorecard(scores, _BY_EXPERIMENT, window)
 
 
 def era_offset_scorecards(
-    spark: SparkSession, data_dir: str, *, era_step: int = TARGET_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    era_step: int = TARGET_HORIZON,
 ) -> DataFrame:
     """Score each experiment on each way to keep every fourth era, to see how much that matters."""
-    positions = distinct_eras(Tables(spark, data_dir).predictions)
-    scores = per_era_corr(spark, data_dir).join(broadcast_if_fetched(positions), "era")
+    positions = distinct_eras(Tables(spark, data_dir, data_version).predictions)
+    scores = per_era_corr(spark, data_dir, data_version=data_version)
+    scores = scores.join(broadcast_if_fetched(positions), "era")
     scores = scores.withColumn("era_offset", F.col("era_pos") % era_step)
     return scorecards.scorecard(scores, ["experiment", "era_offset"])
 
 
-def experiment_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_rmse(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Give each experiment's RMSE, beside that of always predicting the mean."""
-    return errors.rmse(Tables(spark, data_dir).predictions.distinct(), _BY_EXPERIMENT)
+    return errors.rmse(Tables(spark, data_dir, data_version).predictions.distinct(), _BY_EXPERIMENT)
 
 
-def experiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_accuracy(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Give each experiment's share of exact matches with the target, in all and by level."""
-    return errors.accuracy(Tables(spark, data_dir).predictions.distinct(), _BY_EXPERIMENT)
+    rows = Tables(spark, data_dir, data_version).predictions
+    return errors.accuracy(rows.distinct(), _BY_EXPERIMENT)
 
 
 def best_candidate(
-    spark: SparkSession, data_dir: str, *, k: int = folds.DEFAULT_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    k: int = folds.DEFAULT_FOLDS,
 ) -> DataFrame:
     """Pick the experiment with the lowest mean RMSE over folds of the rows that all have scored."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     rows = materialize(shared_rows(tables.predictions.distinct(), len(tables.experiments)))
     candidates = (
         errors.rmse(folds.assign_folds(rows, k, _BY_EXPERIMENT), ["experiment", "fold"])
@@ -98,24 +128,38 @@ def best_candidate(
 
 
 def per_era_user_metric(
-    spark: SparkSession, data_dir: str, *, metric: per_era.EraMetric = per_era.TAIL_SPREAD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    metric: per_era.EraMetric | per_era.PandasMetric = per_era.tail_spread,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Run a function of your own on each era's rows that have a prediction and a target.
 
-    The default gives the target spread between the highest and the lowest tenth of predictions.
+    `metric` takes the rows and their groups as a DataFrame, and runs unchanged at any size. With an
+    output `schema` it is instead any pandas function of one era's rows. The default gives the
+    target spread between the highest and the lowest tenth of predictions.
     """
-    rows, groups = Tables(spark, data_dir).predictions_by_era()
+    rows, groups = Tables(spark, data_dir, data_version).predictions_by_era()
     scored = drop_missing(rows, _SCORED)
-    return per_era.apply_per_era(scored, metric.function, metric.schema, groups, metric.for_large)
+    if schema is None:
+        return metric(scored, groups)
+    return per_era.apply_per_era(scored, metric, schema, groups.keys)
 
 
-def rank_decile_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_decile_targets(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Show the mean target in each tenth of an experiment's ranking, to see where its skill is."""
-    rows, groups = Tables(spark, data_dir).predictions_by_era()
+    rows, groups = Tables(spark, data_dir, data_version).predictions_by_era()
     return per_era.decile_targets(drop_missing(rows, _SCORED), groups, _BY_EXPERIMENT)
 
 
-def approx_prediction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_prediction_profile(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Sketch each experiment's quantiles and distinct values, to spot a shifted or flat model."""
-    rows = Tables(spark, data_dir).predictions.select("experiment", "id", "prediction").distinct()
+    tables = Tables(spark, data_dir, data_version)
+    rows = tables.predictions.select("experiment", "id", "prediction").distinct()
     return sketch_profile(rows, "prediction", _BY_EXPERIMENT)

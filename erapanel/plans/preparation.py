@@ -14,7 +14,7 @@ from erapanel.operators.preparation import prepare_train, prepare_validation
 from erapanel.runtime import files
 from erapanel.runtime.workspace import scratch_folder
 from erapanel.sources import datasets, training_files
-from erapanel.sources.csv_files import read_csv, write_panel_csv
+from erapanel.sources.csv_files import write_panel_csv
 from erapanel.sources.tables import DEFAULT_FEATURE_SET, DEFAULT_VERSION, Tables
 
 SPLITS = ("train", "validation")
@@ -25,11 +25,6 @@ def _version_folder(tables: Tables, output: str | None) -> str:
     return f"{root}/{datasets.folder_name(tables.data_version)}"
 
 
-def _export(df: DataFrame, path: str, keep_id: bool = True) -> DataFrame:
-    write_panel_csv(df, path, keep_id, mode="overwrite")
-    return read_csv(df.sparkSession, path, (df if keep_id else df.drop("id")).schema)
-
-
 def prepare_train_set(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +45,7 @@ def prepare_train_set(
     folder = _version_folder(tables, output)
     feature_file = f"{folder}/{datasets.folder_name(f'features_{feature_set}.json')}"
     files.write_bytes(spark, feature_file, json.dumps(features, indent=2).encode())
-    return _export(train, f"{folder}/train")
+    return write_panel_csv(train, f"{folder}/train", mode="overwrite")
 
 
 def prepare_validation_set(
@@ -70,7 +65,8 @@ def prepare_validation_set(
     tables = Tables(spark, data_dir, data_version)
     features = tables.features(feature_set)
     validation = prepare_validation(tables.validation, tables.train, features, era_step, embargo)
-    return _export(validation, f"{_version_folder(tables, output)}/validation")
+    path = f"{_version_folder(tables, output)}/validation"
+    return write_panel_csv(validation, path, mode="overwrite")
 
 
 def export_training_matrix(
@@ -89,7 +85,8 @@ def export_training_matrix(
     tables = Tables(spark, data_dir, data_version)
     train = prepare_train(tables.train, tables.features(feature_set), era_step)
     matrix = columns.coerce_numeric(train.drop("id", "era"))
-    return _export(matrix, f"{_version_folder(tables, output)}/matrix", keep_id=False)
+    path = f"{_version_folder(tables, output)}/matrix"
+    return write_panel_csv(matrix, path, keep_id=False, mode="overwrite")
 
 
 def publish_dataset_version(
@@ -131,16 +128,20 @@ def read_training_csv(
     spark: SparkSession,
     data_dir: str,
     *,
-    prefix: str = training_files.training_prefix(DEFAULT_VERSION),
+    data_version: str = DEFAULT_VERSION,
+    prefix: str | None = None,
     schema: StructType | str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Read every CSV line under a prefix as numbers, turning unreadable cells into nulls.
 
-    The schema defaults to the target and the small feature set. Lines with another number of
-    fields are returned as not `well_formed`, and are also set aside in `<output>/quarantine/`.
+    The prefix defaults to the version's train split, and the schema to the target and the small
+    feature set. Lines with another number of fields are returned as not `well_formed`, and are also
+    set aside in `<output>/quarantine/`.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
+    if prefix is None:
+        prefix = training_files.training_prefix(data_version)
     if schema is None:
         schema = training_files.training_schema(tables.features())
     elif isinstance(schema, str):
@@ -152,40 +153,61 @@ def read_training_csv(
 
 
 def embargo_following_eras(
-    spark: SparkSession, data_dir: str, *, start: int = 1, length: int = TARGET_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    start: int = 1,
+    length: int = TARGET_HORIZON,
 ) -> DataFrame:
     """Remove the eras that follow training from the full validation set."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     validation = columns.select_feature_set(columns.filter_split(tables.validation), [])
     return eras.embargo_eras(validation, eras.last_era(tables.train), length, start)
 
 
 def complete_feature_matrix(
-    spark: SparkSession, data_dir: str, *, feature_set: str = "medium"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    feature_set: str = "medium",
 ) -> DataFrame:
     """Turn a feature set into positional rows of doubles, dropping rows with a missing value."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     features = tables.features(feature_set)
     rows = columns.select_feature_set(tables.train, features)
     return columns.feature_matrix(columns.drop_missing(rows, ["target", *features]), features)
 
 
-def attach_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_meta_model(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Attach the meta model's prediction to each validation row."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     validation = columns.select_feature_set(columns.filter_split(tables.validation), [])
     return meta_model.attach_meta_model(validation, tables.meta)
 
 
-def assign_folds(spark: SparkSession, data_dir: str, *, k: int = folds.DEFAULT_FOLDS) -> DataFrame:
+def assign_folds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    k: int = folds.DEFAULT_FOLDS,
+) -> DataFrame:
     """Cut the training rows into contiguous cross-validation folds in time order."""
-    rows = Tables(spark, data_dir).train.where(is_present("target"))
+    rows = Tables(spark, data_dir, data_version).train.where(is_present("target"))
     return folds.assign_folds(rows.select("id", "era"), k)
 
 
 def assign_class_folds(
-    spark: SparkSession, data_dir: str, *, k: int = folds.DEFAULT_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    k: int = folds.DEFAULT_FOLDS,
 ) -> DataFrame:
     """Cut each target level's rows into contiguous folds, so that all have the same class mix."""
-    rows = Tables(spark, data_dir).train.where(is_present("target"))
+    rows = Tables(spark, data_dir, data_version).train.where(is_present("target"))
     return folds.assign_folds(rows.select("id", "era", "target"), k, by=["target"])

@@ -10,20 +10,24 @@ from erapanel.operators.groups import BY_ERA, Groups
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.metrics import per_era_corr
 from erapanel.operators.scorecards import scorecard
-from erapanel.sources.tables import DEFAULT_FEATURE_SET, Tables
+from erapanel.sources.tables import DEFAULT_FEATURE_SET, DEFAULT_VERSION, Tables
 
 STRONG_CORRELATION = 0.7
 
 
-def era_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_catalog(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """List the eras of each data type with their position and size, and the last era."""
-    tables, needed = Tables(spark, data_dir), ["data_type", "era", "target"]
+    tables, needed = Tables(spark, data_dir, data_version), ["data_type", "era", "target"]
     return eras.describe_eras(tables.train.select(needed).union(tables.validation.select(needed)))
 
 
-def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_counts(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Count the missing values in every numeric column of both panels."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
 
     def counts(name: str, panel: DataFrame) -> DataFrame:
         numeric = ["target", *columns.features_like(panel)]
@@ -33,39 +37,51 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_correlation_matrix(
-    spark: SparkSession, data_dir: str, *, feature_set: str = DEFAULT_FEATURE_SET
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    feature_set: str = DEFAULT_FEATURE_SET,
 ) -> DataFrame:
     """Correlate every pair of columns of the thinned validation table."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     rows = eras.downsample_eras(columns.filter_split(tables.validation))
     return correlation.correlation_matrix(rows, ["target", *tables.features(feature_set)])
 
 
-def approx_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_correlation_matrix(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Correlate all features and the target on the full training panel, for a heat map.
 
     An estimate would do, but the exact matrix costs one scan and no shuffle of rows.
     """
-    train = Tables(spark, data_dir).train
+    train = Tables(spark, data_dir, data_version).train
     matrix = correlation.correlation_matrix(train, [*columns.features_like(train), "target"])
     return matrix.where(F.col("col_a") < F.col("col_b")).drop("n_rows")
 
 
 def feature_groups(
-    spark: SparkSession, data_dir: str, *, threshold: float = STRONG_CORRELATION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    threshold: float = STRONG_CORRELATION,
 ) -> DataFrame:
     """Group features that chains of strong correlation link, to choose a smaller feature set."""
-    train = Tables(spark, data_dir).train
+    train = Tables(spark, data_dir, data_version).train
     return correlation.correlated_groups(train, columns.features_like(train), threshold)
 
 
-def feature_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_scorecards(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Score every feature as if it were a prediction, to find those that track the target.
 
     Equal combinations of bin and target are counted first, so that ranking handles a few dozen
     counts per feature and era instead of rows.
     """
-    train = Tables(spark, data_dir).train
+    train = Tables(spark, data_dir, data_version).train
     features = columns.features_like(train)
     rows = train.where(is_present("target"))
     counts = profile.value_counts(rows, features, by=["era", "target"])
@@ -74,19 +90,25 @@ def feature_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(scores, ["feature"], expected=[(name,) for name in features])
 
 
-def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_feature_drift(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Compare each feature's distribution in each live round with that in training."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     features = columns.features_like(tables.train)
     live = columns.drop_repeats(latest_downloads(tables.live).select("round_no", "id", *features))
     return profile.feature_drift(live, tables.train, features, by=["round_no"])
 
 
 def meta_model_coverage(
-    spark: SparkSession, data_dir: str, *, feature_set: str = DEFAULT_FEATURE_SET
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    feature_set: str = DEFAULT_FEATURE_SET,
 ) -> DataFrame:
     """Show per era how many validation rows CORR and MMC can use, and where the others are lost."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     validation = columns.filter_split(tables.validation).select(
         "id",
         "era",

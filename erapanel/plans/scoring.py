@@ -9,22 +9,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from erapanel.models.explanation import explain_predictions
 from erapanel.operators import columns, downloads, inference, profile, requests
 from erapanel.runtime.workspace import materialize, scratch_folder
 from erapanel.sources import live
-from erapanel.sources.csv_files import read_csv, write_scored_csv
-from erapanel.sources.tables import Tables
+from erapanel.sources.csv_files import write_scored_csv
+from erapanel.sources.tables import DEFAULT_VERSION, Tables, scan_panel
 
 _log = logging.getLogger(__name__)
 
 
-def land_live_rounds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def land_live_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    output: str | None = None,
+) -> DataFrame:
     """Store each round's latest download in `<output>/live/`, one folder per round.
 
     Returns each stored round with its size and whether it is current.
     """
     root = f"{output or scratch_folder(spark, 'live')}/live"
-    rows = columns.drop_repeats(downloads.latest_downloads(Tables(spark, data_dir).live))
+    tables = Tables(spark, data_dir, data_version)
+    rows = columns.drop_repeats(downloads.latest_downloads(tables.live))
     live.land_live_round(rows, root)
     landed = spark.read.schema(rows.schema).parquet(root)
     is_current = F.col("round_no") == downloads.latest_round(landed)
@@ -32,10 +40,14 @@ def land_live_rounds(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def refresh_live_features(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep only the current live round in the working folder `output`, and give its features."""
-    _, download = downloads.round_download(Tables(spark, data_dir).live)
+    _, download = downloads.round_download(Tables(spark, data_dir, data_version).live)
     folder = output or scratch_folder(spark, "live")
     held = live.hold_current_round(columns.drop_repeats(download), folder)
     rows = columns.select_features_like(held, keep=["round_no", "id"])
@@ -46,6 +58,7 @@ def score_live_round(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     round_no: int | None = None,
     model_store: str | None = None,
     output: str | None = None,
@@ -54,21 +67,47 @@ def score_live_round(
 
     Replaces the round's files in `<output>/predictions/`, and returns the rows as they read back.
     """
-    tables = Tables(spark, data_dir, model_store=model_store)
+    tables = Tables(spark, data_dir, data_version, model_store)
     number, download = downloads.round_download(tables.live, round_no)
     root = f"{output or scratch_folder(spark, 'live')}/predictions"
     live.write_round_predictions(inference.predict(download, tables.models.current()), root)
     return live.read_round_predictions(spark, root, number)
 
 
+def explain_live_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    round_no: int | None = None,
+    model: str | None = None,
+    model_store: str | None = None,
+) -> DataFrame:
+    """Split each prediction of a live round into the Shapley values of the model's features.
+
+    The defaults are the current round and the deployed model. A feature that is left out is
+    averaged over the branches that the rows of the training panel take.
+    """
+    tables = Tables(spark, data_dir, data_version, model_store)
+    chosen = tables.models.current() if model is None else tables.models.named(model)
+    _, download = downloads.round_download(tables.live, round_no)
+    rows = columns.select_feature_set(download, chosen.feature_names, keep=["round_no", "id"])
+    return explain_predictions(columns.drop_repeats(rows), chosen, tables.train)
+
+
 def backfill_round_predictions(
-    spark: SparkSession, data_dir: str, *, model_store: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    model_store: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Rebuild every round's prediction files, with the model deployed when its data came.
 
     Rounds fetched before the first deployment get null predictions.
     """
-    tables = Tables(spark, data_dir, model_store=model_store)
+    tables = Tables(spark, data_dir, data_version, model_store)
     latest = downloads.latest_downloads(tables.live)
     scored = downloads.predict_as_deployed(latest, tables.models.deployment_history())
     scored = materialize(scored.select("round_no", "id", "model_name", "prediction").distinct())
@@ -76,39 +115,57 @@ def backfill_round_predictions(
     return scored
 
 
+def _check_predictor(make_predictor: Callable | None, features: Sequence[str] | None) -> None:
+    if (make_predictor is None) != (features is None):
+        raise ValueError("Pass a predictor together with its features, or neither.")
+
+
 def bulk_score(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     table: str = "validation_panel",
+    path: str | None = None,
+    make_predictor: Callable[[], inference.Predictor] | None = None,
+    features: Sequence[str] | None = None,
+    batch_size: int = inference.DEFAULT_BATCH_SIZE,
     model_store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Score a whole panel with the deployed model, in one pass without a shuffle.
+    """Score a whole panel in one pass without a shuffle, and write it as CSV.
 
-    Writes all its columns and the prediction as CSV to `<output>/scored/`, and returns key, era,
-    prediction and target as they read back.
+    The panel is the Parquet table at `path`, or else the data folder's `table`. It is scored by the
+    deployed model, or by any batch predictor of `features`. Writes all its columns and the
+    prediction to `<output>/scored/`, and returns id, era, prediction and target as they read back,
+    with nulls for those that the panel lacks.
     """
-    tables = Tables(spark, data_dir, model_store=model_store)
-    scored = inference.predict(tables.read(table), tables.models.current())
-    path, written = f"{output or scratch_folder(spark, 'bulk')}/scored", Observation()
-    write_scored_csv(scored.observe(written, F.count("*").alias("rows")), path, mode="overwrite")
-    _log.info("Scored %d rows into %s", written.get["rows"], path)
-    return columns.scored_view(read_csv(spark, path, scored.schema))
+    _check_predictor(make_predictor, features)
+    tables = Tables(spark, data_dir, data_version, model_store)
+    panel = tables.read(table) if path is None else scan_panel(spark, path)
+    if make_predictor is None:
+        scored = inference.predict(panel, tables.models.current())
+    else:
+        scored = inference.predict_batches(panel, make_predictor, features, batch_size)
+    folder, written = f"{output or scratch_folder(spark, 'bulk')}/scored", Observation()
+    counted = scored.observe(written, F.count("*").alias("rows"))
+    stored = write_scored_csv(counted, folder, mode="overwrite")
+    _log.info("Scored %d rows into %s", written.get["rows"], folder)
+    return columns.scored_view(stored)
 
 
 def predict_in_batches(
     spark: SparkSession,
     data_dir: str,
     *,
+    data_version: str = DEFAULT_VERSION,
     make_predictor: Callable[[], inference.Predictor] | None = None,
     features: Sequence[str] | None = None,
     batch_size: int = inference.DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Score the training panel with any batch predictor, by default the model trained last."""
-    tables = Tables(spark, data_dir)
-    if (make_predictor is None) != (features is None):
-        raise ValueError("Pass a predictor together with its features, or neither.")
+    tables = Tables(spark, data_dir, data_version)
+    _check_predictor(make_predictor, features)
     if make_predictor is None:
         model = tables.models.newest()
         make_predictor, features = (lambda: model.predict), model.feature_names
@@ -116,32 +173,42 @@ def predict_in_batches(
     return scored.select("id", "era", "prediction")
 
 
-def pair_batch_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_batch_replies(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Pair an outside model's batch replies with the rows that were sent, padding short ones.
 
     An id that was sent very often skews only the join's left side, which adaptive execution splits.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     pairs = requests.pair_replies(tables.read("batch_replies").distinct())
     paired = pairs.join(columns.select_feature_set(tables.validation, []), "id", "left")
     return paired.select("batch_id", "row_pos", "id", "era", "target", "prediction")
 
 
 def score_json_requests(
-    spark: SparkSession, data_dir: str, *, model_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    model_store: str | None = None,
 ) -> DataFrame:
     """Score JSON feature matrices with the models they name, and reject the other requests."""
-    tables = Tables(spark, data_dir, model_store=model_store)
+    tables = Tables(spark, data_dir, data_version, model_store)
     calls = tables.read("score_requests")
     scored = requests.score_json_requests(calls.distinct(), tables.models.named_in(calls))
     return scored.select("request_id", "row_pos", "prediction", "error")
 
 
 def score_csv_requests(
-    spark: SparkSession, data_dir: str, *, model_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    model_store: str | None = None,
 ) -> DataFrame:
     """Score the CSV feature batches that callers send, with or without a header line."""
-    tables = Tables(spark, data_dir, model_store=model_store)
+    tables = Tables(spark, data_dir, data_version, model_store)
     calls = tables.read("score_requests").where(F.col("content_type") == requests.CSV_TYPE)
     scored = requests.score_csv_requests(calls.distinct(), tables.models.named_in(calls))
     return scored.select("request_id", "row_pos", "prediction", "error")

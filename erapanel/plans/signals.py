@@ -11,7 +11,7 @@ from erapanel.operators.columns import drop_missing, features_like, select_featu
 from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA, Groups
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.scorecards import scorecard
-from erapanel.sources.tables import DEFAULT_FEATURE_SET, Tables
+from erapanel.sources.tables import DEFAULT_FEATURE_SET, DEFAULT_VERSION, Tables
 
 BLEND_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 ENSEMBLE_STEPS = 5
@@ -25,28 +25,36 @@ def _with_features(rows: DataFrame, panel: DataFrame, features: Sequence[str]) -
     return while_packed(wide, lambda narrow: predicted.join(narrow, "id"))
 
 
-def era_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_rank(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Turn predictions on any scale into tie-aware ranks between 0 and 1 within each era."""
-    rows, groups = Tables(spark, data_dir).predictions_by_era()
+    rows, groups = Tables(spark, data_dir, data_version).predictions_by_era()
     return transforms.era_rank(rows.drop("target"), by=groups).select(*_ROW, "unit_rank")
 
 
-def era_gaussianize(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_gaussianize(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Map predictions to standard normal scores within each era, and stress their tails."""
-    rows, groups = Tables(spark, data_dir).predictions_by_era()
+    rows, groups = Tables(spark, data_dir, data_version).predictions_by_era()
     rows = transforms.era_gaussianize(rows.drop("target"), by=groups)
     return rows.select(*_ROW, "gaussian", signed_power(F.col("gaussian")).alias("powered"))
 
 
-def era_center_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_center_target(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Center the training target within each era, and apply the signed power that CORR uses."""
-    rows = transforms.era_center(Tables(spark, data_dir).train)
+    rows = transforms.era_center(Tables(spark, data_dir, data_version).train)
     return rows.select("id", "era", "centered", signed_power(F.col("centered")).alias("powered"))
 
 
-def era_orthogonalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_orthogonalize(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Remove from each experiment's normal scores the share that the meta model explains."""
-    tables, values = Tables(spark, data_dir), ["prediction", "meta_model"]
+    tables, values = Tables(spark, data_dir, data_version), ["prediction", "meta_model"]
     rows, groups = tables.predictions_by_era()
     rows = drop_missing(attach_meta_model(rows.drop("target"), tables.meta), values)
     rows = transforms.with_normal_scores(rows, groups, *values).drop(*values)
@@ -54,51 +62,69 @@ def era_orthogonalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*_ROW, "residual")
 
 
-def feature_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_exposure(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Measure, era by era, how strongly each experiment's predictions lean on single features."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     features = features_like(tables.validation)
     rows = _with_features(tables.predictions.drop("target").distinct(), tables.validation, features)
     return exposure.feature_exposure(rows, features, BY_EXPERIMENT_AND_ERA)
 
 
 def neutralize_predictions(
-    spark: SparkSession, data_dir: str, *, feature_set: str = DEFAULT_FEATURE_SET
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    feature_set: str = DEFAULT_FEATURE_SET,
 ) -> DataFrame:
     """Remove from each experiment's normal scores what a feature set explains linearly."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     features, (rows, groups) = tables.features(feature_set), tables.predictions_by_era()
     rows = transforms.era_gaussianize(_with_features(rows, tables.validation, features), by=groups)
     return exposure.neutralize(rows, "gaussian", features, groups).select(*_ROW, "residual")
 
 
-def experiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_agreement(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Measure how alike every two experiments rank the same rows, to tell a new one from a copy."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     rows, groups = tables.predictions_by_era()
     return blending.rank_agreement(rows, tables.experiments, groups)
 
 
-def rank_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_ensemble(
+    spark: SparkSession, data_dir: str, *, data_version: str = DEFAULT_VERSION
+) -> DataFrame:
     """Blend all experiments into one prediction per row by averaging their ranks in each era."""
-    return blending.average_ranks(*Tables(spark, data_dir).predictions_by_era())
+    return blending.average_ranks(*Tables(spark, data_dir, data_version).predictions_by_era())
 
 
 def meta_blend_sweep(
-    spark: SparkSession, data_dir: str, *, weights: Sequence[float] = BLEND_WEIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    weights: Sequence[float] = BLEND_WEIGHTS,
 ) -> DataFrame:
     """Find out how much of each experiment to mix into the meta model, by scoring some blends."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     rows, groups = tables.predictions_by_era()
     scores = blending.meta_blend_corr(attach_meta_model(rows, tables.meta), weights, groups)
     return scorecard(scores, ["experiment", "weight"])
 
 
 def greedy_ensemble(
-    spark: SparkSession, data_dir: str, *, steps: int = ENSEMBLE_STEPS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_version: str = DEFAULT_VERSION,
+    steps: int = ENSEMBLE_STEPS,
 ) -> DataFrame:
     """Build an ensemble step by step, each time adding the experiment that helps CORR most."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, data_version)
     groups = Groups.of(tables.predictions, BY_EXPERIMENT_AND_ERA)
     n_experiments = len(tables.experiments)
     rows = blending.shared_rows(tables.predictions.distinct(), n_experiments, same_target=True)

@@ -1,6 +1,7 @@
 """CSV for exchange with outside tools. Every task writes its own file into the target folder."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting, and no trimming, so that any key comes back exactly as it was written.
@@ -22,28 +23,48 @@ def csv_writer(df: DataFrame, header: bool = True) -> DataFrameWriter:
     return df.write.format("csv").options(header=header, **DIALECT)
 
 
+def _write(df: DataFrame, path: str, header: bool, mode: str) -> DataFrame:
+    """Write a table and give it as it reads back, noting on the way if a field has a line break."""
+    texts = (df[name] for name, kind in df.dtypes if kind == "string")
+    breaks, seen = F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")), Observation()
+    csv_writer(df.observe(seen, breaks.alias("breaks")), header).save(path, mode=mode)
+    return read_csv(df.sparkSession, path, df.schema, header, line_breaks=seen.get["breaks"] > 0)
+
+
 def write_panel_csv(
     df: DataFrame, path: str, keep_id: bool = True, header: bool = True, mode: str = "error"
-) -> None:
-    """Write a table with its key first, or without its key. `mode` is Spark's save mode."""
+) -> DataFrame:
+    """Write a table with its key first, or without its key, and give it as it reads back.
+
+    `mode` is Spark's save mode.
+    """
     others = [name for name in df.columns if name != "id"]
-    csv_writer(df.select(["id", *others] if keep_id else others), header).save(path, mode=mode)
+    return _write(df.select(["id", *others] if keep_id else others), path, header, mode)
 
 
-def write_scored_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write all columns of a scored table, with `prediction` last."""
+def write_scored_csv(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write all columns of a scored table, with `prediction` last, and give it as it reads back."""
     others = [name for name in df.columns if name != "prediction"]
-    csv_writer(df.select(*others, "prediction")).save(path, mode=mode)
+    return _write(df.select(*others, "prediction"), path, True, mode)
+
 
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    header: bool = True,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Read what this module wrote. A wrong header or a broken line fails the job.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what this module wrote. A wrong header or a broken line fails the job."""
+    Only files without `line_breaks` inside their fields can be split among several tasks.
+    """
     return spark.read.options(**DIALECT).csv(
         path,
         schema,
-        header=True,
+        header=header,
         enforceSchema=False,
-        multiLine=True,
+        multiLine=line_breaks,
         nullValue=_UNUSED_NULL_MARKER,
         mode="FAILFAST",
     )

@@ -40,6 +40,10 @@ MODEL_SCHEMA = f"{_MODEL}, deployed_at timestamp"
 _CLASS_SCORES = "array<struct<level: double, base_score: double, node_values: array<double>>>"
 _FILE_SCHEMA = f"{_MODEL}, training_json string, class_scores {_CLASS_SCORES}"
 _DEPLOYMENT_SCHEMA = "model_name string, deployed_at timestamp"
+_SCORECARD_SCHEMA = (
+    "model_name string, metric string, n_eras bigint, "
+    "mean double, std double, sharpe double, max_drawdown double"
+)
 
 
 def stamped_name(prefix: str, stamp: str = "%Y%m%d-%H%M%S") -> str:
@@ -143,16 +147,24 @@ class ModelCatalog:
         """Fetch some of the table's models, after checking their size where they lie."""
         sizes = chosen.select("model_name", F.size(F.flatten("trees")))
         names, nodes = collect_bounded(sizes, MAX_MODELS, "models").to_pydict().values()
-        if sum(nodes) > MAX_LOADS * MODEL_NODES.of(self.table.sparkSession):
+        if sum(nodes) > self._max_nodes:
             raise LimitExceeded(f"These models are too large together; see {MODEL_NODES.setting}.")
         rows = self.table.where(F.col("model_name").isin(names)).toArrow().sort_by("model_name")
         return [_from_row(rows.slice(index, 1)) for index in range(rows.num_rows)]
 
-    @staticmethod
-    def _nth_latest(rows: DataFrame, time: str, skip: int, what: str) -> TreeEnsemble:
-        latest = rows.orderBy(F.desc(time), F.desc("model_name")).limit(skip + 1).toArrow()
+    @property
+    def _max_nodes(self) -> int:
+        return MAX_LOADS * MODEL_NODES.of(self.table.sparkSession)
+
+    def _nth_latest(self, rows: DataFrame, time: str, skip: int, what: str) -> TreeEnsemble:
+        """Fetch one model. The trees of one that is too large stay where they are."""
+        trees = F.when(F.size(F.flatten("trees")) <= self._max_nodes, F.col("trees"))
+        ordered = rows.withColumn("trees", trees).orderBy(F.desc(time), F.desc("model_name"))
+        latest = ordered.limit(skip + 1).toArrow()
         if latest.num_rows <= skip:
             raise LookupError(f"There is no {what}.")
+        if not latest["trees"][skip].is_valid:
+            raise LimitExceeded(f"The {what} is too large; see {MODEL_NODES.setting}.")
         return _from_row(latest.slice(skip))
 
 
@@ -198,6 +210,11 @@ class ModelStore:
         scorecard.write.mode("errorifexists").parquet(path)
         return self._spark.read.schema(scorecard.schema).parquet(path)
 
+    def scorecard(self, name: str) -> DataFrame:
+        """The model's own rows among the scores stored beside it. There may be none."""
+        stored = self._read(f"{self._folder(name)}/scorecard", _SCORECARD_SCHEMA)
+        return stored.where(F.col("model_name") == name)
+
     def catalog(self) -> ModelCatalog:
         """The whole store, in the form that scoring and evaluation jobs read."""
         models, log = self._read(f"{self._root}/models", _FILE_SCHEMA, "/*/model"), self._log()

@@ -1,19 +1,26 @@
 """Training data in CSV files written by others, which may hold any kind of dirt."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from erapanel.functions.parsing import BLANKS, matches, parse_fields
+from erapanel.runtime import files
+from erapanel.runtime.limits import local_frame
+from erapanel.runtime.shipping import ship_package
 
 CSV_SUFFIX = ".csv"
 
+_LINES = "file_path string, line_text string"
 
-def training_prefix(data_version: str) -> str:
-    """Where the training store keeps a version's train split."""
-    return f"data/{data_version}/train/"
+
+def training_prefix(data_version: str, split: str = "train") -> str:
+    """Where the training store keeps a split of a version."""
+    return f"data/{data_version}/{split}/"
 
 
 def training_schema(features: Sequence[str]) -> StructType:
@@ -48,17 +55,45 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def quarantine_lines(parsed: DataFrame, root: str) -> None:
-    """List the lines with a wrong field count, by file and line number, in `<root>/quarantine`."""
-    broken = parsed.where(~F.col("well_formed")).select("file_path", "line_no", "line_text")
+def quarantine_lines(parsed: DataFrame, root: str) -> DataFrame:
+    """Store the lines with a wrong field count, and where they are from, in `<root>/quarantine`."""
+    origin = [name for name in ("file_path", "line_no", "line_text") if name in parsed.columns]
+    broken = parsed.where(~F.col("well_formed")).select(origin)
     broken.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return parsed.sparkSession.read.schema(broken.schema).parquet(f"{root}/quarantine")
 
 
-def scan_training_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parse every CSV file under a folder as `parse_lines` does, adding `file_path`.
+def scan_training_csv(
+    spark: SparkSession, root: str, schema: StructType, prefix: str = ""
+) -> DataFrame:
+    """Parse the CSV files in the folder `<root>/<prefix>`, at any depth, as `parse_lines` does.
 
-    Files are read in splits, which know no line numbers, so headers are recognized by their text.
+    Each file's first line is its header and is skipped. Adds `file_path`, counted from `root`. A
+    folder that does not exist has no lines.
     """
-    lines = spark.read.text(path, pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
-    lines = lines.select("_metadata.file_path", F.col("value").alias("line_text"))
-    return parse_lines(lines.where(F.col("line_text") != ",".join(schema.names)), schema)
+    if not files.exists(spark, f"{root}/{prefix}"):
+        return parse_lines(local_frame(spark, [], _LINES), schema)
+    options = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": True, "lineSep": "\n"}
+    lines = spark.read.text(f"{root}/{prefix}", **options).selectExpr(
+        "_metadata.file_path",
+        "value AS line_text",
+        "if(_metadata.file_block_start = 0, _metadata.file_path, '') AS opened_file",
+    )
+    ship_package(spark)
+    system, location = files.resolve(spark, root)
+    folder = system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.instr(path, folder) + len(folder))
+    lines = lines.mapInArrow(_drop_headers, _LINES).withColumn("file_path", relative)
+    return parse_lines(lines, schema)
+
+
+def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line at which a task opens a file at its start. Splits know no line numbers."""
+    last = pa.array([""])
+    for batch in filter(len, batches):
+        opened = batch["opened_file"]
+        before = pa.concat_arrays([last.cast(opened.type), opened[:-1]])
+        is_data = pc.or_(pc.equal(opened, before), pc.equal(opened, ""))
+        last = opened[-1:]
+        yield batch.drop_columns("opened_file").filter(is_data)

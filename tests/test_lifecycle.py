@@ -1,12 +1,16 @@
 """Storing, deploying and replacing models."""
 
+import inspect
 from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from erapanel.catalog import JOBS
 from erapanel.models.params import BoostParams
 from erapanel.models.training import train_models
 from erapanel.operators.downloads import predict_as_deployed
@@ -16,6 +20,7 @@ from erapanel.runtime.limits import MODEL_NODES, LimitExceeded
 from erapanel.sources import live
 from erapanel.sources.model_store import ModelStore
 from erapanel.sources.tables import Tables
+from tests import brute_force, made_up
 from tests.support import assert_same_rows, data_files, settings
 
 TINY = BoostParams(n_trees=3, learning_rate=0.3, max_depth=2, min_leaf_rows=5)
@@ -76,8 +81,9 @@ def test_a_rollback_does_not_change_which_model_served_earlier(spark, odd_dir, s
 
 
 def test_models_too_large_to_hold_are_not_fetched(spark, catalog):
-    with settings(spark, {MODEL_NODES.setting: 1}), pytest.raises(LimitExceeded):
-        catalog.all()
+    for fetch in (catalog.all, catalog.current):
+        with settings(spark, {MODEL_NODES.setting: 1}), pytest.raises(LimitExceeded):
+            fetch()
 
 
 def test_training_publishes_and_deploys_only_on_request(spark, odd_dir, store, tmp_path):
@@ -132,3 +138,152 @@ def test_a_model_is_replaced_only_if_it_got_worse(
     assert len(report) == 8 and set(report["retrained"]) == {retrained}
     assert report["degraded"].any() == report["replacement_value"].notna().all() == retrained
     assert (store.current().name != "m_1") == (data_files(tmp_path) != before) == retrained
+    assert set(report["deployed"]) == {retrained}
+
+
+def test_a_single_model_is_held_against_its_stored_scores_and_a_worse_one_is_not_deployed(
+    spark, odd_dir, store, tmp_path
+):
+    options = {"model_store": str(tmp_path), "params": BoostParams(n_trees=1, max_depth=1)}
+    lifecycle.train_and_store_model(
+        spark, odd_dir, params=TINY, model_store=str(tmp_path), deploy=True
+    )
+    name = store.current().name
+    unchecked = lifecycle.retrain_when_degraded(spark, odd_dir, **options).toPandas()
+    assert unchecked["previous_value"].isna().all() and not unchecked["retrained"].any()
+
+    card = evaluation.evaluate_model(spark, odd_dir, model_store=str(tmp_path))
+    store.save_scorecard(
+        name, card.withColumns({"model_name": F.lit(name), "mean": card["mean"] + 1})
+    )
+    report = lifecycle.retrain_when_degraded(spark, odd_dir, **options).toPandas()
+    assert set(report.loc[report["degraded"], "stat"]) == {"mean"}
+    assert report["retrained"].all() and not report["deployed"].any()
+    assert (len(store.catalog().all()), store.current().name) == (2, name)
+
+
+def test_a_search_winner_is_deployed_on_request_beside_the_model_it_replaces(
+    spark, odd_dir, store, tmp_path
+):
+    def search(**switches) -> pd.DataFrame:
+        grid = {"learning_rate": [1e-6, 0.1], "max_depth": [1]}
+        folders = {"output": str(tmp_path / "own"), "model_store": str(tmp_path)}
+        rows = lifecycle.search_and_deploy(spark, odd_dir, grid=grid, **folders, **switches)
+        return rows.toPandas().sort_values("id")
+
+    first, deployed = search(), store.current()
+    assert first["old_prediction"].isna().all() and deployed.training.params.learning_rate == 0.1
+    assert {(np.argmin(row.mean_rmse), row.candidate) for row in first.itertuples()} == {(1, 1)}
+    second = search(deploy=False)
+    assert list(second["old_prediction"]) == list(first["prediction"])
+    assert (len(store.catalog().all()), store.current().name) == (2, deployed.name)
+    card = pd.read_parquet(max((tmp_path / "own" / "models").iterdir()) / "scorecard")
+    assert set(
+        card.loc[card["role"] == "deployed", "model_name"]
+    ) == {deployed.name} and len(card) == 4
+
+
+def test_training_from_dirty_files_uses_only_the_training_files(spark, odd_dir, store, tmp_path):
+    # Made-up files. The target follows the first feature, and some lines are deliberately broken.
+    good = "".join(f"{n % 2},{n % 2}" + ",2" * 11 + "\r\n" for n in range(50))
+    contents = {
+        "v5.0/train/a.csv": f"header\n{good}\n1,2\ninf{',1' * 12}\n",
+        "v5.0/train/late/b.csv": good,
+        "v5.0/train/c.csv.tmp": good,
+        "v5.0/train_old/d.csv": good,
+        "v4.3/train/e.csv": good,
+        "v5.0/validation/f.csv": f"header\n0,1{',-INF' * 11}\ntarget{',name' * 12}\ncut,\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / "data" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "data" / name).write_text(content)
+    options = {"csv_dir": str(tmp_path), "output": str(tmp_path), "params": BoostParams(1, 1.0, 1)}
+    scored = lifecycle.train_from_csv_files(spark, odd_dir, **options)
+    path = "data/v5.0/validation/f.csv"
+    assert_same_rows(
+        scored,
+        [(path, 0.0, [1.0, *[None] * 11], 1.0, 99, 1), (path, None, [None] * 12, 0.0, 99, 1)],
+    )
+    assert sorted(pd.read_parquet(tmp_path / "quarantine")["line_text"]) == ["1,2", "cut,"]
+    errors = spark.read.parquet(str(tmp_path / "errors"))
+    assert_same_rows(errors, [("train", 99, 0.0), ("validation", 1, 1.0)], tolerance=1e-7)
+    assert list(store.current().feature_names) == SMALL_SET
+
+
+def test_every_job_takes_a_data_version():
+    assert all("data_version" in inspect.signature(job).parameters for job in JOBS.values())
+
+
+@pytest.mark.parametrize(
+    "name, options",
+    [
+        ("train_and_deploy_from_csv", {"params": BoostParams(n_trees=3, max_depth=1)}),
+        ("grid_search_regressor", {"grid": {"max_depth": [1]}}),
+        ("score_live_round", {}),
+        ("bulk_score", {}),
+        ("drawdown_series", {}),
+        ("stream_live_predictions", {}),
+    ],
+)
+def test_a_job_reads_the_tables_of_a_second_version(
+    spark, odd_dir, odd_tables, tmp_path, name, options
+):
+    def renamed(table: pa.Table) -> pa.Table:
+        for column in {"data_version", "file_path"} & set(table.column_names):
+            values = pc.replace_substring(table[column], "v5.0", "v6.0")
+            table = table.drop_columns(column).append_column(column, values)
+        return table
+
+    made_up.write(tmp_path / "v6.0", {key: renamed(table) for key, table in odd_tables.items()})
+    result = JOBS[name](spark, str(tmp_path), data_version="v6.0", **options)
+    assert_same_rows(result, JOBS[name](spark, odd_dir, **options))
+
+
+def test_any_table_can_be_scored_in_bulk_by_an_outside_predictor(
+    spark, odd_dir, odd_tables, tmp_path
+):
+    scored = scoring.bulk_score(
+        spark,
+        odd_dir,
+        path=f"{odd_dir}/live_downloads.parquet",
+        make_predictor=lambda: lambda rows: rows[:, 0] / 2,
+        features=["round_no"],
+        output=str(tmp_path),
+    )
+    rows = odd_tables["live_downloads"].select(["id", "era", "round_no"]).to_pylist()
+    assert_same_rows(scored, [(row["id"], row["era"], row["round_no"] / 2, None) for row in rows])
+    assert data_files(tmp_path / "scored")
+
+
+def test_a_history_grows_by_the_eras_it_lacks(spark, odd_dir, odd_tables, tmp_path):
+    tables = {name: table.to_pandas() for name, table in odd_tables.items()}
+    model = odd_tables["stored_models"].to_pylist()[2]
+    rows = brute_force.prepared_validation(tables["validation_panel"], tables["train_panel"])
+    rows = rows.merge(tables["meta_predictions"], how="left")
+    eras = list(rows.assign(prediction=brute_force.predictions(model, rows)).groupby("era"))
+    scores = {
+        "corr": [brute_force.corr(era) for _, era in eras],
+        "mmc": [brute_force.mmc(era.dropna(subset=model["feature_names"])) for _, era in eras],
+    }
+    expected = []
+    for count, (era, _) in enumerate(eras):
+        stats = []
+        for metric, series in scores.items():
+            (_, *earlier), (n_eras, *now) = (
+                brute_force.scorecard(series[:n]) for n in (count, count + 1)
+            )
+            signs = {"mean": -1, "std": 1, "sharpe": -1, "max_drawdown": 1}
+            for (stat, sign), value, before in zip(signs.items(), now, earlier):
+                worse = None not in (value, before) and sign * (value - before) > 1e-9
+                stats.append(("twin-b", era, metric, stat, n_eras, value, before, worse))
+        expected += [(*row, any(other[-1] for other in stats)) for row in stats]
+
+    def track(**options):
+        return evaluation.track_score_history(spark, odd_dir, output=str(tmp_path), **options)
+
+    assert_same_rows(track(last_era="0040"), [row for row in expected if row[1] <= "0040"])
+    first_files = data_files(tmp_path)
+    assert_same_rows(track(), expected)
+    all_files = data_files(tmp_path)
+    assert_same_rows(track(), expected)
+    assert first_files < all_files == data_files(tmp_path)

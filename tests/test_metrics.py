@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from erapanel.operators import metrics, scorecards
+from erapanel.operators import scorecards
 from erapanel.operators.correlation import correlated_groups, correlation_matrix
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.metrics import estimate_era_corr, per_era_corr, per_era_mmc, per_era_scores
 from erapanel.operators.per_era import apply_per_era
+from erapanel.operators.ranking import with_ranks
 from erapanel.plans import experiments, signals
 from erapanel.plans.sql_parts import SMALL_SET
-from erapanel.runtime.limits import GROUP_ROWS, LimitExceeded, local_frame
+from erapanel.runtime.limits import GROUP_ROWS, local_frame
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -111,8 +112,7 @@ def test_a_repeated_meta_model_id_fails_the_job(spark, twice):
         attach_meta_model(rows, meta).collect()
 
 
-def test_estimated_corr_stays_within_its_bound_on_hard_distributions(spark, monkeypatch):
-    monkeypatch.setattr(metrics, "SKETCH_ROWS", 15_000)
+def test_estimated_corr_stays_within_its_bound_on_hard_distributions(spark):
     shapes = {
         "plain": "z + 2 * target",
         "heavy_tails": "1e200D * pow(z + target, 9)",
@@ -126,12 +126,18 @@ def test_estimated_corr_stays_within_its_bound_on_hard_distributions(spark, monk
     cases = ", ".join(f"'{name}', double({shape})" for name, shape in shapes.items())
     df = base.selectExpr("id < 7 AS tiny", "target", f"explode(map({cases})) AS (era, prediction)")
     exact = rows_of(per_era_corr(df, ["era", "tiny"]))
-    with settings(spark, {GROUP_ROWS.setting: 20_000}):
-        estimated = rows_of(estimate_era_corr(df, ["era", "tiny"]))
+    estimated = rows_of(estimate_era_corr(df, ["era", "tiny"]))
     assert set(estimated) != set(exact)
     assert_same_rows(estimated, exact, tolerance=0.005)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_estimated_corr_stays_within_its_bound_on_whole_tables(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = experiments.per_era_corr(spark, data_dir)
+    assert_same_rows(experiments.approx_era_corr(spark, data_dir), exact, tolerance=0.005)
+
+
 def test_sketched_profile_stays_within_its_bounds(spark, sample_dir):
     rows = pd.read_parquet(f"{sample_dir}/experiment_predictions.parquet").drop_duplicates()
     profiles = experiments.approx_prediction_profile(spark, sample_dir).collect()
@@ -177,11 +183,30 @@ def test_a_chain_of_links_makes_one_feature_group(spark):
     assert_same_rows(correlated_groups(df, df.columns, 0.7), [*expected, ("lone", "lone", 1, 0)])
 
 
-def test_any_function_can_be_a_metric_but_never_gets_an_unbounded_era(spark, scored):
+def test_any_function_of_an_era_can_be_a_metric_whatever_its_size(spark, scored):
     def extremes(era: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"value": [era["prediction"].min(), era["prediction"].max()]})
 
     expected = [(era, pick(rows[0])) for era, rows in HAND_WORKED.items() for pick in (min, max)]
     assert_same_rows(apply_per_era(scored, extremes, "value double"), expected)
-    with settings(spark, {GROUP_ROWS.setting: 4}), pytest.raises(LimitExceeded, match="5 rows"):
-        apply_per_era(scored, extremes, "value double")
+    with settings(spark, {GROUP_ROWS.setting: 4}):
+        assert_same_rows(apply_per_era(scored, extremes, "value double"), expected)
+
+
+def test_a_metric_written_once_runs_on_small_and_oversized_eras(either, odd_dir):
+    def upper_half(rows, groups):
+        ranked = with_ranks(rows, groups, "prediction")
+        target = F.when(2 * F.col("prediction_rank") > F.col("prediction_count"), F.col("target"))
+        return ranked.groupBy(*groups.keys).agg(F.avg(target))
+
+    def upper_half_of(era: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(
+            {"mean": [era["target"][2 * era["prediction"].rank() > len(era)].mean()]}
+        )
+
+    assert_same_rows(
+        experiments.per_era_user_metric(either, odd_dir, metric=upper_half),
+        experiments.per_era_user_metric(
+            either, odd_dir, metric=upper_half_of, schema="mean double"
+        ),
+    )

@@ -13,7 +13,7 @@ from erapanel.sources.csv_files import read_csv, write_panel_csv
 from erapanel.sources.tables import scan_panel
 from erapanel.sources.training_files import scan_training_csv, training_schema
 from tests import made_up
-from tests.support import assert_same_rows, data_files, rows_of
+from tests.support import assert_same_rows, data_files, rows_of, settings
 
 
 def test_any_key_and_any_double_survive_csv(spark, tmp_path):
@@ -108,13 +108,26 @@ def test_prefix_and_schema_of_training_lines_can_be_chosen(spark, odd_dir):
 
 def test_training_files_are_found_at_any_depth(spark, tmp_path):
     # Made-up files, with deliberately broken lines.
-    (tmp_path / "deep").mkdir()
-    (tmp_path / "a.csv").write_bytes(b"target,x\r\n0.5,1\r\n\r\n0.25\r\n")
-    (tmp_path / "deep" / "b.csv").write_text("target,x\n1,word")
-    (tmp_path / "c.csv.tmp").write_text("0,0")
-    rows = scan_training_csv(spark, str(tmp_path), training_schema(["x"]))
-    expected = [(True, 0.5, 1.0), (False, None, None), (True, 1.0, None)]
-    assert_same_rows(rows.select("well_formed", "target", "x"), expected)
+    (tmp_path / "deep er").mkdir()
+    (tmp_path / "a+.csv").write_bytes(b"target,x\r\n0.5,1\r\n\r\n0.25\r7\r\ntarget,x\n")
+    (tmp_path / "deep er" / "b.csv").write_text("0,0\n" + "1,word\n" * 300)
+    (tmp_path / "c.csv.tmp").write_text("0,0\n0,0")
+    splits = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
+    with settings(spark, {**splits, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        rows = rows_of(
+            scan_training_csv(spark, str(tmp_path), training_schema(["x"])).drop("line_text")
+        )
+    own = [("a+.csv", True, 0.5, 1.0), ("a+.csv", False, None, None), ("a+.csv", True, None, None)]
+    assert_same_rows(rows, own + [("deep er/b.csv", True, 1.0, None)] * 300)
+
+
+def test_csv_reads_back_in_splits_unless_a_field_has_a_line_break(spark, tmp_path):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        for folder, key in [("plain", "a,"), ("broken", "a\n")]:
+            df = local_frame(spark, [(f"{key}{n}", 0.5) for n in range(900)], "id string, x double")
+            read_back = write_panel_csv(df.coalesce(1), str(tmp_path / folder))
+            assert_same_rows(read_back, df)
+            assert (read_back.rdd.getNumPartitions() > 1) == (folder == "plain")
 
 
 def test_landing_a_round_again_replaces_only_that_round(spark, tmp_path):
