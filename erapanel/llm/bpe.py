@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from erapanel.llm.chunks import slices
+from erapanel.llm.chunks import prepare_workers, slices
 from erapanel.llm.corpus import WHITE_SPACE, text_of, words_of
 from erapanel.llm.frequencies import is_frequent
 from erapanel.llm.staging import freeing_shuffles, stores_result
-from erapanel.runtime.shipping import ship_package
 from erapanel.runtime.workspace import ScratchTable, scratch_scope
 
 # The broadcast part of the word table holds at most this many words of at most this length.
@@ -85,7 +84,7 @@ class Vocabulary:
 @stores_result
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give each distinct `word` of the texts with its `count` and its `ids`."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +193,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The text is what the tokenizer gives with special tokens kept: without a decoder, the pieces
     with spaces between them. Ids that are null or unknown are skipped, and a null list is empty.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
     separator = b"" if vocabulary.is_byte_level else b" "
 

@@ -8,7 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erapanel.llm.arrays import GOLDEN, begins_run, combine, offsets_of, ranges, scramble
@@ -16,10 +16,23 @@ from erapanel.runtime.shipping import ship_package
 
 # Small enough for the arrays made from it to stay in the processor's caches.
 CHUNK_BYTES = 2**18
+BATCH_BYTES = 2**23
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and limit Arrow batches to `BATCH_BYTES` unless the session has a limit.
+
+    A batch of texts grows several times over in a worker. The limit stays set, because Spark reads
+    it only when a result is computed. It changes no result.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(lengths: pa.Array, size: int) -> Iterator[slice]:
     """Cut rows of these lengths into runs of about `size` in all. No row is split."""
     starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
@@ -120,7 +133,7 @@ def map_chunks(
     docs: DataFrame, work: Callable[[Iterator[Chunk]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Run `work` on the chunks of each partition."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.mapInArrow(lambda batches: work(chunks_of(batches)), schema)
 
 
