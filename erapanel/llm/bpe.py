@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from erapanel.llm.chunks import prepare_workers, slices
-from erapanel.llm.corpus import WHITE_SPACE, text_of, words_of
+from erapanel.llm.corpus import WHITE_SPACE, has_repeated_ids, text_of, words_of
 from erapanel.llm.frequencies import is_frequent
 from erapanel.llm.staging import freeing_shuffles, stores_result
-from erapanel.runtime.workspace import ScratchTable, scratch_scope
+from erapanel.runtime.workspace import ScratchTable, materialize, scratch_scope
 
 # The broadcast part of the word table holds at most this many words of at most this length.
 FREQUENT_WORDS = 2**19
@@ -120,7 +120,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             spark.sparkContext.broadcast(column.combine_chunks())
             for column in (head["word"], head["ids"].cast(_IDS))
         )
-        placed = _place_words(split, head_words)
+        # Rows may share a key only if they have the same rare words.
+        variant = F.xxhash64("rare") if has_repeated_ids(docs) else F.lit(0)
+        key = F.struct("doc_id", variant.alias("variant"))
+        placed = _place_words(split, head_words).withColumn("key", key)
         rare_ids = ScratchTable(_join_rare_words(placed, table.where(~frequent)))
     joined = placed.drop("rare").join(rare_ids.for_scope(), "key", "left")
     return _join_ids(joined, head_ids)
@@ -134,10 +137,7 @@ def _regrouped(lists: pa.ListArray, sizes: np.ndarray, values: pa.Array) -> pa.L
 
 
 def _place_words(split: DataFrame, head_words: Broadcast) -> DataFrame:
-    """Turn `words` into their `places` among the frequent ones, and list the `rare` ones, of -1.
-
-    Rows get the same `key` only if they have the same id and the same rare words.
-    """
+    """Turn `words` into their `places` among the frequent ones, and list the `rare` ones, of -1."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,22 +152,18 @@ def _place_words(split: DataFrame, head_words: Broadcast) -> DataFrame:
                 }
             )
 
-    placed = split.mapInArrow(place, "doc_id bigint, places array<int>, rare array<string>")
-    return placed.withColumn("key", F.struct("doc_id", F.xxhash64("rare").alias("content")))
+    return split.mapInArrow(place, "doc_id bigint, places array<int>, rare array<string>")
 
 
 def _join_rare_words(placed: DataFrame, table: DataFrame) -> DataFrame:
-    """Give each `key` the `rare_ids` of its rare words, in their order."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
-    return (
-        placed.select("key", "rare")
-        .distinct()
-        .select("key", F.posexplode("rare").alias("position", "word"))
-        .join(table, "word")
-        .repartition("key")
-        .groupBy("key")
-        .agg(in_order["ids"].alias("rare_ids"))
-    )
+    """Give each `key` the `rare_ids` of its rare words, in their order.
+
+    The join is stored, so that its shuffles are freed before the rows are regrouped.
+    """
+    words = placed.select("key", F.posexplode("rare").alias("position", "word"))
+    joined = materialize(words.join(table, "word").select("key", "position", "ids"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    return joined.repartition("key").groupBy("key").agg(in_order["ids"].alias("rare_ids"))
 
 
 def _join_ids(placed: DataFrame, head_ids: Broadcast) -> DataFrame:

@@ -36,6 +36,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Tell whether any two rows have the same `doc_id`, reading only that column."""
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def documents(docs: DataFrame, *labels: Column) -> DataFrame:
     """Give `doc_id`, `text` and the named `labels` columns, one row per document.
 
@@ -44,7 +49,7 @@ def documents(docs: DataFrame, *labels: Column) -> DataFrame:
     """
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     rows = docs.select(doc_id, text_of().alias("text"), *labels).where("doc_id IS NOT NULL")
-    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if not has_repeated_ids(rows):
         return rows
     greatest = F.max(F.struct(*rows.columns[1:])).alias("row")
     return rows.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
