@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from erapanel.runtime.limits import BROADCAST_ROWS
 from erapanel.runtime.workspace import ScratchTable, materialize, scratch_scope
 
+# The most that a broadcast table may take when its rows are written out as text.
+BROADCAST_BYTES = 2**24
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,9 +47,11 @@ def stores_result[**Arguments](
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table, and mark it for broadcast if it has at most `BROADCAST_ROWS` rows."""
-    is_small = stored.count() <= BROADCAST_ROWS.of(stored.sparkSession)
-    return F.broadcast(stored) if is_small else stored
+    """Mark a stored table for broadcast if it is within `BROADCAST_ROWS` and `BROADCAST_BYTES`."""
+    if stored.count() > BROADCAST_ROWS.of(stored.sparkSession):
+        return stored
+    n_bytes = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored
 
 
 def attach(
