@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from erapanel.llm.corpus import bind, documents, text_of
 from erapanel.llm.license_notices import LOOKALIKES, TEMPLATES
 from erapanel.llm.softmax_regression import SoftmaxModel, SparseRows, fit_softmax
-from erapanel.llm.staging import literal_table
+from erapanel.llm.staging import literal_table, lowest_draws
 
 UNKNOWN = "unknown"
 
@@ -86,7 +86,7 @@ def notice_examples(
         _paragraphs(text_of()), lambda parts: F.get(parts, F.pmod(F.hash(parts), F.size(parts)))
     )
     drawn = docs.select(chosen.alias("paragraph"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-    sample = drawn.orderBy("draw", "paragraph").limit(max_plain)
+    sample = lowest_draws(drawn, F.col("draw"), max_plain, "paragraph")
     is_legal = F.col("paragraph").rlike(r"(?i)licen[cs]|rights|copyright|permission|public domain")
     plain = [row.paragraph for row in sample.where(~is_legal).collect()]
 
@@ -124,7 +124,7 @@ def train_license_model(
     """
     described = ["family", bind(_words(text_of("paragraph")), _ngrams).alias("ngrams")]
     standard = _labelled(examples.sparkSession, templates).select(*described).collect()
-    chosen = examples.orderBy(F.xxhash64("paragraph"), "family").limit(max_examples)
+    chosen = lowest_draws(examples, F.xxhash64("paragraph"), max_examples, "family")
     rows = chosen.select(*described).collect()
 
     families = (UNKNOWN, *sorted({family for family, _ in templates}))

@@ -5,7 +5,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erapanel.runtime.limits import BROADCAST_ROWS
@@ -65,6 +65,16 @@ def attach(
     return rows.join(broadcast_if_small(materialize(summary)), on, how)
 
 
+def lowest_draws(rows: DataFrame, draw: Column, n_rows: int, *ties: str) -> DataFrame:
+    """Give the `n_rows` rows with the lowest 64-bit hash `draw`, in that order.
+
+    A sort with a limit sends that many rows from every task to one. So rows whose hash is far too
+    high to be among the lowest are dropped first, which leaves about twice `n_rows` in all.
+    """
+    share = (2 * n_rows + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *ties).limit(n_rows)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """Turn a model's few rows into a table by SQL functions alone."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
