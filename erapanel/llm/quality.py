@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from erapanel.llm.corpus import bind, text_of, words_of
 from erapanel.llm.decision_lists import DecisionList, learn_decision_list
+from erapanel.llm.staging import lowest_draws
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -116,9 +117,9 @@ def learn_quality_rules(
     def describe(counts: Column) -> Column:
         return F.when(~_fails_base(counts), F.array(*_ratios(counts).values()))
 
-    shuffled = [F.xxhash64("doc_id"), "doc_id"]
-    labelled = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
-    chosen = labelled.agg(F.min("quality").alias("quality")).orderBy(*shuffled).limit(max_examples)
+    draw, labelled = F.xxhash64("doc_id"), labels.select("doc_id", "quality").dropna()
+    lowest = labelled.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = lowest_draws(lowest, draw, max_examples)
     described = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -126,7 +127,7 @@ def learn_quality_rules(
         .groupBy("doc_id", "quality")
         .agg(F.max("ratios").alias("ratios"))
     )
-    fetched = described.orderBy(*shuffled).limit(max_examples).collect()
+    fetched = described.orderBy(draw).limit(max_examples).collect()
     examples = [row for row in fetched if row.ratios is not None]
     ratios = np.array([row.ratios for row in examples]).reshape(-1, len(_RATIOS))
     is_bad = np.array([row.quality == 0 for row in examples], bool)
