@@ -28,6 +28,8 @@ from erapanel.llm.spans import cut_spans, merge_spans
 from erapanel.llm.staging import attach, stores_result
 
 SHARD_SUFFIXES = 2**18
+# Fragments overlap and outgrow their texts, so only one in this many shards is on disk at a time.
+PASSES = 2
 # An anchor with more fragments than this is hot: its suffixes are dealt by their whole windows.
 HOT_FRAGMENTS = 2048
 
@@ -130,6 +132,17 @@ def _runs_to_sort(docs: DataFrame, length: int) -> DataFrame:
 @stores_result
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     runs = _runs_to_sort(docs, length)
+
+    def search(number: int) -> DataFrame:
+        due = F.filter("runs", lambda run: F.pmod(run["shard"], F.lit(PASSES)) == number)
+        return _search_runs(docs, runs.withColumn("runs", due).where("size(runs) > 0"), length)
+
+    return merge_spans(functools.reduce(DataFrame.union, map(search, range(PASSES))), ["doc_id"])
+
+
+@stores_result
+def _search_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Send the listed runs to their shards, and give the spans that their repeats cover."""
     n_shards = runs.agg(F.max("n_shards")).first()[0]
 
     def deal(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
