@@ -51,7 +51,8 @@ def documents(docs: DataFrame, *labels: Column) -> DataFrame:
     rows = docs.select(doc_id, text_of().alias("text"), *labels).where("doc_id IS NOT NULL")
     if not has_repeated_ids(rows):
         return rows
-    greatest = F.max(F.struct(*rows.columns[1:])).alias("row")
+    row = F.struct(*rows.columns[1:])
+    greatest = F.max_by(row, F.struct("text", row.cast("string"))).alias("row")
     return rows.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
 
 
