@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from erapanel.llm.arrays import begins_run, gathered, scramble
 from erapanel.llm.chunks import Chunk, map_chunks
@@ -23,6 +23,11 @@ PARCELS = "shard bigint, n_fields int, n_records int, content binary"
 _CODEC = "zstd"
 
 
+def shard_count(spark: SparkSession, needed: float) -> int:
+    """As many shards as the records need, and at least one for each shuffle partition."""
+    return max(math.ceil(needed), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def parcels(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """Pack records by their shard into rows of `PARCELS`."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -70,27 +75,29 @@ def recurring(
     of records. Most keys occur once, so what is left is cheap to handle as ordinary rows.
 
     No key makes a shard large. A task sends only the first of its records with a key to that key's
-    shard. It knows that the others recur, marks them so and spreads them over all shards.
+    shard. It knows that the others recur, marks them so and spreads them over all shards. Rows are
+    read in a fixed order, so a task that is run again sends every record to the same place.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = np.uint64(max(math.ceil(expected / SHARD_RECORDS), partitions))
+    n_shards = shard_count(docs.sparkSession, expected / SHARD_RECORDS)
 
     def deal(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
         for records in gathered(map(extract, chunks), BUFFER_VALUES):
-            records = records.take(np.argsort(records[0]), axis=1)
-            is_first, recurs = _runs(records[0])
-            shards = scramble(records[0] + np.where(is_first, 0, records[1])) % n_shards
+            is_first, recurs = _occurrences(records[0])
+            shards = scramble(records[0] + np.where(is_first, 0, records[1])) % np.uint64(n_shards)
             yield parcels(np.vstack([records, recurs]), shards)
 
     def sift(records: np.ndarray) -> np.ndarray:
-        order = np.argsort(records[0])
-        records[-1, order[_runs(records[0, order])[1]]] = True
-        return records[:-1].compress(records[-1], axis=1)
+        return records[:-1].compress(records[-1] | _occurrences(records[0])[1], axis=1)
 
-    return map_shards(map_chunks(docs, deal, PARCELS), sift, fields)
+    packed = map_chunks(docs.sortWithinPartitions(*docs.columns), deal, PARCELS)
+    return map_shards(packed, sift, fields)
 
 
-def _runs(ordered_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tell for each key whether it is the first of its value, and whether there is another."""
-    is_first = begins_run(ordered_keys)
-    return is_first, ~(is_first & np.roll(is_first, -1))
+    order = np.argsort(keys)
+    starts = np.flatnonzero(begins_run(keys[order]))
+    is_first, recurs = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+    is_first[np.minimum.reduceat(order, starts)] = True
+    recurs[order[starts[np.diff(starts, append=len(keys)) == 1]]] = False
+    return is_first, recurs

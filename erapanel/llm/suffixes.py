@@ -11,7 +11,6 @@ fragment of text. Those whose anchor occurs nowhere else have no match and are n
 """
 
 import functools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from erapanel.llm import arrays
 from erapanel.llm.chunks import Chunk, blocks_of, leading_bytes, map_chunks, total_bytes
 from erapanel.llm.corpus import documents
-from erapanel.llm.shards import BUFFER_VALUES, PARCELS, map_shards, parcels, recurring
+from erapanel.llm.shards import BUFFER_VALUES, PARCELS, map_shards, parcels, recurring, shard_count
 from erapanel.llm.spans import cut_spans, merge_spans
 from erapanel.llm.staging import attach, stores_result
 
@@ -115,8 +114,7 @@ def _runs_to_sort(docs: DataFrame, length: int) -> DataFrame:
     """List each document's `runs` that have a shared anchor, with their shards out of `n_shards`."""
     runs = _shared_runs(docs, length)
     n_suffixes = runs.agg(F.sum("count")).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(n_suffixes / SHARD_SUFFIXES), partitions)
+    n_shards = shard_count(docs.sparkSession, n_suffixes / SHARD_SUFFIXES)
     hot = runs.groupBy("anchor").agg((F.count("*") > HOT_FRAGMENTS).alias("is_hot")).where("is_hot")
     shard = F.when(F.col("is_hot"), _HOT).otherwise(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
     return (
@@ -157,7 +155,8 @@ def _search_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             fragments = np.hstack([fragments[:, ~is_hot], *spread])
             yield parcels(np.ascontiguousarray(fragments), fragments[_SHARD])
 
-    packed = map_chunks(docs.join(runs, "doc_id"), deal, PARCELS)
+    # In a fixed order, a task that is run again settles the same hot fragments itself.
+    packed = map_chunks(docs.join(runs, "doc_id").sortWithinPartitions("doc_id"), deal, PARCELS)
     search = functools.partial(_search_shard, length=length)
     return merge_spans(map_shards(packed, search, ["doc_id", "start", "end"]), ["doc_id"])
 
