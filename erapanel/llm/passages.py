@@ -5,6 +5,9 @@ and an interval join across the hash functions of a band leaves groups that agre
 Each group is paired with the first group in the corpus that has its signature, so a passage with a
 million copies gives a million pairs, not their square. Overlapping pairs of the same two documents
 are merged, and their texts are fetched and compared exactly.
+
+Two groups can be equal to each other and yet differ from their first. So the texts of all pairs that
+differ are also compared among themselves, word for word, and no verbatim repeat is ever missed.
 """
 
 import functools
@@ -26,9 +29,11 @@ from erapanel.llm.corpus import documents
 from erapanel.llm.shards import recurring
 from erapanel.llm.spans import cut_spans, excerpt, merge_spans
 from erapanel.llm.staging import attach, broadcast_if_small, stores_result
+from erapanel.runtime.workspace import materialize
 
 _BYTES_PER_WORD = 5
 _WINDOWS_AT_ONCE = 4096
+_GROUPS = ("signature", "doc_id", "start", "size")
 _MATCHES = ("doc_id", "source_id", "start", "end")
 
 
@@ -94,18 +99,19 @@ def _shared_groups(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     per_word = 2 * settings.bands * settings.band_size / (settings.min_tokens + 1)
     expected = per_word * total_bytes(docs) / _BYTES_PER_WORD
     extract = functools.partial(_signatures, settings=settings)
-    return recurring(docs, extract, ["signature", "doc_id", "start", "size"], expected)
+    return recurring(docs, extract, _GROUPS, expected)
 
 
 @stores_result
 def _candidates(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give the spans of documents that share signatures with a span of an earlier `source_id`."""
+    """Give the spans of documents that share signatures with an earlier span, in `source_id`."""
     groups = _shared_groups(docs, settings).withColumn("end", F.col("start") + F.col("size"))
     firsts = groups.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
     firsts = firsts.select("signature", "first.*")
     firsts = firsts.toDF("signature", "source_id", "source_start", "source_end")
+    is_later = "(source_id, source_start, source_end) != (doc_id, start, end)"
     return merge_spans(
-        attach(groups, firsts, "signature").where("source_id < doc_id"),
+        attach(groups, firsts, "signature").where(is_later),
         ["doc_id", "source_id"],
         F.min("source_start").alias("source_start"),
         F.max("source_end").alias("source_end"),
@@ -113,9 +119,10 @@ def _candidates(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 @stores_result
-def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _candidate_texts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Give each candidate with its own `text` and its `source_text`."""
     candidates = broadcast_if_small(_candidates(docs, settings))
-    key = ["doc_id", "source_id", "start"]
+    key = ["doc_id", "start", "source_id", "source_start"]
 
     def excerpts(id_column: str, prefix: str) -> DataFrame:
         ends = F.col(f"{prefix}start"), F.col(f"{prefix}end")
@@ -123,15 +130,41 @@ def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
         named = docs.withColumnRenamed("doc_id", id_column)
         return named.join(candidates, id_column).select(*key, text)
 
+    return excerpts("doc_id", "").join(excerpts("source_id", "source_"), key)
+
+
+@stores_result
+def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.add(pc.binary_length(batch["text"]), pc.binary_length(batch["source_text"]))
             for rows in slices(sizes, CHUNK_BYTES):
                 yield _verified_spans(batch[rows], settings)
 
-    pairs = excerpts("doc_id", "").join(excerpts("source_id", "source_"), key)
-    matches = pairs.mapInArrow(verify, ", ".join(f"{name} bigint" for name in _MATCHES))
-    return merge_spans(matches, ["doc_id"], F.min("source_id").alias("source_id"))
+    pairs = _candidate_texts(docs, settings)
+    schema = ", ".join(f"{name} bigint" for name in _MATCHES)
+    matches = pairs.where("source_id < doc_id").mapInArrow(verify, schema)
+    others = _verbatim_spans(pairs.where("source_id = doc_id OR source_text != text"), settings)
+    return merge_spans(matches.union(others), ["doc_id"], F.min("source_id").alias("source_id"))
+
+
+def _verbatim_spans(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Find the runs of `min_words` words that any two texts of these pairs have in common."""
+
+    def runs(chunk: Chunk) -> np.ndarray:
+        found = chunk.words().shingles(settings.min_words)
+        rows = arrays.owners(found.counts)
+        starts = found.starts + (chunk.rows["start"].to_numpy() - chunk.offsets[:-1])[rows]
+        keys = found.hashes.view(np.int64)
+        return np.stack([keys, chunk.doc_ids[rows], starts, found.ends - found.starts])
+
+    sources = pairs.select("source_id", "source_start", "source_text")
+    texts = pairs.select("doc_id", "start", "text").union(sources)
+    expected = total_bytes(texts) / _BYTES_PER_WORD
+    shared = materialize(recurring(texts.distinct(), runs, _GROUPS, expected))
+    firsts = shared.groupBy("signature").agg(F.min("doc_id").alias("source_id"))
+    later = attach(shared, firsts, "signature").where("source_id < doc_id")
+    return later.withColumn("end", F.col("start") + F.col("size")).select(*_MATCHES)
 
 
 def _verified_spans(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose, texts_by_id, words
 
 N_CASES = 40
-VERBATIM, NEAR, FAR, SHORT, CROWD = range(1000, 6000, 1000)
+VERBATIM, NEAR, FAR, SHORT, CROWD, LONGER, LONGER_AGAIN = range(1000, 8000, 1000)
 
 
 def _around(passage: str, seed: int) -> str:
@@ -29,6 +29,8 @@ def _rows() -> list:
         **{FAR + n: edited(prose(80, 50_200 + n), 20, n) for n in cases},
         **{SHORT + n: prose(49, 50_300 + n) for n in cases},
         **{CROWD + n: prose(60, 60_000) for n in range(200)},
+        **{LONGER + n: f"{prose(49, 50_300 + n)} more" for n in cases},
+        **{LONGER_AGAIN + n: f"{prose(49, 50_300 + n)} more" for n in cases},
     }
     long = prose(50_000, 70_000)
     return [
@@ -70,6 +72,12 @@ def test_passages_without_fifty_equal_words_in_a_row_are_found_too(cut):
         assert all(len(plain.words(span)) >= 50 for span in spans)
 
 
+def test_a_repeat_is_found_even_if_an_earlier_text_almost_has_it(cut):
+    for n in range(N_CASES):
+        assert not cut[LONGER + n].spans
+        assert [span.source_id for span in cut[LONGER_AGAIN + n].spans] == [LONGER + n]
+
+
 def test_of_many_copies_only_the_first_stays(cut):
     assert [span.source_id for n in range(200) for span in cut[CROWD + n].spans] == [CROWD] * 199
 
