@@ -27,12 +27,12 @@ def _reader(option: inspect.Parameter) -> Callable[[str], object] | None:
     return next((kind for kind in (int, float, str) if kind in kinds), None)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """Make one subcommand for each job, documented by the job's docstring."""
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("erapanel", description=__doc__, formatter_class=layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=layout
@@ -50,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and show the start of its result or write all of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, result_path = (options.pop(key) for key in ("job", "data_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log = logging.getLogger("erapanel")
@@ -60,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output" in options and options["output"] is None:
         log.warning("Without --output, files may go to scratch space that ends with this run.")
     spark = SparkSession.builder.appName(f"erapanel {name}").getOrCreate()
-    result = JOBS[name](spark, data_dir, **options)
+    result = jobs[name](spark, data_dir, **options)
     if result_path is None:
         result.show(truncate=False)
     else:
