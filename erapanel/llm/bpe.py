@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
-Spark splits texts into words, and the tokenizer sees each distinct word once. The ids are then joined
-back to the words' positions: by a broadcast join for the frequent words, which would be hot keys in
-a shuffle, and by a shuffle join for all others. Decoding is a broadcast join of ids with the table of
-pieces. Both broadcast joins work on whole Arrow arrays, so no text is exploded into a row per token.
+Spark splits texts into words, and the tokenizer sees each distinct word once. The ids are then
+joined back to the words' positions: by a broadcast join for the frequent words, which would be hot
+keys in a shuffle, and by a shuffle join for all others. Decoding is a broadcast join of ids with
+the table of pieces. Both broadcast joins work on whole Arrow arrays, so no text is exploded into a
+row per token.
 """
 
 import json
@@ -34,6 +35,9 @@ _ENCODED_BYTES_AT_ONCE = 2**16
 _JOINED_AT_ONCE = 2**19
 _IDS = pa.list_(pa.int32())
 _BEFORE_WHITE_SPACE = r"(?=\s)(?<=\P{IsWhite_Space})"
+# Byte-level pieces show each byte that has no visible character as one from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_STAND_INS = dict(enumerate(_INVISIBLE, 0x100))
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,15 @@ class Vocabulary:
     def pieces(self) -> pa.Array:
         """The bytes that each id stands for, at that id's position. Unused ids have null."""
         by_id = {number: piece for piece, number in self.tokenizer().get_vocab().items()}
-        # Byte-level pieces show each unprintable byte as one of the characters from U+0100 on.
-        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-        shown, codec = (dict(enumerate(hidden, 256)), "latin-1") if self.is_byte_level else ({}, "utf-8")
-        raw = {number: piece.translate(shown).encode(codec) for number, piece in by_id.items()}
+        to_bytes = _shown_bytes if self.is_byte_level else str.encode
+        raw = {number: to_bytes(piece) for number, piece in by_id.items()}
         return pa.array([raw.get(number) for number in range(max(raw) + 1)], pa.binary())
 
 
+def _shown_bytes(piece: str) -> bytes:
+    return piece.translate(_STAND_INS).encode("latin-1")
+
+
 @stores_result
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give each distinct `word` of the texts with its `count` and its `ids`."""
@@ -167,7 +173,7 @@ def _join_rare_words(placed: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _join_ids(placed: DataFrame, head_ids: Broadcast) -> DataFrame:
-    """Replace each of a document's `places` by the ids of that frequent word or the next rare one."""
+    """Replace each of a row's `places` by the ids of that frequent word or the next rare one."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

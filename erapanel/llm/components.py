@@ -1,8 +1,8 @@
 """Connected components of a graph that is held as a table of edges.
 
 Large-star and small-star steps alternate until every component is a star around its smallest node
-(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Each step is an aggregate and
-a join, so no node's neighbours ever have to fit into one task.
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Each step is an aggregate
+and a join, so no node's neighbours ever have to fit into one task.
 """
 
 from pyspark.sql import DataFrame

@@ -71,7 +71,9 @@ class CopyStream:
         # Both branches of the union read this one shuffle, so each text is digested once.
         arrivals = (
             stream.where("doc_id IS NOT NULL")
-            .select(self.digest(without_white_space(text_of())).alias("digest"), sighting.alias("own"))
+            .select(
+                self.digest(without_white_space(text_of())).alias("digest"), sighting.alias("own")
+            )
             .repartition("own")
         )
         firsts = arrivals.groupBy("digest").agg(F.min("own").alias("first"))
@@ -141,7 +143,9 @@ class CopyStream:
             F.count("*").alias("group_size"),
         )
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-        return attach(rows, groups, _CLASS).select("doc_id", "keep_id", "group_size", kept, "digest")
+        return attach(rows, groups, _CLASS).select(
+            "doc_id", "keep_id", "group_size", kept, "digest"
+        )
 
 
 def find_copies_in_files(spark: SparkSession, source: str) -> DataFrame:

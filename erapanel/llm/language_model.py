@@ -102,7 +102,7 @@ def train_language_model(
 
 
 def _tallies(docs: DataFrame, softmax: FactoredSoftmax, n_tasks: int) -> dict[int, np.ndarray]:
-    """Sum `FactoredSoftmax.tally` over documents. Each outcome's share is merged by its own task."""
+    """Sum `FactoredSoftmax.tally` over documents. The sums are merged outcome by outcome."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(softmax)
 
@@ -157,7 +157,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    schema = "doc_id bigint, n_tokens bigint, frequent_score double, gain double, rare array<bigint>"
+    schema = "doc_id long, n_tokens long, frequent_score double, gain double, rare array<long>"
     partial = materialize(map_chunks(documents(docs), score, schema))
     rare = (
         partial.select("doc_id", F.explode("rare").alias("token"))

@@ -29,8 +29,8 @@ _PARAGRAPH_BREAK = r"\n(?![ \t]*\p{Ll})"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # English function words. They and bare numbers make a feature only next to another word.
 _FILLER = frozenset(
-    "a all an and any are as be by can for in into is it may more no not of on one or that the this "
-    "to with you".split()
+    "a all an and any are as be by can for in into is it may more no not of on one or that the "
+    "this to with you".split()
 )
 
 
@@ -170,7 +170,9 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     logits = (F.sum(F.col("weights")[n]) + float(model.classifier.bias[n]) for n in classes)
     scored = (
         docs.select("doc_id", F.posexplode(_paragraphs(text_of())).alias("paragraph_no", "text"))
-        .select("doc_id", "paragraph_no", F.explode(model.features_of(F.col("text"))).alias("feature"))
+        .select(
+            "doc_id", "paragraph_no", F.explode(model.features_of(F.col("text"))).alias("feature")
+        )
         .join(F.broadcast(weights), "feature")
         .groupBy("doc_id", "paragraph_no")
         .agg(F.array(*logits).alias("logits"), F.collect_set("feature").alias("features"))

@@ -49,7 +49,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Choices:
-    """One softmax for some of a batch's `tokens`: what was `chosen`, and what the model expected."""
+    """One softmax for some of a batch's `tokens`: what was `chosen`, and what was expected."""
 
     tokens: np.ndarray
     buckets: np.ndarray
@@ -114,7 +114,7 @@ class FactoredSoftmax:
         return gains
 
     def tally(self, batch: Batch, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add up how often each weight's outcome followed its feature, and how often it should have.
+        """Add up how often each weight's outcome followed its feature, and was expected to.
 
         The difference of the two is the gradient of the log likelihood.
         """

@@ -1,13 +1,14 @@
 """Removing passages that nearly repeat a passage of an earlier document.
 
-Tokens are word shingles. `compact_windows` groups all long subsequences of a text by their min-hash,
-and an interval join across the hash functions of a band leaves groups that agree in all of them.
-Each group is paired with the first group in the corpus that has its signature, so a passage with a
-million copies gives a million pairs, not their square. Overlapping pairs of the same two documents
-are merged, and their texts are fetched and compared exactly.
-
-Two groups can be equal to each other and yet differ from their first. So the texts of all pairs that
-differ are also compared among themselves, word for word, and no verbatim repeat is ever missed.
+Tokens are word shingles. `compact_windows` groups all long subsequences of a text by their
+min-hash, and an interval join across the hash functions of a band leaves groups that agree in all
+of them. Each group is paired with the first group in the corpus that has its signature, so a
+passage with a million copies gives a million pairs, not their square. Overlapping pairs of the same
+two documents are merged, and their texts are fetched and compared exactly.
+
+Two groups can be equal to each other and yet differ from their first. So the texts of all pairs
+that differ are also compared among themselves, word for word, and no verbatim repeat is ever
+missed.
 """
 
 import functools
@@ -106,7 +107,9 @@ def _shared_groups(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 def _candidates(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Give the spans of documents that share signatures with an earlier span, in `source_id`."""
     groups = _shared_groups(docs, settings).withColumn("end", F.col("start") + F.col("size"))
-    firsts = groups.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+    firsts = groups.groupBy("signature").agg(
+        F.min(F.struct("doc_id", "start", "end")).alias("first")
+    )
     firsts = firsts.select("signature", "first.*")
     firsts = firsts.toDF("signature", "source_id", "source_start", "source_end")
     is_later = "(source_id, source_start, source_end) != (doc_id, start, end)"
@@ -200,7 +203,9 @@ def _repeated_tokens(own: np.ndarray, source: np.ndarray, settings: PassageSetti
     rarity = np.where(is_shared, counts[found], len(source) + 1)
     pivots = arrays.sliding_min(rarity * len(own) + places, size) % len(own)
     starts = np.flatnonzero(is_shared[pivots])
-    partners = np.clip(origins[found[pivots[starts]]] - pivots[starts] + starts, 0, len(source) - size)
+    partners = np.clip(
+        origins[found[pivots[starts]]] - pivots[starts] + starts, 0, len(source) - size
+    )
 
     similar = np.zeros(len(starts), bool)
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):

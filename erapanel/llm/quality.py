@@ -18,7 +18,7 @@ REPEAT_WINDOW = 5
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# What rules may test, each as one count divided by another. Ratios carry over to texts of any length.
+# What rules may test, each as one count over another. Ratios carry over to texts of any length.
 _RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),

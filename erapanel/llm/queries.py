@@ -156,3 +156,20 @@ def bpe_round_trip(
         ids_sha256("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_rules,
+        url_filter,
+        license_scan,
+        exact_dedup,
+        ngram_jaccard_join,
+        suffix_array_dedup,
+        substring_dedup,
+        language_model_scores,
+        source_mix,
+        bpe_round_trip,
+    )
+}

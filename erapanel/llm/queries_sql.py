@@ -28,7 +28,8 @@ entries AS (
     SELECT DISTINCT doc_id,
            unnest(list_transform(
                generate_series(1, greatest(len(words) - 4, 1)),
-               lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
+               lambda i: concat_ws(
+                   ' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
            )) AS shingle
     FROM split
     WHERE len(words) > 0

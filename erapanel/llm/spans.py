@@ -1,4 +1,4 @@
-"""Byte ranges of documents, from `start` up to but excluding `end`: merging and cutting them out."""
+"""Byte ranges of documents, from `start` up to but excluding `end`: merging and cutting out."""
 
 from collections.abc import Sequence
 

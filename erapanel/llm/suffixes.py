@@ -111,7 +111,7 @@ def _shared_runs(docs: DataFrame, length: int) -> DataFrame:
 
 @stores_result
 def _runs_to_sort(docs: DataFrame, length: int) -> DataFrame:
-    """List each document's `runs` that have a shared anchor, with their shards out of `n_shards`."""
+    """List each document's `runs` with a shared anchor, and their shards out of `n_shards`."""
     runs = _shared_runs(docs, length)
     n_suffixes = runs.agg(F.sum("count")).first()[0] or 0
     n_shards = shard_count(docs.sparkSession, n_suffixes / SHARD_SUFFIXES)

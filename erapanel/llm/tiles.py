@@ -34,7 +34,7 @@ class Incidence:
 
 
 def overlaps(left: Incidence, right: Incidence) -> np.ndarray:
-    """Multiply `left` by the transpose of `right`: the weight of the columns that two rows share."""
+    """Multiply `left` by the transpose of `right`: the weight of what two rows share."""
     names, numbers = np.unique(np.concatenate([left.column, right.column]), return_inverse=True)
     in_left, in_right = np.split(numbers, [len(left.column)])
     n_left, n_right = (np.bincount(side, minlength=len(names)) for side in (in_left, in_right))

@@ -45,7 +45,9 @@ def test_a_byte_level_vocabulary_gives_every_text_back(unbroadcast, monkeypatch)
 
 def test_null_and_unknown_ids_are_skipped(spark):
     rows = [(None, "old"), ([320, None, -1, 10**6, 321], "old")]
-    decoded = bpe.decode(local_frame(spark, rows, "ids array<int>, decoded string"), word_vocabulary())
+    decoded = bpe.decode(
+        local_frame(spark, rows, "ids array<int>, decoded string"), word_vocabulary()
+    )
     assert_same_rows(decoded.select("decoded"), [("",), ("a</w> b</w>",)])
 
 

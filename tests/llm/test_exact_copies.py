@@ -41,7 +41,9 @@ def test_state_outlives_a_restart_and_equal_digests_alone_drop_nothing(unbroadca
         stream = CopyStream(unbroadcast, str(source), str(tmp_path / "state"), weak_digest)
         query = stream.start()
         query.awaitTermination()
-    assert_same_rows(stream.verdicts().drop("digest"), plain.exact_copies(texts_by_id(first + later)))
+    assert_same_rows(
+        stream.verdicts().drop("digest"), plain.exact_copies(texts_by_id(first + later))
+    )
     assert {row.first_id for row in stream.decisions().collect()} == {5, 7}
     state = query.lastProgress.stateOperators[0]
     assert state.numRowsTotal == 2 and any("rocksdb" in name for name in state.customMetrics)

@@ -32,7 +32,9 @@ ROWS = _rows()
 
 
 def test_components_and_links_are_those_of_all_pairs(spark):
-    assert_same_rows(jaccard.jaccard_join(corpus(spark, ROWS)), plain.jaccard_join(texts_by_id(ROWS)))
+    assert_same_rows(
+        jaccard.jaccard_join(corpus(spark, ROWS)), plain.jaccard_join(texts_by_id(ROWS))
+    )
 
 
 def test_many_tiles_and_shuffle_joins_lose_no_link(unbroadcast, monkeypatch):

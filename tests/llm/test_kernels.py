@@ -33,7 +33,9 @@ def test_hashes_are_equal_exactly_where_shingles_are(texts):
 
 
 def test_long_words_are_hashed_whole():
-    texts = ["x" * 1000, "x" * 999 + "y", "x" * 1001, "X" * 1000, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    texts = [
+        "x" * 1000, "x" * 999 + "y", "x" * 1001, "X" * 1000, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8
+    ]
     hashes = Chunk.of(pa.record_batch({"text": texts})).words().hashes
     assert len(set(hashes)) == 5 and hashes[0] == hashes[3]
 

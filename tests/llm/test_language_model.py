@@ -70,6 +70,8 @@ def test_row_order_partitions_and_the_kind_of_join_make_no_difference(spark, sco
 
 
 def test_empty_corpora_can_be_learned_from_and_scored(spark):
-    blank = train_language_model(corpus(spark, []), TrainingSettings(width=2, n_buckets=8, n_steps=1))
+    blank = train_language_model(
+        corpus(spark, []), TrainingSettings(width=2, n_buckets=8, n_steps=1)
+    )
     assert_same_rows(score_documents(corpus(spark, [(1, "a b")]), blank), [(1, 3, 0, 0.0, 0.0)])
     assert score_documents(corpus(spark, []), blank).collect() == []

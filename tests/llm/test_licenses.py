@@ -33,7 +33,9 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def model(spark) -> licenses.LicenseModel:
-    return licenses.train_license_model(licenses.notice_examples(corpus(spark, ROWS[len(UNSEEN) + 1 :])))
+    return licenses.train_license_model(
+        licenses.notice_examples(corpus(spark, ROWS[len(UNSEEN) + 1 :]))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +72,9 @@ def test_a_likely_family_counts_only_if_a_template_confirms_it(spark, model):
 
 
 def test_calibration_tempers_an_overconfident_model():
-    rows, labels = SparseRows.of([[0]] * 500 + [[1]] * 500), np.repeat([0, 1, 0, 1], [400, 100, 100, 400])
+    rows, labels = SparseRows.of([[0]] * 500 + [[1]] * 500), np.repeat(
+        [0, 1, 0, 1], [400, 100, 100, 400]
+    )
     logits = SoftmaxModel(4 * np.eye(2), np.zeros(2)).calibrated(rows, labels).logits(rows)
     assert 1 / (1 + np.exp(logits[1, 0] - logits[0, 0])) == pytest.approx(0.8, abs=0.03)
 

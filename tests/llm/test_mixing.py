@@ -35,12 +35,16 @@ def test_budgets(spark, settings, expected):
     assert [budgets.get(path) for path in LEAVES] == expected
 
 
-def test_each_leaf_gives_whole_epochs_and_then_a_prefix_of_its_seeded_order(unbroadcast, monkeypatch):
+def test_each_leaf_gives_whole_epochs_and_then_a_prefix_of_its_seeded_order(
+    unbroadcast, monkeypatch
+):
     monkeypatch.setattr(mixing, "SLICE_DOCUMENTS", 20)
     sources = ["hot"] * 600 + ["small"] * 100 + [None] * 3
     rows = [(n, "w " * (n % 7 + 1), source) for n, source in enumerate(sources)]
     odd = [rows[0], (None, "no id", "hot"), (-1, None, "hot"), (-2, " ", "silent")]
-    docs = with_clashes(local_frame(unbroadcast, rows + odd, "doc_id long, text string, source string"))
+    docs = with_clashes(
+        local_frame(unbroadcast, rows + odd, "doc_id long, text string, source string")
+    )
     mixture = Mixture({"source": "source"}, {("hot",): 2}, tokens=3045, max_epochs=3, seed=5)
 
     expected = []

@@ -21,7 +21,9 @@ def _with_a_new_middle_word(count: int, seed: int) -> str:
 
 def _rows() -> list:
     cases = range(N_CASES)
-    originals = (" ".join(prose(80, 50_000 + kind + n) for kind in range(0, 400, 100)) for n in cases)
+    originals = (
+        " ".join(prose(80, 50_000 + kind + n) for kind in range(0, 400, 100)) for n in cases
+    )
     planted = {
         **dict(enumerate(originals)),
         **{VERBATIM + n: prose(50, 50_000 + n) for n in cases},

@@ -35,8 +35,12 @@ def test_learned_rules_reject_unseen_junk_and_keep_unseen_prose(spark):
         return (" ".join if n % 4 else JUNK[n % 3])(words(60 + n, n))
 
     docs = corpus(spark, [(n, text(n)) for n in range(400)])
-    labelled = [*((n, int(n % 4 > 0)) for n in range(200)), (0, 0), (None, 0), (301, None), (999, 0)]
-    rules = quality.learn_quality_rules(docs, local_frame(spark, labelled, "doc_id long, quality int"))
+    labelled = [
+        *((n, int(n % 4 > 0)) for n in range(200)), (0, 0), (None, 0), (301, None), (999, 0)
+    ]
+    rules = quality.learn_quality_rules(
+        docs, local_frame(spark, labelled, "doc_id long, quality int")
+    )
     kept = quality.drop_low_quality(docs, rules)
     assert kept.columns == docs.columns
     assert len({row.doc_id for row in kept.collect()} ^ {n for n in range(400) if n % 4}) <= 2

@@ -37,7 +37,9 @@ def test_suffix_array_dedup_matches_a_set_of_all_windows(spark, sample_dir, text
     assert_same_rows(queries.suffix_array_dedup(spark, sample_dir), expected)
 
 
-def test_substring_dedup_finds_every_verbatim_passage_and_spares_fresh_text(spark, sample_dir, texts):
+def test_substring_dedup_finds_every_verbatim_passage_and_spares_fresh_text(
+    spark, sample_dir, texts
+):
     def repeating(width: int) -> set[int]:
         seen, found = set(), set()
         for doc_id in sorted(texts):
@@ -97,7 +99,9 @@ def test_the_license_scan_finds_exactly_the_documents_with_a_notice(spark, sampl
 
 
 def test_the_source_mix_meets_its_budget_and_weights(spark, sample_dir, texts):
-    taken = dict(queries.source_mix(spark, sample_dir).groupBy("domain").sum("tokens_taken").collect())
+    taken = dict(
+        queries.source_mix(spark, sample_dir).groupBy("domain").sum("tokens_taken").collect()
+    )
     total = sum(len(plain.words(text)) for text in texts.values())
     shares = {"web": 0.45, "books": 0.25, "news": 0.2, "other": 0.1}
     assert sum(taken.values()) == total

@@ -59,7 +59,9 @@ def judged(unbroadcast) -> dict:
 def test_unlabelled_urls_get_the_verdict_of_their_hosts_template(judged):
     for address in ("site.test/tag/new", "spam.org/offer"):
         assert judged[address].verdict == "block"
-    for address in ("site.test/news/777.html", "site.test/about", "other.test/tag/new", "new.test/"):
+    for address in (
+        "site.test/news/777.html", "site.test/about", "other.test/tag/new", "new.test/"
+    ):
         assert judged[address].verdict == "allow"
 
 
