@@ -42,7 +42,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give `doc_id`, `n_tokens`, `ids` and their `decoded` text for each row that has an id."""
     vocabulary = queries.word_vocabulary()
     encoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded"
+    )
 
 
 STAGES: list[tuple[str, Stage]] = [
