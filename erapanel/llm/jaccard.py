@@ -40,13 +40,19 @@ BAND_ENTRIES = 2**19
 
 
 @stores_result
-def jaccard_join(docs: DataFrame, *, width: int = 5, threshold: float = 0.75) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.75, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     A shingle is `width` neighbouring words with A to Z lower-cased, or all words of a shorter text,
     and is identified by a 64-bit hash. Gives each `doc_id` with the size of its set, `n_shingles`,
     the smallest id that it reaches by links, `component_id`, and its number of links, `n_links`.
 
+    Counting links takes work that is spread over tasks, but grows with the square of a group of
+    near copies. Without `count_links`, that column is left out and the same components are found
+    without comparing the rows that are already known to be connected.
+
     A text that is null or has no words links with nothing. Ids are treated as by `documents`, and
     an empty corpus gives no rows.
     """
@@ -61,33 +67,29 @@ def jaccard_join(docs: DataFrame, *, width: int = 5, threshold: float = 0.75) ->
     )
     expected = sets.agg(F.sum("n_shingles")).first()[0] or 0
     rows = _matrix_rows(_shared_entries(docs, width, expected), classes, least)
-    tiles = _tiles(rows).groupBy("block", "low", "high")
-    found = materialize(
-        tiles.applyInArrow(
-            lambda tile: _link_tile(tile, least), "doc_id bigint, reaches bigint, links bigint"
-        )
-    )
-    roots = connected_components(found.drop("links")).withColumnRenamed("node", "doc_id")
+    members = rows.withColumn("block", F.explode("blocks"))
+    found = _multiply(members, F.lit(True), least) if count_links else _connect(members, least)
     outcomes = (
         classes.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
-        .join(roots, "doc_id", "left")
+        .join(_roots(found), "doc_id", "left")
         .select(
             "digest",
             F.coalesce("root", "doc_id").alias("root"),
             (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
         )
     )
-    return attach(sets, outcomes, "digest", "left").select(
+    result = attach(sets, outcomes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
         F.zeroifnull("links").alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, *, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep the row with the smallest id of each component of `jaccard_join`, with all columns."""
-    linked = jaccard_join(docs, width=width, threshold=threshold)
+    linked = jaccard_join(docs, width=width, threshold=threshold, count_links=False)
     return rows_of_documents(docs, linked.where("doc_id = component_id"))
 
 
@@ -158,15 +160,30 @@ def _matrix_rows(entries: DataFrame, classes: DataFrame, least: Fraction) -> Dat
     )
 
 
-def _tiles(rows: DataFrame) -> DataFrame:
-    """Deal each block's rows into bands, and send a row to every tile that has its band."""
-    members = rows.withColumn("block", F.explode("blocks"))
-    load = F.greatest(F.count("*") / BAND_ROWS, F.sum(F.size("columns")) / BAND_ENTRIES)
-    sizes = members.groupBy("block").agg(F.count("*").alias("n"), F.ceil(load).alias("bands"))
+def _bands_for(chosen: Column) -> Column:
+    """Aggregate: how many bands the chosen rows of a block need."""
+    entries = F.sum(F.when(chosen, F.size("columns")))
+    return F.ceil(F.greatest(F.count_if(chosen) / BAND_ROWS, entries / BAND_ENTRIES))
+
+
+@stores_result
+def _multiply(members: DataFrame, is_open: Column, least: Fraction) -> DataFrame:
+    """Multiply the open rows of each block with all its rows, and give what the tiles found.
+
+    Rows are dealt into bands, the open ones first, and go to every tile that has their band.
+    """
+    sizes = members.groupBy("block").agg(
+        F.count("*").alias("n_rows"),
+        _bands_for(is_open).alias("n_open"),
+        _bands_for(~is_open).alias("n_closed"),
+    )
+    n_open, n_closed, draw = F.col("n_open"), F.col("n_closed"), F.xxhash64("doc_id")
+    band = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_closed))
+    n_others = F.when(is_open, n_open + n_closed).otherwise(n_open)
     return (
-        attach(members, sizes.where("n > 1"), "block")
-        .withColumn("band", F.pmod(F.xxhash64("doc_id"), "bands"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+        attach(members, sizes.where("n_rows > 1 AND n_open > 0"), "block")
+        .withColumn("band", band)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .select(
             "block",
             F.least("band", "other").alias("low"),
@@ -179,9 +196,36 @@ def _tiles(rows: DataFrame) -> DataFrame:
             "weights",
             F.filter("blocks", lambda block: block < F.col("block")).alias("earlier_blocks"),
         )
+        .groupBy("block", "low", "high")
+        .applyInArrow(lambda tile: _link_tile(tile, least), "doc_id long, reaches long, links long")
     )
 
 
+def _roots(found: DataFrame) -> DataFrame:
+    return connected_components(found.drop("links")).withColumnRenamed("node", "doc_id")
+
+
+def _connect(members: DataFrame, least: Fraction) -> DataFrame:
+    """Find enough links to give the exact components.
+
+    One band of each block is multiplied with all its rows, which connects nearly all of a large
+    group of near copies. Of the other rows, those in the block's largest component so far need
+    not be compared with each other.
+    """
+    sizes = members.groupBy("block").agg(_bands_for(F.lit(True)).alias("n_bands"))
+    members = attach(members, sizes.where("n_bands > 1"), "block", "left")
+    leads = F.zeroifnull(F.pmod(F.xxhash64("doc_id", "block"), "n_bands")) == 0
+    found, rest = _multiply(members, leads, least), members.where(~leads)
+    if rest.isEmpty():
+        return found
+    rest = rest.join(_roots(found), "doc_id", "left")
+    rest = materialize(rest.withColumn("root", F.coalesce("root", "doc_id")))
+    components = rest.groupBy("block", "root").count()
+    largest = components.groupBy("block").agg(F.max_by("root", "count").alias("largest"))
+    is_apart = F.col("root") != F.col("largest")
+    return found.union(_multiply(attach(rest, largest, "block"), is_apart, least))
+
+
 def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     """Multiply a tile's two bands. A pair that meets in several blocks counts in the first."""
     tile = tile.sort_by("doc_id")

@@ -43,6 +43,12 @@ def test_many_tiles_and_shuffle_joins_lose_no_link(unbroadcast, monkeypatch):
     assert_same_rows(linked, plain.jaccard_join(texts_by_id(ROWS), 3, Fraction(3, 5)))
 
 
+def test_components_are_the_same_when_links_are_not_counted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BAND_ROWS", 2)
+    linked = jaccard.jaccard_join(corpus(spark, ROWS), count_links=False)
+    assert_same_rows(linked, [row[:-1] for row in plain.jaccard_join(texts_by_id(ROWS))])
+
+
 def test_a_long_path_and_a_hub_become_stars(spark):
     path = random.Random(0).sample(range(1, 13), 12)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 200)), (50, 50)]
