@@ -96,7 +96,8 @@ class FactoredSoftmax:
         for (tokens, given, chosen), weights, priors in zip(levels, self.weights, self._priors):
             hashes = (features.take(tokens, axis=1) + given.view(np.uint64)) * GOLDEN
             buckets = ((hashes >> np.uint64(33)).view(np.int64) * n_buckets) >> 31
-            odds = weights.take(buckets[0], axis=1, mode="clip")
+            # Unpickled arrays have a copy of their type, for which `np.add.at` has no fast loop.
+            odds = weights.take(buckets[0], axis=1, mode="clip").view(np.float32)
             for more in buckets[1:]:
                 odds += weights.take(more, axis=1, mode="clip")
             odds -= odds.max(axis=0)
