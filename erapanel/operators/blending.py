@@ -71,6 +71,7 @@ def rank_agreement(
         keys=(*_PAIR, "era"),
         count=groups.count * partners // 2,
         rows=groups.rows * partners // 2,
+        is_large=None,
     )
 
     def side(name: str) -> DataFrame:

@@ -10,6 +10,8 @@ from erapanel.runtime.limits import GROUP_ROWS
 from tests import made_up
 
 TINY_GROUP_LIMIT = 40
+# Tests run thousands of tiny jobs, for which the JVM's optimizing compiler does not pay.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
