@@ -2,10 +2,17 @@
 
 A Spark row for each record would cost several times the record's size. So tasks send the records of
 a shard together, compressed, as one row. Records are the columns of an `int64` matrix.
+
+With very many shards, a task would hold only a record or two for each. A parcel then holds records
+of a whole range of shards and goes to any one of them, which sorts what it gets into finer ranges.
 """
 
+import functools
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +24,68 @@ from erapanel.llm.chunks import Chunk, map_chunks
 # How many values a task collects before it deals them out, and how many records a shard should get.
 BUFFER_VALUES = 2**21
 SHARD_RECORDS = 2**19
+# The most parcels into which a task divides what it has collected.
+MAX_FAN_OUT = 2**14
 
 PARCELS = "shard bigint, n_fields int, n_records int, content binary"
 
 _CODEC = "zstd"
 
 
-def shard_count(spark: SparkSession, needed: float) -> int:
-    """As many shards as the records need, and at least one for each shuffle partition."""
-    return max(math.ceil(needed), int(spark.conf.get("spark.sql.shuffle.partitions")))
+@dataclass(frozen=True)
+class Shards:
+    """A number of shards, and how many of them one parcel spans on each hop of its way."""
+
+    count: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def of(cls, spark: SparkSession, needed: float) -> Self:
+        """As many as the records need, and at least one for each shuffle partition."""
+        count = max(math.ceil(needed), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        hops = next(hops for hops in itertools.count(1) if MAX_FAN_OUT**hops >= count)
+        fan_out = math.ceil(count ** (1 / hops))
+        return cls(count, tuple(fan_out**left for left in reversed(range(hops))))
+
+    def choose(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each 64-bit key."""
+        return (scramble(keys) % np.uint64(self.count)).view(np.int64)
+
+    def parcels(self, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+        """Pack records, each bound for its shard, into rows of `PARCELS`."""
+        return _parcels(records, shards, self.spans[0])
+
+    def apply(
+        self, packed: DataFrame, work: Callable[[np.ndarray], np.ndarray], fields: Sequence[str]
+    ) -> DataFrame:
+        """Run `work` on all records of each shard, and give the records that it returns as rows."""
+
+        def forward(packed: DataFrame, span: int) -> DataFrame:
+            def repack(received: pa.Table) -> pa.Table:
+                records = _contents(received)
+                return pa.table(_parcels(records[:-1], records[-1], span))
 
+            return packed.groupBy("shard").applyInArrow(repack, PARCELS)
 
-def parcels(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Pack records by their shard into rows of `PARCELS`."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(begins_run(shards[order]))
+        def run(received: pa.Table) -> pa.Table:
+            return pa.table(dict(zip(fields, work(_contents(received)), strict=True)))
+
+        delivered = functools.reduce(forward, self.spans[1:], packed).groupBy("shard")
+        return delivered.applyInArrow(run, ", ".join(f"{name} bigint" for name in fields))
+
+
+def _parcels(records: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
+    """Make a parcel for each range of `span` shards. Records that travel on carry their shard."""
+    ranges = shards // span
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(begins_run(ranges[order]))
     parts = np.split(order, firsts)[1:]
+    within = (scramble(np.add.reduceat(shards[order], firsts)) % np.uint64(span)).view(np.int64)
+    if span > 1:
+        records = np.vstack([records, shards])
     return pa.record_batch(
         {
-            "shard": shards[order[firsts]].astype(np.int64),
+            "shard": ranges[order[firsts]] * span + within,
             "n_fields": np.full(len(parts), len(records), np.int32),
             "n_records": np.array([len(part) for part in parts], np.int32),
             "content": pa.array((_pack(records.take(part, axis=1)) for part in parts), pa.binary()),
@@ -54,16 +104,8 @@ def _unpack(n_fields: int, n_records: int, content: bytes) -> np.ndarray:
     return planes.reshape(n_fields, 8, n_records).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
 
 
-def map_shards(
-    packed: DataFrame, work: Callable[[np.ndarray], np.ndarray], fields: Sequence[str]
-) -> DataFrame:
-    """Run `work` on all records of each shard, and give the records that it returns as rows."""
-
-    def run(shard: pa.Table) -> pa.Table:
-        parts = (_unpack(**parcel) for parcel in shard.drop_columns("shard").to_pylist())
-        return pa.table(dict(zip(fields, work(np.hstack(list(parts))), strict=True)))
-
-    return packed.groupBy("shard").applyInArrow(run, ", ".join(f"{name} bigint" for name in fields))
+def _contents(parcels: pa.Table) -> np.ndarray:
+    return np.hstack([_unpack(**parcel) for parcel in parcels.drop_columns("shard").to_pylist()])
 
 
 def recurring(
@@ -78,19 +120,19 @@ def recurring(
     shard. It knows that the others recur, marks them so and spreads them over all shards. Rows are
     read in a fixed order, so a task that is run again sends every record to the same place.
     """
-    n_shards = shard_count(docs.sparkSession, expected / SHARD_RECORDS)
+    shards = Shards.of(docs.sparkSession, expected / SHARD_RECORDS)
 
     def deal(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
         for records in gathered(map(extract, chunks), BUFFER_VALUES):
             is_first, recurs = _occurrences(records[0])
-            shards = scramble(records[0] + np.where(is_first, 0, records[1])) % np.uint64(n_shards)
-            yield parcels(np.vstack([records, recurs]), shards)
+            keys = records[0] + np.where(is_first, 0, records[1])
+            yield shards.parcels(np.vstack([records, recurs]), shards.choose(keys))
 
     def sift(records: np.ndarray) -> np.ndarray:
         return records[:-1].compress(records[-1] | _occurrences(records[0])[1], axis=1)
 
     packed = map_chunks(docs.sortWithinPartitions(*docs.columns), deal, PARCELS)
-    return map_shards(packed, sift, fields)
+    return shards.apply(packed, sift, fields)
 
 
 def _occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

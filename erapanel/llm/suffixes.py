@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from erapanel.llm import arrays
 from erapanel.llm.chunks import Chunk, blocks_of, leading_bytes, map_chunks, total_bytes
 from erapanel.llm.corpus import documents
-from erapanel.llm.shards import BUFFER_VALUES, PARCELS, map_shards, parcels, recurring, shard_count
+from erapanel.llm.shards import BUFFER_VALUES, PARCELS, Shards, recurring
 from erapanel.llm.spans import cut_spans, merge_spans
 from erapanel.llm.staging import attach, stores_result
+from erapanel.runtime.workspace import ScratchTable, scratch_scope
 
 SHARD_SUFFIXES = 2**18
 # Fragments overlap and outgrow their texts, so only one in this many shards is on disk at a time.
@@ -109,39 +110,39 @@ def _shared_runs(docs: DataFrame, length: int) -> DataFrame:
     return recurring(docs, extract, ["anchor", "doc_id", "start", "count"], expected)
 
 
-@stores_result
-def _runs_to_sort(docs: DataFrame, length: int) -> DataFrame:
-    """List each document's `runs` with a shared anchor, and their shards out of `n_shards`."""
-    runs = _shared_runs(docs, length)
-    n_suffixes = runs.agg(F.sum("count")).first()[0] or 0
-    n_shards = shard_count(docs.sparkSession, n_suffixes / SHARD_SUFFIXES)
+def _runs_by_document(runs: DataFrame, shards: Shards) -> DataFrame:
+    """List each document's `runs`, with the shard of their anchor unless that is hot."""
     hot = runs.groupBy("anchor").agg((F.count("*") > HOT_FRAGMENTS).alias("is_hot")).where("is_hot")
-    shard = F.when(F.col("is_hot"), _HOT).otherwise(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
+    home = F.pmod(F.xxhash64("anchor"), F.lit(shards.count))
     return (
         attach(runs, hot, "anchor", "left")
-        .select("doc_id", shard.alias("shard"), "start", "count")
+        .withColumn("shard", F.when(F.col("is_hot"), _HOT).otherwise(home))
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("shard", "start", "count")).alias("runs"))
-        .withColumn("n_shards", F.lit(n_shards))
     )
 
 
 @stores_result
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    runs = _runs_to_sort(docs, length)
+    with scratch_scope():
+        shared = _shared_runs(docs, length)
+        n_suffixes = shared.agg(F.sum("count")).first()[0] or 0
+        shards = Shards.of(docs.sparkSession, n_suffixes / SHARD_SUFFIXES)
+        listed = ScratchTable(_runs_by_document(shared, shards))
+    runs = listed.for_scope()
 
     def search(number: int) -> DataFrame:
         due = F.filter("runs", lambda run: F.pmod(run["shard"], F.lit(PASSES)) == number)
-        return _search_runs(docs, runs.withColumn("runs", due).where("size(runs) > 0"), length)
+        texts = docs.join(runs.withColumn("runs", due).where("size(runs) > 0"), "doc_id")
+        return _search_runs(texts, shards, length)
 
     return merge_spans(functools.reduce(DataFrame.union, map(search, range(PASSES))), ["doc_id"])
 
 
 @stores_result
-def _search_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Send the listed runs to their shards, and give the spans that their repeats cover."""
-    n_shards = runs.agg(F.max("n_shards")).first()[0]
+def _search_runs(texts: DataFrame, shards: Shards, length: int) -> DataFrame:
+    """Send the `runs` of these texts to their shards, and give the spans of their repeats."""
 
     def deal(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
         cut = (_fragments(chunk, length) for chunk in chunks)
@@ -149,16 +150,16 @@ def _search_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             is_hot = fragments[_SHARD] == _HOT
             hot, step = fragments[:, is_hot], SHARD_SUFFIXES // _max_count(length) + 1
             spread = (
-                _spread(hot[:, first : first + step], length, n_shards)
+                _spread(hot[:, first : first + step], shards, length)
                 for first in range(0, hot.shape[1], step)
             )
             fragments = np.hstack([fragments[:, ~is_hot], *spread])
-            yield parcels(np.ascontiguousarray(fragments), fragments[_SHARD])
+            yield shards.parcels(np.ascontiguousarray(fragments), fragments[_SHARD])
 
     # In a fixed order, a task that is run again settles the same hot fragments itself.
-    packed = map_chunks(docs.join(runs, "doc_id").sortWithinPartitions("doc_id"), deal, PARCELS)
+    packed = map_chunks(texts.sortWithinPartitions("doc_id"), deal, PARCELS)
     search = functools.partial(_search_shard, length=length)
-    return merge_spans(map_shards(packed, search, ["doc_id", "start", "end"]), ["doc_id"])
+    return merge_spans(shards.apply(packed, search, ["doc_id", "start", "end"]), ["doc_id"])
 
 
 def _fragments(chunk: Chunk, length: int) -> np.ndarray:
@@ -202,7 +203,7 @@ class _Suffixes:
         return runs
 
 
-def _spread(hot: np.ndarray, length: int, n_shards: int) -> np.ndarray:
+def _spread(hot: np.ndarray, shards: Shards, length: int) -> np.ndarray:
     """Settle the repeats among a task's hot fragments, and deal the other suffixes out singly."""
     suffixes = _Suffixes(hot, length)
     undecided = np.flatnonzero(~suffixes.repeats)
@@ -210,8 +211,8 @@ def _spread(hot: np.ndarray, length: int, n_shards: int) -> np.ndarray:
     text = np.zeros((len(undecided), 8 * (len(hot) - _TEXT)), np.uint8)
     text[:, :length] = suffixes.windows[undecided]
     singles[_COUNT], singles[_TEXT:] = 1, text.view(np.int64).T
-    singles[_SHARD] = arrays.combine(arrays.scramble(singles[_TEXT:])) % np.uint64(n_shards)
-    settled[_SHARD] = arrays.scramble(settled[_DOC]) % np.uint64(n_shards)
+    singles[_SHARD] = shards.choose(arrays.combine(arrays.scramble(singles[_TEXT:])))
+    settled[_SHARD] = shards.choose(settled[_DOC])
     return np.hstack([settled, singles])
 
 

@@ -1,14 +1,29 @@
 """Finding recurring keys, and the helpers that bound what is broadcast."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from erapanel.llm import shards, staging
+from erapanel.llm.chunks import prepare_workers
 from erapanel.llm.frequencies import is_frequent
 from erapanel.runtime.limits import local_frame
 from tests.support import assert_same_rows
 
 
+@pytest.mark.parametrize("fan_out", [shards.MAX_FAN_OUT, 2])
+def test_every_record_reaches_its_shard_in_any_number_of_hops(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shards, "MAX_FAN_OUT", fan_out)
+    plan, keys = shards.Shards.of(spark, 11), np.arange(-500, 500) << 40
+    parts = [plan.parcels(part[None], plan.choose(part)) for part in np.split(keys, 5)]
+    assert max(map(len, parts)) <= fan_out
+    prepare_workers(spark)
+    packed = spark.createDataFrame(pa.Table.from_batches(parts))
+    sums = plan.apply(packed, lambda records: records.sum(axis=1, keepdims=True), ["total"])
+    assert_same_rows(sums, [(keys[plan.choose(keys) == shard].sum(),) for shard in range(11)])
+
+
 def test_a_hot_key_is_spread_and_each_record_goes_to_the_same_shard_in_any_row_order(
     spark, monkeypatch
 ):
@@ -23,7 +38,7 @@ def test_a_hot_key_is_spread_and_each_record_goes_to_the_same_shard_in_any_row_o
 
     expected = [n for n in range(9000) if n % 3 == 0 or n % 8991 < 9]
     assert sorted(row.doc_id for row in run("id").collect()) == expected
-    monkeypatch.setattr(shards, "map_shards", lambda packed, *_: packed)
+    monkeypatch.setattr(shards.Shards, "apply", lambda self, packed, *_: packed)
     assert_same_rows(run("id"), run("hash(id)"))
     sizes = [size for _, size in run("id").groupBy("shard").sum("n_records").collect()]
     assert max(sizes) < 1.2 * np.mean(sizes)
