@@ -1,9 +1,8 @@
 """From raw documents to a mixed and tokenized training corpus.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last give rows of those documents with their columns unchanged, whatever these are. Null and
-empty texts go in the first stage; rows without an id and repeated rows go in the second. An empty
-table passes through every stage as an empty table.
+but the last give rows of those documents with their columns unchanged, whatever these are named and
+whatever nulls they hold. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from collections.abc import Callable
@@ -19,32 +18,48 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the fixed checks, or rules learned from the folder's labels, reject."""
+    """Drop the rows that the fixed checks, or rules learned from the folder's labels, reject.
+
+    Null and empty texts go. Repeated rows and rows without an id are judged like any other.
+    """
     return quality.drop_low_quality(docs, queries.labelled_quality_rules(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the smallest id."""
+    """Of texts that differ only in white space, keep the longest, then the smallest id.
+
+    Null and blank texts are copies of each other. Rows without an id go, and of rows that share
+    one, only that with the greatest text takes part.
+    """
     return exact_copies.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a shingle similarity of 0.75 or more, keep the smallest id."""
+    """Of documents linked by a shingle similarity of 0.75 or more, keep the smallest id.
+
+    Null and blank texts link with nothing and stay. Rows without an id go, and of rows that share
+    one, only that with the greatest text takes part.
+    """
     return jaccard.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their target weights. A document read in two epochs gives two rows."""
+    """Bring sources to their target weights. A document read in two epochs gives two rows.
+
+    A null language or source is a node of its own. Null and blank texts and rows without an id
+    go, and of rows that share one, only that with the greatest text takes part.
+    """
     return mixing.mix_sources(docs, queries.TRAINING_MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give `doc_id`, `n_tokens`, `ids` and their `decoded` text for each row that has an id."""
-    vocabulary = queries.word_vocabulary()
+    """Give each row's `doc_id`, `n_tokens`, `ids` and their `decoded` text.
+
+    Null and blank texts have no ids. Repeated rows and rows without an id each get a result.
+    """
+    vocabulary, n_tokens = queries.word_vocabulary(), F.size("ids").cast("bigint")
     encoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded"
-    )
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", "decoded")
 
 
 STAGES: list[tuple[str, Stage]] = [
