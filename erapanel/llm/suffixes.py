@@ -60,7 +60,10 @@ def longest_previous_factors(windows: np.ndarray, ranks: np.ndarray, floor: int
     Lengths below `floor` are not searched for and come out as 0.
     """
     count, depth = windows.shape
-    order = np.argsort(windows.view(f"S{depth}").ravel(), kind="stable")
+    # Sorting the first bytes as integers leaves the much slower sort of strings little to do.
+    strings = windows.view(f"S{depth}").ravel()
+    order = np.argsort(strings.astype("S8").view(">u8").astype(np.uint64))
+    order = order[np.argsort(strings[order], kind="stable")]
     ordered, ranks = windows.take(order, axis=0), ranks[order]
     differs = np.ones((count, depth + 1), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=differs[1:, :depth])
