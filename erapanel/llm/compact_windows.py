@@ -37,26 +37,28 @@ def compact_windows(tokens: Tokens, seed: int, min_tokens: int) -> Windows:
 
     Those nodes are exactly the minima of the subsequences of that length. A node's extent ends at
     its nearest smaller token on either side, which is an ancestor and so one of them too.
+    Neighbouring nodes with the same token, of which repetitive text has very many, count as one.
     """
     offsets = arrays.offsets_of(tokens.counts)
     multiplier = arrays.scramble(np.array([seed])) | np.uint64(1)
     positions = np.arange(len(tokens.hashes), dtype=np.uint64)
     priorities = (tokens.hashes * multiplier & ~_POSITION_BITS) | positions
-    starts = arrays.ranges(offsets[:-1], np.maximum(tokens.counts - min_tokens + 1, 0))
+    n_starts = np.maximum(tokens.counts - min_tokens + 1, 0)
+    starts, rows = arrays.ranges(offsets[:-1], n_starts), arrays.owners(n_starts)
     minima = arrays.sliding_min(priorities, min_tokens)[starts]
-    changes = np.flatnonzero(arrays.begins_run(minima))
+    begins = arrays.begins_run(minima & ~_POSITION_BITS, rows)
+    firsts, lasts = np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
 
-    priorities = minima[changes]
-    nodes = (priorities & _POSITION_BITS).view(np.int64)
-    rows = np.searchsorted(offsets, nodes, "right") - 1
+    first_at, last_at = ((minima[ends] & _POSITION_BITS).view(np.int64) for ends in (firsts, lasts))
+    nodes, rows = minima[firsts] & ~_POSITION_BITS, rows[firsts]
     same_document = ~arrays.begins_run(rows)
-    before, _ = arrays.previous_smaller(priorities, same_document)
-    after, _ = arrays.next_smaller(priorities, same_document)
+    before, _ = arrays.previous_smaller(nodes, same_document)
+    after, _ = arrays.next_smaller(nodes, same_document)
     return Windows(
-        tokens.hashes[nodes],
-        starts[changes],
-        np.where(before < 0, offsets[rows], nodes[before] + 1),
-        np.where(after < 0, offsets[rows + 1], nodes[after]),
+        tokens.hashes[first_at],
+        starts[firsts],
+        np.where(before < 0, offsets[rows], last_at[before] + 1),
+        np.where(after < 0, offsets[rows + 1], first_at[after]),
     )
 
 
