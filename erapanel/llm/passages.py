@@ -200,12 +200,13 @@ def _repeated_tokens(own: np.ndarray, source: np.ndarray, settings: PassageSetti
     values, origins, counts = np.unique(source, return_index=True, return_counts=True)
     found = np.minimum(np.searchsorted(values, own), len(values) - 1)
     is_shared = values[found] == own
+    if not is_shared.any() or np.ptp(places[is_shared]) < size - 1:
+        return np.zeros(len(own), bool)
     rarity = np.where(is_shared, counts[found], len(source) + 1)
     pivots = arrays.sliding_min(rarity * len(own) + places, size) % len(own)
     starts = np.flatnonzero(is_shared[pivots])
-    partners = np.clip(
-        origins[found[pivots[starts]]] - pivots[starts] + starts, 0, len(source) - size
-    )
+    shifts = origins[found[pivots[starts]]] - pivots[starts]
+    partners = np.clip(starts + shifts, 0, len(source) - size)
 
     similar = np.zeros(len(starts), bool)
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
