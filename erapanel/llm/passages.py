@@ -107,10 +107,8 @@ def _shared_groups(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 def _candidates(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Give the spans of documents that share signatures with an earlier span, in `source_id`."""
     groups = _shared_groups(docs, settings).withColumn("end", F.col("start") + F.col("size"))
-    firsts = groups.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("first")
-    )
-    firsts = firsts.select("signature", "first.*")
+    first = F.min(F.struct("doc_id", "start", "end")).alias("first")
+    firsts = groups.groupBy("signature").agg(first).select("signature", "first.*")
     firsts = firsts.toDF("signature", "source_id", "source_start", "source_end")
     is_later = "(source_id, source_start, source_end) != (doc_id, start, end)"
     return merge_spans(
@@ -121,19 +119,19 @@ def _candidates(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     )
 
 
+def _with_text(spans: DataFrame, docs: DataFrame, id_column: str, prefix: str = "") -> DataFrame:
+    """Add the bytes from `<prefix>start` to `<prefix>end` of a document as `<prefix>text`."""
+    texts = docs.select(F.col("doc_id").alias(id_column), F.col("text").cast("binary"))
+    cut = excerpt(F.col("text"), F.col(f"{prefix}start"), F.col(f"{prefix}end"))
+    return texts.join(spans, id_column).select(*spans.columns, cut.alias(f"{prefix}text"))
+
+
 @stores_result
 def _candidate_texts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Give each candidate with its own `text` and its `source_text`."""
     candidates = broadcast_if_small(_candidates(docs, settings))
-    key = ["doc_id", "start", "source_id", "source_start"]
-
-    def excerpts(id_column: str, prefix: str) -> DataFrame:
-        ends = F.col(f"{prefix}start"), F.col(f"{prefix}end")
-        text = excerpt(F.col("text").cast("binary"), *ends).alias(f"{prefix}text")
-        named = docs.withColumnRenamed("doc_id", id_column)
-        return named.join(candidates, id_column).select(*key, text)
-
-    return excerpts("doc_id", "").join(excerpts("source_id", "source_"), key)
+    own = _with_text(candidates, docs, "doc_id")
+    return own.join(_with_text(candidates, docs, "source_id", "source_"), candidates.columns)
 
 
 @stores_result
@@ -147,12 +145,15 @@ def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     pairs = _candidate_texts(docs, settings)
     schema = ", ".join(f"{name} bigint" for name in _MATCHES)
     matches = pairs.where("source_id < doc_id").mapInArrow(verify, schema)
-    others = _verbatim_spans(pairs.where("source_id = doc_id OR source_text != text"), settings)
+    unequal = pairs.where("source_id = doc_id OR source_text != text")
+    sources = unequal.select("source_id", "source_start", "source_end")
+    both_sides = unequal.select("doc_id", "start", "end").union(sources)
+    others = _verbatim_spans(both_sides.distinct(), docs, settings)
     return merge_spans(matches.union(others), ["doc_id"], F.min("source_id").alias("source_id"))
 
 
-def _verbatim_spans(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Find the runs of `min_words` words that any two texts of these pairs have in common."""
+def _verbatim_spans(spans: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Find the runs of `min_words` words that any two documents have in common in these spans."""
 
     def runs(chunk: Chunk) -> np.ndarray:
         found = chunk.words().shingles(settings.min_words)
@@ -161,10 +162,9 @@ def _verbatim_spans(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
         keys = found.hashes.view(np.int64)
         return np.stack([keys, chunk.doc_ids[rows], starts, found.ends - found.starts])
 
-    sources = pairs.select("source_id", "source_start", "source_text")
-    texts = pairs.select("doc_id", "start", "text").union(sources)
-    expected = total_bytes(texts) / _BYTES_PER_WORD
-    shared = materialize(recurring(texts.distinct(), runs, _GROUPS, expected))
+    merged = broadcast_if_small(materialize(merge_spans(spans, ["doc_id"])))
+    expected = (merged.agg(F.expr("sum(end - start)")).first()[0] or 0) / _BYTES_PER_WORD
+    shared = materialize(recurring(_with_text(merged, docs, "doc_id"), runs, _GROUPS, expected))
     firsts = shared.groupBy("signature").agg(F.min("doc_id").alias("source_id"))
     later = attach(shared, firsts, "signature").where("source_id < doc_id")
     return later.withColumn("end", F.col("start") + F.col("size")).select(*_MATCHES)
