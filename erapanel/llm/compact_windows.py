@@ -7,7 +7,7 @@ Only about 2n / t of a text's n nodes have an extent of t tokens or more (Peng,
 "Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation", 2023).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,34 +32,34 @@ class Windows:
     right: np.ndarray
 
 
-def compact_windows(tokens: Tokens, seed: int, min_tokens: int) -> Windows:
-    """Build each document's Cartesian tree down to the nodes that span `min_tokens` tokens.
+def compact_windows(tokens: Tokens, n_hashes: int, min_tokens: int) -> Iterator[Windows]:
+    """For each hash function, build the Cartesian trees down to the nodes that span `min_tokens`.
 
     Those nodes are exactly the minima of the subsequences of that length. A node's extent ends at
     its nearest smaller token on either side, which is an ancestor and so one of them too.
     Neighbouring nodes with the same token, of which repetitive text has very many, count as one.
     """
     offsets = arrays.offsets_of(tokens.counts)
-    multiplier = arrays.scramble(np.array([seed])) | np.uint64(1)
-    positions = np.arange(len(tokens.hashes), dtype=np.uint64)
-    priorities = (tokens.hashes * multiplier & ~_POSITION_BITS) | positions
     n_starts = np.maximum(tokens.counts - min_tokens + 1, 0)
-    starts, rows = arrays.ranges(offsets[:-1], n_starts), arrays.owners(n_starts)
-    minima = arrays.sliding_min(priorities, min_tokens)[starts]
-    begins = arrays.begins_run(minima & ~_POSITION_BITS, rows)
-    firsts, lasts = np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
+    starts, row_of_start = arrays.ranges(offsets[:-1], n_starts), arrays.owners(n_starts)
+    begins_document = arrays.begins_run(row_of_start)
+    positions = np.arange(len(tokens.hashes), dtype=np.uint64)
 
-    first_at, last_at = ((minima[ends] & _POSITION_BITS).view(np.int64) for ends in (firsts, lasts))
-    nodes, rows = minima[firsts] & ~_POSITION_BITS, rows[firsts]
-    same_document = ~arrays.begins_run(rows)
-    before, _ = arrays.previous_smaller(nodes, same_document)
-    after, _ = arrays.next_smaller(nodes, same_document)
-    return Windows(
-        tokens.hashes[first_at],
-        starts[firsts],
-        np.where(before < 0, offsets[rows], last_at[before] + 1),
-        np.where(after < 0, offsets[rows + 1], first_at[after]),
-    )
+    for multiplier in arrays.scramble(np.arange(n_hashes)) | np.uint64(1):
+        placed = (tokens.hashes * multiplier & ~_POSITION_BITS) | positions
+        minima = arrays.sliding_min(placed, min_tokens).take(starts)
+        begins = begins_document | arrays.begins_run(minima & ~_POSITION_BITS)
+        firsts, lasts = np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
+        first_at, last_at = ((minima[at] & _POSITION_BITS).view(np.int64) for at in (firsts, lasts))
+        nodes, rows = minima[firsts] & ~_POSITION_BITS, row_of_start[firsts]
+        before, _ = arrays.previous_smaller(nodes, ~begins_document[firsts])
+        after, _ = arrays.next_smaller(nodes, ~begins_document[firsts])
+        yield Windows(
+            tokens.hashes[first_at],
+            starts[firsts],
+            np.where(before < 0, offsets[rows], last_at[before] + 1),
+            np.where(after < 0, offsets[rows + 1], first_at[after]),
+        )
 
 
 def intersect(band: Sequence[Windows]) -> Windows:

@@ -86,8 +86,8 @@ def _signatures(chunk: Chunk, settings: PassageSettings) -> np.ndarray:
     """The signature, `doc_id`, start and size in bytes of each group of subsequences."""
     tokens = chunk.words().shingles(settings.width)
     records = []
-    for seeds in itertools.batched(range(settings.bands * settings.band_size), settings.band_size):
-        groups = intersect([compact_windows(tokens, seed, settings.min_tokens) for seed in seeds])
+    windows = compact_windows(tokens, settings.bands * settings.band_size, settings.min_tokens)
+    for groups in map(intersect, itertools.batched(windows, settings.band_size)):
         starts, ends = tokens.starts[groups.left], tokens.ends[groups.right - 1]
         rows = np.searchsorted(chunk.offsets, starts, "right") - 1
         keys = groups.signature.view(np.int64)

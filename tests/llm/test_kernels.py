@@ -69,7 +69,7 @@ def test_every_subsequence_of_a_group_has_its_signature(counts, least):
 
     def groups(values: np.ndarray, counts: list[int], least: int):
         tokens = Tokens(values, None, None, np.array(counts))
-        return intersect([compact_windows(tokens, seed, least) for seed in (0, 1)])
+        return intersect(list(compact_windows(tokens, 2, least)))
 
     def signature(start: int, end: int):
         return groups(hashes[start:end], [end - start], end - start).signature.item()
