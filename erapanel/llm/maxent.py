@@ -96,10 +96,10 @@ class FactoredSoftmax:
         for (tokens, given, chosen), weights, priors in zip(levels, self.weights, self._priors):
             hashes = (features.take(tokens, axis=1) + given.view(np.uint64)) * GOLDEN
             buckets = ((hashes >> np.uint64(33)).view(np.int64) * n_buckets) >> 31
-            # Unpickled arrays have a copy of their type, for which `np.add.at` has no fast loop.
-            odds = weights.take(buckets[0], axis=1, mode="clip").view(np.float32)
-            for more in buckets[1:]:
-                odds += weights.take(more, axis=1, mode="clip")
+            # Arrays derived from unpickled weights would miss the fast loop of `np.add.at`.
+            odds = np.empty((width, len(tokens)), np.float32)
+            for logits, own_weights in zip(odds, weights):
+                own_weights.take(buckets, mode="clip").sum(axis=0, out=logits)
             odds -= odds.max(axis=0)
             np.exp(odds, out=odds)
             odds *= priors if priors.shape[1] == 1 else priors.take(given, axis=1)
