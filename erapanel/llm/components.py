@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(downward.where("node != root").distinct())
     while not _is_stars(edges):
-        edges = _contract(edges)
+        edges = _star_steps(edges)
     return edges
 
 
@@ -37,7 +37,7 @@ def _lowest(edges: DataFrame, name: str) -> DataFrame:
 
 
 @stores_result
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """Point every edge at its root's lowest root, then a node's other roots at its lowest."""
     skipped = attach(edges, _lowest(edges, "root"), "root", "left")
     edges = skipped.select("node", F.coalesce("lowest", "root").alias("root"))

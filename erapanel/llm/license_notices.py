@@ -87,7 +87,7 @@ GRANTS = (
 
 # Made-up sentences that use the words of notices but name no known licence.
 LOOKALIKES = (
-    "You need a driver's license to rent a car.",
+    "You need a valid license to rent a car.",
     "The restaurant is licensed to sell wine.",
     "She studied at MIT and later taught there.",
     "The Apache server was restarted after version 2.0 came out.",
