@@ -3,9 +3,11 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PAIRS_PER_TASK = 1_000_000
+
 
 def literal_list(values: Sequence, element_type: str) -> Column:
     """A constant array. It crosses to the JVM as one text instead of one call per element."""
@@ -15,3 +17,9 @@ def literal_list(values: Sequence, element_type: str) -> Column:
 def name_at(names: Sequence[str], position: str) -> Column:
     """The name at a position from 0, or null."""
     return F.get(literal_list(names, "string"), position)
+
+
+def position_pairs(spark: SparkSession, length: int) -> DataFrame:
+    """Every `row` and `col` of a square report on a list, in as many tasks as its size needs."""
+    cells = spark.range(length**2, numPartitions=length**2 // PAIRS_PER_TASK + 1)
+    return cells.selectExpr(f"int(id DIV {length}) AS row", f"int(id % {length}) AS col")

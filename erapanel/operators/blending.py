@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from erapanel.functions.lookup import literal_list
+from erapanel.functions.lookup import name_at, position_pairs
 from erapanel.functions.stats import TOLERANCE, pearson
 from erapanel.operators.folds import best_candidate
 from erapanel.operators.groups import BY_EXPERIMENT_AND_ERA, Grouping, Groups
@@ -86,13 +86,8 @@ def rank_agreement(
         .groupBy(*pair_groups.keys)
         .agg(pearson(F.col("a_rank"), F.col("b_rank")).alias("agreement"))
     )
-    names = F.explode(literal_list(experiments, "string"))
-    report_rows = (
-        df.sparkSession.range(1, numPartitions=1)
-        .select(names.alias("experiment_a"))
-        .withColumn("experiment_b", names)
-        .where(in_order)
-    )
+    names = (name_at(experiments, place).alias(name) for place, name in zip(("row", "col"), _PAIR))
+    report_rows = position_pairs(df.sparkSession, len(experiments)).select(*names).where(in_order)
     return (
         per_era.unionByName(report_rows, allowMissingColumns=True)
         .groupBy(*_PAIR)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erapanel.functions.lookup import name_at
+from erapanel.functions.lookup import name_at, position_pairs
 from erapanel.functions.stats import correlation
 from erapanel.runtime.batches import partial_summaries
 from erapanel.runtime.limits import collect_bounded, local_frame
@@ -78,12 +78,9 @@ def pair_correlations(
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give `pair_correlations` for every ordered pair of column names `col_a`, `col_b`."""
-    width = len(columns)
-    cells = df.sparkSession.range(width * width, numPartitions=1).selectExpr(
-        f"int(id DIV {width}) AS row", f"int(id % {width}) AS col"
-    )
     return (
-        cells.withColumns({"a": F.least("row", "col"), "b": F.greatest("row", "col")})
+        position_pairs(df.sparkSession, len(columns))
+        .withColumns({"a": F.least("row", "col"), "b": F.greatest("row", "col")})
         .join(pair_correlations(df, columns), ["a", "b"], "left")
         .select(
             name_at(columns, "row").alias("col_a"),
