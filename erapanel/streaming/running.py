@@ -9,8 +9,12 @@ from erapanel.runtime import files
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    # RocksDB would otherwise reserve megabytes of disk for every partition, however small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 _starting = threading.Lock()
 
@@ -37,10 +41,11 @@ def start(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     flow = flow.option("checkpointLocation", checkpoint).trigger(**trigger)
     with _starting:
-        if spark.conf.get(_STATE_STORE, None) is not None:
-            return flow.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                spark.conf.set(name, _STATE_DEFAULTS[name])
             return flow.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)
