@@ -33,7 +33,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     details = [name for name in spans.columns if name not in ("doc_id", "start", "end")]
     listed = F.sort_array(F.collect_list(F.struct("start", "end", *details)))
-    joined = docs.join(spans.groupBy("doc_id").agg(listed.alias("spans")), "doc_id", "left")
+    by_document = spans.groupBy("doc_id").agg(listed.alias("spans"))
+    # Spans grow with the corpus, so they are never broadcast. Hashing them spares sorting texts.
+    joined = docs.join(by_document.hint("shuffle_hash"), "doc_id", "left")
     n_bytes = F.octet_length("text").cast("bigint")
 
     def remainder(content: Column) -> Column:
