@@ -19,11 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erapanel.llm import arrays
+from erapanel.llm.alignment import repeated_tokens
 from erapanel.llm.chunks import CHUNK_BYTES, Chunk, slices, total_bytes
 from erapanel.llm.compact_windows import compact_windows, intersect
 from erapanel.llm.corpus import documents
@@ -33,7 +33,6 @@ from erapanel.llm.staging import attach, broadcast_if_small, stores_result
 from erapanel.runtime.workspace import materialize
 
 _BYTES_PER_WORD = 5
-_WINDOWS_AT_ONCE = 4096
 _GROUPS = ("signature", "doc_id", "start", "size")
 _MATCHES = ("doc_id", "source_id", "start", "end")
 
@@ -175,7 +174,9 @@ def _verified_spans(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Reco
     own = chunk.words().shingles(settings.width)
     source = Chunk.of(pairs, "source_text").words().shingles(settings.width)
     each = (np.split(side.hashes, np.cumsum(side.counts)[:-1]) for side in (own, source))
-    repeated = np.concatenate([_repeated_tokens(a, b, settings) for a, b in zip(*each)])
+    repeated = np.concatenate(
+        [repeated_tokens(a, b, settings.min_tokens, settings.threshold) for a, b in zip(*each)]
+    )
 
     rows = arrays.owners(own.counts)
     firsts = np.flatnonzero(arrays.begins_run(rows, repeated))
@@ -186,50 +187,3 @@ def _verified_spans(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Reco
     shift = found["start"].to_numpy() - chunk.offsets[rows[firsts]]
     ends = [own.starts[firsts] + shift, own.ends[lasts] + shift]
     return pa.record_batch([found["doc_id"], found["source_id"], *ends], _MATCHES)
-
-
-def _repeated_tokens(own: np.ndarray, source: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """Mark the tokens of each window that matches the window aligned with it in `source`.
-
-    A window is aligned at its token that is rarest in the source. Unshared tokens at its ends stay
-    unmarked.
-    """
-    if np.array_equal(own, source):
-        return np.ones(len(own), bool)
-    size, places = settings.min_tokens, np.arange(len(own))
-    values, origins, counts = np.unique(source, return_index=True, return_counts=True)
-    found = np.minimum(np.searchsorted(values, own), len(values) - 1)
-    is_shared = values[found] == own
-    if not is_shared.any() or np.ptp(places[is_shared]) < size - 1:
-        return np.zeros(len(own), bool)
-    rarity = np.where(is_shared, counts[found], len(source) + 1)
-    pivots = arrays.sliding_min(rarity * len(own) + places, size) % len(own)
-    starts = np.flatnonzero(is_shared[pivots])
-    shifts = origins[found[pivots[starts]]] - pivots[starts]
-    partners = np.clip(starts + shifts, 0, len(source) - size)
-
-    similar = np.zeros(len(starts), bool)
-    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-        part = slice(first, first + _WINDOWS_AT_ONCE)
-        a = sliding_window_view(own, size)[starts[part]]
-        b = sliding_window_view(source, size)[partners[part]]
-        similar[part] = _jaccard(a, b) >= settings.threshold
-
-    lows = arrays.sliding_min(np.where(is_shared, places, len(own)), size)[starts[similar]]
-    highs = -arrays.sliding_min(np.where(is_shared, -places, 0), size)[starts[similar]]
-    opened, closed = (np.bincount(ends, minlength=len(own) + 1) for ends in (lows, highs + 1))
-    return np.cumsum(opened - closed)[:-1] > 0
-
-
-def _jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The similarity of the sets of values in corresponding rows."""
-
-    def n_distinct(rows: np.ndarray) -> np.ndarray:
-        ordered = np.sort(rows, axis=1)
-        return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
-
-    similarity, differs = np.ones(len(a)), (a != b).any(axis=1)
-    a, b = a[differs], b[differs]
-    union = n_distinct(np.hstack([a, b]))
-    similarity[differs] = (n_distinct(a) + n_distinct(b) - union) / union
-    return similarity
