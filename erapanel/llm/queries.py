@@ -22,7 +22,7 @@ from erapanel.llm import (
 )
 from erapanel.llm.decision_lists import DecisionList
 from erapanel.llm.mixing import ANY, Mixture
-from erapanel.llm.urls import ALLOW, BLOCK, UrlRule
+from erapanel.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 

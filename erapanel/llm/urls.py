@@ -7,7 +7,6 @@ Merged branches pool their subtrees. A URL is blocked if the smoothed share of b
 template is high enough.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,34 +14,14 @@ from pyspark.sql import functions as F
 
 from erapanel.llm.corpus import ascii_lower, text_of
 from erapanel.llm.staging import attach, broadcast_if_small, stores_result
+from erapanel.llm.url_rules import ALLOW, BLOCK, UrlRules, apply_rules
 from erapanel.runtime.workspace import materialize
 
-ALLOW, BLOCK = "allow", "block"
-
 _SHAPE = ("host", "segments", "n_labels", "n_bad")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _VARIABLE_PARTS = {r"\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{8}[0-9a-fA-F-]*\b": "<key>", r"[0-9]+": "<n>"}
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict on a host and its subdomains, for the paths that start with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"A verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}.")
-
-    def __str__(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
-
 @dataclass(frozen=True)
 class TreeSettings:
     """How templates are formed and judged.
@@ -137,28 +116,19 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return attach(shapes, steps, ["template", "segment"]).select(*_SHAPE, "node.*")
 
 
-def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    """The text and verdict of the longest rule that fits. Of equally long ones, a block wins."""
-    cases = F.when(F.lit(False), F.lit(None).cast("struct<rule string, verdict string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK, str(rule))):
-        outcome = F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        cases = cases.when(rule.fits(F.col("host"), F.col("path")), outcome)
-    return cases
-
-
 @stores_result
 def judge_urls(
     pages: DataFrame,
     is_bad: Column,
-    rules: Sequence[UrlRule] = (),
+    rules: UrlRules = (),
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Give each row's `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity`.
 
     `is_bad` labels a row of `pages`, and is null where that is not known. The longest fitting rule
-    decides, and without one the URL's template. A null `url`, or one without `://`, has an empty
-    host and path. Every row is judged and counts as a label, also a repeated one or one without
-    an id. An empty table gives no rows.
+    decides as in `apply_rules`, and without one the URL's template. A null `url`, or one without
+    `://`, has an empty host and path. Every row is judged and counts as a label, also a repeated
+    one or one without an id. An empty table gives no rows.
     """
     path = path_of(text_of("url"))
     urls = materialize(
@@ -174,14 +144,13 @@ def judge_urls(
         F.count("is_bad").alias("n_labels"), F.count_if("is_bad").alias("n_bad")
     )
     templates = broadcast_if_small(path_templates(materialize(shapes), settings))
-    ruling = _longest_rule(rules)
     learned = F.when(F.col("purity") >= settings.block_at, BLOCK).otherwise(ALLOW)
-    return urls.join(templates, ["host", "segments"]).select(
+    return apply_rules(urls, rules).join(templates, ["host", "segments"]).select(
         "page_id",
         "host",
         "path",
-        ruling["rule"].alias("rule"),
-        F.coalesce(ruling["verdict"], learned).alias("verdict"),
+        "rule",
+        F.coalesce("verdict", learned).alias("verdict"),
         "template",
         "purity",
     )
