@@ -7,8 +7,9 @@ the table of pieces. Both broadcast joins work on whole Arrow arrays, so no text
 row per token.
 """
 
+import functools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -87,6 +88,10 @@ def _shown_bytes(piece: str) -> bytes:
     return piece.translate(_STAND_INS).encode("latin-1")
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_of())
+
+
 @stores_result
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give each distinct `word` of the texts with its `count` and its `ids`."""
@@ -103,7 +108,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids = pa.ListArray.from_arrays(offsets, pa.array(encoded.ids, pa.int32()))
                 yield batch[rows].append_column("ids", ids)
 
-    words = docs.select(F.explode(vocabulary.words(text_of())).alias("word"))
+    words = docs.select(F.explode(vocabulary.words(_valid_text())).alias("word"))
     counted = words.groupBy("word").count()
     return counted.mapInArrow(encode_words, "word string, count bigint, ids array<int>")
 
@@ -113,10 +118,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Nothing is added, cut or padded, and the text of a special token becomes that token. A null or
     empty text has no ids. Every row gets a result, also one without an id and one that a mix has
-    repeated on purpose. An empty corpus gives no rows.
+    repeated on purpose. Bytes that are not UTF-8 count as U+FFFD. An empty corpus gives no rows.
     """
     spark = docs.sparkSession
-    split = docs.select(F.col("doc_id").cast("bigint"), vocabulary.words(text_of()).alias("words"))
     with freeing_shuffles(spark), scratch_scope():
         table = word_table(docs, vocabulary)
         is_short = F.octet_length("word") <= FREQUENT_WORD_BYTES
@@ -129,7 +133,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         # Rows may share a key only if they have the same rare words.
         variant = F.xxhash64("rare") if has_repeated_ids(docs) else F.lit(0)
         key = F.struct("doc_id", variant.alias("variant"))
-        placed = _place_words(split, head_words).withColumn("key", key)
+        placed = _place_words(docs, vocabulary, head_words).withColumn("key", key)
         rare_ids = ScratchTable(_join_rare_words(placed, table.where(~frequent)))
     joined = placed.drop("rare").join(rare_ids.for_scope(), "key", "left")
     return _join_ids(joined, head_ids)
@@ -142,23 +146,52 @@ def _regrouped(lists: pa.ListArray, sizes: np.ndarray, values: pa.Array) -> pa.L
     return pa.ListArray.from_arrays(ends[offsets - offsets[0]], values)
 
 
-def _place_words(split: DataFrame, head_words: Broadcast) -> DataFrame:
-    """Turn `words` into their `places` among the frequent ones, and list the `rare` ones, of -1."""
+def _releasing_memory[Given, Made](work: Callable[[Given], Made]) -> Callable[[Given], Made]:
+    """Hand back what Arrow has freed after each call. Workers would else keep it while idle."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, words = batch["words"], batch["words"].flatten()
-            places = pc.index_in(words, head_words.value).fill_null(-1)
-            is_rare = places.to_numpy() < 0
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "places": _regrouped(lists, np.ones_like(is_rare), places),
-                    "rare": _regrouped(lists, is_rare, words.filter(is_rare)),
-                }
-            )
+    @functools.wraps(work)
+    def run(given: Given) -> Made:
+        made = work(given)
+        pa.default_memory_pool().release_unused()
+        return made
+
+    return run
+
+
+@_releasing_memory
+def _split_at_white_space(texts: pa.Array) -> pa.ListArray:
+    """The same words as `words_of` gives."""
+    parts = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(parts.values).to_numpy() > 0
+    return _regrouped(parts, is_word, parts.values.filter(is_word))
 
-    return split.mapInArrow(place, "doc_id bigint, places array<int>, rare array<string>")
+
+def _place_words(docs: DataFrame, vocabulary: Vocabulary, head_words: Broadcast) -> DataFrame:
+    """Turn words into their `places` among the frequent ones, and list the `rare` ones, of -1.
+
+    Handing a text to a task word by word costs several times as much as handing it over whole. So
+    where white space alone parts the words, the task finds them itself.
+    """
+    is_split = vocabulary.is_byte_level
+    text = vocabulary.words(_valid_text()) if is_split else _valid_text()
+    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+
+    @_releasing_memory
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lists = batch["text"] if is_split else _split_at_white_space(batch["text"])
+        words = lists.flatten()
+        places = pc.index_in(words, head_words.value).fill_null(-1)
+        is_rare = places.to_numpy() < 0
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "places": _regrouped(lists, np.ones_like(is_rare), places),
+                "rare": _regrouped(lists, is_rare, words.filter(is_rare)),
+            }
+        )
+
+    schema = "doc_id bigint, places array<int>, rare array<string>"
+    return texts.mapInArrow(lambda batches: map(place, batches), schema)
 
 
 def _join_rare_words(placed: DataFrame, table: DataFrame) -> DataFrame:
@@ -175,16 +208,19 @@ def _join_rare_words(placed: DataFrame, table: DataFrame) -> DataFrame:
 def _join_ids(placed: DataFrame, head_ids: Broadcast) -> DataFrame:
     """Replace each of a row's `places` by the ids of that frequent word or the next rare one."""
 
+    @_releasing_memory
+    def with_ids(part: pa.RecordBatch) -> pa.RecordBatch:
+        known = pa.concat_arrays([head_ids.value, part["rare_ids"].flatten().cast(_IDS)])
+        places = part["places"].flatten().to_numpy().copy()
+        places[places < 0] = np.arange(len(head_ids.value), len(known))
+        by_word = known.take(places)
+        ids = _regrouped(part["places"], by_word.value_lengths().to_numpy(), by_word.values)
+        return pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["places"].value_lengths(), _JOINED_AT_ONCE):
-                part = batch[rows]
-                known = pa.concat_arrays([head_ids.value, part["rare_ids"].flatten().cast(_IDS)])
-                places = part["places"].flatten().to_numpy().copy()
-                places[places < 0] = np.arange(len(head_ids.value), len(known))
-                by_word = known.take(places)
-                ids = _regrouped(part["places"], by_word.value_lengths().to_numpy(), by_word.values)
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+                yield with_ids(batch[rows])
 
     return placed.mapInArrow(join, "doc_id bigint, ids array<int>")
 
@@ -206,6 +242,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pc.binary_join(_regrouped(lists, is_known, found.drop_null()), separator)
 
     @F.arrow_udf("binary")
+    @_releasing_memory
     def content(lists: pa.Array) -> pa.Array:
         parts = slices(lists.value_lengths(), _JOINED_AT_ONCE)
         return pa.concat_arrays([join_pieces(lists[rows]) for rows in parts])

@@ -57,3 +57,11 @@ def test_a_tokenizer_that_keeps_white_space_without_decoding_it_is_refused(tmp_p
     (tmp_path / "other.json").write_text(json.dumps(parts))
     with pytest.raises(ValueError, match="word by word"):
         bpe.Vocabulary.load(tmp_path / "other.json")
+
+
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    # The corrupted text is made up for this test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'2061FF620B630C' AS string) AS text")
+    vocabulary = word_vocabulary()
+    expected = vocabulary.tokenizer().encode("a�b c").ids
+    assert_same_rows(bpe.encode(docs, vocabulary), [(1, expected)])
