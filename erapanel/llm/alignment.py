@@ -74,11 +74,29 @@ def repeated_tokens(own: np.ndarray, source: np.ndarray, size: int, threshold: f
     shifts = aligned.origin[pivots[starts]] - pivots[starts]
     partners = np.clip(starts + shifts, 0, len(source) - size)
     starts = starts[aligned.similarity(starts, partners, size) >= threshold]
+    return _between_shared(is_shared, starts, size)
 
-    shared_places, shared_before = places[is_shared], offsets_of(is_shared)
+
+def repeatable_tokens(own: np.ndarray, seen: np.ndarray, size: int, threshold: float) -> np.ndarray:
+    """Mark all that `repeated_tokens` could mark if sources share only the tokens at `seen`.
+
+    At best a source has all the seen tokens of a window and nothing else.
+    """
+    is_seen, is_first = np.zeros((2, len(own)), bool)
+    is_seen[seen] = True
+    is_first[np.unique(own, return_index=True)[1]] = True
+    totals = offsets_of(is_seen), offsets_of(is_first & ~is_seen)
+    n_seen, n_new = (before[size:] - before[:-size] for before in totals)
+    starts = np.flatnonzero(n_seen / np.maximum(n_seen + n_new, 1) >= threshold)
+    return _between_shared(is_seen, starts, size)
+
+
+def _between_shared(is_shared: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Mark the windows at `starts`, each from its first to its last shared token."""
+    shared_places, shared_before = np.flatnonzero(is_shared), offsets_of(is_shared)
     lows = shared_places[shared_before[starts]]
     highs = shared_places[shared_before[starts + size] - 1]
-    opened, closed = (np.bincount(ends, minlength=len(own) + 1) for ends in (lows, highs + 1))
+    opened, closed = (np.bincount(ends, minlength=len(is_shared) + 1) for ends in (lows, highs + 1))
     return np.cumsum(opened - closed)[:-1] > 0
 
 

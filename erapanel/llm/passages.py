@@ -8,7 +8,8 @@ two documents are merged, and their texts are fetched and compared exactly.
 
 Two groups can be equal to each other and yet differ from their first. So the texts of all pairs
 that differ are also compared among themselves, word for word, and no verbatim repeat is ever
-missed.
+missed. They can also be merely similar to each other. So a group that may still hold a passage goes
+on to the other earlier groups with its signature, until that passage is cut or no group is left.
 """
 
 import functools
@@ -19,12 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erapanel.llm import arrays
-from erapanel.llm.alignment import repeated_tokens
-from erapanel.llm.chunks import CHUNK_BYTES, Chunk, slices, total_bytes
+from erapanel.llm.alignment import repeatable_tokens, repeated_tokens
+from erapanel.llm.chunks import CHUNK_BYTES, Chunk, Tokens, map_chunks, slices, total_bytes
 from erapanel.llm.compact_windows import compact_windows, intersect
 from erapanel.llm.corpus import documents
 from erapanel.llm.shards import recurring
@@ -34,7 +35,11 @@ from erapanel.runtime.workspace import materialize
 
 _BYTES_PER_WORD = 5
 _GROUPS = ("signature", "doc_id", "start", "size")
+_MEMBERS = ("signature", "doc_id", "start", "end")
+_SOURCES = ("signature", "source_id", "source_start", "source_end")
 _MATCHES = ("doc_id", "source_id", "start", "end")
+# Each pass over the unsettled groups reaches this many times as far into a signature's documents.
+_REACH_GROWTH = 30
 
 
 @dataclass(frozen=True)
@@ -103,15 +108,21 @@ def _shared_groups(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 @stores_result
-def _candidates(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give the spans of documents that share signatures with an earlier span, in `source_id`."""
+def _with_firsts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Give each later group of a signature with the first one as its source, and `n_groups`."""
     groups = _shared_groups(docs, settings).withColumn("end", F.col("start") + F.col("size"))
     first = F.min(F.struct("doc_id", "start", "end")).alias("first")
-    firsts = groups.groupBy("signature").agg(first).select("signature", "first.*")
-    firsts = firsts.toDF("signature", "source_id", "source_start", "source_end")
+    firsts = groups.groupBy("signature").agg(first, F.count("*").alias("n_groups"))
+    firsts = firsts.select("signature", "first.*", "n_groups").toDF(*_SOURCES, "n_groups")
     is_later = "(source_id, source_start, source_end) != (doc_id, start, end)"
+    return attach(groups.drop("size"), firsts, "signature").where(is_later)
+
+
+@stores_result
+def _candidates(paired: DataFrame) -> DataFrame:
+    """Merge the overlapping pairs of groups of the same two documents."""
     return merge_spans(
-        attach(groups, firsts, "signature").where(is_later),
+        paired,
         ["doc_id", "source_id"],
         F.min("source_start").alias("source_start"),
         F.max("source_end").alias("source_end"),
@@ -126,29 +137,127 @@ def _with_text(spans: DataFrame, docs: DataFrame, id_column: str, prefix: str =
 
 
 @stores_result
-def _candidate_texts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _candidate_texts(paired: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each candidate with its own `text` and its `source_text`."""
-    candidates = broadcast_if_small(_candidates(docs, settings))
+    candidates = broadcast_if_small(_candidates(paired))
     own = _with_text(candidates, docs, "doc_id")
     return own.join(_with_text(candidates, docs, "source_id", "source_"), candidates.columns)
 
 
-@stores_result
-def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _matches(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.add(pc.binary_length(batch["text"]), pc.binary_length(batch["source_text"]))
             for rows in slices(sizes, CHUNK_BYTES):
                 yield _verified_spans(batch[rows], settings)
 
-    pairs = _candidate_texts(docs, settings)
     schema = ", ".join(f"{name} bigint" for name in _MATCHES)
-    matches = pairs.where("source_id < doc_id").mapInArrow(verify, schema)
+    return pairs.where("source_id < doc_id").mapInArrow(verify, schema)
+
+
+@stores_result
+def _united(matches: DataFrame, others: DataFrame) -> DataFrame:
+    source = F.min("source_id").alias("source_id")
+    return merge_spans(matches.unionByName(others), ["doc_id"], source)
+
+
+@stores_result
+def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    paired = _with_firsts(docs, settings)
+    found = _first_spans(paired, docs, settings)
+    crowded = paired.where("n_groups > 2")
+    groups = crowded.select(*_MEMBERS).union(crowded.select(*_SOURCES).distinct())
+    return _with_further_spans(materialize(groups), found, docs, settings)
+
+
+@stores_result
+def _first_spans(paired: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Find what nearly repeats the first group of a signature, and all verbatim repeats."""
+    pairs = _candidate_texts(paired, docs)
     unequal = pairs.where("source_id = doc_id OR source_text != text")
     sources = unequal.select("source_id", "source_start", "source_end")
     both_sides = unequal.select("doc_id", "start", "end").union(sources)
     others = _verbatim_spans(both_sides.distinct(), docs, settings)
-    return merge_spans(matches.union(others), ["doc_id"], F.min("source_id").alias("source_id"))
+    return _united(_matches(pairs, settings), others)
+
+
+def _with_further_spans(
+    groups: DataFrame, found: DataFrame, docs: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Add to `found` what groups repeat of any earlier group with their signature.
+
+    A group is settled once all that it could lose, from `low` to `high`, is found, or once it has
+    met all earlier documents. Each pass starts again from the first document, so that the groups
+    which two documents share are still merged and verified together.
+    """
+    suspects = broadcast_if_small(_not_within(_possible_spans(groups, docs, settings), found))
+    touching = groups.join(suspects, "doc_id").where("start < high AND low < end")
+    clipped = {"low": F.greatest("low", "start"), "high": F.least("high", "end")}
+    unsettled = _not_within(touching.withColumns(clipped), found)
+    if unsettled.isEmpty():
+        return found
+    groups = _among(groups, unsettled, "signature")
+    docs = _among(docs, groups, "doc_id")
+
+    rank, reach = F.dense_rank().over(Window.partitionBy("signature").orderBy("doc_id")), 1
+    while not unsettled.isEmpty():
+        reach *= _REACH_GROWTH
+        sources = groups.withColumn("rank", rank).where(F.col("rank") <= reach)
+        sources = materialize(sources.toDF(*_SOURCES, "rank"))
+        paired = unsettled.join(sources, "signature").where("source_id < doc_id")
+        found = _united(found, _matches(_candidate_texts(paired, docs), settings))
+        with_more = paired.where(F.col("rank") == reach).select(*unsettled.columns).distinct()
+        unsettled = _not_within(with_more, found)
+    return found
+
+
+@stores_result
+def _among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return attach(rows, others.select(key).distinct(), key, "left_semi")
+
+
+@stores_result
+def _not_within(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Keep the rows whose bytes from `low` to `high` lie in none of the merged spans `found`."""
+    spans = found.select("doc_id", "start", "end").toDF("found_id", "found_start", "found_end")
+    within = F.expr("doc_id = found_id AND found_start <= low AND high <= found_end")
+    return rows.join(spans, within, "left_anti")
+
+
+@stores_result
+def _possible_spans(groups: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Give spans from `low` to `high` outside which no group can repeat an earlier one.
+
+    They follow from the shingles that any earlier document has. So the copies of a common passage
+    need not meet each other only because the words around it differ.
+    """
+
+    def shingles(chunk: Chunk) -> np.ndarray:
+        tokens = chunk.words().shingles(settings.width)
+        rows, places = arrays.owners(tokens.counts), arrays.ranges(0, tokens.counts)
+        starts = chunk.rows["start"].to_numpy()
+        return np.stack([tokens.hashes.view(np.int64), chunk.doc_ids[rows], starts[rows], places])
+
+    def bound(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            tokens = chunk.words().shingles(settings.width)
+            marks = [
+                repeatable_tokens(own, seen.values.to_numpy(), size, settings.threshold)
+                for own, seen in zip(_by_row(tokens), chunk.rows["seen"])
+            ]
+            rows, *ends = _marked_passages(chunk, tokens, np.concatenate(marks), size)
+            yield pa.record_batch([chunk.doc_ids[rows], *ends], ["doc_id", "low", "high"])
+
+    size, fields = settings.min_tokens, ("shingle", "doc_id", "start", "place")
+    merged = broadcast_if_small(materialize(merge_spans(groups, ["doc_id"])))
+    expected = (merged.agg(F.expr("sum(end - start)")).first()[0] or 0) / _BYTES_PER_WORD
+    texts = materialize(_with_text(merged, docs, "doc_id"))
+    shared = materialize(recurring(texts, shingles, fields, expected))
+    firsts = shared.groupBy("shingle").agg(F.min("doc_id").alias("source_id"))
+    later = attach(shared, firsts, "shingle").where("source_id < doc_id")
+    seen = later.groupBy("doc_id", "start").agg(F.collect_list("place").alias("seen"))
+    schema = "doc_id bigint, low bigint, high bigint"
+    return map_chunks(texts.join(seen, ["doc_id", "start"]), bound, schema)
 
 
 def _verbatim_spans(spans: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -169,21 +278,31 @@ def _verbatim_spans(spans: DataFrame, docs: DataFrame, settings: PassageSettings
     return later.withColumn("end", F.col("start") + F.col("size")).select(*_MATCHES)
 
 
+def _by_row(tokens: Tokens) -> list[np.ndarray]:
+    return np.split(tokens.hashes, np.cumsum(tokens.counts)[:-1])
+
+
 def _verified_spans(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
     chunk = Chunk.of(pairs)
     own = chunk.words().shingles(settings.width)
     source = Chunk.of(pairs, "source_text").words().shingles(settings.width)
-    each = (np.split(side.hashes, np.cumsum(side.counts)[:-1]) for side in (own, source))
+    each = map(_by_row, (own, source))
     repeated = np.concatenate(
         [repeated_tokens(a, b, settings.min_tokens, settings.threshold) for a, b in zip(*each)]
     )
+    rows, *ends = _marked_passages(chunk, own, repeated, settings.min_tokens)
+    found = pairs.select(["doc_id", "source_id"]).take(rows)
+    return pa.record_batch([*found.columns, *ends], _MATCHES)
+
 
-    rows = arrays.owners(own.counts)
-    firsts = np.flatnonzero(arrays.begins_run(rows, repeated))
+def _marked_passages(
+    chunk: Chunk, tokens: Tokens, marks: np.ndarray, min_tokens: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each long run of marked tokens, and its start and end in the row's document."""
+    rows = arrays.owners(tokens.counts)
+    firsts = np.flatnonzero(arrays.begins_run(rows, marks))
     counts = np.diff(firsts, append=len(rows))
-    is_passage = repeated[firsts] & (counts >= settings.min_tokens)
+    is_passage = marks[firsts] & (counts >= min_tokens)
     firsts, lasts = firsts[is_passage], (firsts + counts - 1)[is_passage]
-    found = pairs.select(["doc_id", "source_id", "start"]).take(rows[firsts])
-    shift = found["start"].to_numpy() - chunk.offsets[rows[firsts]]
-    ends = [own.starts[firsts] + shift, own.ends[lasts] + shift]
-    return pa.record_batch([found["doc_id"], found["source_id"], *ends], _MATCHES)
+    shift = (chunk.rows["start"].to_numpy() - chunk.offsets[:-1])[rows[firsts]]
+    return rows[firsts], tokens.starts[firsts] + shift, tokens.ends[lasts] + shift

@@ -80,6 +80,22 @@ def test_a_repeat_is_found_even_if_an_earlier_text_almost_has_it(cut):
         assert [span.source_id for span in cut[LONGER_AGAIN + n].spans] == [LONGER + n]
 
 
+def test_a_near_repeat_is_found_behind_any_number_of_texts_with_a_part_of_it(spark):
+    def sources(n_parts: list[int]) -> dict:
+        planted = {}
+        for n, count in enumerate(n_parts):
+            planted |= {100 * n + copy: prose(49, 90_000 + n) for copy in range(count)}
+            planted[5000 + n] = prose(55, 90_000 + n)
+            planted[6000 + n] = _with_a_new_middle_word(55, 90_000 + n)
+        rows = [(doc_id, _around(passage, doc_id)) for doc_id, passage in planted.items()]
+        cut = remove_repeated_passages(corpus(spark, rows)).where("n_removed > 0").collect()
+        return {row.doc_id: [span.source_id for span in row.spans] for row in cut}
+
+    alone = sources([0] * N_CASES)
+    assert len(alone) >= 0.9 * N_CASES
+    assert sources([1, 2, 5, 70] * (N_CASES // 4)) == alone
+
+
 def test_of_many_copies_only_the_first_stays(cut):
     assert [span.source_id for n in range(200) for span in cut[CROWD + n].spans] == [CROWD] * 199
 
