@@ -2,25 +2,28 @@
 
 Tokens are a text's words, with A to Z lower-cased, and then one end mark. They are identified by
 64-bit hashes. The exact count of every token is kept in a table. The model tilts the smoothed
-unigram distribution of those counts by context, with weights of a fixed size; see `maxent`.
+unigram distribution of those counts by context; see `maxent`.
+
+Every training token has a slot of its own. The tree of the frequent ones is broadcast. Rare ones
+are dealt to as many branches as their counts call for. A branch's tree and weights are one row of a
+table, and the occurrences of its tokens are sent there to be learned from or scored.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erapanel.llm.arrays import gathered, offsets_of
 from erapanel.llm.chunks import Chunk, chunks_of, map_chunks
 from erapanel.llm.corpus import documents
 from erapanel.llm.frequencies import is_frequent
-from erapanel.llm.maxent import Batch, FactoredSoftmax
-from erapanel.llm.staging import freeing_shuffles, stores_result
+from erapanel.llm.maxent import FEATURES, Batch, FactoredSoftmax, Occurrences
+from erapanel.llm.staging import broadcast_if_small, freeing_shuffles, stores_result
 from erapanel.runtime.array_sums import sum_over_batches
 from erapanel.runtime.limits import BROADCAST_ROWS
 from erapanel.runtime.workspace import materialize
@@ -28,41 +31,94 @@ from erapanel.runtime.workspace import materialize
 _COUNTED_AT_ONCE = 2**22
 # A task sends a gradient of fixed size, so it should have seen about this many tokens.
 _TOKENS_PER_GRADIENT = 2**21
+_TOKENS_PER_BRANCH = 2**17
+_OCCURRENCES_AT_ONCE = 2**15
+_TOKENS_PER_BUCKET = 8
+_MIN_BUCKETS = 2**14
+# A tree's weights and their gradient have to fit into a task.
+_MAX_BUCKETS = 2**18
+
+_CONTEXTS = tuple(f"context_{n}" for n in range(len(FEATURES)))
+_OCCURRENCE = ("token", *_CONTEXTS)
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """The size of a model and how it learns.
 
-    There are `width` classes of `width` slots, and features are hashed into `n_buckets`. Training
-    documents are dealt by hash to `n_steps` gradient steps, so each is learned from once. A step is
-    `rate` times the gradient over the sum of `l2` and the curvature so far. `smoothing` is added to
-    the count of every known token and of one unknown token.
+    A class has `width` slots, each for a token or a further class. At most `n_frequent` tokens are
+    in the broadcast tree, and all others in branches. A tree's features are hashed into
+    `n_buckets`, by default in proportion to the tokens it learns from. Training documents are dealt
+    by hash to `n_steps` gradient steps, so each is learned from once. A step is `rate` times the
+    gradient over the sum of `l2` and the curvature so far. `smoothing` is added to the count of
+    every known token and of one unknown token.
     """
 
     width: int = 32
-    n_buckets: int = 2**16
+    n_buckets: int | None = None
     n_steps: int = 6
     rate: float = 0.7
     l2: float = 8.0
     smoothing: float = 0.1
+    n_frequent: int = BROADCAST_ROWS.default
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of each training `token` and its `count`, their totals, and the fitted weights."""
+    """The table of each training `token` and its `count`, their totals, and the fitted trees."""
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     smoothing: float
-    softmax: FactoredSoftmax | None = None
+    softmax: FactoredSoftmax
+    branches: DataFrame
 
     def unigram(self, count):
         """The smoothed probability of tokens with these counts, in an array or a column."""
         return (count + self.smoothing) / (self.n_tokens + self.smoothing * (self.n_distinct + 1))
 
 
+class _Learner:
+    """A tree's `softmax` while it is being fitted."""
+
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, settings: TrainingSettings):
+        wanted = max(int(counts.sum()) // _TOKENS_PER_BUCKET, _MIN_BUCKETS)
+        n_buckets = settings.n_buckets or min(wanted, _MAX_BUCKETS)
+        weights = np.zeros((n_buckets, settings.width), np.float32)
+        self.softmax = FactoredSoftmax(tokens, counts, weights)
+        self._curvature = np.full(weights.T.shape, settings.l2, np.float32)
+        self._rate = settings.rate
+
+    def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
+        self._curvature += (observed + expected) / 2
+        self.softmax.weights[:] += (self._rate * (observed - expected) / self._curvature).T
+
+
+def _step(settings: TrainingSettings) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(settings.n_steps)).alias("step")
+
+
+def _branch(n_branches: int) -> Column:
+    return F.pmod("token", F.lit(n_branches)).alias("branch")
+
+
+def _columns_of(batch: Batch, chosen: np.ndarray) -> dict[str, np.ndarray]:
+    """The `_OCCURRENCE` columns of some of a batch's tokens."""
+    contexts = batch.features().compress(chosen, axis=1).view(np.int64)
+    return dict(zip(_OCCURRENCE, [batch.tokens[chosen], *contexts]))
+
+
+def _occurrences(rows: pa.Table) -> Occurrences:
+    contexts = np.stack([rows[name].to_numpy() for name in _CONTEXTS])
+    return Occurrences(rows["token"].to_numpy(), contexts.view(np.uint64))
+
+
+def _in_parts(found: Occurrences) -> Iterator[Occurrences]:
+    for at in range(0, len(found.tokens), _OCCURRENCES_AT_ONCE):
+        yield found[at : at + _OCCURRENCES_AT_ONCE]
+
+
 @stores_result
 def _token_counts(docs: DataFrame) -> DataFrame:
     def count(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
@@ -84,33 +140,70 @@ def train_language_model(
     """
     docs = documents(docs)
     counts = _token_counts(docs)
-    totals = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    model = LanguageModel(counts, *totals, settings.smoothing)
-    listed = counts.orderBy(F.desc("count"), "token").limit(settings.width * (settings.width - 1))
-    tokens, frequencies = (column.to_numpy() for column in listed.toArrow().columns)
-
-    weights = np.zeros((2, settings.width, settings.n_buckets), np.float32)
-    softmax = FactoredSoftmax(tokens, model.unigram(frequencies), weights)
-    curvature = np.full_like(weights, settings.l2)
-    n_tasks = max(math.ceil(model.n_tokens / settings.n_steps / _TOKENS_PER_GRADIENT), 1)
+    n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    frequent = is_frequent(counts, settings.n_frequent)
+    listed = counts.where(frequent).toArrow().sort_by("token")
+    tokens, frequencies = (column.to_numpy() for column in listed.columns)
+    sizes = np.zeros((n_tokens - frequencies.sum()) // _TOKENS_PER_BRANCH + 1)
+    rare = counts.where(~frequent).groupBy(_branch(len(sizes)))
+    for branch, total, n_words in rare.agg(F.sum("count"), F.count("*")).collect():
+        sizes[branch] = total + settings.smoothing * n_words
+
+    learner = _Learner(tokens, np.append(frequencies + settings.smoothing, sizes), settings)
+    n_tasks = max(math.ceil(n_tokens / settings.n_steps / _TOKENS_PER_GRADIENT), 1)
     for step in range(settings.n_steps):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.n_steps)) == step)
-        for outcome, (observed, expected) in _tallies(share, softmax, n_tasks).items():
-            curvature[:, outcome] += (observed + expected) / 2
-            weights[:, outcome] += settings.rate * (observed - expected) / curvature[:, outcome]
-    return replace(model, softmax=softmax)
+        if sums := _tallies(docs.where(_step(settings) == step), learner.softmax, n_tasks):
+            learner.step(*np.stack([sums.pop(slot) for slot in range(settings.width)], axis=1))
+    branches = _train_branches(docs, learner.softmax, settings)
+    return LanguageModel(
+        counts, n_tokens, n_distinct, settings.smoothing, learner.softmax, branches
+    )
+
+
+@stores_result
+def _train_branches(
+    docs: DataFrame, softmax: FactoredSoftmax, settings: TrainingSettings
+) -> DataFrame:
+    """Fit each `branch` to all occurrences of its `tokens`. No two trees share a weight."""
+    shared = docs.sparkSession.sparkContext.broadcast(softmax.index)
+
+    def extract(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            batch = Batch(chunk)
+            is_rare = shared.value.get_indexer(batch.tokens) < 0
+            steps = np.repeat(chunk.rows["step"].to_numpy(), batch.counts)
+            yield pa.record_batch({"step": steps[is_rare], **_columns_of(batch, is_rare)})
+
+    def fit(rows: pa.Table) -> pa.Table:
+        found, steps = _occurrences(rows), rows["step"].to_numpy()
+        tokens, counts = np.unique(found.tokens, return_counts=True)
+        learner = _Learner(tokens, counts + settings.smoothing, settings)
+        tree = learner.softmax
+        for step in range(settings.n_steps):
+            sums = np.zeros((2, *tree.weights.T.shape), np.float32)
+            for part in _in_parts(found[steps == step]):
+                tree.tally(part, *sums)
+            learner.step(*sums)
+        fitted = (tokens, counts, tree.weights.ravel())
+        lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in fitted)
+        return pa.table([rows["branch"][:1], *lists], ["branch", "tokens", "counts", "weights"])
+
+    fields = ", ".join(f"{name} long" for name in ("step", *_OCCURRENCE))
+    rare = map_chunks(docs.select("text", _step(settings)), extract, fields)
+    schema = "branch long, tokens array<long>, counts array<long>, weights array<float>"
+    return rare.select("*", _branch(softmax.n_branches)).groupBy("branch").applyInArrow(fit, schema)
 
 
 def _tallies(docs: DataFrame, softmax: FactoredSoftmax, n_tasks: int) -> dict[int, np.ndarray]:
-    """Sum `FactoredSoftmax.tally` over documents. The sums are merged outcome by outcome."""
+    """Sum `FactoredSoftmax.tally` over documents. The sums are merged slot by slot."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(softmax)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-        sums = np.zeros((2, *shared.value.weights.shape), np.float32)
+        sums = np.zeros((2, *shared.value.weights.T.shape), np.float32)
         for chunk in chunks_of(batches):
             shared.value.tally(Batch(chunk), *sums)
-        return ((outcome, [sums[:, :, outcome]]) for outcome in range(sums.shape[2]))
+        return ((slot, [sums[:, slot]]) for slot in range(sums.shape[1]))
 
     try:
         with freeing_shuffles(spark):
@@ -130,42 +223,47 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Give each `doc_id` with `n_tokens`, `n_known` of them, `base_score` and `score`.
 
     Both scores are log10 probabilities of the whole text: the first by the unigram distribution,
-    the second by the model. Counts of frequent tokens are broadcast and all others are joined. A
-    null or empty text is just an end mark. Ids are treated as by `documents`, and an empty corpus
-    gives no rows.
+    the second by the model, in which an unknown token keeps its unigram probability. A null or
+    empty text is just an end mark. Ids are treated as by `documents`, and an empty corpus gives no
+    rows.
     """
-    spark = docs.sparkSession
-    frequent = is_frequent(model.counts, BROADCAST_ROWS.of(spark))
-    tokens, counts = (part.to_numpy() for part in model.counts.where(frequent).toArrow().columns)
+    softmax = model.softmax
+    counts = softmax.counts[: len(softmax.tokens)] - model.smoothing
     # The extra entry is what a lookup finds for any other token.
     logs = np.append(np.log10(model.unigram(counts)), 0.0)
-    shared = spark.sparkContext.broadcast((model.softmax, pd.Index(tokens), logs))
+    shared = docs.sparkSession.sparkContext.broadcast((softmax, logs))
 
     def score(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
-        softmax, index, logs = shared.value
+        softmax, logs = shared.value
         for chunk in chunks:
             batch = Batch(chunk)
-            places = index.get_indexer(batch.tokens)
-            n_rare = batch.by_document((places < 0).astype(np.int64))
+            places, gains = softmax.index.get_indexer(batch.tokens), softmax.log10_gains(batch)
+            is_rare = places < 0
+            n_rare = batch.by_document(is_rare.astype(np.int64))
+            rare = pa.record_batch({**_columns_of(batch, is_rare), "gain": gains[is_rare]})
             yield pa.record_batch(
                 {
                     "doc_id": chunk.doc_ids,
                     "n_tokens": batch.counts,
                     "frequent_score": batch.by_document(logs[places]),
-                    "gain": batch.by_document(softmax.log10_gains(batch)),
-                    "rare": pa.ListArray.from_arrays(offsets_of(n_rare), batch.tokens[places < 0]),
+                    "gain": batch.by_document(np.where(is_rare, 0, gains)),
+                    "rare": pa.ListArray.from_arrays(offsets_of(n_rare), rare.to_struct_array()),
                 }
             )
 
-    schema = "doc_id long, n_tokens long, frequent_score double, gain double, rare array<long>"
+    fields = ", ".join(f"{name} long" for name in _OCCURRENCE)
+    schema = (
+        "doc_id long, n_tokens long, frequent_score double, gain double, "
+        f"rare array<struct<{fields}, gain double>>"
+    )
     partial = materialize(map_chunks(documents(docs), score, schema))
     rare = (
-        partial.select("doc_id", F.explode("rare").alias("token"))
-        .join(model.counts.where(~frequent), "token", "left")
+        _score_in_branches(partial.select("doc_id", F.inline("rare")), model)
         .groupBy("doc_id")
         .agg(
-            F.count_if(F.isnull("count")).alias("n_unknown"),
-            F.sum(F.log10(model.unigram(F.zeroifnull("count")))).alias("rare_score"),
+            F.count_if(F.col("count") == 0).alias("n_unknown"),
+            F.sum(F.log10(model.unigram(F.col("count")))).alias("rare_score"),
+            F.sum("gain").alias("rare_gain"),
         )
     )
     base_score = F.col("frequent_score") + F.zeroifnull("rare_score")
@@ -174,5 +272,36 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )
+
+
+def _score_in_branches(rare: DataFrame, model: LanguageModel) -> DataFrame:
+    """Give each occurrence's `doc_id`, its token's `count`, and its `gain` along the whole path.
+
+    A branch with many occurrences is copied to several lanes, which share them by document.
+    """
+    width, smoothing = model.softmax.weights.shape[1], model.smoothing
+
+    def score(rows: pa.Table, branch: pa.Table) -> pa.Table:
+        counts, gains = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        if len(rows) and len(branch):
+            fitted = (branch[name][0].values.to_numpy() for name in ("tokens", "counts", "weights"))
+            tokens, frequencies, weights = fitted
+            smoothed = frequencies + smoothing
+            tree = FactoredSoftmax(tokens, smoothed, weights.reshape(-1, width))
+            found = _occurrences(rows)
+            counts = np.append(frequencies, 0)[tree.index.get_indexer(found.tokens)]
+            within = np.concatenate([tree.log10_gains(part) for part in _in_parts(found)])
+            gains = np.where(counts > 0, rows["gain"].to_numpy() + within, 0)
+        return pa.table({"doc_id": rows["doc_id"], "count": counts, "gain": gains})
+
+    rare = rare.select("*", _branch(model.softmax.n_branches))
+    n_lanes = F.ceil(F.count("*") / (2 * _TOKENS_PER_BRANCH)).alias("n_lanes")
+    lanes = broadcast_if_small(materialize(rare.groupBy("branch").agg(n_lanes)))
+    dealt = rare.join(lanes, "branch").withColumn("lane", F.expr("pmod(xxhash64(doc_id), n_lanes)"))
+    every_lane = F.expr("explode(sequence(0L, n_lanes - 1))")
+    copies = model.branches.join(lanes, "branch").withColumn("lane", every_lane)
+    sides = (side.drop("n_lanes").groupBy("branch", "lane") for side in (dealt, copies))
+    occurrences, trees = sides
+    return occurrences.cogroup(trees).applyInArrow(score, "doc_id long, count long, gain double")

@@ -1,14 +1,14 @@
 """The arithmetic of a hashed maximum-entropy language model on one batch of tokens.
 
-A token's probability is that of its class times that of its slot in the class. Both are softmaxes
-over the unigram distribution, tilted by the weights of the context's hashed features (after Mikolov
-et al., "Strategies for Training Large Scale Neural Network Language Models", 2011). The commonest
-tokens fill the classes by rank. All others share the last class in proportion to their counts.
+Tokens are the leaves of a Huffman tree of classes, and a token's probability is the product of the
+choices on its path. Each is a softmax over the unigram distribution, tilted by the weights of the
+context's hashed features (after Mikolov et al., "Strategies for Training Large Scale Neural Network
+Language Models", 2011). A leaf may also be a branch: many rare tokens, with a tree of their own.
 """
 
 import functools
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ START, END = scramble(np.array([-1, -2]))
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _HISTORY = max(map(max, FEATURES))
+_CHOICES_AT_ONCE = 1000
 
 
 class Batch:
@@ -47,81 +48,142 @@ class Batch:
         return np.add.reduceat(values, offsets_of(self.counts)[:-1])
 
 
+@dataclass(frozen=True)
+class Occurrences:
+    """Tokens taken out of their texts, each with its column of `Batch.features`."""
+
+    tokens: np.ndarray
+    contexts: np.ndarray
+
+    def features(self) -> np.ndarray:
+        return self.contexts
+
+    def __getitem__(self, places: np.ndarray | slice) -> Self:
+        return type(self)(self.tokens[places], self.contexts[:, places])
+
+
+@dataclass(frozen=True)
+class ClassTree:
+    """The class (`parents`) and slot of each leaf and then of each class; -1 for the root.
+
+    `log_priors` has a row for each class, with the log of each slot's share of its count.
+    """
+
+    parents: np.ndarray
+    slots: np.ndarray
+    log_priors: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, width: int) -> Self:
+        """Join the `width` lightest nodes again and again. Empty leaves fill the first class."""
+        n_classes = max(-(-(len(counts) - 1) // (width - 1)), 1)
+        n_leaves = n_classes * (width - 1) + 1
+        mass = np.zeros(n_leaves + n_classes)
+        mass[: len(counts)] = counts
+        members, waiting, made = np.empty((n_classes, width), int), np.arange(n_leaves), 0
+        while made < n_classes:
+            waiting = waiting[np.argsort(mass[waiting], kind="stable")]
+            n_new = np.searchsorted(mass[waiting], mass[waiting[:width]].sum(), "right") // width
+            new = np.arange(made, made + n_new)
+            members[new] = waiting[: n_new * width].reshape(n_new, width)
+            mass[n_leaves + new] = mass[members[new]].sum(axis=1)
+            waiting, made = np.append(waiting[n_new * width :], n_leaves + new), made + n_new
+
+        parents, slots = np.full((2, len(mass)), -1, np.int32)
+        parents[members], slots[members] = np.indices(members.shape)
+        with np.errstate(divide="ignore"):
+            log_priors = np.log(mass[members] / np.maximum(mass[n_leaves:, None], 1))
+        return cls(parents, slots, log_priors.astype(np.float32))
+
+    def paths(self, leaves: np.ndarray) -> np.ndarray:
+        """The place in `leaves`, the class and the slot of every choice. Leaf -1 has none."""
+        places = np.flatnonzero(leaves >= 0)
+        nodes, levels = leaves[places], [np.empty((3, 0), np.int64)]
+        while len(nodes):
+            classes = self.parents[nodes]
+            levels.append(np.stack([places, classes, self.slots[nodes]]))
+            goes_on = classes < len(self.log_priors) - 1
+            places = places[goes_on]
+            nodes = classes[goes_on] + len(self.parents) - len(self.log_priors)
+        return np.hstack(levels)
+
+
 @dataclass(frozen=True)
 class _Choices:
-    """One softmax for some of a batch's `tokens`: what was `chosen`, and what was expected."""
+    """Softmaxes on the paths of a batch's `tokens`: what was `chosen`, and what was expected."""
 
     tokens: np.ndarray
     buckets: np.ndarray
     chosen: np.ndarray
-    prior: np.ndarray
+    log_prior: np.ndarray
     probabilities: np.ndarray
 
 
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """`weights` by level (class, slot), outcome and feature bucket.
+    """A tree over `tokens` and branches, and its `weights` by feature bucket and slot.
 
-    `shortlist` has the commonest tokens by rank, and `unigram` their probabilities.
+    `counts` are the smoothed ones of the tokens and then of the branches, if any. Any other token
+    belongs to the branch that is its remainder by their number.
     """
 
-    shortlist: np.ndarray
-    unigram: np.ndarray
+    tokens: np.ndarray
+    counts: np.ndarray
     weights: np.ndarray
 
     @functools.cached_property
-    def _ranks(self) -> pd.Index:
-        return pd.Index(self.shortlist)
+    def index(self) -> pd.Index:
+        return pd.Index(self.tokens)
 
     @functools.cached_property
-    def _priors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The unigram probability of each class, and of each slot (row) within a class (column)."""
-        width = self.weights.shape[1]
-        mass = np.zeros((width, width))
-        mass.flat[: len(self.unigram)] = self.unigram
-        mass[-1, 0] = 1 - self.unigram.sum()
-        classes = mass.sum(axis=1, keepdims=True)
-        slots = np.divide(mass, classes, out=np.zeros_like(mass), where=classes > 0)
-        return classes.astype(np.float32), np.ascontiguousarray(slots.T, np.float32)
-
-    def _choices(self, batch: Batch) -> Iterator[_Choices]:
-        _, width, n_buckets = self.weights.shape
-        ranks, features = self._ranks.get_indexer(batch.tokens), batch.features()
-        classes = np.where(ranks < 0, width - 1, ranks // width)
-        listed = np.flatnonzero(ranks >= 0)
-        levels = [
-            (np.arange(len(ranks)), np.zeros_like(ranks), classes),
-            (listed, classes[listed], ranks[listed] % width),
-        ]
-        for (tokens, given, chosen), weights, priors in zip(levels, self.weights, self._priors):
-            hashes = (features.take(tokens, axis=1) + given.view(np.uint64)) * GOLDEN
-            buckets = ((hashes >> np.uint64(33)).view(np.int64) * n_buckets) >> 31
-            # Arrays derived from unpickled weights would miss the fast loop of `np.add.at`.
-            odds = np.empty((width, len(tokens)), np.float32)
-            for logits, own_weights in zip(odds, weights):
-                own_weights.take(buckets, mode="clip").sum(axis=0, out=logits)
+    def _tree(self) -> ClassTree:
+        return ClassTree.of(self.counts, self.weights.shape[1])
+
+    @property
+    def n_branches(self) -> int:
+        return len(self.counts) - len(self.tokens)
+
+    def _leaves(self, tokens: np.ndarray) -> np.ndarray:
+        leaves = self.index.get_indexer(tokens)
+        if self.n_branches:
+            others = np.flatnonzero(leaves < 0)
+            branches = len(self.tokens) + tokens[others] % self.n_branches
+            leaves[others] = np.where(self.counts[branches] > 0, branches, -1)
+        return leaves
+
+    def _choices(self, batch: Batch | Occurrences) -> _Choices:
+        (n_buckets, width), log_priors = self.weights.shape, self._tree.log_priors
+        tokens, given, chosen = self._tree.paths(self._leaves(batch.tokens))
+        hashes = (batch.features().take(tokens, axis=1) + given.view(np.uint64)) * GOLDEN
+        buckets = ((hashes >> np.uint64(33)).view(np.int64) * n_buckets) >> 31
+        # Arrays derived from unpickled weights would miss the fast loop of `np.add.at`.
+        probabilities = np.empty((width, len(tokens)), np.float32)
+        for at in range(0, len(tokens), _CHOICES_AT_ONCE):
+            part = slice(at, at + _CHOICES_AT_ONCE)
+            logits = log_priors.take(given[part], axis=0)
+            for own_buckets in buckets[:, part]:
+                logits += self.weights.take(own_buckets, axis=0)
+            odds = np.ascontiguousarray(logits.T)
             odds -= odds.max(axis=0)
             np.exp(odds, out=odds)
-            odds *= priors if priors.shape[1] == 1 else priors.take(given, axis=1)
-            odds /= odds.sum(axis=0)
-            yield _Choices(tokens, buckets, chosen, priors[chosen, given], odds)
+            np.divide(odds, odds.sum(axis=0), out=probabilities[:, part])
+        return _Choices(tokens, buckets, chosen, log_priors[given, chosen], probabilities)
 
-    def log10_gains(self, batch: Batch) -> np.ndarray:
-        """By how much each token's log probability exceeds its unigram log probability."""
-        gains = np.zeros(len(batch.tokens))
-        for level in self._choices(batch):
-            likelihood = level.probabilities[level.chosen, np.arange(len(level.tokens))]
-            gains[level.tokens] += np.log10(likelihood.astype(float) / level.prior)
-        return gains
+    def log10_gains(self, batch: Batch | Occurrences) -> np.ndarray:
+        """By how much the log probability of each token's leaf exceeds its share of the counts."""
+        choices = self._choices(batch)
+        likelihood = choices.probabilities[choices.chosen, np.arange(len(choices.tokens))]
+        gains = np.log(likelihood.astype(float)) - choices.log_prior
+        return np.bincount(choices.tokens, gains, len(batch.tokens)) / np.log(10)
 
-    def tally(self, batch: Batch, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add up how often each weight's outcome followed its feature, and was expected to.
+    def tally(self, batch: Batch | Occurrences, observed: np.ndarray, expected: np.ndarray) -> None:
+        """Add up, by slot and bucket, how often a slot followed a feature, and was expected to.
 
         The difference of the two is the gradient of the log likelihood.
         """
-        for level, seen, predicted in zip(self._choices(batch), observed, expected):
-            cells = level.chosen * seen.shape[1] + level.buckets
-            np.add.at(seen.ravel(), cells.ravel(), np.float32(1))
-            for sums, probabilities in zip(predicted, level.probabilities):
-                for buckets in level.buckets:
-                    np.add.at(sums, buckets, probabilities)
+        choices = self._choices(batch)
+        cells = choices.chosen * observed.shape[1] + choices.buckets
+        np.add.at(observed.ravel(), cells.ravel(), np.float32(1))
+        for sums, probabilities in zip(expected, choices.probabilities):
+            for buckets in choices.buckets:
+                np.add.at(sums, buckets, probabilities)

@@ -1,6 +1,7 @@
 """The language model: exact counts, proper probabilities and gains on held-out text."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,36 @@ def test_probabilities_after_any_context_add_up_to_one(model, context):
     assert (unigram * 10 ** model.softmax.log10_gains(batch)[following]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("n_frequent", [10, 10_000])
+def test_context_tells_the_rarest_of_many_words_apart(spark, n_frequent):
+    # Made-up texts: 1,200 common words, and rare ones that each follow their own cue.
+    common = " ".join(f"w{n}" for n in range(1200))
+    texts = [*[common] * 40, *(f"cue{n} rare{n}" for n in range(20) for _ in range(30))]
+    settings = TrainingSettings(n_steps=3, n_frequent=n_frequent)
+    model = train_language_model(corpus(spark, list(enumerate(texts))), settings)
+    pairs = [f"cue{n} rare{(n + shift) % 20} x y z" for shift in (0, 1) for n in range(20)]
+    rows = score_documents(corpus(spark, list(enumerate(pairs))), model).orderBy("doc_id").collect()
+    for right, wrong in zip(rows[:20], rows[20:]):
+        assert right.base_score == pytest.approx(wrong.base_score)
+        assert right.score > wrong.score + 0.5
+
+
+def test_branches_keep_exact_counts_and_probabilities_that_add_up_to_one(unbroadcast):
+    model = train_language_model(corpus(unbroadcast, TRAINING), replace(SETTINGS, n_frequent=22))
+    known = {word for text in texts_by_id(TRAINING).values() for word in plain.lowered_words(text)}
+    texts = ["", *known, "unknown"]
+    scores = score_documents(corpus(unbroadcast, list(enumerate(texts))), model)
+    expected = plain.unigram_scores(texts_by_id(TRAINING), dict(enumerate(texts)))
+    assert_same_rows(scores.drop("score"), expected)
+
+    batch = Batch(Chunk.of(pa.record_batch({"text": texts})))
+    assert batch.tokens[0] in model.softmax.tokens and not model.branches.isEmpty()
+    end = np.log10(model.unigram(dict(model.counts.collect())[batch.tokens[0]]))
+    logs = np.array([row.score for row in scores.orderBy("doc_id").collect()])
+    logs[1:] -= end + model.softmax.log10_gains(batch)[2::2]
+    assert (10**logs).sum() == pytest.approx(1)
+
+
 def test_row_order_partitions_and_the_kind_of_join_make_no_difference(spark, scores):
     again = train_language_model(corpus(spark, TRAINING[::-1], partitions=1), SETTINGS)
     assert_same_rows(score_documents(corpus(spark, TRAINING + HELD_OUT), again), scores, 0.05)
