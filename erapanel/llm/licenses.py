@@ -24,8 +24,8 @@ from erapanel.llm.staging import literal_table, lowest_draws
 
 UNKNOWN = "unknown"
 
-# A line break ends a paragraph unless a lower-case letter carries the sentence on.
-_PARAGRAPH_BREAK = r"\n(?![ \t]*\p{Ll})"
+# Indentation and comment marks at the start of a line.
+_MARGIN = r"[ \t]*+(?:--|<!--)?+[ \t#*/;%!>]*+"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # English function words. They and bare numbers make a feature only next to another word.
 _FILLER = frozenset(
@@ -34,8 +34,16 @@ _FILLER = frozenset(
 )
 
 
-def _paragraphs(text: Column) -> Column:
-    return F.split(text, _PARAGRAPH_BREAK)
+def _paragraphs(text: Column, ngrams: Sequence[str] = ()) -> Column:
+    """Split at line breaks, unless the sentence carries on behind the next line's margin.
+
+    It does so with a lower-case letter, or if the break lies inside one of the `ngrams`.
+    """
+    pairs = (ngram.replace("license", "licen[cs]e").split() for ngram in ngrams if " " in ngram)
+    inside = (rf"(?iu:(?={_MARGIN}{b}\b)(?<=\b{a},?[ \t\r]{{0,3}}\n))" for a, b in pairs)
+    after_word = rf"(?<=[\p{{L}}\p{{N}},][ \t\r]{{0,3}}\n)(?:{'|'.join(inside) or '(?!)'})"
+    # `split` compiles its pattern for every row, and `regexp_replace` only once.
+    return F.split(F.regexp_replace(text, rf"\n(?={_MARGIN}\p{{Ll}}|{after_word})", " "), "\n")
 
 
 def _words(paragraph: Column) -> Column:
@@ -168,8 +176,9 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     wordings = wordings.groupBy("family").agg(F.collect_list("wording").alias("wordings"))
 
     logits = (F.sum(F.col("weights")[n]) + float(model.classifier.bias[n]) for n in classes)
+    paragraphs = _paragraphs(text_of(), model.features)
     scored = (
-        docs.select("doc_id", F.posexplode(_paragraphs(text_of())).alias("paragraph_no", "text"))
+        docs.select("doc_id", F.posexplode(paragraphs).alias("paragraph_no", "text"))
         .select(
             "doc_id", "paragraph_no", F.explode(model.features_of(F.col("text"))).alias("feature")
         )

@@ -50,6 +50,23 @@ def test_unseen_wordings_get_their_family_and_look_alikes_get_none(found):
     assert found[0].paragraph_no == 1 and found[0].similarity == 1.0
 
 
+def test_wrapped_notices_are_found_behind_comment_marks(spark, model):
+    wrapped = {
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:": ["BSD"],
+        "The parser is available under the GNU Lesser\nGeneral Public License.": ["LGPL"],
+        "All rights reserved\nReleased under the MIT\nLicense.": ["MIT", "Proprietary"],
+    }
+    cases = [
+        (margin + notice.replace("\n", f"\n{margin}"), families)
+        for margin in ("", "# ", " * ", "// ", "-- ", ";; ")
+        for notice, families in wrapped.items()
+    ]
+    docs = corpus(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    rows = licenses.scan_licenses(docs, model).orderBy("doc_id").collect()
+    assert [(cases[row.doc_id][0], row.families) for row in rows] == cases
+
+
 def test_notices_are_found_at_both_ends_of_a_long_text(found):
     assert found[50].families == ["MIT", "Proprietary"]
 
