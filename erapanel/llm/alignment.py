@@ -5,7 +5,15 @@ from typing import Self
 
 import numpy as np
 
-from erapanel.llm.arrays import offsets_of, sliding_min
+from erapanel.llm.arrays import (
+    begins_run,
+    hash_order,
+    offsets_of,
+    owners,
+    ranges,
+    scramble,
+    sliding_min,
+)
 
 _WINDOWS_AT_ONCE = 4096
 
@@ -26,11 +34,13 @@ class Alignment:
 
     @classmethod
     def of(cls, own: np.ndarray, source: np.ndarray) -> Self:
-        values, codes = np.unique(np.concatenate([own, source]), return_inverse=True)
-        own, source = np.split(codes.astype(np.int32), [len(own)])
-        in_own, in_source = (np.bincount(side, minlength=len(values)) for side in (own, source))
-        first = np.full(len(values), len(source), np.int32)
-        np.minimum.at(first, source, np.arange(len(source), dtype=np.int32))
+        order, is_new = hash_order(np.concatenate([own, source]).astype(np.uint64))
+        codes, starts = np.empty(len(order), np.int32), np.flatnonzero(is_new)
+        codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        own, source = np.split(codes, [len(own)])
+        in_own = np.bincount(own, minlength=len(starts))
+        in_source = np.diff(starts, append=len(order)) - in_own
+        first = (order.take(starts + in_own, mode="clip") - len(own)).astype(np.int32)
         first[in_source == 0] = -1
         return cls(own, source, first[own], in_source[own], in_own[own] > 1, in_source[source] > 1)
 
@@ -38,12 +48,14 @@ class Alignment:
         """The Jaccard similarity of the windows of `own` at `starts` and `source` at `partners`.
 
         Where no token of the two windows recurs, both sets are full, and they share the tokens
-        whose origin lies in the partner. Only the other windows have to be sorted.
+        whose origin lies in the partner. If all origins keep in step with the window, those are
+        all that have one. Only windows with recurring tokens have to be sorted.
         """
         has_repeats = _any_within(self.own_recurs | (self.count > 1), starts, size)
         has_repeats |= _any_within(self.source_recurs, partners, size)
-        similarity = np.empty(len(starts))
-        for part in _in_parts(~has_repeats):
+        shared, in_step = self._shared_in_step(starts, partners, size)
+        similarity = shared / (2 * size - shared)
+        for part in _in_parts(~has_repeats & ~in_step):
             places = _windows(self.origin, starts[part], size)
             places -= partners[part, None].astype(np.int32)
             shared = np.count_nonzero(places.view(np.uint32) < size, axis=1)
@@ -54,6 +66,16 @@ class Alignment:
             )
         return similarity
 
+    def _shared_in_step(
+        self, starts: np.ndarray, partners: np.ndarray, size: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Count each window's shared tokens, and tell if the partner has all at the same places."""
+        places, before = np.flatnonzero(self.count), offsets_of(self.count > 0)
+        shifts = np.append(self.origin[places] - places, 0)
+        run = np.cumsum(begins_run(shifts))
+        first, end = before[starts], before[starts + size]
+        return end - first, (run[first] == run[end - 1]) & (shifts[first] == partners - starts)
+
 
 def repeated_tokens(own: np.ndarray, source: np.ndarray, size: int, threshold: float) -> np.ndarray:
     """Mark the tokens of each window that matches the window aligned with it in `source`.
@@ -62,17 +84,53 @@ def repeated_tokens(own: np.ndarray, source: np.ndarray, size: int, threshold: f
     is rarest in the source. Unshared tokens at its ends stay unmarked. Nothing is marked if all
     shared tokens together span less than a window.
     """
-    if np.array_equal(own, source):
-        return np.ones(len(own), bool)
-    aligned, places = Alignment.of(own, source), np.arange(len(own))
-    is_shared = aligned.count > 0
-    if not is_shared.any() or np.ptp(places[is_shared]) < size - 1:
-        return np.zeros(len(own), bool)
+    n_own, n_source = np.array([[len(own)], [len(source)]])
+    return repeated_in_pairs(own, n_own, source, n_source, size, threshold)
+
+
+def repeated_in_pairs(
+    own: np.ndarray,
+    n_own: np.ndarray,
+    source: np.ndarray,
+    n_source: np.ndarray,
+    size: int,
+    threshold: float,
+) -> np.ndarray:
+    """Do `repeated_tokens` for many pairs, whose sequences of these lengths lie end to end."""
+    differs = n_own != n_source
+    mismatches = own[np.repeat(~differs, n_own)] != source[np.repeat(~differs, n_source)]
+    differs[~differs] = np.logical_or.reduceat(mismatches, offsets_of(n_own[~differs])[:-1])
+    marks = np.repeat(~differs, n_own)
+    if differs.any():
+        own, source = own[~marks], source[np.repeat(differs, n_source)]
+        marks[~marks] = _align(own, n_own[differs], source, n_source[differs], size, threshold)
+    return marks
+
+
+def _align(
+    own: np.ndarray,
+    n_own: np.ndarray,
+    source: np.ndarray,
+    n_source: np.ndarray,
+    size: int,
+    threshold: float,
+) -> np.ndarray:
+    # With a salt for each pair, a token is only ever found in its own pair's source.
+    salts = scramble(np.arange(len(n_own)))
+    sides = (own, n_own), (source, n_source)
+    aligned = Alignment.of(*(side.astype(np.uint64) + np.repeat(salts, n) for side, n in sides))
+    is_shared, own_at, source_at = aligned.count > 0, offsets_of(n_own), offsets_of(n_source)
+
+    shared_places, before = np.append(np.flatnonzero(is_shared), 0), offsets_of(is_shared)[own_at]
+    extent = shared_places[before[1:] - 1] - shared_places[before[:-1]] + 1
+    n_windows = np.where((np.diff(before) > 0) & (extent >= size), n_own - size + 1, 0)
+    starts, pairs = ranges(own_at[:-1], n_windows), owners(n_windows)
+
     rarity = np.where(is_shared, aligned.count, len(source) + 1)
-    pivots = sliding_min(rarity * len(own) + places, size) % len(own)
-    starts = np.flatnonzero(is_shared[pivots])
-    shifts = aligned.origin[pivots[starts]] - pivots[starts]
-    partners = np.clip(starts + shifts, 0, len(source) - size)
+    pivots = sliding_min((rarity << 32) + np.arange(len(own)), size)[starts] & (2**32 - 1)
+    starts, pairs, pivots = (values[is_shared[pivots]] for values in (starts, pairs, pivots))
+    partners = starts + aligned.origin[pivots] - pivots
+    partners = np.clip(partners, source_at[pairs], source_at[pairs + 1] - size)
     starts = starts[aligned.similarity(starts, partners, size) >= threshold]
     return _between_shared(is_shared, starts, size)
 

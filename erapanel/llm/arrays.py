@@ -51,6 +51,22 @@ def begins_run(*columns: np.ndarray) -> np.ndarray:
     return begins
 
 
+def hash_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the stable order of 64-bit values read as unsigned, and where new values begin in it.
+
+    Sorting is much faster than `argsort`, so places ride along in the low bits. The other bits are
+    nearly always enough to order well-mixed values; if they prove not to be, a second sort follows.
+    """
+    hashes, low = hashes.view(np.uint64), np.uint64(2 ** len(hashes).bit_length() - 1)
+    placed = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
+    order = (placed & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, begins_run(ordered)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every `width` neighbouring values, in a logarithmic number of passes."""
     covered = 1

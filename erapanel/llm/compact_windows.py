@@ -45,21 +45,28 @@ def compact_windows(tokens: Tokens, n_hashes: int, min_tokens: int) -> Iterator[
     begins_document = arrays.begins_run(row_of_start)
     positions = np.arange(len(tokens.hashes), dtype=np.uint64)
 
-    for multiplier in arrays.scramble(np.arange(n_hashes)) | np.uint64(1):
+    def nodes_under(multiplier: np.uint64) -> tuple[np.ndarray, ...]:
         placed = (tokens.hashes * multiplier & ~_POSITION_BITS) | positions
         minima = arrays.sliding_min(placed, min_tokens).take(starts)
-        begins = begins_document | arrays.begins_run(minima & ~_POSITION_BITS)
-        firsts, lasts = np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
+        firsts = np.flatnonzero(begins_document | arrays.begins_run(minima & ~_POSITION_BITS))
+        lasts = np.append(firsts, len(starts))[1:] - 1
         first_at, last_at = ((minima[at] & _POSITION_BITS).view(np.int64) for at in (firsts, lasts))
-        nodes, rows = minima[firsts] & ~_POSITION_BITS, row_of_start[firsts]
-        before, _ = arrays.previous_smaller(nodes, ~begins_document[firsts])
-        after, _ = arrays.next_smaller(nodes, ~begins_document[firsts])
-        yield Windows(
-            tokens.hashes[first_at],
-            starts[firsts],
-            np.where(before < 0, offsets[rows], last_at[before] + 1),
-            np.where(after < 0, offsets[rows + 1], first_at[after]),
-        )
+        return minima[firsts] & ~_POSITION_BITS, firsts, first_at, last_at
+
+    # No search passes the start of a document, so one search serves all hash functions.
+    by_hash = list(map(nodes_under, arrays.scramble(np.arange(n_hashes)) | np.uint64(1)))
+    nodes, firsts, first_at, last_at = map(np.concatenate, zip(*by_hash))
+    before, _ = arrays.previous_smaller(nodes, ~begins_document[firsts])
+    after, _ = arrays.next_smaller(nodes, ~begins_document[firsts])
+    rows = row_of_start[firsts]
+    fields = (
+        tokens.hashes[first_at],
+        starts[firsts],
+        np.where(before < 0, offsets[rows], last_at[before] + 1),
+        np.where(after < 0, offsets[rows + 1], first_at[after]),
+    )
+    ends = np.cumsum([len(own_nodes) for own_nodes, *_ in by_hash])[:-1]
+    return map(Windows, *(np.split(field, ends) for field in fields))
 
 
 def intersect(band: Sequence[Windows]) -> Windows:

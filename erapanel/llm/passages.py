@@ -10,26 +10,28 @@ Two groups can be equal to each other and yet differ from their first. So the te
 that differ are also compared among themselves, word for word, and no verbatim repeat is ever
 missed. They can also be merely similar to each other. So a group that may still hold a passage goes
 on to the other earlier groups with its signature, until that passage is cut or no group is left.
+Those pairs can far outnumber the documents, so they are listed and compared a wave at a time.
 """
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erapanel.llm import arrays
-from erapanel.llm.alignment import repeatable_tokens, repeated_tokens
+from erapanel.llm.alignment import repeatable_tokens, repeated_in_pairs
 from erapanel.llm.chunks import CHUNK_BYTES, Chunk, Tokens, map_chunks, slices, total_bytes
 from erapanel.llm.compact_windows import compact_windows, intersect
 from erapanel.llm.corpus import documents
 from erapanel.llm.shards import recurring
-from erapanel.llm.spans import cut_spans, excerpt, merge_spans
+from erapanel.llm.span_pairs import OWN, SOURCE, apply_to_pairs, locate, merged_pairs, with_text
+from erapanel.llm.spans import cut_spans, merge_spans
 from erapanel.llm.staging import attach, broadcast_if_small, stores_result
 from erapanel.runtime.workspace import materialize
 
@@ -40,6 +42,10 @@ _SOURCES = ("signature", "source_id", "source_start", "source_end")
 _MATCHES = ("doc_id", "source_id", "start", "end")
 # Each pass over the unsettled groups reaches this many times as far into a signature's documents.
 _REACH_GROWTH = 30
+_SOURCES_PER_LIST = 64
+# A wave has about one pair of groups for this many bytes of the corpus, which bounds its disk use.
+_BYTES_PER_WAVE_PAIR = 6
+_MIN_WAVE_PAIRS = 2**23
 
 
 @dataclass(frozen=True)
@@ -100,17 +106,17 @@ def _signatures(chunk: Chunk, settings: PassageSettings) -> np.ndarray:
 
 
 @stores_result
-def _shared_groups(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _shared_groups(docs: DataFrame, n_bytes: int, settings: PassageSettings) -> DataFrame:
     per_word = 2 * settings.bands * settings.band_size / (settings.min_tokens + 1)
-    expected = per_word * total_bytes(docs) / _BYTES_PER_WORD
+    expected = per_word * n_bytes / _BYTES_PER_WORD
     extract = functools.partial(_signatures, settings=settings)
     return recurring(docs, extract, _GROUPS, expected)
 
 
 @stores_result
-def _with_firsts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _with_firsts(docs: DataFrame, n_bytes: int, settings: PassageSettings) -> DataFrame:
     """Give each later group of a signature with the first one as its source, and `n_groups`."""
-    groups = _shared_groups(docs, settings).withColumn("end", F.col("start") + F.col("size"))
+    groups = _shared_groups(docs, n_bytes, settings).withColumn("end", F.expr("start + size"))
     first = F.min(F.struct("doc_id", "start", "end")).alias("first")
     firsts = groups.groupBy("signature").agg(first, F.count("*").alias("n_groups"))
     firsts = firsts.select("signature", "first.*", "n_groups").toDF(*_SOURCES, "n_groups")
@@ -118,7 +124,6 @@ def _with_firsts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     return attach(groups.drop("size"), firsts, "signature").where(is_later)
 
 
-@stores_result
 def _candidates(paired: DataFrame) -> DataFrame:
     """Merge the overlapping pairs of groups of the same two documents."""
     return merge_spans(
@@ -126,63 +131,50 @@ def _candidates(paired: DataFrame) -> DataFrame:
         ["doc_id", "source_id"],
         F.min("source_start").alias("source_start"),
         F.max("source_end").alias("source_end"),
-    )
-
-
-def _with_text(spans: DataFrame, docs: DataFrame, id_column: str, prefix: str = "") -> DataFrame:
-    """Add the bytes from `<prefix>start` to `<prefix>end` of a document as `<prefix>text`."""
-    texts = docs.select(F.col("doc_id").alias(id_column), F.col("text").cast("binary"))
-    cut = excerpt(F.col("text"), F.col(f"{prefix}start"), F.col(f"{prefix}end"))
-    return texts.join(spans, id_column).select(*spans.columns, cut.alias(f"{prefix}text"))
+    ).withColumn("crowd", F.col("source_id"))
 
 
 @stores_result
-def _candidate_texts(paired: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give each candidate with its own `text` and its `source_text`."""
-    candidates = broadcast_if_small(_candidates(paired))
-    own = _with_text(candidates, docs, "doc_id")
-    return own.join(_with_text(candidates, docs, "source_id", "source_"), candidates.columns)
+def _compared(pairs: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Tell for each pair whether its text `differs`, and the `passages` that repeat the source."""
+    spans = ", ".join(f"{name} bigint" for name in (*OWN, *SOURCE))
+    schema = f"{spans}, differs boolean, passages array<struct<start bigint, end bigint>>"
+    compare = functools.partial(_compare, settings=settings)
+    return apply_to_pairs(materialize(pairs), docs, compare, schema)
 
 
-def _matches(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.add(pc.binary_length(batch["text"]), pc.binary_length(batch["source_text"]))
-            for rows in slices(sizes, CHUNK_BYTES):
-                yield _verified_spans(batch[rows], settings)
+def _matches(compared: DataFrame) -> DataFrame:
+    return compared.select("doc_id", "source_id", F.inline("passages"))
 
-    schema = ", ".join(f"{name} bigint" for name in _MATCHES)
-    return pairs.where("source_id < doc_id").mapInArrow(verify, schema)
 
-
-@stores_result
-def _united(matches: DataFrame, others: DataFrame) -> DataFrame:
-    source = F.min("source_id").alias("source_id")
-    return merge_spans(matches.unionByName(others), ["doc_id"], source)
+def _merged(matches: DataFrame) -> DataFrame:
+    return merge_spans(matches, ["doc_id"], F.min("source_id").alias("source_id"))
 
 
 @stores_result
 def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    paired = _with_firsts(docs, settings)
+    n_bytes = total_bytes(docs)
+    paired = _with_firsts(docs, n_bytes, settings)
     found = _first_spans(paired, docs, settings)
     crowded = paired.where("n_groups > 2")
     groups = crowded.select(*_MEMBERS).union(crowded.select(*_SOURCES).distinct())
-    return _with_further_spans(materialize(groups), found, docs, settings)
+    wave_pairs = max(n_bytes // _BYTES_PER_WAVE_PAIR, _MIN_WAVE_PAIRS)
+    return _with_further_spans(materialize(groups), found, docs, wave_pairs, settings)
 
 
 @stores_result
 def _first_spans(paired: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Find what nearly repeats the first group of a signature, and all verbatim repeats."""
-    pairs = _candidate_texts(paired, docs)
-    unequal = pairs.where("source_id = doc_id OR source_text != text")
+    pairs = _compared(_candidates(paired), docs, settings)
+    unequal = pairs.where("source_id = doc_id OR differs")
     sources = unequal.select("source_id", "source_start", "source_end")
     both_sides = unequal.select("doc_id", "start", "end").union(sources)
     others = _verbatim_spans(both_sides.distinct(), docs, settings)
-    return _united(_matches(pairs, settings), others)
+    return _merged(_matches(pairs).unionByName(others))
 
 
 def _with_further_spans(
-    groups: DataFrame, found: DataFrame, docs: DataFrame, settings: PassageSettings
+    groups: DataFrame, found: DataFrame, docs: DataFrame, wave_pairs: int, settings: PassageSettings
 ) -> DataFrame:
     """Add to `found` what groups repeat of any earlier group with their signature.
 
@@ -199,18 +191,64 @@ def _with_further_spans(
     groups = _among(groups, unsettled, "signature")
     docs = _among(docs, groups, "doc_id")
 
-    rank, reach = F.dense_rank().over(Window.partitionBy("signature").orderBy("doc_id")), 1
+    reach = 1
     while not unsettled.isEmpty():
         reach *= _REACH_GROWTH
-        sources = groups.withColumn("rank", rank).where(F.col("rank") <= reach)
-        sources = materialize(sources.toDF(*_SOURCES, "rank"))
-        paired = unsettled.join(sources, "signature").where("source_id < doc_id")
-        found = _united(found, _matches(_candidate_texts(paired, docs), settings))
-        with_more = paired.where(F.col("rank") == reach).select(*unsettled.columns).distinct()
-        unsettled = _not_within(with_more, found)
+        sources = _first_sources(groups, unsettled, reach)
+        found = _with_spans_from(sources, unsettled, found, docs, wave_pairs, settings)
+        farthest = sources.where(F.col("last_rank") == reach).select("signature", "last_id")
+        with_more = unsettled.join(farthest, "signature").where("last_id < doc_id")
+        unsettled = _not_within(with_more.select(*unsettled.columns), found)
     return found
 
 
+@stores_result
+def _first_sources(groups: DataFrame, unsettled: DataFrame, reach: int) -> DataFrame:
+    """List the groups in the first `reach` documents of each unsettled signature, some to a row."""
+    in_order = Window.partitionBy("signature").orderBy("doc_id")
+    leader = F.first("doc_id").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        groups.join(unsettled.select("signature").distinct(), "signature", "left_semi")
+        .withColumns({"rank": F.dense_rank().over(in_order), "crowd": leader})
+        .where(F.col("rank") <= reach)
+        .groupBy("signature", "crowd", F.expr(f"rank DIV {_SOURCES_PER_LIST}").alias("part"))
+        .agg(
+            F.collect_list(F.struct(*OWN)).alias("listed"),
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.max("rank").alias("last_rank"),
+            F.count("*").alias("n_sources"),
+        )
+        .withColumns({name: F.col("listed")[field] for name, field in zip(SOURCE, OWN)})
+        .drop("listed", "part")
+    )
+
+
+@stores_result
+def _with_spans_from(
+    sources: DataFrame,
+    unsettled: DataFrame,
+    found: DataFrame,
+    docs: DataFrame,
+    wave_pairs: int,
+    settings: PassageSettings,
+) -> DataFrame:
+    """Add to `found` what groups repeat of their sources. A document's pairs share one wave."""
+    listed = unsettled.select(*_MEMBERS).join(sources, "signature").where("first_id < doc_id")
+    n_pairs = listed.agg(F.sum("n_sources")).first()[0] or 0
+    n_waves = math.ceil(n_pairs / wave_pairs)
+    for wave in range(n_waves):
+        own = listed.where(F.pmod(F.xxhash64(F.lit("wave"), "doc_id"), F.lit(n_waves)) == wave)
+        pairs = merged_pairs(own.select(*OWN, *SOURCE, "crowd"), n_pairs // n_waves)
+        found = found.unionByName(_confirmed_spans(pairs, docs, settings))
+    return _merged(found)
+
+
+@stores_result
+def _confirmed_spans(pairs: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    return _merged(_matches(_compared(pairs, docs, settings)))
+
+
 @stores_result
 def _among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return attach(rows, others.select(key).distinct(), key, "left_semi")
@@ -249,9 +287,9 @@ def _possible_spans(groups: DataFrame, docs: DataFrame, settings: PassageSetting
             yield pa.record_batch([chunk.doc_ids[rows], *ends], ["doc_id", "low", "high"])
 
     size, fields = settings.min_tokens, ("shingle", "doc_id", "start", "place")
-    merged = broadcast_if_small(materialize(merge_spans(groups, ["doc_id"])))
+    merged = materialize(merge_spans(groups, ["doc_id"]))
     expected = (merged.agg(F.expr("sum(end - start)")).first()[0] or 0) / _BYTES_PER_WORD
-    texts = materialize(_with_text(merged, docs, "doc_id"))
+    texts = materialize(with_text(merged, docs))
     shared = materialize(recurring(texts, shingles, fields, expected))
     firsts = shared.groupBy("shingle").agg(F.min("doc_id").alias("source_id"))
     later = attach(shared, firsts, "shingle").where("source_id < doc_id")
@@ -270,9 +308,9 @@ def _verbatim_spans(spans: DataFrame, docs: DataFrame, settings: PassageSettings
         keys = found.hashes.view(np.int64)
         return np.stack([keys, chunk.doc_ids[rows], starts, found.ends - found.starts])
 
-    merged = broadcast_if_small(materialize(merge_spans(spans, ["doc_id"])))
+    merged = materialize(merge_spans(spans, ["doc_id"]))
     expected = (merged.agg(F.expr("sum(end - start)")).first()[0] or 0) / _BYTES_PER_WORD
-    shared = materialize(recurring(_with_text(merged, docs, "doc_id"), runs, _GROUPS, expected))
+    shared = materialize(recurring(with_text(merged, docs), runs, _GROUPS, expected))
     firsts = shared.groupBy("signature").agg(F.min("doc_id").alias("source_id"))
     later = attach(shared, firsts, "signature").where("source_id < doc_id")
     return later.withColumn("end", F.col("start") + F.col("size")).select(*_MATCHES)
@@ -282,27 +320,55 @@ def _by_row(tokens: Tokens) -> list[np.ndarray]:
     return np.split(tokens.hashes, np.cumsum(tokens.counts)[:-1])
 
 
-def _verified_spans(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
-    chunk = Chunk.of(pairs)
-    own = chunk.words().shingles(settings.width)
-    source = Chunk.of(pairs, "source_text").words().shingles(settings.width)
-    each = map(_by_row, (own, source))
-    repeated = np.concatenate(
-        [repeated_tokens(a, b, settings.min_tokens, settings.threshold) for a, b in zip(*each)]
-    )
-    rows, *ends = _marked_passages(chunk, own, repeated, settings.min_tokens)
-    found = pairs.select(["doc_id", "source_id"]).take(rows)
-    return pa.record_batch([*found.columns, *ends], _MATCHES)
+def _compare(pairs: pa.Table, excerpts: Chunk, settings: PassageSettings) -> pa.Table:
+    """Split the excerpts into shingles once, and align the pairs' parts of them, many at a time."""
+    tokens, data = excerpts.words().shingles(settings.width), excerpts.data.tobytes()
+    own, source = (locate(excerpts, pairs.select(side)) for side in (OWN, SOURCE))
+    bounds = zip(*(places.tolist() for places in (*own, *source)))
+    differs = pa.array((data[a:b] != data[c:d] for a, b, c, d in bounds), pa.bool_())
+
+    later = np.flatnonzero(pairs["source_id"].to_numpy() < pairs["doc_id"].to_numpy())
+    sizes = pa.array((own[1] - own[0] + source[1] - source[0])[later])
+    found, size = [np.empty((3, 0), np.int64)], settings.min_tokens
+    for part in slices(sizes, CHUNK_BYTES):
+        chosen = later[part]
+        a, b = (_within(tokens, starts[chosen], ends[chosen]) for starts, ends in (own, source))
+        marks = repeated_in_pairs(a.hashes, a.counts, b.hashes, b.counts, size, settings.threshold)
+        rows, *places = _marked_runs(a, marks, size)
+        found.append(np.stack([chosen[rows], *places]))
+
+    rows, *places = np.hstack(found)
+    shift = (pairs["start"].to_numpy() - own[0])[rows]
+    spans = pa.StructArray.from_arrays([place + shift for place in places], ["start", "end"])
+    passages = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(pairs) + 1)), spans)
+    compared = pairs.select([*OWN, *SOURCE]).append_column("differs", differs)
+    return compared.append_column("passages", passages)
+
+
+def _within(tokens: Tokens, starts: np.ndarray, ends: np.ndarray) -> Tokens:
+    """The tokens inside each of some byte ranges."""
+    firsts = np.searchsorted(tokens.starts, starts)
+    counts = np.searchsorted(tokens.ends, ends, "right") - firsts
+    places = arrays.ranges(firsts, counts)
+    return Tokens(tokens.hashes[places], tokens.starts[places], tokens.ends[places], counts)
 
 
 def _marked_passages(
     chunk: Chunk, tokens: Tokens, marks: np.ndarray, min_tokens: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row of each long run of marked tokens, and its start and end in the row's document."""
+    rows, starts, ends = _marked_runs(tokens, marks, min_tokens)
+    shift = (chunk.rows["start"].to_numpy() - chunk.offsets[:-1])[rows]
+    return rows, starts + shift, ends + shift
+
+
+def _marked_runs(
+    tokens: Tokens, marks: np.ndarray, min_tokens: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each long run of marked tokens, and its start and end in the tokens' chunk."""
     rows = arrays.owners(tokens.counts)
     firsts = np.flatnonzero(arrays.begins_run(rows, marks))
     counts = np.diff(firsts, append=len(rows))
     is_passage = marks[firsts] & (counts >= min_tokens)
     firsts, lasts = firsts[is_passage], (firsts + counts - 1)[is_passage]
-    shift = (chunk.rows["start"].to_numpy() - chunk.offsets[:-1])[rows[firsts]]
-    return rows[firsts], tokens.starts[firsts] + shift, tokens.ends[lasts] + shift
+    return rows[firsts], tokens.starts[firsts], tokens.ends[lasts]

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from erapanel.llm.arrays import begins_run, gathered, scramble
+from erapanel.llm.arrays import begins_run, gathered, hash_order, scramble
 from erapanel.llm.chunks import Chunk, map_chunks
 
 # How many values a task collects before it deals them out, and how many records a shard should get.
@@ -96,7 +96,7 @@ def _parcels(records: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBat
 def _pack(records: np.ndarray) -> bytes:
     """Bytes of equal significance are put side by side, where they compress best."""
     planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    return pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+    return pa.compress(planes.copy().tobytes(), _CODEC, asbytes=True)
 
 
 def _unpack(n_fields: int, n_records: int, content: bytes) -> np.ndarray:
@@ -137,9 +137,9 @@ def recurring(
 
 def _occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tell for each key whether it is the first of its value, and whether there is another."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(begins_run(keys[order]))
+    order, is_new = hash_order(keys)
+    starts = np.flatnonzero(is_new)
     is_first, recurs = np.zeros(len(keys), bool), np.ones(len(keys), bool)
-    is_first[np.minimum.reduceat(order, starts)] = True
+    is_first[order[starts]] = True
     recurs[order[starts[np.diff(starts, append=len(keys)) == 1]]] = False
     return is_first, recurs

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from erapanel.llm.alignment import Alignment, repeated_tokens
+from erapanel.llm.alignment import Alignment, repeated_in_pairs, repeated_tokens
 
 SIZE = 4
 
@@ -43,3 +43,12 @@ def test_similar_windows_are_marked_from_their_first_to_their_last_shared_token(
     spans_a_window = bool(all_shared) and all_shared[-1] - all_shared[0] + 1 >= SIZE
     marked = repeated_tokens(np.array(own), np.array(source), SIZE, least)
     assert set(np.flatnonzero(marked)) == (expected if spans_a_window else set())
+
+
+@examples
+@given(st.lists(st.tuples(sequences, sequences), min_size=1, max_size=5))
+def test_pairs_aligned_together_do_not_affect_each_other(pairs):
+    pairs = [(np.array(a), np.array(b)) for a, b in [*pairs, (pairs[0][0], pairs[0][0])]]
+    own, source = ((np.concatenate(side), np.array([*map(len, side)])) for side in zip(*pairs))
+    alone = np.concatenate([repeated_tokens(a, b, SIZE, 0.3) for a, b in pairs])
+    assert np.array_equal(repeated_in_pairs(*own, *source, SIZE, 0.3), alone)

@@ -1,8 +1,11 @@
 """Near-duplicate passages planted in otherwise unrelated documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from erapanel.llm import passages
 from erapanel.llm.passages import PassageSettings, remove_repeated_passages
+from erapanel.runtime.workspace import ScratchTable
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose, texts_by_id, words
 
@@ -96,6 +99,39 @@ def test_a_near_repeat_is_found_behind_any_number_of_texts_with_a_part_of_it(spa
     assert sources([1, 2, 5, 70] * (N_CASES // 4)) == alone
 
 
+def _near_copies(count: int) -> list:
+    return [(n, edited(prose(200, 95_000), 8, n)) for n in range(count)]
+
+
+def test_a_crowd_of_near_copies_is_not_stored_once_for_each_pair(spark, monkeypatch):
+    rows, sizes, store = _near_copies(28), [], ScratchTable.__init__
+
+    def store_and_measure(table, df):
+        store(table, df)
+        for name in (name for name, kind in df.dtypes if kind in ("string", "binary")):
+            sizes.append(table.rows.agg(F.sum(F.octet_length(name))).first()[0] or 0)
+
+    monkeypatch.setattr(ScratchTable, "__init__", store_and_measure)
+    assert remove_repeated_passages(corpus(spark, rows)).where("n_removed > 0").count() > 20
+    assert max(sizes) <= sum(len(text.encode()) for _, text in rows)
+
+
+def test_waves_and_tiles_make_no_difference(spark, monkeypatch):
+    docs, waves, merge = corpus(spark, _near_copies(28)), [], passages.merged_pairs
+
+    def merge_and_count(listed, n_pairs):
+        waves.append(n_pairs)
+        return merge(listed, n_pairs)
+
+    monkeypatch.setattr(passages, "merged_pairs", merge_and_count)
+    at_once = sorted(remove_repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "_MIN_WAVE_PAIRS", waves.pop() - 1)
+    monkeypatch.setattr(passages, "_BYTES_PER_WAVE_PAIR", 2**40)
+    monkeypatch.setattr("erapanel.llm.span_pairs.TILE_BYTES", 2000)
+    assert sorted(remove_repeated_passages(docs).collect()) == at_once
+    assert len(waves) == 2
+
+
 def test_of_many_copies_only_the_first_stays(cut):
     assert [span.source_id for n in range(200) for span in cut[CROWD + n].spans] == [CROWD] * 199
 
