@@ -1,6 +1,9 @@
 """The NumPy steps inside training tasks agree with row-by-row versions, for any shape."""
 
+import tracemalloc
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -41,3 +44,29 @@ def test_rows_are_routed_and_counted_like_one_at_a_time(n_rows, width, depth, n_
     found_counts, found_sums = rows.split_sums(trees, rows.route(trees.cuts), residuals)
     assert np.array_equal(found_counts, counts)
     assert np.allclose(found_sums, sums, rtol=0, atol=1e-10)
+
+
+def test_routing_many_deep_trees_takes_little_more_than_a_byte_for_each_row_and_tree():
+    rng, n_rows, n_trees = np.random.default_rng(0), 40_000, 40
+    rows = BinnedRows(rng.integers(6, size=(N_FEATURES, n_rows), dtype=np.uint8), 6)
+    cuts = rng.integers(N_FEATURES * 6, size=(n_trees, 2**7 - 1))
+    tracemalloc.start()
+    try:
+        rows.route(cuts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * n_rows * n_trees
+
+
+@pytest.mark.parametrize("width, n_columns", [(2, 12), (4, 8), (6, 7), (6, 10), (6, 12), (16, 5)])
+def test_columns_that_share_a_pass_get_their_own_histograms(width, n_columns):
+    rng = np.random.default_rng(0)
+    bins, residuals = rng.integers(width, size=(12, 40_000), dtype=np.uint8), rng.random(40_000)
+    columns, cuts = rng.permutation(12)[:n_columns], np.array([[1]])
+    trees, rows = Saplings([0], columns[None], cuts, np.zeros((1, 2))), BinnedRows(bins, width)
+    counts, sums = rows.split_sums(trees, rows.route(cuts), residuals[None])
+    for place, column in enumerate(columns):
+        cells = (bins[0] >= 1) * width + bins[column]
+        assert np.array_equal(counts[0, :, place].ravel(), np.bincount(cells, None, 2 * width))
+        assert np.allclose(sums[0, :, place].ravel(), np.bincount(cells, residuals, 2 * width))
