@@ -182,6 +182,22 @@ def test_a_model_does_not_depend_on_how_the_work_is_spread(spark, train, local,
         np.testing.assert_allclose(spread.predict(local[0]), model.predict(local[0]), atol=1e-12)
 
 
+def test_passes_over_a_large_table_replay_few_trees(train, monkeypatch):
+    data, replayed = TrainingSet.of(train, SMALL_SET), []
+    settings = [BoostParams(n_trees=14, max_depth=2)]
+    (expected,) = growth.grow(data, settings)
+
+    def count_replayed(blocks, tally, *arguments, **options):
+        replayed.extend(len(trees.cuts) for trees in tally.args[1].values())
+        return array_sums.sum_over_batches(blocks, tally, *arguments, **options)
+
+    monkeypatch.setattr(growth, "sum_over_batches", count_replayed)
+    (trees,) = growth.grow(replace(data, n_rows=3_000_000), settings)
+    assert max(replayed) < 10
+    np.testing.assert_array_equal(trees.cuts, expected.cuts)
+    np.testing.assert_allclose(trees.values, expected.values, atol=1e-12)
+
+
 def test_trees_keep_to_their_leaves_and_columns(train):
     model = train_regressor(train, SMALL_SET, SMALL, max_depth=9, max_leaves=6, column_share=0.25)
     trees = np.split(model.feature, model.roots[1:])
