@@ -11,7 +11,7 @@ table, and the occurrences of its tokens are sent there to be learned from or sc
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from erapanel.llm.corpus import documents
 from erapanel.llm.frequencies import is_frequent
 from erapanel.llm.maxent import FEATURES, Batch, FactoredSoftmax, Occurrences
 from erapanel.llm.staging import broadcast_if_small, freeing_shuffles, stores_result
-from erapanel.runtime.array_sums import sum_over_batches
+from erapanel.runtime.array_sums import each_sum
 from erapanel.runtime.limits import BROADCAST_ROWS
 from erapanel.runtime.workspace import materialize
 
@@ -37,6 +37,8 @@ _TOKENS_PER_BUCKET = 8
 _MIN_BUCKETS = 2**14
 # A tree's weights and their gradient have to fit into a task.
 _MAX_BUCKETS = 2**18
+# A gradient is merged and applied in pieces of this many buckets, so it is never copied whole.
+_BUCKETS_PER_PIECE = 1536
 
 _CONTEXTS = tuple(f"context_{n}" for n in range(len(FEATURES)))
 _OCCURRENCE = ("token", *_CONTEXTS)
@@ -87,12 +89,17 @@ class _Learner:
         n_buckets = settings.n_buckets or min(wanted, _MAX_BUCKETS)
         weights = np.zeros((n_buckets, settings.width), np.float32)
         self.softmax = FactoredSoftmax(tokens, counts, weights)
-        self._curvature = np.full(weights.T.shape, settings.l2, np.float32)
+        self._curvature = np.full(weights.shape, settings.l2, np.float32)
         self._rate = settings.rate
 
-    def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
-        self._curvature += (observed + expected) / 2
-        self.softmax.weights[:] += (self._rate * (observed - expected) / self._curvature).T
+    def step(self, observed: np.ndarray, expected: np.ndarray, first: int = 0) -> None:
+        """Learn from the tallies of the buckets from `first` on."""
+        buckets = slice(first, first + len(observed))
+        curvature = self._curvature[buckets]
+        curvature += (observed + expected) / 2
+        self.softmax.weights[buckets] += self._rate * (observed - expected) / curvature
+        # A new softmax has nothing that was derived from the earlier weights.
+        self.softmax = replace(self.softmax)
 
 
 def _step(settings: TrainingSettings) -> Column:
@@ -152,8 +159,9 @@ def train_language_model(
     learner = _Learner(tokens, np.append(frequencies + settings.smoothing, sizes), settings)
     n_tasks = max(math.ceil(n_tokens / settings.n_steps / _TOKENS_PER_GRADIENT), 1)
     for step in range(settings.n_steps):
-        if sums := _tallies(docs.where(_step(settings) == step), learner.softmax, n_tasks):
-            learner.step(*np.stack([sums.pop(slot) for slot in range(settings.width)], axis=1))
+        for first, sums in _tallies(docs.where(_step(settings) == step), learner.softmax, n_tasks):
+            learner.step(*sums, first)
+        pa.default_memory_pool().release_unused()
     branches = _train_branches(docs, learner.softmax, settings)
     return LanguageModel(
         counts, n_tokens, n_distinct, settings.smoothing, learner.softmax, branches
@@ -178,13 +186,12 @@ def _train_branches(
         found, steps = _occurrences(rows), rows["step"].to_numpy()
         tokens, counts = np.unique(found.tokens, return_counts=True)
         learner = _Learner(tokens, counts + settings.smoothing, settings)
-        tree = learner.softmax
         for step in range(settings.n_steps):
-            sums = np.zeros((2, *tree.weights.T.shape), np.float32)
+            sums = np.zeros((2, *learner.softmax.weights.shape), np.float32)
             for part in _in_parts(found[steps == step]):
-                tree.tally(part, *sums)
+                learner.softmax.tally(part, *sums)
             learner.step(*sums)
-        fitted = (tokens, counts, tree.weights.ravel())
+        fitted = (tokens, counts, learner.softmax.weights.ravel())
         lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in fitted)
         return pa.table([rows["branch"][:1], *lists], ["branch", "tokens", "counts", "weights"])
 
@@ -194,20 +201,25 @@ def _train_branches(
     return rare.select("*", _branch(softmax.n_branches)).groupBy("branch").applyInArrow(fit, schema)
 
 
-def _tallies(docs: DataFrame, softmax: FactoredSoftmax, n_tasks: int) -> dict[int, np.ndarray]:
-    """Sum `FactoredSoftmax.tally` over documents. The sums are merged slot by slot."""
+def _tallies(
+    docs: DataFrame, softmax: FactoredSoftmax, n_tasks: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Sum `FactoredSoftmax.tally` over documents, in pieces named by their first bucket."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(softmax)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-        sums = np.zeros((2, *shared.value.weights.T.shape), np.float32)
+        # What the softmax derives from its weights should not outlive the task in its worker.
+        own = replace(shared.value)
+        sums = np.zeros((2, *own.weights.shape), np.float32)
         for chunk in chunks_of(batches):
-            shared.value.tally(Batch(chunk), *sums)
-        return ((slot, [sums[:, slot]]) for slot in range(sums.shape[1]))
+            own.tally(Batch(chunk), *sums)
+        firsts = range(0, len(own.weights), _BUCKETS_PER_PIECE)
+        return ((first, [sums[:, first : first + _BUCKETS_PER_PIECE]]) for first in firsts)
 
     try:
         with freeing_shuffles(spark):
-            return sum_over_batches(
+            return each_sum(
                 docs.coalesce(n_tasks),
                 tally,
                 lambda _, sums: sums[0].astype(np.float32),

@@ -7,6 +7,7 @@ Language Models", 2011). A leaf may also be a branch: many rare tokens, with a t
 """
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,6 +24,8 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _HISTORY = max(map(max, FEATURES))
 _CHOICES_AT_ONCE = 1000
+# Up to this weight, the product of a prior and all features' factors fits single precision.
+_MAX_SINGLE_WEIGHT = 60 / len(FEATURES)
 
 
 class Batch:
@@ -110,13 +113,12 @@ class ClassTree:
 
 @dataclass(frozen=True)
 class _Choices:
-    """Softmaxes on the paths of a batch's `tokens`: what was `chosen`, and what was expected."""
+    """Softmaxes on the paths of a batch's `tokens`: the class `given`, and the slot `chosen`."""
 
     tokens: np.ndarray
     buckets: np.ndarray
+    given: np.ndarray
     chosen: np.ndarray
-    log_prior: np.ndarray
-    probabilities: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,8 @@ class FactoredSoftmax:
     """A tree over `tokens` and branches, and its `weights` by feature bucket and slot.
 
     `counts` are the smoothed ones of the tokens and then of the branches, if any. Any other token
-    belongs to the branch that is its remainder by their number.
+    belongs to the branch that is its remainder by their number. The weights must not change once
+    the softmax has been used.
     """
 
     tokens: np.ndarray
@@ -139,6 +142,15 @@ class FactoredSoftmax:
     def _tree(self) -> ClassTree:
         return ClassTree.of(self.counts, self.weights.shape[1])
 
+    @functools.cached_property
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Priors and weights as factors of the odds, so that no choice needs an exponential."""
+        is_small = max(self.weights.max(), -self.weights.min()) <= _MAX_SINGLE_WEIGHT
+        kind = np.float32 if is_small else np.float64
+        # Arrays derived from unpickled weights would miss the fast loop of `np.add.at`.
+        both = self._tree.log_priors, self.weights
+        return tuple(np.exp(logs, np.empty(logs.shape, kind), dtype=kind) for logs in both)
+
     @property
     def n_branches(self) -> int:
         return len(self.counts) - len(self.tokens)
@@ -152,38 +164,53 @@ class FactoredSoftmax:
         return leaves
 
     def _choices(self, batch: Batch | Occurrences) -> _Choices:
-        (n_buckets, width), log_priors = self.weights.shape, self._tree.log_priors
         tokens, given, chosen = self._tree.paths(self._leaves(batch.tokens))
         hashes = (batch.features().take(tokens, axis=1) + given.view(np.uint64)) * GOLDEN
-        buckets = ((hashes >> np.uint64(33)).view(np.int64) * n_buckets) >> 31
-        # Arrays derived from unpickled weights would miss the fast loop of `np.add.at`.
-        probabilities = np.empty((width, len(tokens)), np.float32)
-        for at in range(0, len(tokens), _CHOICES_AT_ONCE):
+        buckets = ((hashes >> np.uint64(33)).view(np.int64) * len(self.weights)) >> 31
+        return _Choices(tokens, buckets, given, chosen)
+
+    def _odds(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Give parts of the choices, each with its odds by choice and slot and their totals."""
+        priors, factors = self._factors
+        ones = np.ones(factors.shape[1], factors.dtype)
+        for at in range(0, len(choices.tokens), _CHOICES_AT_ONCE):
             part = slice(at, at + _CHOICES_AT_ONCE)
-            logits = log_priors.take(given[part], axis=0)
-            for own_buckets in buckets[:, part]:
-                logits += self.weights.take(own_buckets, axis=0)
-            odds = np.ascontiguousarray(logits.T)
-            odds -= odds.max(axis=0)
-            np.exp(odds, out=odds)
-            np.divide(odds, odds.sum(axis=0), out=probabilities[:, part])
-        return _Choices(tokens, buckets, chosen, log_priors[given, chosen], probabilities)
+            odds = priors.take(choices.given[part], axis=0)
+            for buckets in choices.buckets[:, part]:
+                odds *= factors.take(buckets, axis=0)
+            yield part, odds, odds @ ones
 
     def log10_gains(self, batch: Batch | Occurrences) -> np.ndarray:
         """By how much the log probability of each token's leaf exceeds its share of the counts."""
         choices = self._choices(batch)
-        likelihood = choices.probabilities[choices.chosen, np.arange(len(choices.tokens))]
-        gains = np.log(likelihood.astype(float)) - choices.log_prior
+        likelihood = np.empty(len(choices.tokens))
+        for part, odds, totals in self._odds(choices):
+            likelihood[part] = odds[np.arange(len(odds)), choices.chosen[part]] / totals
+        gains = np.log(likelihood) - self._tree.log_priors[choices.given, choices.chosen]
         return np.bincount(choices.tokens, gains, len(batch.tokens)) / np.log(10)
 
     def tally(self, batch: Batch | Occurrences, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add up, by slot and bucket, how often a slot followed a feature, and was expected to.
+        """Add up, by bucket and slot, how often a slot followed a feature, and was expected to.
 
         The difference of the two is the gradient of the log likelihood.
         """
         choices = self._choices(batch)
-        cells = choices.chosen * observed.shape[1] + choices.buckets
+        cells = choices.buckets * observed.shape[1] + choices.chosen
         np.add.at(observed.ravel(), cells.ravel(), np.float32(1))
-        for sums, probabilities in zip(expected, choices.probabilities):
-            for buckets in choices.buckets:
-                np.add.at(sums, buckets, probabilities)
+        for part, odds, totals in self._odds(choices):
+            odds /= totals[:, None]
+            for buckets in choices.buckets[:, part]:
+                _add_rows(expected, buckets, odds.astype(expected.dtype, copy=False))
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Do `np.add.at(table, places, rows)`, moving whole rows except where a place comes again."""
+    width, whole_row = table.shape[1], np.dtype((np.void, table.strides[0]))
+    sums = table.take(places, axis=0)
+    sums += rows
+    table.view(whole_row).put(places, sums.view(whole_row))
+    # Of the rows with one place, only the last has been added so far.
+    ordered = np.sort(places << 32 | np.arange(len(places)))
+    others = ordered[:-1][np.diff(ordered >> 32) == 0] & (2**32 - 1)
+    cells = places[others, None] * width + np.arange(width)
+    np.add.at(table.ravel(), cells.ravel(), rows.take(others, axis=0).ravel())

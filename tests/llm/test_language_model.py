@@ -1,6 +1,7 @@
 """The language model: exact counts, proper probabilities and gains on held-out text."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from erapanel.llm.chunks import Chunk
 from erapanel.llm.language_model import TrainingSettings, score_documents, train_language_model
-from erapanel.llm.maxent import Batch
+from erapanel.llm.maxent import Batch, FactoredSoftmax, Occurrences
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, prose, texts_by_id
 from tests.support import assert_same_rows
@@ -106,3 +107,33 @@ def test_empty_corpora_can_be_learned_from_and_scored(spark):
     )
     assert_same_rows(score_documents(corpus(spark, [(1, "a b")]), blank), [(1, 3, 0, 0.0, 0.0)])
     assert score_documents(corpus(spark, []), blank).collect() == []
+
+
+def test_a_gradient_is_applied_without_copying_it_whole(spark):
+    settings = TrainingSettings(n_buckets=2**17, n_steps=2)
+    tracemalloc.start()
+    try:
+        model = train_language_model(corpus(spark, TRAINING), settings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Weights, curvature and the two halves of the gradient make four arrays of that size.
+    assert peak < 5 * model.softmax.weights.nbytes
+
+
+@pytest.mark.parametrize("scale", [1, 20])
+def test_tallies_are_those_of_one_softmax_at_a_time(scale):
+    rng, counts = np.random.default_rng(0), np.arange(1.0, 5)
+    weights = rng.normal(scale=scale, size=(7, 4)).astype(np.float32)
+    softmax = FactoredSoftmax(np.arange(4), counts, weights)
+    contexts = rng.integers(2**63, size=(4, 60), dtype=np.uint64)
+    found = Occurrences(rng.integers(4, size=60), contexts)
+    sums, expected = np.zeros((2, 7, 4), np.float32), np.zeros((2, 7, 4))
+    softmax.tally(found, *sums)
+    for at in range(60):
+        own = np.zeros_like(sums)
+        softmax.tally(found[at : at + 1], *own)
+        uses = own[0].sum(axis=1, dtype=float)
+        odds = counts * np.exp(uses @ weights)
+        expected += own[0], np.outer(uses, odds / odds.sum())
+    np.testing.assert_allclose(sums, expected, atol=1e-4)
