@@ -24,9 +24,9 @@ from erapanel.llm.corpus import documents
 from erapanel.llm.frequencies import is_frequent
 from erapanel.llm.maxent import FEATURES, Batch, FactoredSoftmax, Occurrences
 from erapanel.llm.staging import broadcast_if_small, freeing_shuffles, stores_result
-from erapanel.runtime.array_sums import each_sum
-from erapanel.runtime.limits import BROADCAST_ROWS
-from erapanel.runtime.workspace import materialize
+from erapanel.runtime.array_sums import partial_sums, total_of
+from erapanel.runtime.limits import BROADCAST_ROWS, local_frame
+from erapanel.runtime.workspace import ScratchTable, materialize
 
 _COUNTED_AT_ONCE = 2**22
 # A task sends a gradient of fixed size, so it should have seen about this many tokens.
@@ -42,6 +42,7 @@ _BUCKETS_PER_PIECE = 1536
 
 _CONTEXTS = tuple(f"context_{n}" for n in range(len(FEATURES)))
 _OCCURRENCE = ("token", *_CONTEXTS)
+_PIECES = "key int, curvature binary, change binary"
 
 
 @dataclass(frozen=True)
@@ -81,25 +82,21 @@ class LanguageModel:
         return (count + self.smoothing) / (self.n_tokens + self.smoothing * (self.n_distinct + 1))
 
 
-class _Learner:
-    """A tree's `softmax` while it is being fitted."""
+def _unfitted(
+    tokens: np.ndarray, counts: np.ndarray, settings: TrainingSettings
+) -> FactoredSoftmax:
+    wanted = max(int(counts.sum()) // _TOKENS_PER_BUCKET, _MIN_BUCKETS)
+    n_buckets = settings.n_buckets or min(wanted, _MAX_BUCKETS)
+    return FactoredSoftmax(tokens, counts, np.zeros((n_buckets, settings.width), np.float32))
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, settings: TrainingSettings):
-        wanted = max(int(counts.sum()) // _TOKENS_PER_BUCKET, _MIN_BUCKETS)
-        n_buckets = settings.n_buckets or min(wanted, _MAX_BUCKETS)
-        weights = np.zeros((n_buckets, settings.width), np.float32)
-        self.softmax = FactoredSoftmax(tokens, counts, weights)
-        self._curvature = np.full(weights.shape, settings.l2, np.float32)
-        self._rate = settings.rate
 
-    def step(self, observed: np.ndarray, expected: np.ndarray, first: int = 0) -> None:
-        """Learn from the tallies of the buckets from `first` on."""
-        buckets = slice(first, first + len(observed))
-        curvature = self._curvature[buckets]
-        curvature += (observed + expected) / 2
-        self.softmax.weights[buckets] += self._rate * (observed - expected) / curvature
-        # A new softmax has nothing that was derived from the earlier weights.
-        self.softmax = replace(self.softmax)
+def _learn(
+    tallies: np.ndarray, curvature: np.ndarray | float, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the curvature after a step with these tallies, and the step's change of the weights."""
+    observed, expected = tallies
+    curvature = np.float32(curvature) + (observed + expected) / 2
+    return curvature, np.float32(rate) * (observed - expected) / curvature
 
 
 def _step(settings: TrainingSettings) -> Column:
@@ -112,7 +109,7 @@ def _branch(n_branches: int) -> Column:
 
 def _columns_of(batch: Batch, chosen: np.ndarray) -> dict[str, np.ndarray]:
     """The `_OCCURRENCE` columns of some of a batch's tokens."""
-    contexts = batch.features().compress(chosen, axis=1).view(np.int64)
+    contexts = batch.features(chosen).view(np.int64)
     return dict(zip(_OCCURRENCE, [batch.tokens[chosen], *contexts]))
 
 
@@ -156,16 +153,33 @@ def train_language_model(
     for branch, total, n_words in rare.agg(F.sum("count"), F.count("*")).collect():
         sizes[branch] = total + settings.smoothing * n_words
 
-    learner = _Learner(tokens, np.append(frequencies + settings.smoothing, sizes), settings)
+    softmax = _unfitted(tokens, np.append(frequencies + settings.smoothing, sizes), settings)
     n_tasks = max(math.ceil(n_tokens / settings.n_steps / _TOKENS_PER_GRADIENT), 1)
+    _train_frequent(docs, softmax, n_tasks, settings)
+    branches = _train_branches(docs, softmax, settings)
+    return LanguageModel(counts, n_tokens, n_distinct, settings.smoothing, softmax, branches)
+
+
+def _train_frequent(
+    docs: DataFrame, softmax: FactoredSoftmax, n_tasks: int, settings: TrainingSettings
+) -> None:
+    """Fit the weights of the broadcast tree in place.
+
+    Gradients stay on the executors and the curvature in a table. Only the change of the weights is
+    fetched, one partition at a time.
+    """
+    pieces, stored = local_frame(docs.sparkSession, [], _PIECES), None
     for step in range(settings.n_steps):
-        for first, sums in _tallies(docs.where(_step(settings) == step), learner.softmax, n_tasks):
-            learner.step(*sums, first)
-        pa.default_memory_pool().release_unused()
-    branches = _train_branches(docs, learner.softmax, settings)
-    return LanguageModel(
-        counts, n_tokens, n_distinct, settings.smoothing, learner.softmax, branches
-    )
+        own, earlier = docs.where(_step(settings) == step), stored
+        stored = _next_pieces(own, softmax, pieces, n_tasks, settings)
+        pieces = stored.rows
+        if earlier:
+            earlier.drop()
+        for first, content in pieces.select("key", "change").toLocalIterator():
+            change = np.frombuffer(content, np.float32).reshape(-1, settings.width)
+            softmax.weights[first : first + len(change)] += change
+    if stored:
+        stored.drop()
 
 
 @stores_result
@@ -185,13 +199,14 @@ def _train_branches(
     def fit(rows: pa.Table) -> pa.Table:
         found, steps = _occurrences(rows), rows["step"].to_numpy()
         tokens, counts = np.unique(found.tokens, return_counts=True)
-        learner = _Learner(tokens, counts + settings.smoothing, settings)
+        tree, curvature = _unfitted(tokens, counts + settings.smoothing, settings), settings.l2
         for step in range(settings.n_steps):
-            sums = np.zeros((2, *learner.softmax.weights.shape), np.float32)
+            sums = np.zeros((2, *tree.weights.shape), np.float32)
             for part in _in_parts(found[steps == step]):
-                learner.softmax.tally(part, *sums)
-            learner.step(*sums)
-        fitted = (tokens, counts, learner.softmax.weights.ravel())
+                tree.tally(part, *sums)
+            curvature, change = _learn(sums, curvature, settings.rate)
+            tree = replace(tree, weights=np.add(tree.weights, change, out=change))
+        fitted = (tokens, counts, tree.weights.ravel())
         lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in fitted)
         return pa.table([rows["branch"][:1], *lists], ["branch", "tokens", "counts", "weights"])
 
@@ -201,10 +216,14 @@ def _train_branches(
     return rare.select("*", _branch(softmax.n_branches)).groupBy("branch").applyInArrow(fit, schema)
 
 
-def _tallies(
-    docs: DataFrame, softmax: FactoredSoftmax, n_tasks: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Sum `FactoredSoftmax.tally` over documents, in pieces named by their first bucket."""
+def _next_pieces(
+    docs: DataFrame,
+    softmax: FactoredSoftmax,
+    pieces: DataFrame,
+    n_tasks: int,
+    settings: TrainingSettings,
+) -> ScratchTable:
+    """Take a gradient step on documents. The `key` of each of `_PIECES` is its first bucket."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(softmax)
 
@@ -217,15 +236,22 @@ def _tallies(
         firsts = range(0, len(own.weights), _BUCKETS_PER_PIECE)
         return ((first, [sums[:, first : first + _BUCKETS_PER_PIECE]]) for first in firsts)
 
+    def learn(sums: pa.Table, piece: pa.Table) -> pa.Table:
+        if not len(sums):
+            return piece.append_column("change", pa.array([b""]))
+        _, (tallies,) = total_of(sums)
+        curvature = settings.l2
+        if len(piece):
+            curvature = np.frombuffer(piece["curvature"][0].as_buffer(), np.float32)
+        learned = _learn(tallies.astype(np.float32).reshape(2, -1), curvature, settings.rate)
+        contents = (pa.array([values.tobytes()]) for values in learned)
+        return pa.table([sums["key"][:1], *contents], ["key", "curvature", "change"])
+
     try:
+        sums = partial_sums(docs.coalesce(n_tasks), tally, n_tasks).groupBy("key")
+        by_piece = sums.cogroup(pieces.drop("change").groupBy("key"))
         with freeing_shuffles(spark):
-            return each_sum(
-                docs.coalesce(n_tasks),
-                tally,
-                lambda _, sums: sums[0].astype(np.float32),
-                partitions=n_tasks,
-                tally_bytes=2 * softmax.weights.nbytes,
-            )
+            return ScratchTable(by_piece.applyInArrow(learn, _PIECES))
     finally:
         shared.destroy()
 

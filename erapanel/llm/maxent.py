@@ -41,9 +41,10 @@ class Batch:
         self._places = ranges(offsets[:-1] + _HISTORY, self.counts)
         self.tokens = self._stream[self._places].view(np.int64)
 
-    def features(self) -> np.ndarray:
-        """A row for each of `FEATURES` with its hash before every token."""
-        earlier = {step: self._stream[self._places - step] for step in range(1, _HISTORY + 1)}
+    def features(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row for each of `FEATURES` with its hash before every token, or every chosen one."""
+        places = self._places[chosen]
+        earlier = {step: self._stream[places - step] for step in range(1, _HISTORY + 1)}
         contexts = np.stack([combine(earlier[step] for step in steps) for steps in FEATURES])
         return contexts ^ scramble(np.arange(len(FEATURES)))[:, None]
 
@@ -165,8 +166,13 @@ class FactoredSoftmax:
 
     def _choices(self, batch: Batch | Occurrences) -> _Choices:
         tokens, given, chosen = self._tree.paths(self._leaves(batch.tokens))
-        hashes = (batch.features().take(tokens, axis=1) + given.view(np.uint64)) * GOLDEN
-        buckets = ((hashes >> np.uint64(33)).view(np.int64) * len(self.weights)) >> 31
+        hashes = batch.features().take(tokens, axis=1)
+        hashes += given.view(np.uint64)
+        hashes *= GOLDEN
+        hashes >>= np.uint64(33)
+        buckets = hashes.view(np.int64)
+        buckets *= len(self.weights)
+        buckets >>= 31
         return _Choices(tokens, buckets, given, chosen)
 
     def _odds(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

@@ -121,6 +121,18 @@ def test_a_gradient_is_applied_without_copying_it_whole(spark):
     assert peak < 5 * model.softmax.weights.nbytes
 
 
+def test_gradients_and_curvature_stay_on_the_executors(spark):
+    settings = TrainingSettings(n_buckets=2**18, n_steps=2)
+    tracemalloc.start()
+    try:
+        model = train_language_model(corpus(spark, TRAINING), settings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.softmax.weights.any()
+    assert peak < 2 * model.softmax.weights.nbytes
+
+
 @pytest.mark.parametrize("scale", [1, 20])
 def test_tallies_are_those_of_one_softmax_at_a_time(scale):
     rng, counts = np.random.default_rng(0), np.arange(1.0, 5)
