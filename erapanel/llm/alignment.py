@@ -16,6 +16,7 @@ from erapanel.llm.arrays import (
 )
 
 _WINDOWS_AT_ONCE = 4096
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,13 @@ class Alignment:
             )
         return similarity
 
+    def closest_partners(self, starts: np.ndarray, size: int, n_shared: int) -> np.ndarray:
+        """Where in the source `n_shared` tokens of each window lie closest together."""
+        places = np.sort(_windows(self.origin, starts, size), axis=1)
+        lows, highs = places[:, : size - n_shared + 1], places[:, n_shared - 1 :]
+        extents = np.where(lows < 0, len(self.source), highs - lows)
+        return lows[np.arange(len(starts)), extents.argmin(axis=1)]
+
     def _shared_in_step(
         self, starts: np.ndarray, partners: np.ndarray, size: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -95,15 +103,21 @@ def repeated_in_pairs(
     n_source: np.ndarray,
     size: int,
     threshold: float,
+    realign: bool = False,
 ) -> np.ndarray:
-    """Do `repeated_tokens` for many pairs, whose sequences of these lengths lie end to end."""
+    """Do `repeated_tokens` for many pairs, whose sequences of these lengths lie end to end.
+
+    With `realign`, a window that fails is tried again where enough of its tokens lie closest
+    together in the source, so that tokens inserted there hide no match.
+    """
     differs = n_own != n_source
     mismatches = own[np.repeat(~differs, n_own)] != source[np.repeat(~differs, n_source)]
     differs[~differs] = np.logical_or.reduceat(mismatches, offsets_of(n_own[~differs])[:-1])
     marks = np.repeat(~differs, n_own)
     if differs.any():
         own, source = own[~marks], source[np.repeat(differs, n_source)]
-        marks[~marks] = _align(own, n_own[differs], source, n_source[differs], size, threshold)
+        sides = own, n_own[differs], source, n_source[differs]
+        marks[~marks] = _align(*sides, size, threshold, realign)
     return marks
 
 
@@ -114,6 +128,7 @@ def _align(
     n_source: np.ndarray,
     size: int,
     threshold: float,
+    realign: bool,
 ) -> np.ndarray:
     # With a salt for each pair, a token is only ever found in its own pair's source.
     salts = scramble(np.arange(len(n_own)))
@@ -130,9 +145,16 @@ def _align(
     pivots = sliding_min((rarity << 32) + np.arange(len(own)), size)[starts] & (2**32 - 1)
     starts, pairs, pivots = (values[is_shared[pivots]] for values in (starts, pairs, pivots))
     partners = starts + aligned.origin[pivots] - pivots
-    partners = np.clip(partners, source_at[pairs], source_at[pairs + 1] - size)
-    starts = starts[aligned.similarity(starts, partners, size) >= threshold]
-    return _between_shared(is_shared, starts, size)
+    lowest, highest = source_at[pairs], source_at[pairs + 1] - size
+    matches = aligned.similarity(starts, np.clip(partners, lowest, highest), size) >= threshold
+    if realign:
+        n_shared = int(_least_shared(size, size, threshold))
+        retried = ~matches & (_count_within(is_shared, size)[starts] >= n_shared)
+        for part in _in_parts(retried):
+            partners[part] = aligned.closest_partners(starts[part], size, n_shared)
+        partners = np.clip(partners, lowest, highest)[retried]
+        matches[retried] = aligned.similarity(starts[retried], partners, size) >= threshold
+    return _between_shared(is_shared, starts[matches], size)
 
 
 def repeatable_tokens(own: np.ndarray, seen: np.ndarray, size: int, threshold: float) -> np.ndarray:
@@ -149,6 +171,84 @@ def repeatable_tokens(own: np.ndarray, seen: np.ndarray, size: int, threshold: f
     return _between_shared(is_seen, starts, size)
 
 
+def chains(tokens: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last place of each token's chain of equal ones that are under `size` apart.
+
+    Sequences of these `counts` lie end to end, and no chain leaves its sequence.
+    """
+    salts = np.repeat(scramble(np.arange(len(counts))), counts)
+    order, is_new = hash_order(tokens.astype(np.uint64) + salts)
+    is_new[1:] |= np.diff(order) >= size
+    heads = np.flatnonzero(is_new)
+    lengths = np.diff(heads, append=len(order))
+    first, last = np.empty((2, len(order)), np.int64)
+    first[order] = np.repeat(order[heads], lengths)
+    last[order] = np.repeat(order[heads + lengths - 1], lengths)
+    return first, last
+
+
+def least_variety(first: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """From `chains`: how many distinct tokens any window with a given token has at least."""
+    rows, variety = owners(counts), _window_variety(first, size)
+    variety[rows[: len(variety)] != rows[size - 1 :]] = size
+    return sliding_min(np.pad(variety, size - 1, constant_values=size), size)
+
+
+def needed_tokens(
+    own: np.ndarray,
+    frequency: np.ndarray,
+    variety: np.ndarray,
+    passage: np.ndarray,
+    size: int,
+    threshold: float,
+) -> np.ndarray:
+    """Mark rare tokens, one of which a source must have to repeat more than the known passages.
+
+    Each token has its `frequency` (0 if no source has it), its `least_variety` in any source, and
+    the number of its `passage` (-1 outside). A window that matches shares one of its rarest tokens,
+    and one that adds to a passage shares a token outside it. The rarer of the two sets is marked.
+    """
+    is_seen = frequency > 0
+    n_distinct = _window_variety(chains(own, np.array([len(own)]), size)[0], size)
+    least_shared = np.full(len(n_distinct), size + 1.0)
+    for in_source in np.unique(variety[is_seen])[::-1]:
+        wanted = _least_shared(n_distinct, in_source, threshold)
+        is_possible = _count_within(is_seen & (variety <= in_source), size) >= wanted
+        least_shared[is_possible] = wanted[is_possible]
+
+    is_possible = least_shared <= size
+    opening, closing = passage[: len(is_possible)], passage[size - 1 :]
+    marks = np.zeros(len(own), bool)
+    for starts in _in_parts(is_possible & ((opening < 0) | (opening != closing))):
+        counts, numbers = _windows(frequency, starts, size), _windows(passage, starts, size)
+        ranks = np.argsort(np.argsort(-counts, axis=1, kind="stable"), axis=1)
+        rarest = counts * (ranks >= least_shared[starts, None] - 1)
+        outside = counts * ((numbers < 0) | (numbers != numbers[:, [size // 2]]))
+        is_rarer = outside.sum(axis=1) <= rarest.sum(axis=1)
+        windows, places = np.nonzero(np.where(is_rarer[:, None], outside, rarest))
+        marks[starts[windows] + places] = True
+
+    repeatable = _between_shared(is_seen, np.flatnonzero(is_possible), size)
+    long_enough = np.flatnonzero(_count_within(repeatable, size) == size)
+    return marks & _between_shared(repeatable, long_enough, size)
+
+
+def _least_shared(n_own: np.ndarray | int, n_source: int, threshold: float) -> np.ndarray:
+    """How many tokens two similar sets of at least these sizes have in common."""
+    union = np.maximum(n_own, (n_own + n_source) / (1 + threshold))
+    return np.maximum(np.ceil(threshold * union - _ROUNDING), 1)
+
+
+def _window_variety(first: np.ndarray, size: int) -> np.ndarray:
+    """Tokens of one window that each begin a chain are distinct."""
+    return np.maximum(_count_within(first == np.arange(len(first)), size), 1)
+
+
+def _count_within(marks: np.ndarray, size: int) -> np.ndarray:
+    before = offsets_of(marks)
+    return before[size:] - before[:-size]
+
+
 def _between_shared(is_shared: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Mark the windows at `starts`, each from its first to its last shared token."""
     shared_places, shared_before = np.flatnonzero(is_shared), offsets_of(is_shared)

@@ -9,8 +9,12 @@ two documents are merged, and their texts are fetched and compared exactly.
 Two groups can be equal to each other and yet differ from their first. So the texts of all pairs
 that differ are also compared among themselves, word for word, and no verbatim repeat is ever
 missed. They can also be merely similar to each other. So a group that may still hold a passage goes
-on to the other earlier groups with its signature, until that passage is cut or no group is left.
-Those pairs can far outnumber the documents, so they are listed and compared a wave at a time.
+on to the other earlier groups with its signature, if they are few.
+
+In a larger crowd, such as pages filled into one template, a signature no longer tells the members
+apart. There a prefix filter leaves out the pairs that cannot match: a text meets only the documents
+with one of the rare shingles that any further match needs, and only until that match is found.
+Pairs are listed and compared a wave at a time.
 """
 
 import functools
@@ -21,11 +25,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erapanel.llm import arrays
-from erapanel.llm.alignment import repeatable_tokens, repeated_in_pairs
+from erapanel.llm.alignment import (
+    chains,
+    least_variety,
+    needed_tokens,
+    repeatable_tokens,
+    repeated_in_pairs,
+)
 from erapanel.llm.chunks import CHUNK_BYTES, Chunk, Tokens, map_chunks, slices, total_bytes
 from erapanel.llm.compact_windows import compact_windows, intersect
 from erapanel.llm.corpus import documents
@@ -40,8 +50,14 @@ _GROUPS = ("signature", "doc_id", "start", "size")
 _MEMBERS = ("signature", "doc_id", "start", "end")
 _SOURCES = ("signature", "source_id", "source_start", "source_end")
 _MATCHES = ("doc_id", "source_id", "start", "end")
-# Each pass over the unsettled groups reaches this many times as far into a signature's documents.
+_SHINGLES = (*_MEMBERS, "excerpt", "place", "variety")
+# A group with more earlier documents of its signature is searched by its rare shingles instead.
+_SIGNATURE_REACH = 30
+# How many documents with such a shingle it meets first. Each pass reaches many times as far.
+_SHINGLE_REACH = 8
 _REACH_GROWTH = 30
+# The windows that together make a passage long enough lie within this many windows' length.
+_WINDOWS_AROUND = 3
 _SOURCES_PER_LIST = 64
 # A wave has about one pair of groups for this many bytes of the corpus, which bounds its disk use.
 _BYTES_PER_WAVE_PAIR = 6
@@ -135,11 +151,13 @@ def _candidates(paired: DataFrame) -> DataFrame:
 
 
 @stores_result
-def _compared(pairs: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _compared(
+    pairs: DataFrame, docs: DataFrame, settings: PassageSettings, realign: bool = False
+) -> DataFrame:
     """Tell for each pair whether its text `differs`, and the `passages` that repeat the source."""
     spans = ", ".join(f"{name} bigint" for name in (*OWN, *SOURCE))
     schema = f"{spans}, differs boolean, passages array<struct<start bigint, end bigint>>"
-    compare = functools.partial(_compare, settings=settings)
+    compare = functools.partial(_compare, settings=settings, realign=realign)
     return apply_to_pairs(materialize(pairs), docs, compare, schema)
 
 
@@ -178,11 +196,14 @@ def _with_further_spans(
 ) -> DataFrame:
     """Add to `found` what groups repeat of any earlier group with their signature.
 
-    A group is settled once all that it could lose, from `low` to `high`, is found, or once it has
-    met all earlier documents. Each pass starts again from the first document, so that the groups
-    which two documents share are still merged and verified together.
+    A group is settled if all that it could lose, from `low` to `high`, is found. The others start
+    again from the first document, so that the groups which two documents share are still merged
+    and verified together. A document with too many before it is searched by its rare shingles.
     """
-    suspects = broadcast_if_small(_not_within(_possible_spans(groups, docs, settings), found))
+    texts = _excerpts(groups, docs)
+    shingles = _shared_shingles(texts, settings)
+    seen = _seen_before(shingles)
+    suspects = broadcast_if_small(_not_within(_possible_spans(texts, seen, settings), found))
     touching = groups.join(suspects, "doc_id").where("start < high AND low < end")
     clipped = {"low": F.greatest("low", "start"), "high": F.least("high", "end")}
     unsettled = _not_within(touching.withColumns(clipped), found)
@@ -191,25 +212,54 @@ def _with_further_spans(
     groups = _among(groups, unsettled, "signature")
     docs = _among(docs, groups, "doc_id")
 
-    reach = 1
-    while not unsettled.isEmpty():
+    sources = _first_sources(groups, _SIGNATURE_REACH)
+    unmet = _join_unmet(unsettled, sources, _SIGNATURE_REACH, "left_semi")
+    in_crowds = materialize(unmet.select("doc_id").distinct())
+    others = unsettled.join(in_crowds, "doc_id", "left_anti")
+    found = _with_spans_from(sources, others, found, docs, wave_pairs, settings)
+    if in_crowds.isEmpty():
+        return found
+    texts, seen = (_among(rows, in_crowds, "doc_id") for rows in (texts, seen))
+    holders = shingles.join(broadcast_if_small(docs.select("doc_id")), "doc_id", "left_semi")
+    return _with_remaining_spans(texts, seen, holders, found, docs, wave_pairs, settings)
+
+
+def _with_remaining_spans(
+    texts: DataFrame,
+    seen: DataFrame,
+    holders: DataFrame,
+    found: DataFrame,
+    docs: DataFrame,
+    wave_pairs: int,
+    settings: PassageSettings,
+) -> DataFrame:
+    """Add to `found` all that excerpts repeat of the earlier `holders` of their `seen` shingles."""
+    reach = _SHINGLE_REACH
+    while not (needed := _needed_shingles(texts, seen, found, settings)).isEmpty():
+        wanted = attach(holders, needed.select("signature").distinct(), "signature", "left_semi")
+        sources = _first_sources(wanted.select(*_MEMBERS).distinct(), reach)
+        found = _with_spans_from(sources, needed, found, docs, wave_pairs, settings, realign=True)
+        # Once a text has met all documents with a shingle, no further source can share that one.
+        spent = _join_unmet(needed, sources, reach, "left_anti")
+        seen = seen.join(spent, list(_MEMBERS), "left_anti")
+        seen = _among(seen, _join_unmet(needed, sources, reach, "left_semi"), "doc_id")
         reach *= _REACH_GROWTH
-        sources = _first_sources(groups, unsettled, reach)
-        found = _with_spans_from(sources, unsettled, found, docs, wave_pairs, settings)
-        farthest = sources.where(F.col("last_rank") == reach).select("signature", "last_id")
-        with_more = unsettled.join(farthest, "signature").where("last_id < doc_id")
-        unsettled = _not_within(with_more.select(*unsettled.columns), found)
     return found
 
 
+def _join_unmet(members: DataFrame, sources: DataFrame, reach: int, how: str) -> DataFrame:
+    """Keep or drop the members whose signature may have earlier documents beyond its `sources`."""
+    farthest = sources.where(F.col("last_rank") == reach).selectExpr("signature AS key", "last_id")
+    return members.join(farthest, F.expr("signature = key AND last_id < doc_id"), how)
+
+
 @stores_result
-def _first_sources(groups: DataFrame, unsettled: DataFrame, reach: int) -> DataFrame:
-    """List the groups in the first `reach` documents of each unsettled signature, some to a row."""
+def _first_sources(groups: DataFrame, reach: int) -> DataFrame:
+    """List the groups in the first `reach` documents of each signature, some to a row."""
     in_order = Window.partitionBy("signature").orderBy("doc_id")
     leader = F.first("doc_id").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        groups.join(unsettled.select("signature").distinct(), "signature", "left_semi")
-        .withColumns({"rank": F.dense_rank().over(in_order), "crowd": leader})
+        groups.withColumns({"rank": F.dense_rank().over(in_order), "crowd": leader})
         .where(F.col("rank") <= reach)
         .groupBy("signature", "crowd", F.expr(f"rank DIV {_SOURCES_PER_LIST}").alias("part"))
         .agg(
@@ -232,6 +282,7 @@ def _with_spans_from(
     docs: DataFrame,
     wave_pairs: int,
     settings: PassageSettings,
+    realign: bool = False,
 ) -> DataFrame:
     """Add to `found` what groups repeat of their sources. A document's pairs share one wave."""
     listed = unsettled.select(*_MEMBERS).join(sources, "signature").where("first_id < doc_id")
@@ -240,13 +291,15 @@ def _with_spans_from(
     for wave in range(n_waves):
         own = listed.where(F.pmod(F.xxhash64(F.lit("wave"), "doc_id"), F.lit(n_waves)) == wave)
         pairs = merged_pairs(own.select(*OWN, *SOURCE, "crowd"), n_pairs // n_waves)
-        found = found.unionByName(_confirmed_spans(pairs, docs, settings))
+        found = found.unionByName(_confirmed_spans(pairs, docs, settings, realign))
     return _merged(found)
 
 
 @stores_result
-def _confirmed_spans(pairs: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    return _merged(_matches(_compared(pairs, docs, settings)))
+def _confirmed_spans(
+    pairs: DataFrame, docs: DataFrame, settings: PassageSettings, realign: bool
+) -> DataFrame:
+    return _merged(_matches(_compared(pairs, docs, settings, realign)))
 
 
 @stores_result
@@ -263,39 +316,104 @@ def _not_within(rows: DataFrame, found: DataFrame) -> DataFrame:
 
 
 @stores_result
-def _possible_spans(groups: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _excerpts(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    return with_text(materialize(merge_spans(groups, ["doc_id"])), docs)
+
+
+def _shingle_records(chunk: Chunk, tokens: Tokens, size: int) -> np.ndarray:
+    """The `_SHINGLES` of excerpts. Each is the signature of the span that its matches lie in.
+
+    `excerpt` is where its excerpt starts, and `place` is its number among that one's shingles.
+    """
+    rows, bounds = arrays.owners(tokens.counts), arrays.offsets_of(tokens.counts)
+    first, last = chains(tokens.hashes, tokens.counts, size)
+    excerpts = chunk.rows["start"].to_numpy()[rows]
+    shift, around = excerpts - chunk.offsets[rows], _WINDOWS_AROUND * size
+    starts = tokens.starts[np.maximum(first - around, bounds[rows])] + shift
+    ends = tokens.ends[np.minimum(last + around, bounds[rows + 1] - 1)] + shift
+    members = tokens.hashes.view(np.int64), chunk.doc_ids[rows], starts, ends
+    places, variety = arrays.ranges(0, tokens.counts), least_variety(first, tokens.counts, size)
+    return np.stack([*members, excerpts, places, variety])
+
+
+@stores_result
+def _shared_shingles(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    def extract(chunk: Chunk) -> np.ndarray:
+        return _shingle_records(chunk, chunk.words().shingles(settings.width), settings.min_tokens)
+
+    expected = (texts.agg(F.expr("sum(end - start)")).first()[0] or 0) / _BYTES_PER_WORD
+    return recurring(texts, extract, _SHINGLES, expected)
+
+
+def _seen_before(shingles: DataFrame) -> DataFrame:
+    """Keep the shingles that an earlier document has, with `frequency` and the least `variety`."""
+    summary = shingles.groupBy("signature").agg(
+        F.min("doc_id").alias("source_id"),
+        F.count("*").alias("frequency"),
+        F.min("variety").alias("variety"),
+    )
+    return attach(shingles.drop("variety"), summary, "signature").where("source_id < doc_id")
+
+
+def _with_seen(texts: DataFrame, seen: DataFrame, detail: Column) -> DataFrame:
+    """Add to each excerpt that has seen shingles the list `seen` with a detail of each."""
+    listed = seen.groupBy("doc_id", F.col("excerpt").alias("start"))
+    return texts.join(listed.agg(F.collect_list(detail).alias("seen")), ["doc_id", "start"])
+
+
+@stores_result
+def _needed_shingles(
+    texts: DataFrame, seen: DataFrame, found: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Give the `_MEMBERS` of rare shingles, one of which a source must have to add to `found`."""
+
+    def marks(own: Tokens, listed: pa.StructArray, cuts: pa.StructArray) -> np.ndarray:
+        places, *details = (field.to_numpy() for field in listed.flatten())
+        frequency, variety = np.zeros((2, len(own.hashes)), np.int64)
+        frequency[places], variety[places] = details
+        starts, ends = (field.to_numpy() for field in cuts.flatten())
+        passage = np.searchsorted(starts, own.starts, "right") - 1
+        passage[own.ends > np.append(ends, 0)[passage]] = -1
+        return needed_tokens(own.hashes, frequency, variety, passage, size, settings.threshold)
+
+    def choose(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            tokens = chunk.words().shingles(settings.width)
+            rows = zip(_in_documents(chunk, tokens), chunk.rows["seen"], chunk.rows["cuts"])
+            is_needed = np.concatenate([marks(own, a.values, b.values) for own, a, b in rows])
+            members = _shingle_records(chunk, tokens, size)[: len(_MEMBERS), is_needed]
+            yield pa.record_batch(list(np.unique(members, axis=1)), _MEMBERS)
+
+    size, in_order = settings.min_tokens, F.sort_array(F.collect_list(F.struct("start", "end")))
+    own_spans = found.join(texts, "doc_id", "left_semi")
+    detailed = (
+        _with_seen(texts, seen, F.struct("place", "frequency", "variety"))
+        .join(own_spans.groupBy("doc_id").agg(in_order.alias("cuts")), "doc_id", "left")
+        .withColumn("cuts", F.coalesce("cuts", F.array()))
+    )
+    return map_chunks(detailed, choose, ", ".join(f"{name} bigint" for name in _MEMBERS))
+
+
+@stores_result
+def _possible_spans(texts: DataFrame, seen: DataFrame, settings: PassageSettings) -> DataFrame:
     """Give spans from `low` to `high` outside which no group can repeat an earlier one.
 
     They follow from the shingles that any earlier document has. So the copies of a common passage
     need not meet each other only because the words around it differ.
     """
 
-    def shingles(chunk: Chunk) -> np.ndarray:
-        tokens = chunk.words().shingles(settings.width)
-        rows, places = arrays.owners(tokens.counts), arrays.ranges(0, tokens.counts)
-        starts = chunk.rows["start"].to_numpy()
-        return np.stack([tokens.hashes.view(np.int64), chunk.doc_ids[rows], starts[rows], places])
-
     def bound(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             tokens = chunk.words().shingles(settings.width)
             marks = [
-                repeatable_tokens(own, seen.values.to_numpy(), size, settings.threshold)
-                for own, seen in zip(_by_row(tokens), chunk.rows["seen"])
+                repeatable_tokens(own, places.values.to_numpy(), size, settings.threshold)
+                for own, places in zip(_by_row(tokens), chunk.rows["seen"])
             ]
             rows, *ends = _marked_passages(chunk, tokens, np.concatenate(marks), size)
             yield pa.record_batch([chunk.doc_ids[rows], *ends], ["doc_id", "low", "high"])
 
-    size, fields = settings.min_tokens, ("shingle", "doc_id", "start", "place")
-    merged = materialize(merge_spans(groups, ["doc_id"]))
-    expected = (merged.agg(F.expr("sum(end - start)")).first()[0] or 0) / _BYTES_PER_WORD
-    texts = materialize(with_text(merged, docs))
-    shared = materialize(recurring(texts, shingles, fields, expected))
-    firsts = shared.groupBy("shingle").agg(F.min("doc_id").alias("source_id"))
-    later = attach(shared, firsts, "shingle").where("source_id < doc_id")
-    seen = later.groupBy("doc_id", "start").agg(F.collect_list("place").alias("seen"))
-    schema = "doc_id bigint, low bigint, high bigint"
-    return map_chunks(texts.join(seen, ["doc_id", "start"]), bound, schema)
+    size, schema = settings.min_tokens, "doc_id bigint, low bigint, high bigint"
+    return map_chunks(_with_seen(texts, seen, F.col("place")), bound, schema)
 
 
 def _verbatim_spans(spans: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -320,7 +438,17 @@ def _by_row(tokens: Tokens) -> list[np.ndarray]:
     return np.split(tokens.hashes, np.cumsum(tokens.counts)[:-1])
 
 
-def _compare(pairs: pa.Table, excerpts: Chunk, settings: PassageSettings) -> pa.Table:
+def _in_documents(chunk: Chunk, tokens: Tokens) -> Iterator[Tokens]:
+    """The tokens of each excerpt, with their byte ranges in its document."""
+    shifts = chunk.rows["start"].to_numpy() - chunk.offsets[:-1]
+    for shift, (a, b) in zip(shifts, itertools.pairwise(arrays.offsets_of(tokens.counts))):
+        starts, ends = tokens.starts[a:b] + shift, tokens.ends[a:b] + shift
+        yield Tokens(tokens.hashes[a:b], starts, ends, np.array([b - a]))
+
+
+def _compare(
+    pairs: pa.Table, excerpts: Chunk, settings: PassageSettings, realign: bool
+) -> pa.Table:
     """Split the excerpts into shingles once, and align the pairs' parts of them, many at a time."""
     tokens, data = excerpts.words().shingles(settings.width), excerpts.data.tobytes()
     own, source = (locate(excerpts, pairs.select(side)) for side in (OWN, SOURCE))
@@ -333,7 +461,8 @@ def _compare(pairs: pa.Table, excerpts: Chunk, settings: PassageSettings) -> pa.
     for part in slices(sizes, CHUNK_BYTES):
         chosen = later[part]
         a, b = (_within(tokens, starts[chosen], ends[chosen]) for starts, ends in (own, source))
-        marks = repeated_in_pairs(a.hashes, a.counts, b.hashes, b.counts, size, settings.threshold)
+        sides = a.hashes, a.counts, b.hashes, b.counts
+        marks = repeated_in_pairs(*sides, size, settings.threshold, realign)
         rows, *places = _marked_runs(a, marks, size)
         found.append(np.stack([chosen[rows], *places]))
 

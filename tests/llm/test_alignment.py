@@ -4,7 +4,14 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from erapanel.llm.alignment import Alignment, repeated_in_pairs, repeated_tokens
+from erapanel.llm.alignment import (
+    Alignment,
+    chains,
+    least_variety,
+    needed_tokens,
+    repeated_in_pairs,
+    repeated_tokens,
+)
 
 SIZE = 4
 
@@ -52,3 +59,42 @@ def test_pairs_aligned_together_do_not_affect_each_other(pairs):
     own, source = ((np.concatenate(side), np.array([*map(len, side)])) for side in zip(*pairs))
     alone = np.concatenate([repeated_tokens(a, b, SIZE, 0.3) for a, b in pairs])
     assert np.array_equal(repeated_in_pairs(*own, *source, SIZE, 0.3), alone)
+
+
+@examples
+@given(
+    sequences,
+    st.lists(sequences, min_size=1, max_size=5),
+    st.tuples(st.integers(0, 15), st.integers(0, 30)),
+    st.sampled_from([0.3, 0.6, 1.0]),
+)
+def test_a_source_that_adds_to_a_passage_has_a_needed_token(own, others, known, least):
+    sources = [*others, own[:SIZE] + others[0], others[-1] + own[-SIZE - 1 :]]
+    tokens, counts = np.concatenate(sources), np.array([*map(len, sources)])
+    varieties = least_variety(chains(tokens, counts, SIZE)[0], counts, SIZE)
+    frequency = np.array([np.count_nonzero(tokens == token) for token in own])
+    variety = np.array([varieties[tokens == token].min(initial=SIZE) for token in own])
+    own, passage = np.array(own), np.full(len(own), -1)
+    passage[slice(*known)] = 0
+    needed = needed_tokens(own, frequency, variety, passage, SIZE, least)
+    for source in sources:
+        marked = repeated_tokens(own, np.array(source), SIZE, least)
+        shared = np.flatnonzero(needed & np.isin(own, source))
+        for start in range(len(own) - SIZE + 1):
+            if marked[start : start + SIZE].all():
+                added = [at for at in range(start, start + SIZE) if passage[at] < 0]
+                assert all((abs(shared - at) < SIZE).any() for at in added)
+
+
+@examples
+@given(st.permutations(range(14)), st.permutations(range(14)), st.sampled_from([0.3, 0.6]))
+def test_realigned_windows_match_wherever_any_window_of_the_source_does(own, source, least):
+    own, source, expected = own[:11], source[:11], set()
+    for start in range(len(own) - SIZE + 1):
+        window = own[start : start + SIZE]
+        partners = (source[at : at + SIZE] for at in range(len(source) - SIZE + 1))
+        if any(jaccard(window, partner) >= least for partner in partners):
+            shared = [start + at for at, token in enumerate(window) if token in source]
+            expected.update(range(shared[0], shared[-1] + 1))
+    sides = map(np.array, (own, [len(own)], source, [len(source)]))
+    assert set(np.flatnonzero(repeated_in_pairs(*sides, SIZE, least, realign=True))) == expected

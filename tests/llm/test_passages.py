@@ -132,6 +132,34 @@ def test_waves_and_tiles_make_no_difference(spark, monkeypatch):
     assert len(waves) == 2
 
 
+def _filled_form(n: int) -> str:
+    """A made-up form: a blank every 20 words, common terms, and a name that two forms share."""
+    parts = words(120, 96_000)
+    for place in range(10, 120, 20):
+        parts[place] = f"entry{n}x{place}"
+    remark = " ".join(f"remark{n}x{place}" for place in range(8))
+    return " ".join([*parts, remark, prose(60, 97_000), f"name{n // 2}", remark])
+
+
+def test_pairs_of_filled_forms_grow_linearly_and_late_sources_are_found(spark, monkeypatch):
+    n_pairs, apply = [], passages.apply_to_pairs
+
+    def apply_and_count(pairs, *arguments):
+        n_pairs[-1] += pairs.count()
+        return apply(pairs, *arguments)
+
+    monkeypatch.setattr(passages, "apply_to_pairs", apply_and_count)
+    for count in (150, 600):
+        n_pairs.append(0)
+        rows = [(n, _filled_form(n)) for n in range(count)]
+        cut = remove_repeated_passages(corpus(spark, rows)).orderBy("doc_id").collect()
+        assert cut[0].n_removed == 0
+        for row, (n, text) in zip(cut[1:], rows[1:], strict=True):
+            name = f" name{n // 2}" if n % 2 else ""
+            assert row.kept == text.replace(prose(60, 97_000) + name, "")
+    assert n_pairs[1] < 5 * n_pairs[0]
+
+
 def test_of_many_copies_only_the_first_stays(cut):
     assert [span.source_id for n in range(200) for span in cut[CROWD + n].spans] == [CROWD] * 199
 
