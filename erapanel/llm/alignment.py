@@ -162,13 +162,10 @@ def repeatable_tokens(own: np.ndarray, seen: np.ndarray, size: int, threshold: f
 
     At best a source has all the seen tokens of a window and nothing else.
     """
-    is_seen, is_first = np.zeros((2, len(own)), bool)
+    is_seen, since = np.zeros(len(own), bool), _new_since(own, size)
     is_seen[seen] = True
-    is_first[np.unique(own, return_index=True)[1]] = True
-    totals = offsets_of(is_seen), offsets_of(is_first & ~is_seen)
-    n_seen, n_new = (before[size:] - before[:-size] for before in totals)
-    starts = np.flatnonzero(n_seen / np.maximum(n_seen + n_new, 1) >= threshold)
-    return _between_shared(is_seen, starts, size)
+    similarity = _distinct_within(since, size, is_seen) / _distinct_within(since, size)
+    return _between_shared(is_seen, np.flatnonzero(similarity >= threshold), size)
 
 
 def chains(tokens: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +186,7 @@ def chains(tokens: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarra
 
 def least_variety(first: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """From `chains`: how many distinct tokens any window with a given token has at least."""
-    rows, variety = owners(counts), _window_variety(first, size)
+    rows, variety = owners(counts), _distinct_within(_new_since(first, size), size)
     variety[rows[: len(variety)] != rows[size - 1 :]] = size
     return sliding_min(np.pad(variety, size - 1, constant_values=size), size)
 
@@ -207,13 +204,16 @@ def needed_tokens(
     Each token has its `frequency` (0 if no source has it), its `least_variety` in any source, and
     the number of its `passage` (-1 outside). A window that matches shares one of its rarest tokens,
     and one that adds to a passage shares a token outside it. The rarer of the two sets is marked.
+
+    Windows are sets, so a token counts once however often it recurs. Otherwise a long run of one
+    common word would seem enough for a match, and every text with such a run a possible source.
     """
-    is_seen = frequency > 0
-    n_distinct = _window_variety(chains(own, np.array([len(own)]), size)[0], size)
+    is_seen, since = frequency > 0, _new_since(own, size)
+    n_distinct = _distinct_within(since, size)
     least_shared = np.full(len(n_distinct), size + 1.0)
     for in_source in np.unique(variety[is_seen])[::-1]:
         wanted = _least_shared(n_distinct, in_source, threshold)
-        is_possible = _count_within(is_seen & (variety <= in_source), size) >= wanted
+        is_possible = _distinct_within(since, size, is_seen & (variety <= in_source)) >= wanted
         least_shared[is_possible] = wanted[is_possible]
 
     is_possible = least_shared <= size
@@ -221,8 +221,9 @@ def needed_tokens(
     marks = np.zeros(len(own), bool)
     for starts in _in_parts(is_possible & ((opening < 0) | (opening != closing))):
         counts, numbers = _windows(frequency, starts, size), _windows(passage, starts, size)
-        ranks = np.argsort(np.argsort(-counts, axis=1, kind="stable"), axis=1)
-        rarest = counts * (ranks >= least_shared[starts, None] - 1)
+        once = counts * (_windows(since, starts, size) <= starts[:, None])
+        ranks = np.argsort(np.argsort(-once, axis=1, kind="stable"), axis=1)
+        rarest = once * (ranks >= least_shared[starts, None] - 1)
         outside = counts * ((numbers < 0) | (numbers != numbers[:, [size // 2]]))
         is_rarer = outside.sum(axis=1) <= rarest.sum(axis=1)
         windows, places = np.nonzero(np.where(is_rarer[:, None], outside, rarest))
@@ -239,9 +240,23 @@ def _least_shared(n_own: np.ndarray | int, n_source: int, threshold: float) -> n
     return np.maximum(np.ceil(threshold * union - _ROUNDING), 1)
 
 
-def _window_variety(first: np.ndarray, size: int) -> np.ndarray:
-    """Tokens of one window that each begin a chain are distinct."""
-    return np.maximum(_count_within(first == np.arange(len(first)), size), 1)
+def _new_since(tokens: np.ndarray, size: int) -> np.ndarray:
+    """The start of the earliest window that has each token and no equal one before it."""
+    order, is_new = hash_order(scramble(tokens.astype(np.uint64)))
+    previous = np.empty(len(order), np.int64)
+    previous[order] = np.where(is_new, -1, np.roll(order, 1))
+    return np.maximum(previous, np.arange(len(order)) - size) + 1
+
+
+def _distinct_within(since: np.ndarray, size: int, chosen: np.ndarray | None = None) -> np.ndarray:
+    """From `_new_since`: each window's number of distinct tokens, or of distinct chosen ones.
+
+    Of the equal tokens in one window, all or none must be chosen.
+    """
+    places = np.arange(len(since)) if chosen is None else np.flatnonzero(chosen)
+    changes = np.bincount(since[places], minlength=len(since) + 1)
+    changes[places + 1] -= 1
+    return np.cumsum(changes)[:-size]
 
 
 def _count_within(marks: np.ndarray, size: int) -> np.ndarray:

@@ -9,6 +9,7 @@ from erapanel.llm.alignment import (
     chains,
     least_variety,
     needed_tokens,
+    repeatable_tokens,
     repeated_in_pairs,
     repeated_tokens,
 )
@@ -98,3 +99,15 @@ def test_realigned_windows_match_wherever_any_window_of_the_source_does(own, sou
             expected.update(range(shared[0], shared[-1] + 1))
     sides = map(np.array, (own, [len(own)], source, [len(source)]))
     assert set(np.flatnonzero(repeated_in_pairs(*sides, SIZE, least, realign=True))) == expected
+
+
+@examples
+@given(sequences, st.sets(st.integers(0, 20)), st.sampled_from([0.3, 0.6, 1.0]))
+def test_a_window_is_repeatable_if_enough_of_its_distinct_tokens_are_seen(own, seen, least):
+    expected = set()
+    for start in range(len(own) - SIZE + 1):
+        shared = [at for at in range(start, start + SIZE) if own[at] in seen]
+        if jaccard(own[start : start + SIZE], [own[at] for at in shared]) >= least:
+            expected.update(range(shared[0], shared[-1] + 1))
+    places = np.flatnonzero(np.isin(own, [*seen]))
+    assert set(np.flatnonzero(repeatable_tokens(np.array(own), places, SIZE, least))) == expected

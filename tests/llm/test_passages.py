@@ -160,6 +160,21 @@ def test_pairs_of_filled_forms_grow_linearly_and_late_sources_are_found(spark, m
     assert n_pairs[1] < 5 * n_pairs[0]
 
 
+def test_texts_that_share_only_runs_of_a_word_do_not_all_meet(spark, monkeypatch):
+    n_pairs, apply = [], passages.apply_to_pairs
+
+    def apply_and_count(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return apply(pairs, *arguments)
+
+    monkeypatch.setattr(passages, "apply_to_pairs", apply_and_count)
+    # Made-up corrupted texts, in which common words are stuck on repeat.
+    rows = [(n, f"{'the ' * 60}own{n}{' and' * 60}") for n in range(100)]
+    cut = remove_repeated_passages(corpus(spark, rows)).orderBy("doc_id").collect()
+    assert [row.kept for row in cut] == [rows[0][1], *(f" own{n} " for n in range(1, 100))]
+    assert sum(n_pairs) < 5 * len(rows)
+
+
 def test_of_many_copies_only_the_first_stays(cut):
     assert [span.source_id for n in range(200) for span in cut[CROWD + n].spans] == [CROWD] * 199
 
