@@ -10,7 +10,7 @@ table, and the occurrences of its tokens are sent there to be learned from or sc
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,6 +31,8 @@ from erapanel.runtime.workspace import ScratchTable, materialize
 _COUNTED_AT_ONCE = 2**22
 # A task sends a gradient of fixed size, so it should have seen about this many tokens.
 _TOKENS_PER_GRADIENT = 2**21
+# Up to this many such tasks, which one core would run in turn, are joined to send one gradient.
+_TASKS_JOINED = 4
 _TOKENS_PER_BRANCH = 2**17
 _OCCURRENCES_AT_ONCE = 2**15
 _TOKENS_PER_BUCKET = 8
@@ -91,10 +93,10 @@ def _unfitted(
 
 
 def _learn(
-    tallies: np.ndarray, curvature: np.ndarray | float, rate: float
+    tallies: Sequence[np.ndarray], curvature: np.ndarray | float, rate: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Give the curvature after a step with these tallies, and the step's change of the weights."""
-    observed, expected = tallies
+    observed, expected = (sums.astype(np.float32, copy=False) for sums in tallies)
     curvature = np.float32(curvature) + (observed + expected) / 2
     return curvature, np.float32(rate) * (observed - expected) / curvature
 
@@ -154,12 +156,18 @@ def train_language_model(
         sizes[branch] = total + settings.smoothing * n_words
 
     softmax = _unfitted(tokens, np.append(frequencies + settings.smoothing, sizes), settings)
-    n_tasks = max(math.ceil(n_tokens / settings.n_steps / _TOKENS_PER_GRADIENT), 1)
-    _train_frequent(docs, softmax, n_tasks, settings)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    _train_frequent(docs, softmax, _n_gradients(n_tokens / settings.n_steps, n_cores), settings)
     branches = _train_branches(docs, softmax, settings)
     return LanguageModel(counts, n_tokens, n_distinct, settings.smoothing, softmax, branches)
 
 
+def _n_gradients(n_tokens: float, n_cores: int) -> int:
+    """How many tasks share a step's tokens. Once all cores are busy, they come in whole waves."""
+    n_tasks = max(math.ceil(n_tokens / _TOKENS_PER_GRADIENT), 1)
+    return min(n_tasks, n_cores * math.ceil(n_tasks / n_cores / _TASKS_JOINED))
+
+
 def _train_frequent(
     docs: DataFrame, softmax: FactoredSoftmax, n_tasks: int, settings: TrainingSettings
 ) -> None:
@@ -201,7 +209,7 @@ def _train_branches(
         tokens, counts = np.unique(found.tokens, return_counts=True)
         tree, curvature = _unfitted(tokens, counts + settings.smoothing, settings), settings.l2
         for step in range(settings.n_steps):
-            sums = np.zeros((2, *tree.weights.shape), np.float32)
+            sums = tree.empty_tallies()
             for part in _in_parts(found[steps == step]):
                 tree.tally(part, *sums)
             curvature, change = _learn(sums, curvature, settings.rate)
@@ -230,20 +238,20 @@ def _next_pieces(
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
         # What the softmax derives from its weights should not outlive the task in its worker.
         own = replace(shared.value)
-        sums = np.zeros((2, *own.weights.shape), np.float32)
+        sums = own.empty_tallies()
         for chunk in chunks_of(batches):
             own.tally(Batch(chunk), *sums)
         firsts = range(0, len(own.weights), _BUCKETS_PER_PIECE)
-        return ((first, [sums[:, first : first + _BUCKETS_PER_PIECE]]) for first in firsts)
+        return ((at, [half[at : at + _BUCKETS_PER_PIECE] for half in sums]) for at in firsts)
 
     def learn(sums: pa.Table, piece: pa.Table) -> pa.Table:
         if not len(sums):
             return piece.append_column("change", pa.array([b""]))
-        _, (tallies,) = total_of(sums)
+        _, tallies = total_of(sums)
         curvature = settings.l2
         if len(piece):
             curvature = np.frombuffer(piece["curvature"][0].as_buffer(), np.float32)
-        learned = _learn(tallies.astype(np.float32).reshape(2, -1), curvature, settings.rate)
+        learned = _learn([half.ravel() for half in tallies], curvature, settings.rate)
         contents = (pa.array([values.tobytes()]) for values in learned)
         return pa.table([sums["key"][:1], *contents], ["key", "curvature", "change"])
 

@@ -7,6 +7,7 @@ Language Models", 2011). A leaf may also be a branch: many rare tokens, with a t
 """
 
 import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -24,6 +25,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _HISTORY = max(map(max, FEATURES))
 _CHOICES_AT_ONCE = 1000
+_CACHE_LINE_BYTES = 128
 # Up to this weight, the product of a prior and all features' factors fits single precision.
 _MAX_SINGLE_WEIGHT = 60 / len(FEATURES)
 
@@ -99,17 +101,17 @@ class ClassTree:
             log_priors = np.log(mass[members] / np.maximum(mass[n_leaves:, None], 1))
         return cls(parents, slots, log_priors.astype(np.float32))
 
-    def paths(self, leaves: np.ndarray) -> np.ndarray:
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
         """The place in `leaves`, the class and the slot of every choice. Leaf -1 has none."""
         places = np.flatnonzero(leaves >= 0)
         nodes, levels = leaves[places], [np.empty((3, 0), np.int64)]
         while len(nodes):
-            classes = self.parents[nodes]
-            levels.append(np.stack([places, classes, self.slots[nodes]]))
-            goes_on = classes < len(self.log_priors) - 1
-            places = places[goes_on]
-            nodes = classes[goes_on] + len(self.parents) - len(self.log_priors)
-        return np.hstack(levels)
+            classes = self.parents.take(nodes)
+            levels.append((places, classes, self.slots.take(nodes)))
+            goes_on = np.flatnonzero(classes < len(self.log_priors) - 1)
+            places = places.take(goes_on)
+            nodes = classes.take(goes_on) + np.int64(len(self.parents) - len(self.log_priors))
+        return tuple(map(np.concatenate, zip(*levels)))
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,7 @@ class FactoredSoftmax:
         kind = np.float32 if is_small else np.float64
         # Arrays derived from unpickled weights would miss the fast loop of `np.add.at`.
         both = self._tree.log_priors, self.weights
-        return tuple(np.exp(logs, np.empty(logs.shape, kind), dtype=kind) for logs in both)
+        return tuple(np.exp(logs, _aligned_zeros(logs.shape, kind), dtype=kind) for logs in both)
 
     @property
     def n_branches(self) -> int:
@@ -166,13 +168,14 @@ class FactoredSoftmax:
 
     def _choices(self, batch: Batch | Occurrences) -> _Choices:
         tokens, given, chosen = self._tree.paths(self._leaves(batch.tokens))
-        hashes = batch.features().take(tokens, axis=1)
-        hashes += given.view(np.uint64)
-        hashes *= GOLDEN
-        hashes >>= np.uint64(33)
-        buckets = hashes.view(np.int64)
-        buckets *= len(self.weights)
-        buckets >>= 31
+        buckets = np.empty((len(FEATURES), len(tokens)), np.int64)
+        for contexts, hashes in zip(batch.features(), buckets.view(np.uint64)):
+            contexts.take(tokens, out=hashes, mode="clip")
+            hashes += given.view(np.uint64)
+            hashes *= GOLDEN
+            hashes >>= np.uint64(33)
+            hashes *= np.uint64(len(self.weights))
+            hashes >>= np.uint64(31)
         return _Choices(tokens, buckets, given, chosen)
 
     def _odds(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -183,40 +186,70 @@ class FactoredSoftmax:
             part = slice(at, at + _CHOICES_AT_ONCE)
             odds = priors.take(choices.given[part], axis=0)
             for buckets in choices.buckets[:, part]:
-                odds *= factors.take(buckets, axis=0)
+                odds *= factors.take(buckets, axis=0, mode="clip")
             yield part, odds, odds @ ones
 
     def log10_gains(self, batch: Batch | Occurrences) -> np.ndarray:
         """By how much the log probability of each token's leaf exceeds its share of the counts."""
-        choices = self._choices(batch)
+        choices, width = self._choices(batch), self.weights.shape[1]
         likelihood = np.empty(len(choices.tokens))
         for part, odds, totals in self._odds(choices):
-            likelihood[part] = odds[np.arange(len(odds)), choices.chosen[part]] / totals
-        gains = np.log(likelihood) - self._tree.log_priors[choices.given, choices.chosen]
+            cells = np.arange(0, odds.size, width) + choices.chosen[part]
+            likelihood[part] = odds.take(cells) / totals
+        gains = np.log(likelihood, out=likelihood)
+        gains -= self._tree.log_priors.take(choices.given * width + choices.chosen)
         return np.bincount(choices.tokens, gains, len(batch.tokens)) / np.log(10)
 
+    def empty_tallies(self) -> tuple[np.ndarray, np.ndarray]:
+        """The `observed` and `expected` counts for `tally` to start from."""
+        shape = self.weights.shape
+        return np.zeros(shape, np.int32), _aligned_zeros(shape, np.float32)
+
     def tally(self, batch: Batch | Occurrences, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add up, by bucket and slot, how often a slot followed a feature, and was expected to.
 
         The difference of the two is the gradient of the log likelihood.
         """
-        choices = self._choices(batch)
-        cells = choices.buckets * observed.shape[1] + choices.chosen
-        np.add.at(observed.ravel(), cells.ravel(), np.float32(1))
+        choices, adder = self._choices(batch), _RowAdder(expected)
+        for buckets in choices.buckets:
+            cells = buckets * observed.shape[1] + choices.chosen
+            np.add.at(observed.ravel(), cells, observed.dtype.type(1))
         for part, odds, totals in self._odds(choices):
             odds /= totals[:, None]
             for buckets in choices.buckets[:, part]:
-                _add_rows(expected, buckets, odds.astype(expected.dtype, copy=False))
-
-
-def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """Do `np.add.at(table, places, rows)`, moving whole rows except where a place comes again."""
-    width, whole_row = table.shape[1], np.dtype((np.void, table.strides[0]))
-    sums = table.take(places, axis=0)
-    sums += rows
-    table.view(whole_row).put(places, sums.view(whole_row))
-    # Of the rows with one place, only the last has been added so far.
-    ordered = np.sort(places << 32 | np.arange(len(places)))
-    others = ordered[:-1][np.diff(ordered >> 32) == 0] & (2**32 - 1)
-    cells = places[others, None] * width + np.arange(width)
-    np.add.at(table.ravel(), cells.ravel(), rows.take(others, axis=0).ravel())
+                adder.add(buckets, odds.astype(expected.dtype, copy=False))
+
+
+class _RowAdder:
+    """Does `np.add.at` on a table's rows, moving whole rows except where a place comes again."""
+
+    def __init__(self, table: np.ndarray):
+        self._table = table
+        self._rows = table.view(np.dtype((np.void, table.strides[0])))
+        # Complex numbers add up part by part, so two cells go in one step.
+        kind = table.dtype if table.shape[1] % 2 else np.result_type(table, 1j)
+        self._cells = table.view(kind)
+        self._columns = np.tile(np.arange(self._cells.shape[1]), _CHOICES_AT_ONCE)
+        self._numbers = np.arange(_CHOICES_AT_ONCE, dtype=np.int16)
+        self._last_at = np.empty(len(table), np.int16)
+
+    def add(self, places: np.ndarray, rows: np.ndarray) -> None:
+        """Add up to `_CHOICES_AT_ONCE` rows, each at its place."""
+        sums, numbers = self._table.take(places, axis=0, mode="clip"), self._numbers[: len(rows)]
+        sums += rows
+        self._rows.put(places, sums.view(self._rows.dtype))
+        # Of the rows with one place, only the last has been added so far.
+        self._last_at.put(places, numbers)
+        (others,) = (self._last_at.take(places) != numbers).nonzero()
+        width = self._cells.shape[1]
+        cells = (places.take(others) * width).repeat(width)
+        cells += self._columns[: len(cells)]
+        values = rows.take(others, axis=0).view(self._cells.dtype)
+        np.add.at(self._cells.ravel(), cells, values.ravel())
+
+
+def _aligned_zeros(shape: tuple[int, ...], kind: type) -> np.ndarray:
+    """Zeros that begin at a cache line, so that a row is read from as few lines as possible."""
+    n_bytes = math.prod(shape) * np.dtype(kind).itemsize
+    space = np.zeros(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, kind, space, -space.ctypes.data % _CACHE_LINE_BYTES)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from erapanel.llm import language_model
 from erapanel.llm.chunks import Chunk
 from erapanel.llm.language_model import TrainingSettings, score_documents, train_language_model
 from erapanel.llm.maxent import Batch, FactoredSoftmax, Occurrences
@@ -149,3 +150,35 @@ def test_tallies_are_those_of_one_softmax_at_a_time(scale):
         odds = counts * np.exp(uses @ weights)
         expected += own[0], np.outer(uses, odds / odds.sum())
     np.testing.assert_allclose(sums, expected, atol=1e-4)
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_tallies_of_many_choices_in_few_buckets_lose_none(width):
+    rng = np.random.default_rng(0)
+    weights = rng.normal(size=(7, width)).astype(np.float32)
+    softmax = FactoredSoftmax(np.arange(20), np.arange(1.0, 21), weights)
+    contexts = rng.integers(2**63, size=(4, 600), dtype=np.uint64)
+    found = Occurrences(rng.integers(20, size=600), contexts)
+    together, in_turn = softmax.empty_tallies(), np.zeros((2, 7, width))
+    softmax.tally(found, *together)
+    for at in range(600):
+        softmax.tally(found[at : at + 1], *in_turn)
+    np.testing.assert_allclose(together, in_turn, rtol=1e-4)
+    np.testing.assert_allclose(*np.sum(together, axis=2), rtol=1e-4)
+
+
+def test_tasks_that_share_a_core_send_one_gradient(spark, monkeypatch):
+    n_cores, sent, add_up = spark.sparkContext.defaultParallelism, [], language_model.partial_sums
+
+    def add_up_and_count(docs, *arguments):
+        sent.append(docs.rdd.getNumPartitions())
+        return add_up(docs, *arguments)
+
+    texts = corpus(spark, TRAINING[:200]).repartition(2 * n_cores)
+    model = train_language_model(texts, SETTINGS)
+    per_core = model.n_tokens / SETTINGS.n_steps / n_cores
+    monkeypatch.setattr(language_model, "partial_sums", add_up_and_count)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_GRADIENT", per_core / 2)
+    again = train_language_model(texts, SETTINGS)
+    assert sent == [n_cores] * SETTINGS.n_steps
+    np.testing.assert_allclose(again.softmax.weights, model.softmax.weights, atol=1e-3)
