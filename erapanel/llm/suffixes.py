@@ -8,15 +8,19 @@ Suffixes are compared to a depth of `length` bytes, since a longer repeat is the
 windows. They are dealt to shards by their anchor, the smallest hash of any short piece of their
 window, so equal windows always meet. Neighbouring suffixes mostly share an anchor and travel as one
 fragment of text. Those whose anchor occurs nowhere else have no match and are never sorted.
+
+Every pass of the search, and the final cut, joins the texts by `doc_id`. They are therefore
+shuffled once, into a table with buckets by that id, and all that is joined to them comes there.
 """
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erapanel.llm import arrays
@@ -24,9 +28,11 @@ from erapanel.llm.chunks import Chunk, blocks_of, leading_bytes, map_chunks, tot
 from erapanel.llm.corpus import documents
 from erapanel.llm.shards import BUFFER_VALUES, PARCELS, Shards, recurring
 from erapanel.llm.spans import cut_spans, merge_spans
-from erapanel.llm.staging import attach, stores_result
-from erapanel.runtime.workspace import ScratchTable, scratch_scope
+from erapanel.llm.staging import attach, freeing_shuffles, stores_result
+from erapanel.runtime.workspace import BucketedTable, scratch_scope
 
+# About how much text a bucket of documents holds.
+BUCKET_BYTES = 2**24
 SHARD_SUFFIXES = 2**18
 # Fragments overlap and outgrow their texts, so only one in this many shards is on disk at a time.
 PASSES = 2
@@ -51,7 +57,12 @@ def remove_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
     docs = documents(docs)
-    return cut_spans(docs, _repeated_spans(docs, length))
+    n_bytes = total_bytes(docs)
+    n_buckets = _bucket_count(docs.sparkSession, n_bytes)
+    with freeing_shuffles(docs.sparkSession):
+        docs = BucketedTable(docs, "doc_id", n_buckets).for_scope()
+    spans = _repeated_spans(docs, n_bytes, n_buckets, length)
+    return cut_spans(docs, spans.repartition(n_buckets, "doc_id"))
 
 
 def longest_previous_factors(windows: np.ndarray, ranks: np.ndarray, floor: int = 1) -> np.ndarray:
@@ -75,6 +86,12 @@ def longest_previous_factors(windows: np.ndarray, ranks: np.ndarray, floor: int
     return factors
 
 
+def _bucket_count(spark: SparkSession, n_bytes: int) -> int:
+    """As many buckets as the texts need and Spark allows, and at least one for each core."""
+    wanted = max(math.ceil(n_bytes / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _anchor_bytes(length: int) -> int:
     return 8 * max(length // 16, 1)
 
@@ -107,32 +124,32 @@ def _anchor_runs(chunk: Chunk, length: int) -> np.ndarray:
 
 
 @stores_result
-def _shared_runs(docs: DataFrame, length: int) -> DataFrame:
+def _shared_runs(docs: DataFrame, n_bytes: int, length: int) -> DataFrame:
     extract = functools.partial(_anchor_runs, length=length)
-    expected = 2 * total_bytes(docs) / _max_count(length)
+    expected = 2 * n_bytes / _max_count(length)
     return recurring(docs, extract, ["anchor", "doc_id", "start", "count"], expected)
 
 
-def _runs_by_document(runs: DataFrame, shards: Shards) -> DataFrame:
+def _runs_by_document(runs: DataFrame, shards: Shards, n_buckets: int) -> DataFrame:
     """List each document's `runs`, with the shard of their anchor unless that is hot."""
     hot = runs.groupBy("anchor").agg((F.count("*") > HOT_FRAGMENTS).alias("is_hot")).where("is_hot")
     home = F.pmod(F.xxhash64("anchor"), F.lit(shards.count))
     return (
         attach(runs, hot, "anchor", "left")
         .withColumn("shard", F.when(F.col("is_hot"), _HOT).otherwise(home))
-        .repartition("doc_id")
+        .repartition(n_buckets, "doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("shard", "start", "count")).alias("runs"))
     )
 
 
 @stores_result
-def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, n_bytes: int, n_buckets: int, length: int) -> DataFrame:
     with scratch_scope():
-        shared = _shared_runs(docs, length)
+        shared = _shared_runs(docs, n_bytes, length)
         n_suffixes = shared.agg(F.sum("count")).first()[0] or 0
         shards = Shards.of(docs.sparkSession, n_suffixes / SHARD_SUFFIXES)
-        listed = ScratchTable(_runs_by_document(shared, shards))
+        listed = BucketedTable(_runs_by_document(shared, shards, n_buckets), "doc_id", n_buckets)
     runs = listed.for_scope()
 
     def search(number: int) -> DataFrame:
