meta_blend_sweep: rank blends in partitions sized for their rows

Symptom: The tasks that rank the five blends held the most memory of the job, 134 MB at 2.3 M predictions, and spilled on larger tables.
Evidence: The weight was a floating-point group key, which Spark normalizes; so all 8.4 M blended rows were shuffled a second time (62 MB), into a number of partitions that did not follow the rows.
Fix: Group blends by their number and restore the weight on the per-era scores; their partitions now follow the row count, at down to a quarter of the usual rows each.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 902 -> 712 s, shuffle 2.71 -> 2.14 GB, spill 0.33 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 873 -> 369 MB; at 6 GB of input CPU 4239 -> 3957 s, shuffle 17.58 -> 14.56 GB, spill 3.45 -> 0.13 GB, read 5.02 -> 5.01 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 1208 -> 1242 MB; with hot keys, at 1 GB of input CPU 763 -> 813 s, shuffle 2.71 -> 2.14 GB, spill 0.33 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 873 -> 369 MB.

@@ -49,15 +49,18 @@ def meta_blend_corr(
     """Give the per-era CORR of each `weight` of the prediction's rank beside the meta model's."""
     groups = Groups.of(df, by)
     values = ["prediction", "meta_model", "target"]
-    weight = F.col("weight")
+    shares, weight = F.lit(sorted({float(share) for share in weights})), F.col("weight")
     blend = weight * F.col("prediction_rank") + (1 - weight) * F.col("meta_model_rank")
     rows = df.select(*groups.keys, *values).na.drop(subset=values)
     blends = (
         with_ranks(rows, groups, "prediction", "meta_model")
-        .withColumn("weight", F.explode(F.lit(sorted({float(share) for share in weights}))))
+        .select("*", F.posexplode(shares).alias("_blend", "weight"))
         .withColumn("prediction", blend)
     )
-    return per_era_corr(blends, groups.repeated("weight", len(weights)))
+    # Blends are grouped by number. Spark normalizes a floating-point key, and would shuffle the
+    # rows again for that, out of the partitions that were sized for them.
+    scores = per_era_corr(blends, groups.repeated("_blend", len(weights)).tightened())
+    return scores.select(shares[F.col("_blend")].alias("weight"), "*").drop("_blend")
 
 
 def rank_agreement(

@@ -93,6 +93,11 @@ class Groups:
             self, keys=(key, *self.keys), count=self.count * times, rows=self.rows * times
         )
 
+    def tightened(self) -> "Groups":
+        """The same groups in partitions down to a quarter the size, as far as each stays whole."""
+        tighter = replace(self, limit=min(self.limit, max(self.limit // 4, self.largest)))
+        return self if tighter.oversized else tighter
+
     @property
     def least_partitions(self) -> int:
         """How many partitions it takes to keep each within the limit."""

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from erapanel.operators import scorecards
+from erapanel.operators.blending import meta_blend_corr
 from erapanel.operators.correlation import correlated_groups, correlation_matrix
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.metrics import estimate_era_corr, per_era_corr, per_era_mmc, per_era_scores
@@ -152,6 +153,22 @@ def test_sketched_profile_stays_within_its_bounds(spark, sample_dir):
             assert (values <= found).sum() >= (share - 0.002) * n - 1
 
 
+def test_blends_keep_their_weights_despite_null_eras_gaps_and_repeats(either):
+    values = np.random.default_rng(4).integers(0, 9, (50, 3)) / 8
+    table = pd.DataFrame([*values, *values[:2]], columns=["prediction", "meta_model", "target"])
+    gaps = [(None, 0.5, 0.5), (0.5, np.nan, 0.5), (0.5, 0.5, None)]
+    rows = [(era, *row) for era in ("0001", None) for row in [*table.to_numpy(), *gaps]]
+    schema = "era string, prediction double, meta_model double, target double"
+    scores = meta_blend_corr(local_frame(either, rows, schema), [1, 0.25, 0, 0.25], ["era"])
+    expected, ranks = [], table.rank()
+    for weight in (0.0, 0.25, 1.0):
+        blend = weight * ranks["prediction"] + (1 - weight) * ranks["meta_model"]
+        score = brute_force.corr(table.assign(prediction=blend))
+        expected += [(weight, era, len(table), score) for era in ("0001", None)]
+    assert scores.columns == ["weight", "era", "n_rows", "score"]
+    assert_same_rows(scores, expected)
+
+
 def test_neutralized_predictions_equal_least_squares_residuals(either, odd_dir, odd_tables):
     features = odd_tables["validation_panel"].select(["id", *SMALL_SET]).to_pandas().fillna(2)
     rows = odd_tables["experiment_predictions"].to_pandas().drop_duplicates()

@@ -49,6 +49,12 @@ def test_no_window_spans_a_huge_era(cramped, odd_dir, plan, job):
         assert "_slice_salt" in text.splitlines()[0] or re.search(r"NOT \(?xxhash64", inputs)
 
 
+def test_blends_are_ranked_in_the_partitions_that_were_sized_for_them(spark, sample_dir, plan):
+    above_blending = plan(signals.meta_blend_sweep(spark, sample_dir)).partition("Generate")[0]
+    below_ranking = above_blending.rpartition("Window [")[2]
+    assert below_ranking.count("Exchange") == 1 and "REPARTITION_BY_NUM" in below_ranking
+
+
 def test_centering_shuffles_no_rows(spark, odd_dir, plan):
     assert "hashpartitioning" not in plan(signals.era_center_target(spark, odd_dir))
 

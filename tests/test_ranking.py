@@ -117,3 +117,13 @@ def test_partitions_follow_the_number_of_rows(spark, capsys):
     groups = Groups(BY_ERA, count=50_000, largest=10**6, rows=9 * 10**9, limit=10**6, cores=8)
     groups.gather(spark.range(1).toDF("era")).explain()
     assert "9000)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "largest, cores, partitions",
+    [(5_000, 8, 400), (500_000, 8, 200), (200_000, 1_000, 100), (3_000_000, 8, 100)],
+)
+def test_tighter_partitions_never_make_a_group_oversized(largest, cores, partitions):
+    groups = Groups(("era",), 50_000, largest, rows=100_000_000, limit=1_000_000, cores=cores)
+    assert groups.tightened().least_partitions == partitions
+    assert groups.tightened().oversized == groups.oversized
