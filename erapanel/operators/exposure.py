@@ -73,14 +73,17 @@ def neutralize(
     """Add `residual`: the column minus its per-group least-squares fit on the features.
 
     The fit has an intercept, and a missing feature counts as `fill`. Tasks add up each group's
-    normal equations, so only those small systems are ever held in one place.
+    normal equations, so only those small systems are ever held in one place. The rows are stored
+    first, because the fit and the residuals would otherwise each repeat the shuffles behind them.
     """
     groups = Groups.of(df, by)
-    rows = materialize(df) if groups.oversized else df
+    # Ranking leaves groups that fit a task in this order, and Spark then skips the sort.
+    is_sorted = not groups.oversized
+    rows = materialize(df.sortWithinPartitions(*groups.keys) if is_sorted else df)
     equations, cells = partial(_normal_equations, fill), "cell int, total double"
     system = F.sort_array(F.collect_list(F.struct("cell", "total")))["total"]
     coefficients = (
-        partial_summaries(rows, groups.keys, [*features, column], equations, cells)
+        partial_summaries(rows, groups.keys, [*features, column], equations, cells, is_sorted)
         .groupBy(*groups.keys, "cell")
         .agg(F.sum("total").alias("total"))
         .groupBy(*groups.keys)

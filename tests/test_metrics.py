@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from erapanel.operators import scorecards
 from erapanel.operators.blending import meta_blend_corr
 from erapanel.operators.correlation import correlated_groups, correlation_matrix
+from erapanel.operators.exposure import neutralize
 from erapanel.operators.meta_model import attach_meta_model
 from erapanel.operators.metrics import estimate_era_corr, per_era_corr, per_era_mmc, per_era_scores
 from erapanel.operators.per_era import apply_per_era
@@ -181,6 +182,18 @@ def test_neutralized_predictions_equal_least_squares_residuals(either, odd_dir,
     assert_same_rows(signals.neutralize_predictions(either, odd_dir), expected)
 
 
+def test_neutralizing_keeps_null_eras_gaps_and_repeats_in_any_row_order(either):
+    bins = [0, 1, None, 3, 4] * 10
+    values = np.resize(np.random.default_rng(5).normal(size=45), len(bins))
+    x = np.array([(1, 2 if level is None else level) for level in bins])
+    residuals = values - x @ np.linalg.lstsq(x, values)[0]
+    series = [*zip(bins, values, residuals), (1, None, None)]
+    expected = [(era, *row) for row in series for era in ("0001", None)]
+    rows = local_frame(either, [row[:3] for row in expected], "era string, bin tinyint, y double")
+    assert_same_rows(neutralize(rows, "y", ["bin"]), expected)
+    assert neutralize(rows.limit(0), "y", ["bin"]).collect() == []
+
+
 def test_correlations_use_each_pairs_own_rows_and_survive_a_large_offset(spark):
     rng = np.random.default_rng(2)
     table = pd.DataFrame(rng.integers(0, 99, (400, 3)) / 64, columns=["a", "b", "c"])

@@ -55,6 +55,11 @@ def test_blends_are_ranked_in_the_partitions_that_were_sized_for_them(spark, sam
     assert below_ranking.count("Exchange") == 1 and "REPARTITION_BY_NUM" in below_ranking
 
 
+def test_fit_and_residuals_neither_rank_nor_sort_the_rows_again(spark, odd_dir, plan):
+    text = plan(signals.neutralize_predictions(spark, odd_dir))
+    assert "Window" not in text and "Sort [" not in text and "REPARTITION" not in text
+
+
 def test_centering_shuffles_no_rows(spark, odd_dir, plan):
     assert "hashpartitioning" not in plan(signals.era_center_target(spark, odd_dir))
 
