@@ -82,7 +82,10 @@ def neutralize_predictions(
     """Remove from each experiment's normal scores what a feature set explains linearly."""
     tables = Tables(spark, data_dir, data_version)
     features, (rows, groups) = tables.features(feature_set), tables.predictions_by_era()
-    rows = transforms.era_gaussianize(_with_features(rows, tables.validation, features), by=groups)
+    rows = while_packed(
+        _with_features(rows, tables.validation, features),
+        lambda narrow: transforms.era_gaussianize(narrow, by=groups).drop("prediction"),
+    )
     return exposure.neutralize(rows, "gaussian", features, groups).select(*_ROW, "residual")
 
 

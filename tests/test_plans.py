@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from erapanel.operators import exposure
 from erapanel.operators.inference import predict
 from erapanel.operators.preparation import prepare_validation
 from erapanel.plans import evaluation, experiments, preparation, signals
@@ -60,6 +61,19 @@ def test_fit_and_residuals_neither_rank_nor_sort_the_rows_again(spark, odd_dir,
     assert "Window" not in text and "Sort [" not in text and "REPARTITION" not in text
 
 
+def test_features_stay_packed_in_all_shuffles_before_the_fit(spark, odd_dir, plan, monkeypatch):
+    neutralize, plans = exposure.neutralize, []
+
+    def explained(rows, *rest):
+        plans.append(plan(rows, "formatted"))
+        return neutralize(rows, *rest)
+
+    monkeypatch.setattr(exposure, "neutralize", explained)
+    signals.neutralize_predictions(spark, odd_dir)
+    shuffled = "".join(re.findall(r"\) Exchange\nInput.*", plans[0]))
+    assert "_bins" in shuffled and "feature_" not in shuffled
+
+
 def test_centering_shuffles_no_rows(spark, odd_dir, plan):
     assert "hashpartitioning" not in plan(signals.era_center_target(spark, odd_dir))
 
